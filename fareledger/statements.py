@@ -1,0 +1,8 @@
+"""The jobs' results stated a second time, in DuckDB SQL over views named after the input tables."""
+
+from pathlib import Path
+
+
+def sql_statements() -> dict[str, str]:
+    """The text of every ``.sql`` file in the package, by the name of what it computes."""
+    return {path.stem: path.read_text() for path in sorted(Path(__file__).parent.rglob("*.sql"))}

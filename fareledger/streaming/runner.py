@@ -1,0 +1,111 @@
+"""Reading an input table as a stream, and running a stream against a store.
+
+A stream keeps its checkpoint inside its store's folder, so the two always belong together. Each
+micro-batch is committed to the store under its own number; if Spark repeats it after a stop, the
+store already has it.
+
+No stream here has a watermark. Queue rows arrive weeks late, and each of them is money.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from fareledger.sources.folders import Folder
+from fareledger.sources.schemas import SCHEMAS
+from fareledger.sources.store import Store
+from fareledger.sources.tables import Tables, table_path
+
+REPLAY_BATCHES = 3
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_INPUT_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+
+# State without a watermark only grows, so it is kept on disk rather than on the heap.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that is a folder of files, as a stream of the files that are and will be there."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, store: Store, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """A table as a stream that works off its backlog in about ``batches`` micro-batches.
+
+    A folder is read in place, file by file. A table that is one file cannot be, so it is first
+    delivered to the store in several.
+    """
+    table, folder = getattr(Tables(spark, data_dir), name), table_path(data_dir, name)
+    if not Folder(spark, folder).is_folder():
+        delivered = f"delivered_{name}"
+        if not store.has_table(delivered):
+            store.commit(**{delivered: table.repartition(batches * table.rdd.getNumPartitions())})
+        table, folder = store.snapshot(delivered), store.location(delivered)
+    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def upserting(
+    changes: DataFrame,
+    store: Store,
+    table: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataStreamWriter:
+    """A writer that upserts the changed rows of a streaming aggregate into a table of the store."""
+    if not store.has_table(table):
+        nothing = changes.sparkSession.createDataFrame([], changes.schema)
+        store.declare(**{table: finish(nothing).schema})
+
+    def commit(rows: DataFrame, number: int) -> None:
+        store.commit(f"{table} {number}", **{table: finish(rows)})
+
+    return changes.writeStream.outputMode("update").foreachBatch(commit)
+
+
+def checkpointing(writer: DataStreamWriter, store: Store, name: str) -> DataStreamWriter:
+    """The writer with its checkpoint in the store's folder."""
+    return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter, *inputs: str) -> None:
+    """Run a stream until it has caught up with the files under ``inputs``."""
+    with _state_settings(spark, sum(Folder(spark, path).size() for path in inputs)):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """Settings for a stream to take along when it starts; the session then gets its own back.
+
+    Adaptive execution cannot merge state partitions, and each one writes files in every batch. So
+    a small input gets no more of them than there are cores.
+    """
+    needed = input_bytes // _INPUT_BYTES_PER_STATE_PARTITION
+    cores = spark.sparkContext.defaultParallelism
+    settings = {_PARTITIONS: str(max(needed, min(cores, int(spark.conf.get(_PARTITIONS)))))}
+    if spark.conf.get(_STATE_STORE, None) is None:
+        settings |= _STATE_ON_DISK
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
