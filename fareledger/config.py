@@ -1,13 +1,15 @@
 """The agency's billing settings.
 
-Everything that can change a result is here, the run time included: no job reads the clock, so a
-run can be repeated later with the same outcome.
+Everything that can change a result is here, the run time included: no batch job reads the clock,
+so a run can be repeated later with the same outcome.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, is_dataclass, replace
 from datetime import date, datetime
 from decimal import Decimal
 from enum import Enum
+from typing import Any, get_args, get_origin, get_type_hints
 
 
 class Grouping(str, Enum):
@@ -131,3 +133,31 @@ class BillingConfig:
 
 
 DEFAULTS = BillingConfig()
+
+
+def with_settings(config: BillingConfig, settings: Mapping[str, Any]) -> BillingConfig:
+    """The config with plain values, as a TOML file gives them, laid over it."""
+    types = get_type_hints(type(config))
+    unknown = sorted(set(settings) - set(types))
+    if unknown:
+        raise ValueError(f"unknown settings: {', '.join(unknown)}")
+    typed = {
+        name: with_settings(getattr(config, name), value)
+        if is_dataclass(types[name])
+        else _as_type(name, value, types[name])
+        for name, value in settings.items()
+    }
+    return replace(config, **typed)
+
+
+def _as_type(name: str, value: Any, wanted: Any) -> Any:
+    if get_origin(wanted) is tuple:
+        if isinstance(value, list | tuple):
+            return tuple(_as_type(name, entry, get_args(wanted)[0]) for entry in value)
+    elif isinstance(value, wanted):
+        return value
+    elif wanted is Grouping:
+        return Grouping(value)
+    elif Decimal in (wanted, *get_args(wanted)) and isinstance(value, int | float):
+        return Decimal(str(value))
+    raise ValueError(f"setting {name} cannot be {value!r}")

@@ -51,9 +51,11 @@ def ticket_scope(config: BillingConfig) -> Column:
 
 
 def with_ticket_concept(tickets: DataFrame, config: BillingConfig) -> DataFrame:
-    """Set the ``scope`` and ``concept`` of tickets."""
-    scope = ticket_scope(config)
-    return tickets.withColumns({"scope": scope, "concept": ticket_concept(scope)})
+    """Classify tickets alone: their ``scope`` and ``concept``, and no ``service_type``."""
+    scope, no_type = ticket_scope(config), F.lit(None).cast("string")
+    return tickets.withColumns(
+        {"scope": scope, "concept": ticket_concept(scope), "service_type": no_type}
+    )
 
 
 def classified(items: DataFrame, config: BillingConfig) -> DataFrame:

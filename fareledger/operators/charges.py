@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import ColumnOrName, col, holds, named, record
-from fareledger.functions.lists import entries
+from fareledger.functions.columns import ColumnOrName, col, holds, record
+from fareledger.functions.lists import entries, first_where
 from fareledger.functions.money import PERCENT, money, or_zero, percent_of, quotient, rounded, times
 from fareledger.operators.attributes import separate_surcharges
 from fareledger.operators.items import ITEM_KEY, is_air, with_named_items
@@ -60,52 +60,69 @@ def own_charges(items: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Unpivot the items' amounts into charges, followed by their ``schedule`` if they have one.
 
     The fare always gives a row, the others only if they are at least 0. Fare and VAT bring their
-    cash and credit sides along; all other charges are split like the fare.
+    cash and credit sides along; all other charges are split like the fare. A tax also gets its
+    ``parent`` charge, which is at hand in the same row and needs no join.
     """
     surcharges = separate_surcharges()
-    vat_code = F.col("vat_code") if "vat_code" in items.columns else F.lit(VAT)
-    vat_rate = F.col("vat_rate") if "vat_rate" in items.columns else F.lit(None)
-
-    def own(code: str, amount: ColumnOrName) -> Column:
-        is_vat = code == VAT
-        return record(
-            origin=F.lit("default"),
-            seq=F.lit(_OWN_CODES.index(code) + 1),
-            code=vat_code if is_vat else F.lit(code),
-            charge_kind=F.lit(TAX if is_vat else CHARGE),
-            parent_code=F.lit(FARE if is_vat else None).cast("string"),
-            rate=(vat_rate if is_vat else F.lit(None)).cast(PERCENT),
-            amount=amount,
-        )
+    amounts = {
+        FARE: F.col("fare"),
+        AIRPORT_TAX: F.when(is_air(), surcharges["airport_tax"]),
+        FUEL: F.when(is_air(), surcharges["fuel"]),
+        OTHER: F.when(is_air(), surcharges["other"]).otherwise(F.col("other")),
+        VAT: F.col("vat"),
+    }
+    defaults = {"vat_code": F.lit(VAT), "vat_rate": F.lit(None).cast(PERCENT)}
+    missing = {name: value for name, value in defaults.items() if name not in items.columns}
+    items = items.withColumns({"_own": record(**amounts), **missing})
 
-    listed = F.array(
-        own(FARE, "fare"),
-        own(AIRPORT_TAX, F.when(is_air(), surcharges["airport_tax"])),
-        own(FUEL, F.when(is_air(), surcharges["fuel"])),
-        own(OTHER, F.when(is_air(), surcharges["other"]).otherwise(F.col("other"))),
-        own(VAT, "vat"),
-    )
+    listed = F.array(*[_own_entry(code) for code in _OWN_CODES])
     if "schedule" in items.columns:
-        listed = F.concat(listed, _scheduled_beyond([*_OWN_CODES, vat_code]))
-
+        items = items.withColumn("_scheduled", _scheduled_entries())
+        listed = F.concat(listed, "_scheduled")
     tender = ["fare", "fare_cash", "fare_credit", "vat_cash", "vat_credit"]
     rows = items.select(*keep, *tender, F.inline(listed))
-    is_default = F.col("origin") == "default"
-    is_fare, is_vat = F.col("code") == FARE, is_default & (F.col("charge_kind") == TAX)
-    cash = F.when(is_fare, F.col("fare_cash")).when(is_vat, F.col("vat_cash"))
-    credit = F.when(is_fare, F.col("fare_credit")).when(is_vat, F.col("vat_credit"))
+
+    amount, is_default = F.col("amount"), F.col("origin") == "default"
+    vat_sides = record(amount=amount, cash="vat_cash", credit="vat_credit")
+    is_vat = is_default & (F.col("charge_kind") == TAX)
+    sides = F.when(is_vat, vat_sides).otherwise(_sides_of(F.col("code"), amount))
+    parent = F.when(F.col("base") != 0, _sides_of(F.col("parent_code"), F.col("base")))
     return (
-        rows.where(is_fare | ~is_default | (F.col("amount") >= 0))
-        .withColumn("cash", cash.otherwise(_cash_like_fare(F.col("amount"))))
-        .withColumn("credit", credit.otherwise(money(F.col("amount") - F.col("cash"))))
-        .select(*keep, *CHARGE_COLUMNS)
+        rows.where((F.col("code") == FARE) | ~is_default | (amount >= 0))
+        .withColumns({"cash": sides.cash, "credit": sides.credit, "parent": parent})
+        .select(*keep, *CHARGE_COLUMNS, "parent")
     )
 
 
-def _scheduled_beyond(own_codes: list) -> Column:
-    """The schedule's entries for codes that the item's own amounts do not fill."""
+def beyond_own_codes(schedule: ColumnOrName) -> Column:
+    """The entries of a schedule for codes that a line's own amounts do not fill."""
+    return F.filter(entries(schedule), lambda entry: ~entry.code.isin(*_OWN_CODES))
+
+
+def _own_entry(code: str) -> Column:
+    is_vat = code == VAT
+    return record(
+        origin=F.lit("default"),
+        seq=F.lit(_OWN_CODES.index(code) + 1),
+        code=F.col("vat_code") if is_vat else F.lit(code),
+        charge_kind=F.lit(TAX if is_vat else CHARGE),
+        parent_code=F.lit(FARE if is_vat else None),
+        rate=F.col("vat_rate") if is_vat else F.lit(None),
+        amount=f"_own.{code}",
+        base=F.col("fare") if is_vat else F.lit(None),
+    )
+
+
+def _scheduled_entries() -> Column:
+    def base_of(code: Column) -> Column:
+        own = F.coalesce(*[F.when(code == own, F.col(f"_own.{own}")) for own in _OWN_CODES[:-1]])
+        scheduled = first_where(
+            "schedule", lambda e: (e.code == code) & (e.kind == CHARGE) & (e.amount != 0)
+        )
+        return F.when(code.isin(*_OWN_CODES), own).otherwise(scheduled.amount)
+
     return F.transform(
-        F.filter(entries("schedule"), lambda entry: ~entry.code.isin(*own_codes)),
+        F.filter(beyond_own_codes("schedule"), lambda entry: entry.code != F.col("vat_code")),
         lambda entry: record(
             origin=F.lit("schedule"),
             seq=entry.seq,
@@ -114,10 +131,19 @@ def _scheduled_beyond(own_codes: list) -> Column:
             parent_code=entry.parent_code,
             rate=entry.rate,
             amount=entry.amount,
+            base=F.when(entry.kind == TAX, base_of(entry.parent_code)),
         ),
     )
 
 
+def _sides_of(code: Column, amount: Column) -> Column:
+    """A charge's ``(amount, cash, credit)``."""
+    cash = _cash_like_fare(amount)
+    as_sent = record(amount=amount, cash="fare_cash", credit="fare_credit")
+    like_fare = record(amount=amount, cash=cash, credit=money(amount - cash))
+    return F.when(code == FARE, as_sent).otherwise(like_fare)
+
+
 def _cash_like_fare(amount: Column) -> Column:
     """The cash side of an amount. Without a fare, it follows the VAT as a whole."""
     fare, fare_cash = F.col("fare"), or_zero("fare_cash")
@@ -151,27 +177,30 @@ def with_derived_taxes(
     """Fill in the taxes left at zero from their parent charge, and mark them as ``derived``.
 
     The parent is the first non-zero charge of the same ``line`` with the tax's ``parent_code``.
-    Amount, cash and credit are rounded each by itself. Only open taxes and their possible parents
-    are shuffled.
+    Only open taxes and their possible parents are shuffled.
     """
-    is_open = holds(
-        (F.col("charge_kind") == TAX)
-        & (or_zero("amount") == 0)
-        & (F.col("rate") != 0)
-        & (F.lit(True) if enabled is None else col(enabled))
-    )
     parents = (
         charges.where((F.col("charge_kind") == CHARGE) & (F.col("amount") != 0))
         .groupBy(line, F.col("code").alias("parent_code"))
-        .agg(F.min_by(F.struct(*_SIDES), F.struct("seq", "charge_id")).alias("_parent"))
+        .agg(F.min_by(F.struct(*_SIDES), F.struct("seq", "charge_id")).alias("parent"))
     )
-    found = F.col("_parent").isNotNull()
-    levied = {
-        side: F.when(found, rounded(percent_of(f"_parent.{side}", "rate"), decimals)).otherwise(
-            F.col(side)
-        )
-        for side in _SIDES
-    }
+    is_open = _is_open_tax(enabled)
     taxes = join_many_to_one(charges.where(is_open), parents, [line, "parent_code"], "left")
-    others = charges.where(~is_open).select("*", *named(derived=F.lit(False)))
-    return others.unionByName(taxes.withColumns({**levied, "derived": found}).drop("_parent"))
+    others = charges.where(~is_open).withColumn("derived", F.lit(False))
+    return others.unionByName(with_taxes_from_parent(taxes, decimals))
+
+
+def with_taxes_from_parent(
+    charges: DataFrame, decimals: int, enabled: ColumnOrName | None = None
+) -> DataFrame:
+    """Derive the open taxes that have a ``parent``; each side is rounded by itself."""
+    rows = charges.withColumn("derived", _is_open_tax(enabled) & F.col("parent").isNotNull())
+    levied = {side: rounded(percent_of(f"parent.{side}", "rate"), decimals) for side in _SIDES}
+    return rows.withColumns(
+        {side: F.when(F.col("derived"), levied[side]).otherwise(F.col(side)) for side in _SIDES}
+    ).drop("parent")
+
+
+def _is_open_tax(enabled: ColumnOrName | None) -> Column:
+    left_at_zero = (F.col("charge_kind") == TAX) & (or_zero("amount") == 0) & (F.col("rate") != 0)
+    return holds(left_at_zero if enabled is None else left_at_zero & col(enabled))

@@ -9,10 +9,9 @@ from fareledger.functions.lists import present
 from fareledger.functions.text import as_code
 from fareledger.operators.accounts import opted_out, with_matched_account
 from fareledger.operators.codes import with_master
-from fareledger.operators.queue import for_offices
-from fareledger.operators.scale.joins import MAX_BROADCAST_KEYS, join_many_to_one
+from fareledger.operators.queue import waiting_bookings
+from fareledger.operators.scale.joins import join_many_to_one
 from fareledger.operators.trips import with_trip
-from fareledger.sources.scratch import checkpointed
 from fareledger.sources.tables import Tables
 
 AIR = "air"
@@ -71,43 +70,35 @@ def with_booking(items: DataFrame, bookings: DataFrame, how: str = "inner") -> D
     return join_many_to_one(items, bookings, "booking_id", how)
 
 
-def narrowed_to_queue(tables: Tables) -> Tables:
-    """Cut bookings, tickets and segments down to the queued bookings, if those are few.
-
-    A small increment then filters the large tables as it scans them and shuffles almost nothing.
-    """
-    waiting = checkpointed(tables.billing_queue.select("booking_id").distinct())
-    if waiting.count() > MAX_BROADCAST_KEYS:
-        return tables
-    narrowed = {
-        name: getattr(tables, name).join(F.broadcast(waiting), "booking_id", "left_semi")
-        for name in ("bookings", "tickets", "flight_segments")
-    }
-    return tables.replace(**narrowed)
-
-
 def queued_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """The existing bookings that wait in the queue of the configured offices."""
-    waiting = for_offices(tables.billing_queue, config).select("booking_id").distinct()
+    waiting = waiting_bookings(tables.billing_queue, config)
     return booking_context(tables.bookings).join(waiting, "booking_id", "left_semi")
 
 
+def of_served_clients(bookings: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
+    """The bookings with their account; under ``enrolled_only``, those of enrolled clients."""
+    matched = with_matched_account(bookings, tables.client_accounts)
+    return matched.where("enrolled") if config.enrolled_only else matched
+
+
 def ticket_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """Queued bookings whose tickets may be billed, with their trip and account."""
     bookings = with_trip(queued_bookings(tables, config), tables.flight_segments)
-    return _of_served_clients(bookings, tables, config).where(_bills_tickets())
+    return of_served_clients(bookings, tables, config).where(_bills_tickets())
 
 
 def service_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """Queued bookings from a booking system whose services are billed."""
     bookings = _with_system_switch(queued_bookings(tables, config), tables).where("system_enabled")
-    return _of_served_clients(bookings, tables, config) if config.enrolled_only else bookings
+    return of_served_clients(bookings, tables, config) if config.enrolled_only else bookings
 
 
 def billable_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """Queued bookings with their trip, their account and the kinds of item they may bill."""
-    bookings = with_trip(queued_bookings(tables, config), tables.flight_segments, tables.master_data)
-    bookings = _with_system_switch(_of_served_clients(bookings, tables, config), tables)
+    bookings = queued_bookings(tables, config)
+    bookings = with_trip(bookings, tables.flight_segments, tables.master_data)
+    bookings = _with_system_switch(of_served_clients(bookings, tables, config), tables)
     return bookings.withColumns(
         {
             "bills_tickets": _bills_tickets(),
@@ -131,11 +122,6 @@ def _bills_tickets() -> Column:
     return (F.col("segment_count") > 0) & ~opted_out()
 
 
-def _of_served_clients(bookings: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
-    matched = with_matched_account(bookings, tables.client_accounts)
-    return matched.where("enrolled") if config.enrolled_only else matched
-
-
 def _with_system_switch(bookings: DataFrame, tables: Tables) -> DataFrame:
     system = F.col("gds").cast("string")
     return with_master(bookings, system, tables.master_data, "GDS", system_enabled="enabled")

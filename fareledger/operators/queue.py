@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.config import BillingConfig
-from fareledger.functions.columns import holds
 from fareledger.operators.scale.joins import join_many_to_one
 from fareledger.operators.scale.ordering import with_rank
 
@@ -21,10 +20,9 @@ def for_offices(queue: DataFrame, config: BillingConfig) -> DataFrame:
     return queue
 
 
-def only_queued(rows: DataFrame, queue: DataFrame, config: BillingConfig) -> DataFrame:
-    """The rows whose booking waits in the queue, however often."""
-    waiting = for_offices(queue, config).select("booking_id").distinct()
-    return join_many_to_one(rows, waiting, "booking_id", "left_semi")
+def waiting_bookings(queue: DataFrame, config: BillingConfig) -> DataFrame:
+    """The ids of the bookings that wait in the queue of the configured offices, each once."""
+    return for_offices(queue, config).select("booking_id").distinct()
 
 
 def queue_entries(queue: DataFrame) -> DataFrame:
@@ -50,16 +48,26 @@ def latest_files(queue: DataFrame) -> DataFrame:
     return queue.groupBy("booking_id").agg(newest.alias("file_name"))
 
 
-def with_departures(queue: DataFrame, outcomes: DataFrame, unbilled: DataFrame) -> DataFrame:
-    """Mark the queue rows that a run settles with ``leaves``.
+def settled_bookings(outcomes: DataFrame, unbilled: DataFrame) -> DataFrame:
+    """The ids of the bookings that leave the queue after a run.
 
     ``outcomes`` has a ``booking_id`` and an ``error`` flag per attempt. A failed booking leaves
     until someone fixes and queues it again. A billed one leaves once it has no ``unbilled`` item.
     """
-    attempted = outcomes.groupBy("booking_id").agg(F.bool_or("error").alias("_failed"))
-    unfinished = unbilled.select("booking_id", F.lit(True).alias("_unfinished")).distinct()
-    settled = attempted.join(unfinished, "booking_id", "left").select(
-        "booking_id", (F.col("_failed") | F.col("_unfinished").isNull()).alias("leaves")
-    )
-    marked = join_many_to_one(queue, settled, "booking_id", "left")
-    return marked.withColumn("leaves", holds("leaves"))
+    attempts = outcomes.select("booking_id", "error", F.lit(False).alias("unfinished"))
+    left_over = unbilled.select("booking_id", F.lit(True).alias("unfinished"))
+    failed = F.bool_or("error")
+    leaves = failed | (failed.isNotNull() & ~F.bool_or("unfinished"))
+    bookings = attempts.unionByName(left_over, allowMissingColumns=True).groupBy("booking_id")
+    return bookings.agg(leaves.alias("leaves")).where("leaves").select("booking_id")
+
+
+def arrivals_of(queue: DataFrame, bookings: DataFrame) -> DataFrame:
+    """``(booking_id, queued_at)`` of these bookings' queue rows. A later arrival is another row."""
+    arrivals = queue.select("booking_id", "queued_at")
+    return join_many_to_one(arrivals, bookings, "booking_id", "left_semi")
+
+
+def without(queue: DataFrame, removed: DataFrame) -> DataFrame:
+    """The queue rows that match no row of ``removed`` in the columns that it has."""
+    return join_many_to_one(queue, removed.distinct(), removed.columns, "left_anti")

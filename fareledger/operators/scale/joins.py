@@ -36,9 +36,9 @@ def join_many_to_one(
 
     Spark splits a skewed partition only if both sides come straight out of a shuffle. A side that
     was just grouped or joined on the same key does not, and the hot key would stay in one task.
-    Joining on a computed copy of the key gives that side a shuffle of its own.
+    Joining on a copy of the key that the optimizer cannot see through gives it its own shuffle.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    copies = {f"_{key}_copy": F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
+    copies = {f"_{key}_copy": F.greatest(key, key) for key in keys}
     match = all_of([F.col(key) == F.col(copy) for key, copy in zip(keys, copies)])
     return many.join(one.withColumns(copies).drop(*keys), match, how).drop(*copies)

@@ -7,7 +7,8 @@ WITH defined AS (
     JOIN master_data v ON v.kind = 'VARIABLE' AND v.var_type = 1
     WHERE b.booking_id IN (SELECT booking_id FROM billing_queue)
 ), found AS (
-    SELECT *, [l FOR l IN lines IF starts_with(l, spec.prefix) AND contains(l, spec.marker)][-1] AS hit,
+    SELECT *, [l FOR l IN lines IF starts_with(l, spec.prefix) AND contains(l, spec.marker)][-1]
+        AS hit,
         substr(hit, instr(hit, spec.marker) + length(spec.marker)) AS rest
     FROM defined
     WHERE formula IS NULL AND spec IS NOT NULL

@@ -13,7 +13,7 @@ from fareledger.operators.codes import with_master
 from fareledger.operators.fees import booking_fees
 from fareledger.operators.items import queued_bookings, with_booking
 from fareledger.operators.payments import with_known_method
-from fareledger.operators.queue import only_queued
+from fareledger.operators.queue import waiting_bookings
 from fareledger.sources.tables import Tables
 
 _OWNER = ["booking_id", "ticket_id", "service_id", "seq"]
@@ -22,7 +22,8 @@ _OWNER = ["booking_id", "ticket_id", "service_id", "seq"]
 def segment_feed(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
     """The flight segments of queued bookings, with missing texts as '' and amounts as 0."""
     tables = Tables(spark, data_dir)
-    segments = only_queued(tables.flight_segments, tables.billing_queue, config)
+    waiting = waiting_bookings(tables.billing_queue, config)
+    segments = with_booking(tables.flight_segments, waiting, "left_semi")
     texts = "cabin departure_time arrival_time terminal carrier fare_basis flight".split()
     return segments.fillna("", texts).withColumns(
         {

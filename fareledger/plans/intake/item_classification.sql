@@ -20,5 +20,6 @@ SELECT 'air' AS kind, ticket_id AS item_id, scope, if(scope = 2, 'TKI', 'TKN') A
 FROM air
 UNION ALL
 SELECT 'service', service_id, scope, if(trim(concept) <> '', concept, 'GEN'), NULL,
-    CASE WHEN scope = 2 THEN 'ABROAD' WHEN trim(service_type) <> '' THEN service_type ELSE 'GEN1' END
+    CASE WHEN scope = 2 THEN 'ABROAD' WHEN trim(service_type) <> '' THEN service_type
+        ELSE 'GEN1' END
 FROM land

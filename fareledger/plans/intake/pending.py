@@ -10,19 +10,18 @@ from fareledger.functions.columns import holds, named, record
 from fareledger.functions.lists import present
 from fareledger.functions.money import add
 from fareledger.functions.text import is_blank, or_empty, unless_blank
-from fareledger.operators import attributes, items
+from fareledger.operators import attributes, items, queue
 from fareledger.operators.accounts import contact_details, opted_out, with_matched_account
 from fareledger.operators.codes import with_master
-from fareledger.operators.invoices import with_invoice_keys
+from fareledger.operators.invoices import invoices_of, with_invoice_keys
 from fareledger.operators.items import ITEM_KEY
-from fareledger.operators.queue import NO_IMPLANT, for_offices, oldest_entries, queue_entries
 from fareledger.operators.trips import with_trip
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables
 
 CENTRAL_OFFICES = replace(
-    DEFAULTS, branches=("OFP", "B01", "B02"), implants=(NO_IMPLANT, "I01", "I02", "I12")
+    DEFAULTS, branches=("OFP", "B01", "B02"), implants=(queue.NO_IMPLANT, "I01", "I02", "I12")
 )
 ENROLLED_ONLY = replace(DEFAULTS, enrolled_only=True)
 PER_TICKET = replace(DEFAULTS, grouping=Grouping.TICKET)
@@ -125,8 +124,7 @@ def ticket_eligibility(
 ) -> DataFrame:
     """For every ticket, the first reason why it is not billed, or 'billable'."""
     tables = Tables(spark, data_dir)
-    queue = for_offices(tables.billing_queue, config)
-    waiting = queue.select("booking_id").distinct().withColumn("queued", F.lit(True))
+    waiting = queue.waiting_bookings(tables.billing_queue, config).withColumn("queued", F.lit(True))
     bookings = items.booking_context(tables.bookings).join(waiting, "booking_id", "left")
     bookings = with_trip(bookings, tables.flight_segments)
     bookings = with_matched_account(bookings, tables.client_accounts)
@@ -153,10 +151,10 @@ def queue_batch(
 ) -> DataFrame:
     """The oldest queue entries of the configured offices that have tickets or services to bill."""
     tables = Tables(spark, data_dir)
-    entries = queue_entries(for_offices(tables.billing_queue, config))
+    entries = queue.queue_entries(queue.for_offices(tables.billing_queue, config))
     tickets, services = items.unbilled(tables.tickets), items.unbilled(tables.booked_services)
-    batch = oldest_entries(entries, tickets, items.AIR, air_cap).unionByName(
-        oldest_entries(entries, services, items.SERVICE, service_cap)
+    batch = queue.oldest_entries(entries, tickets, items.AIR, air_cap).unionByName(
+        queue.oldest_entries(entries, services, items.SERVICE, service_cap)
     )
     return batch.select("kind", F.col("place").cast("int"), *entries.columns)
 
@@ -171,6 +169,17 @@ def invoice_per_ticket(
     return with_invoice_keys(pending, config).select(*ITEM_KEY, "booking_id", "invoice_key")
 
 
+def invoice_totals(
+    spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS
+) -> DataFrame:
+    """A preview of the next cycle: the invoices it would attempt, and their totals before fees."""
+    tables = Tables(spark, data_dir)
+    pending = items.pending_among(items.all_items(tables), items.billable_bookings(tables, config))
+    return invoices_of(with_invoice_keys(pending, config), config).select(
+        "invoice_key", "booking_id", "item_count", "total", "currency", "mixed_currencies"
+    )
+
+
 def booking_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort all items into ``clean_items`` and a ``quarantine``; return the latter's faults."""
     tables = Tables(spark, data_dir)

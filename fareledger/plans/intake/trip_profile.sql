@@ -7,7 +7,8 @@ WITH trips AS (
     GROUP BY booking_id
 )
 SELECT booking_id, coalesce(segments, 0) AS segment_count,
-    if(segments > 0, array_to_string([coalesce(a, '') FOR a IN origins[:1] || destinations], '-'), '')
+    if(segments > 0, array_to_string([coalesce(a, '') FOR a IN origins[:1] || destinations], '-'),
+        '')
         AS route,
     coalesce(destinations[1], 'XXX') AS first_destination,
     if(origins[1] = destinations[-1], 'RT', 'OW') AS trip_type,

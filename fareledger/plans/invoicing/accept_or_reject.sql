@@ -2,7 +2,8 @@ WITH judged AS (
     SELECT request_id,
         concat_ws(',',
             CASE WHEN len([l FOR l IN line_items
-                IF l.kind = 'ticket' AND l.method = 'TC' AND coalesce(trim(l.auth_code), '') = '']) > 0
+                IF l.kind = 'ticket' AND l.method = 'TC'
+                    AND coalesce(trim(l.auth_code), '') = '']) > 0
                 THEN 'card_auth' END,
             CASE WHEN coalesce(len(line_items), 0) = 0 THEN 'empty' END,
             CASE WHEN implant IS NOT NULL AND o.office IS NULL THEN 'implant' END,

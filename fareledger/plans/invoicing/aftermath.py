@@ -8,9 +8,9 @@ from fareledger.functions.columns import holds, named
 from fareledger.functions.money import add, money, or_zero, total
 from fareledger.operators import checks, drafts
 from fareledger.operators.accounts import with_account
-from fareledger.operators.invoices import billing_log
+from fareledger.operators.invoices import log_rows
 from fareledger.operators.items import all_items, unbilled
-from fareledger.operators.queue import with_departures
+from fareledger.operators.queue import settled_bookings, without
 from fareledger.operators.scale.joins import join_many_to_one
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
@@ -91,11 +91,10 @@ def quote_status_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
     )
 
-    store, key = Store(spark, out_dir), ["booking_id"]
-    stored = ["booking_id", "quote", F.col("new_state").alias("state")]
-    updated = store.changes_to("quotes", merged.where("touched").select(stored), key)
-    first_seen = store.not_yet_in("quotes", merged.where("not touched").select(stored), key)
-    store.commit(quotes=updated.unionByName(first_seen))
+    store = Store(spark, out_dir)
+    states = merged.select("booking_id", "quote", "touched", F.col("new_state").alias("state"))
+    moved = F.col("touched") & ~F.col("state").eqNullSafe(F.col("stored.state"))
+    store.commit(quotes=store.changes_to("quotes", states, ["booking_id"], moved).drop("touched"))
     return merged
 
 
@@ -105,6 +104,7 @@ def contract_alert_merge(
     """Mark contract alerts as processed once their invoice or delivery note exists.
 
     Upserts the table ``alerts``, and ``airline_notes`` with the latest draft that names each note.
+    A stored alert never becomes unprocessed again, and a note never goes back to an older draft.
     """
     tables = Tables(spark, data_dir)
     requests = tables.invoice_requests
@@ -128,26 +128,37 @@ def contract_alert_merge(
     stamp = F.struct(*drafts.DRAFT_ORDER, "doc_ref", (~holds("skip_posting")).alias("posted"))
     notes = requests.where("trim(airline_note) != ''").groupBy("airline_note")
     notes = notes.agg(F.max(stamp).alias("latest")).select("airline_note", "latest.*")
-    store = Store(spark, out_dir)
+    newly_processed = F.col("processed") & ~holds("stored.processed")
+    later = F.struct(*drafts.DRAFT_ORDER) > F.struct("stored.requested_at", "stored.request_id")
+    store, alert_key = Store(spark, out_dir), ["client", "alert_no"]
     store.commit(
-        alerts=store.changes_to("alerts", merged.drop("changed"), ["client", "alert_no"]),
-        airline_notes=store.changes_to("airline_notes", notes, ["airline_note"]),
+        alerts=store.changes_to("alerts", merged.drop("changed"), alert_key, newly_processed),
+        airline_notes=store.changes_to("airline_notes", notes, ["airline_note"], later),
     )
     return merged
 
 
+def billing_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One log row per draft: branch, time, booking, interface file, agent, message, error flag."""
+    return _log_of(Tables(spark, data_dir))
+
+
 def log_and_dequeue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each draft's outcome to the ``log``; store and return the ``queue`` that remains."""
-    tables = Tables(spark, data_dir)
-    rules = [checks.seller_check(), checks.empty_check()]
-    outcomes = checks.with_status(tables.invoice_requests, rules)
-    outcomes = outcomes.withColumn("error", ~checks.is_issued())
-    queue = with_departures(tables.billing_queue, outcomes, unbilled(all_items(tables)))
-    log = billing_log(outcomes, tables.billing_queue, "request_id", F.col("requested_at"))
-
-    store = Store(spark, out_dir)
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    outcomes = _outcomes_of(tables).withColumn("error", ~checks.is_issued())
+    settled = settled_bookings(outcomes, unbilled(all_items(tables)))
     store.commit(
-        log=store.not_yet_in("log", log, ["request_id"]),
-        queue=queue.where("not leaves").drop("leaves"),
+        log=store.not_yet_in("log", _log_of(tables), ["request_id"]),
+        queue=without(tables.billing_queue, settled),
     )
     return store.snapshot("queue")
+
+
+def _outcomes_of(tables: Tables) -> DataFrame:
+    rules = [checks.seller_check(), checks.empty_check()]
+    return checks.with_status(tables.invoice_requests, rules)
+
+
+def _log_of(tables: Tables) -> DataFrame:
+    return log_rows(_outcomes_of(tables), tables.billing_queue, "request_id", F.col("requested_at"))

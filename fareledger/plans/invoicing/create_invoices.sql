@@ -38,7 +38,8 @@ WITH strangers AS (
 SELECT request_id, office, status,
     CASE WHEN status = 'issued' THEN if(brought, source, office_source) END AS source,
     CASE WHEN status = 'issued' THEN if(brought, series, office_series) END AS series,
-    CASE WHEN status = 'issued' THEN if(brought, doc_number, last_number + row_number() OVER counter)
+    CASE WHEN status = 'issued'
+        THEN if(brought, doc_number, last_number + row_number() OVER counter)
         END AS invoice_number,
     coalesce(list_sum([coalesce(l.amount, 0) + coalesce(l.vat, 0) FOR l IN line_items]), 0)
         ::DECIMAL(19, 4) AS total

@@ -1,9 +1,11 @@
 WITH requested AS (
-    SELECT request_id, coalesce(automatic AND a.profile.needs_attachment, false) AS needs_attachment,
+    SELECT request_id, coalesce(automatic AND a.profile.needs_attachment, false)
+        AS needs_attachment,
         coalesce(list_sum([coalesce(l.amount, 0) + coalesce(l.vat, 0) FOR l IN line_items]), 0)
             AS total,
         unnest([
-            if(skip_e_invoice IS NOT TRUE AND contingency IS NOT TRUE AND s.enabled, 'e_invoice', NULL),
+            if(skip_e_invoice IS NOT TRUE AND contingency IS NOT TRUE AND s.enabled, 'e_invoice',
+                NULL),
             if(contingency, 'contingency', NULL),
             if(automatic AND imported IS NOT TRUE, 'print', NULL),
             if(skip_posting IS NOT TRUE AND total <> 0, 'posting', NULL)

@@ -27,7 +27,8 @@ WITH RECURSIVE billable AS (
         coalesce(branch_delegate.office, implant_delegate.office, implant.office, branch.office)
             AS counter,
         if(fault IS NULL AND credit_limit IS NOT NULL,
-            row_number() OVER (PARTITION BY account, fault ORDER BY cycle, booking_id), NULL) AS turn
+            row_number() OVER (PARTITION BY account, fault ORDER BY cycle, booking_id), NULL)
+                AS turn
     FROM arrivals
     JOIN billable i USING (booking_id)
     JOIN bookings b USING (booking_id)

@@ -9,7 +9,8 @@ WITH placed AS (
     LEFT JOIN offices implant_delegate ON implant_delegate.office = implant.delegate
 ), counted AS (
     SELECT request_id, office, o.source, o.series, o.resolution.range_to,
-        o.last_number + row_number() OVER (PARTITION BY office ORDER BY requested_at, request_id) AS n
+        o.last_number + row_number() OVER (PARTITION BY office ORDER BY requested_at, request_id)
+            AS n
     FROM placed LEFT JOIN offices o USING (office)
     WHERE NOT brought
 ), judged AS (
@@ -18,7 +19,8 @@ WITH placed AS (
             ELSE 'numbered' END AS state
     FROM counted
     UNION ALL
-    SELECT request_id, NULL, source, series, doc_number::VARCHAR, 'brought' FROM placed WHERE brought
+    SELECT request_id, NULL, source, series, doc_number::VARCHAR,
+        'brought' FROM placed WHERE brought
 )
 SELECT request_id, state, office,
     if(state IN ('brought', 'numbered'), source, NULL) AS source,

@@ -8,7 +8,8 @@ WITH labelled AS (
         unnest(if(len(receipts) > 0, range(1, len(receipts) + 1), [0]))::INTEGER AS receipt_no
     FROM invoice_requests
 )
-SELECT request_id, receipt_no, label, receipts[receipt_no].receipt AS receipt, m.name AS method_name,
+SELECT request_id, receipt_no, label, receipts[receipt_no].receipt AS receipt,
+    m.name AS method_name,
     CASE WHEN receipt_no > 0 THEN if(receipts[receipt_no].kind = 1, 'tickets', 'other') END
         AS receipt_kind,
     receipts[receipt_no].amount AS amount,

@@ -6,10 +6,12 @@ WITH services AS (
         FROM booked_services
     )
     GROUP BY booking_id
-), mentioned AS (SELECT DISTINCT trim(unnest(string_split(quotes, ','))) AS code FROM invoice_requests)
+), mentioned AS (SELECT DISTINCT trim(unnest(string_split(quotes, ','))) AS code
+    FROM invoice_requests)
 SELECT booking_id, quotation.code AS quote, quotation.state AS old_state,
     m.code IS NOT NULL AS touched,
-    coalesce(s.quoted, 0)::DECIMAL(19, 4) AS quoted, coalesce(s.billed, 0)::DECIMAL(19, 4) AS billed,
+    coalesce(s.quoted, 0)::DECIMAL(19, 4) AS quoted,
+    coalesce(s.billed, 0)::DECIMAL(19, 4) AS billed,
     CASE
         WHEN NOT touched THEN quotation.state
         WHEN quotation.is_group AND quotation.closing THEN 3

@@ -28,7 +28,8 @@ SELECT request_id, office, permit.code AS resolution,
     CASE
         WHEN permit.code IS NULL THEN 'missing'
         WHEN permit.enforce AND days_left < 0 THEN 'expired'
-        WHEN permit.alert AND permit.alert_days > 0 AND days_left <= permit.alert_days THEN 'warning'
+        WHEN permit.alert AND permit.alert_days > 0
+            AND days_left <= permit.alert_days THEN 'warning'
         ELSE 'ok'
     END AS state
 FROM permits

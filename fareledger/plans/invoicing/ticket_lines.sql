@@ -16,7 +16,8 @@ WITH trips AS (
         AND (a.profile IS NULL OR a.profile.opt_out = false)
 )
 SELECT ticket_id, locator, ticket_number, booked_at AS issued_at,
-    left(if(trim(route) <> '' AND gds IS DISTINCT FROM 2 AND siblings > 1, route, booking_route), 63)
+    left(if(trim(route) <> '' AND gds IS DISTINCT FROM 2 AND siblings > 1, route, booking_route),
+        63)
         AS route,
     coalesce(destination, 'XXX') AS destination, starts_on, ends_on, commission,
     fare AS commission_base, coalesce(billed_share, 100)::DECIMAL(8, 4) AS billed_share,

@@ -10,7 +10,9 @@ WITH pending AS (
         AND (a.profile IS NULL OR a.profile.opt_out = false)
 )
 SELECT ticket_id, segment_id,
-    row_number() OVER (PARTITION BY ticket_id ORDER BY seq NULLS FIRST, segment_id)::INTEGER AS leg_no,
-    origin, destination, departs_on, coalesce(carrier, '') AS carrier, coalesce(flight, '') AS flight,
+    row_number() OVER (PARTITION BY ticket_id ORDER BY seq NULLS FIRST, segment_id)::INTEGER
+        AS leg_no,
+    origin, destination, departs_on, coalesce(carrier, '') AS carrier,
+    coalesce(flight, '') AS flight,
     coalesce(cabin, '') AS cabin, coalesce(amount, 0) AS amount, coalesce(co2, 0) AS co2
 FROM pending JOIN flight_segments USING (booking_id)

@@ -15,7 +15,8 @@ WITH merged AS (
     FROM tickets t
     WHERE admin_fee > 0
 )
-SELECT ticket_id, method, card_type, if(length(number) > 5, right(number, 4), number) AS card_number,
+SELECT ticket_id, method, card_type,
+    if(length(number) > 5, right(number, 4), number) AS card_number,
     expiry, auth_code, voucher, instalments,
     if(method = 'TC', 0, admin_fee) AS cash, if(method = 'TC', admin_fee, 0) AS credit,
     if(card_type IN (SELECT code FROM master_data WHERE kind = 'CARD'), 'TC', 'EFE') AS paid_by

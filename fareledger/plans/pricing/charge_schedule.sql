@@ -8,7 +8,8 @@ WITH pairs AS (
     FROM pairs k
     JOIN master_data c ON c.kind = 'CONCEPT' AND c.code = k.concept
     JOIN client_accounts a ON a.client = k.client
-    LEFT JOIN master_data f ON f.kind = 'FISCAL' AND f.code = a.company_type || '/' || c.concept_type
+    LEFT JOIN master_data f ON f.kind = 'FISCAL'
+        AND f.code = a.company_type || '/' || c.concept_type
 ), own AS (
     SELECT concept, client, price, unnest(own, recursive := true) FROM terms
 ), fiscal AS (

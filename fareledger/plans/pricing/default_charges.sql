@@ -1,7 +1,8 @@
 WITH items AS (
     SELECT 'air' AS kind, ticket_id AS item_id, fare, fare_cash, fare_credit, vat, vat_cash,
         vat_credit, coalesce(airport_tax, 0) AS tua, coalesce(fuel, 0) AS cmb,
-        coalesce(other, 0) - if(tua >= 0 AND cmb >= 0 AND coalesce(other, 0) >= 0, tua + cmb, 0) AS otr
+        coalesce(other, 0) - if(tua >= 0 AND cmb >= 0 AND coalesce(other, 0) >= 0, tua + cmb, 0)
+            AS otr
     FROM tickets
     UNION ALL
     SELECT 'service', service_id, fare, fare_cash, fare_credit, vat, vat_cash, vat_credit,

@@ -12,7 +12,7 @@ from fareledger.functions.money import add
 from fareledger.operators import fees, items
 from fareledger.operators.accounts import with_account
 from fareledger.operators.attributes import cost_center, with_ticket_concept
-from fareledger.operators.tender import with_admin_fee_tender
+from fareledger.operators.tender import charged_card, with_admin_fee_tender
 from fareledger.operators.trips import with_trip
 from fareledger.sources.scratch import staged
 from fareledger.sources.store import Store
@@ -82,13 +82,7 @@ def generate_fees(
     The table holds supplied, admin and rule fees, each linked to its ticket. The first two kinds
     are returned.
     """
-    tables = Tables(spark, data_dir)
-    bookings = items.queued_bookings(tables, config)
-    bookings = with_trip(bookings, tables.flight_segments, tables.master_data)
-    bookings = with_account(bookings, tables.client_accounts, "client_code")
-    tickets = items.with_booking(items.unbilled(items.ticket_items(tables.tickets)), bookings)
-    tickets = staged(with_ticket_concept(tickets, config).select(fees.FEE_INPUTS))
-    generated = fees.all_fees(tickets, tables, config, ["booking_id", "currency"])
+    generated = _fees_of_queued_tickets(Tables(spark, data_dir), config)
     generated = generated.withColumn("pay_card", masked_card("pay_card")).withColumnsRenamed(
         {
             "item_id": "ticket_id",
@@ -104,3 +98,26 @@ def generate_fees(
     return returned.select(
         "ticket_id", F.col("fee_no").cast("int"), "origin", "concept", "amount", "on_credit"
     )
+
+
+def fee_payments(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
+    """How each generated fee is collected: on its ticket's card, on a lodge card, or in cash."""
+    generated = _fees_of_queued_tickets(Tables(spark, data_dir), config)
+    return generated.withColumn("card", masked_card(charged_card())).select(
+        F.col("item_id").alias("ticket_id"),
+        "origin",
+        "fee_no",
+        F.col("pay_method").alias("method"),
+        "card.card_type",
+        "card.card_number",
+        F.col("fee").alias("amount"),
+    )
+
+
+def _fees_of_queued_tickets(tables: Tables, config: BillingConfig) -> DataFrame:
+    bookings = items.queued_bookings(tables, config)
+    bookings = with_trip(bookings, tables.flight_segments, tables.master_data)
+    bookings = with_account(bookings, tables.client_accounts, "client_code")
+    tickets = items.with_booking(items.unbilled(items.ticket_items(tables.tickets)), bookings)
+    tickets = staged(with_ticket_concept(tickets, config).select(fees.FEE_INPUTS))
+    return fees.all_fees(tickets, tables, config, ["booking_id", "currency"])

@@ -31,6 +31,7 @@ WHERE fee.concept IN (SELECT code FROM master_data WHERE kind = 'CONCEPT')
     AND ticket_number = rtrim(fee.ticket_number)[if(length(rtrim(fee.ticket_number)) >= 13, 4, 1):]
 UNION ALL
 SELECT ticket_id, 0, 'admin', if(scope = 2, 'CAI', 'CAN'), amount,
-    if(fee_method IN (SELECT code FROM master_data WHERE kind = 'METHOD'), fee_method = 'TC', by_card)
+    if(fee_method IN (SELECT code FROM master_data WHERE kind = 'METHOD'), fee_method = 'TC',
+        by_card)
 FROM tariffed
 WHERE amount > 0

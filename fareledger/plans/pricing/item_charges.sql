@@ -1,7 +1,8 @@
 WITH items AS (
     SELECT 'air' AS kind, ticket_id AS item_id, if(b.scope = 2, 'TKI', 'TKN') AS concept, fare, vat,
         coalesce(airport_tax, 0) AS tua, coalesce(fuel, 0) AS cmb,
-        coalesce(other, 0) - if(tua >= 0 AND cmb >= 0 AND coalesce(other, 0) >= 0, tua + cmb, 0) AS otr
+        coalesce(other, 0) - if(tua >= 0 AND cmb >= 0 AND coalesce(other, 0) >= 0, tua + cmb, 0)
+            AS otr
     FROM tickets LEFT JOIN bookings b USING (booking_id)
     UNION ALL
     SELECT 'service', service_id, concept, fare, vat, NULL, NULL, other FROM booked_services

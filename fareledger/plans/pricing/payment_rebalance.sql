@@ -6,7 +6,8 @@ WITH dues AS (
     HAVING bool_or(amount <> 0)
 ), adjusted AS (
     SELECT payment_id, coalesce(amount, 0) AS stored,
-        CASE WHEN due IS NOT NULL AND row_number() OVER (item ORDER BY seq NULLS FIRST, payment_id) = 1
+        CASE WHEN due IS NOT NULL
+            AND row_number() OVER (item ORDER BY seq NULLS FIRST, payment_id) = 1
             THEN due - sum(coalesce(amount, 0)) OVER item ELSE 0 END::DECIMAL(19, 4) AS adjustment
     FROM booking_payments p
     LEFT JOIN dues d

@@ -20,7 +20,8 @@ WITH quotes AS (
     WHERE r.active AND r.amount > 0 AND trim(r.client) <> ''
 ), scaled AS (
     -- Whole numbers, because DuckDB divides decimals in floating point.
-    SELECT *, (round(amount * rate, 2) * 1000000)::HUGEINT AS n, (booking_rate * 10000)::HUGEINT AS d
+    SELECT *, (round(amount * rate, 2) * 1000000)::HUGEINT AS n,
+        (booking_rate * 10000)::HUGEINT AS d
     FROM rated
 )
 SELECT ticket_id, line_id, rate,

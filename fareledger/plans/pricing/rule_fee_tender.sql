@@ -9,7 +9,8 @@ WITH known AS (
     LEFT JOIN offices o ON o.office = if(trim(b.implant) <> '', b.implant, b.branch)
     LEFT JOIN client_accounts a ON a.client = upper(trim(b.client))
     LEFT JOIN master_data m ON m.kind = 'METHOD' AND m.code = t.fee_method
-    LEFT JOIN master_data fee_type ON fee_type.kind = 'CARD' AND fee_type.code = t.fee_card.card_type
+    LEFT JOIN master_data fee_type ON fee_type.kind = 'CARD'
+        AND fee_type.code = t.fee_card.card_type
     LEFT JOIN master_data own_type ON own_type.kind = 'CARD' AND own_type.code = t.card1.card_type
 ), tendered AS (
     SELECT *,

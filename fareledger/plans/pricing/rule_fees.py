@@ -16,6 +16,7 @@ from fareledger.operators.attributes import with_ticket_concept
 from fareledger.operators.offices import with_office_terms
 from fareledger.operators.tender import with_rule_fee_tender
 from fareledger.operators.trips import with_trip
+from fareledger.sources.scratch import staged
 from fareledger.sources.tables import Tables
 
 LAST_ACCOUNTING_DAY = replace(DEFAULTS, rate_day=date(2025, 6, 29))
@@ -56,9 +57,8 @@ def rule_fee_currency(
     fixed = rules.active_rules(tables.fee_rules.where("amount > 0")).withColumns(
         {"pricing": F.lit(rules.FIXED), "price": F.col("rule_amount")}
     )
-    converted = rules.with_converted_fee(
-        rules.client_rule_matches(tickets, fixed), tables.master_data, config
-    )
+    fixed = rules.with_day_rates(fixed, tables.master_data, config)
+    converted = rules.with_converted_fee(rules.client_rule_matches(tickets, fixed), config)
     return converted.select("ticket_id", "line_id", "rate", "fee")
 
 
@@ -93,6 +93,7 @@ def ticket_rule_fees(
     bookings = with_trip(bookings, tables.flight_segments, tables.master_data)
     bookings = with_account(bookings, tables.client_accounts, "client_code")
     tickets = _tickets_of(tables, with_office_terms(bookings, tables.offices, config), config)
+    tickets = staged(tickets.select(*fees.FEE_INPUTS, "fee_cost_center"))
     return fees.rule_fees(tickets, tables, config, ["currency", "fee_cost_center"]).select(
         F.col("item_id").alias("ticket_id"),
         "line_id",

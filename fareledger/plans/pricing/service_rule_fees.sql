@@ -22,7 +22,8 @@ SELECT service_id, fee_concept, fee_currency,
         WHEN fixed > 0 THEN fixed
         WHEN base = 2 THEN commission
         WHEN rate > 0 THEN basis * rate * 0.01
-        WHEN base IN (0, 1) THEN [x.amount FOR x IN bands IF x.above < basis AND basis <= x.up_to][1]
+        WHEN base IN (0, 1) THEN [x.amount FOR x IN bands IF x.above < basis
+            AND basis <= x.up_to][1]
     END, 0), 2)::DECIMAL(19, 4) AS amount,
     count(*) AS line_count
 FROM matched

@@ -1,19 +1,24 @@
-"""Audits for double billing and for missing numbers."""
+"""Audits for double billing, and of invoice numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import holds, named, record
+from fareledger.config import DEFAULTS, BillingConfig
+from fareledger.functions.columns import holds, named, non_zero, record
 from fareledger.functions.money import BIG_MONEY, or_zero, total
 from fareledger.functions.text import clean_name, is_blank
 from fareledger.operators.drafts import BROUGHT_NUMBER, brings_number
 from fareledger.operators.items import booking_context, with_booking
+from fareledger.operators.numbering import HIGHEST_NUMBER
+from fareledger.operators.offices import days_to_expiry, with_numbering_office
 from fareledger.operators.scale.intervals import overlaps
 from fareledger.operators.scale.joins import all_of
 from fareledger.operators.scale.ordering import with_previous
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.tables import Tables
 
+PACE_DAYS = 90
+
 
 def duplicate_ticket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket numbers that arrived more than once: which copy to keep, and what the others risk.
@@ -64,6 +69,42 @@ def number_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def number_range_outlook(
+    spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS
+) -> DataFrame:
+    """Per office, the invoice numbers left and whether they last until its resolution expires.
+
+    The pace is that of the drafts which the office had to number in the days before the run.
+    """
+    tables = Tables(spark, data_dir)
+    drafts = with_numbering_office(tables.invoice_requests.where(~brings_number()), tables.offices)
+    age = F.datediff(F.lit(config.run_day), F.col("requested_at").cast("date"))
+    demand = drafts.groupBy("office").agg(
+        *named(drafts=F.count("*"), recent_drafts=F.count_if(age.between(1, PACE_DAYS)))
+    )
+    last_allowed = F.least(F.lit(HIGHEST_NUMBER), "resolution.range_to")
+    left = F.greatest(last_allowed - F.col("last_number") - F.col("drafts"), F.lit(0))
+    lasting = F.call_function("div", left * PACE_DAYS, non_zero("recent_drafts"))
+    outlook = (
+        F.when(left == 0, "used_up")
+        .when(days_to_expiry(config) < 0, "expired")
+        .when(lasting < days_to_expiry(config), "runs_out_early")
+        .otherwise("sufficient")
+    )
+    offices = tables.offices.join(demand, "office", "left").fillna(0, ["drafts", "recent_drafts"])
+    return offices.select(
+        "office",
+        "drafts",
+        "recent_drafts",
+        *named(
+            numbers_left=left,
+            days_of_numbers=lasting,
+            days_to_expiry=days_to_expiry(config),
+            outlook=outlook,
+        ),
+    )
+
+
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotel stays that overlap another of the same traveller: how many, and the first of them."""
     tables = Tables(spark, data_dir)

@@ -59,7 +59,8 @@ def void_risk_model(
             earlier=F.col("booked_at") < local_time(learn_until),
         ),
     )
-    examples = checkpointed(tickets.where("earlier and label is not null").select("tokens", "label"))
+    settled = tickets.where("earlier and label is not null")
+    examples = checkpointed(settled.select("tokens", "label"))
     later = tickets.where("not earlier").select("ticket_id", "tokens")
 
     count, voided = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

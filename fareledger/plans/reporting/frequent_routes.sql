@@ -1,5 +1,6 @@
 WITH routes AS (
-    SELECT [upper(trim(s)) FOR s IN string_split(route, '/') IF trim(s) <> ''] AS stops FROM bookings
+    SELECT [upper(trim(s)) FOR s IN string_split(route, '/') IF trim(s) <> ''] AS stops
+        FROM bookings
 )
 SELECT array_to_string(stops, '/') AS route, count(*) AS booking_count
 FROM routes

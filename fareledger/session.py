@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application needs no class loader per session, which slows the compiling of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

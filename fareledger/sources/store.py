@@ -11,25 +11,57 @@ overwritten or deleted::
 
 import json
 import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareledger.sources.background import Starter, background
 from fareledger.sources.folders import Folder
 from fareledger.sources.scratch import new_folder
 
+Rows = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
-class _Batch:
+class _Marker:
     number: int
     name: str | None
     attempt: str | None
     schemas: dict[str, dict]
+    supersedes: bool = False
+
+    def path(self, root: str, table: str) -> str:
+        return f"{root}/{table}/batch={self.number}/attempt={self.attempt}"
+
+
+class Batch:
+    """A batch that is being written. Nobody else sees its tables until all are done."""
+
+    def __init__(self, spark: SparkSession, root: str, marker: _Marker, start: Starter) -> None:
+        self._spark, self._root, self._marker, self._start = spark, root, marker, start
+        self._writes: dict[str, Future] = {}
+
+    def write(self, **tables: Rows) -> None:
+        """Start writing the tables, side by side. A function is called in its table's thread."""
+        for table, rows in tables.items():
+            self._writes[table] = self._start(partial(self._write, table, rows))
+
+    def read(self, table: str) -> DataFrame:
+        """Wait for a table that was started earlier and read it back, to derive others from it."""
+        return self._writes[table].result()
+
+    def _write(self, table: str, rows: Rows) -> DataFrame:
+        rows = rows if isinstance(rows, DataFrame) else rows()
+        path = self._marker.path(self._root, table)
+        rows.write.parquet(path)
+        self._marker.schemas[table] = rows.schema.jsonValue()
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 class Store:
@@ -42,50 +74,66 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
         self._spark = spark
-        self._markers = Folder(spark, f"{self.root}/_batches")
-        self._batches: list[_Batch] = []
-        while self._markers.has(self._next_marker):
-            self._batches.append(_Batch(**json.loads(self._markers.read(self._next_marker))))
+        self._marker_folder = Folder(spark, f"{self.root}/_batches")
+        self._markers: list[_Marker] = []
+        while self._marker_folder.has(self._next_marker):
+            self._markers.append(_Marker(**json.loads(self._marker_folder.read(self._next_marker))))
 
-    def has_batch(self, name: str) -> bool:
-        """Whether a batch of that name was committed."""
-        return any(batch.name == name for batch in self._batches)
+    @property
+    def next_number(self) -> int:
+        """The number that the next batch will get."""
+        return len(self._markers)
+
+    @contextmanager
+    def batch(self, name: str | None = None, supersedes: bool = False) -> Iterator[Batch]:
+        """Open a batch. It is committed when the block and all its writes end without an error.
+
+        If it ``supersedes``, readers ignore what earlier batches wrote to the same tables.
+        """
+        marker = _Marker(self.next_number, name, uuid.uuid4().hex, {}, supersedes)
+        with background(self._spark) as start:
+            yield Batch(self._spark, self.root, marker, start)
+        self._publish(marker)
+
+    def commit(self, name: str | None = None, /, **tables: Rows) -> None:
+        """Write the tables as one batch. A named batch is committed only once."""
+        if name is None or not self.has_batch(name):
+            with self.batch(name) as batch:
+                batch.write(**tables)
 
-    def has_table(self, table: str) -> bool:
-        """Whether any batch wrote the table."""
-        return any(table in batch.schemas for batch in self._batches)
-
-    def commit(self, name: str | None = None, /, **tables: DataFrame) -> None:
-        """Write the tables side by side as one batch. A named batch is committed only once."""
-        if name is not None and self.has_batch(name):
-            return
-        schemas = {table: rows.schema.jsonValue() for table, rows in tables.items()}
-        batch = _Batch(len(self._batches), name, uuid.uuid4().hex, schemas)
-
-        def write(table: str) -> None:
-            tables[table].write.parquet(self._path(table, batch))
-
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self._spark)(write), table)
-                for table in tables
-            ]
-        for finished in writes:
-            finished.result()
-        self._publish(batch)
+    def append_once(self, keys: Sequence[str], **tables: DataFrame) -> None:
+        """Append the rows with new keys to each table, so that a rerun adds nothing."""
+        self.commit(**{name: self.not_yet_in(name, rows, keys) for name, rows in tables.items()})
+
+    def compact(self, table: str, keys: Sequence[str] = ()) -> None:
+        """Rewrite a table of many small batches as one. Give the keys of an upserted table.
+
+        The old folders stay on disk, but can no longer be read by the name of their batch.
+        """
+        rows = self.current(table, keys) if keys else self.read(table)
+        with self.batch(supersedes=True) as batch:
+            batch.write(**{table: rows.hint("rebalance")})
 
     def declare(self, **schemas: StructType) -> None:
         """Create empty tables, so that they can be read before their first rows arrive."""
         as_json = {table: schema.jsonValue() for table, schema in schemas.items()}
-        self._publish(_Batch(len(self._batches), None, None, as_json))
+        self._publish(_Marker(self.next_number, None, None, as_json))
+
+    def has_batch(self, name: str) -> bool:
+        """Whether a batch of that name was committed."""
+        return any(marker.name == name for marker in self._markers)
+
+    def has_table(self, table: str) -> bool:
+        """Whether any batch wrote the table."""
+        return any(table in marker.schemas for marker in self._markers)
 
     def location(self, table: str) -> str:
         """The folder that the newest batch wrote the table to."""
-        return self._path(table, self._writers_of(table)[-1])
+        return self._writers_of(table)[-1].path(self.root, table)
 
     def read(self, table: str, batch: str | None = None) -> DataFrame:
         """An appended table: the rows of all batches, or of the named one."""
-        wanted = [each for each in self._writers_of(table) if batch in (None, each.name)]
+        wanted = [marker for marker in self._writers_of(table) if batch in (None, marker.name)]
         return self._scan(table, wanted).drop("batch")
 
     def snapshot(self, table: str) -> DataFrame:
@@ -94,10 +142,10 @@ class Store:
 
     def current(self, table: str, keys: Sequence[str]) -> DataFrame:
         """An upserted table: for each key, the row of the newest batch that wrote it."""
-        batches = self._writers_of(table)
-        versions = self._scan(table, batches)
+        markers = self._writers_of(table)
+        versions = self._scan(table, markers)
         columns = [name for name in versions.columns if name != "batch"]
-        if len(batches) == 1:
+        if len(markers) == 1:
             return versions.select(*columns)
         values = F.struct(*[name for name in columns if name not in keys])
         newest = versions.groupBy(*keys).agg(F.max_by(values, "batch").alias("newest"))
@@ -110,34 +158,38 @@ class Store:
         stored = self.read(table).select(*keys).distinct()
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
-    def append_once(self, keys: Sequence[str], **tables: DataFrame) -> None:
-        """Append the rows with new keys to each table, so that a rerun adds nothing."""
-        self.commit(**{name: self.not_yet_in(name, rows, keys) for name, rows in tables.items()})
+    def changes_to(
+        self, table: str, rows: DataFrame, keys: Sequence[str], updates: Column
+    ) -> DataFrame:
+        """The rows to upsert: those with a new key, and those for which ``updates`` holds.
 
-    def changes_to(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows that an upserted table lacks or holds with other values."""
-        return rows.subtract(self.current(table, keys)) if self.has_table(table) else rows
+        ``updates`` sees the row's own columns, and the table's present row as ``stored``.
+        """
+        if not self.has_table(table):
+            return rows
+        present = self.current(table, keys).select(*keys, F.struct("*").alias("stored"))
+        compared = rows.join(present, list(keys), "left")
+        return compared.where(F.col("stored").isNull() | updates).select(*rows.columns)
 
     @property
     def _next_marker(self) -> str:
-        return f"{len(self._batches):010d}.json"
-
-    def _publish(self, batch: _Batch) -> None:
-        self._markers.publish(self._next_marker, json.dumps(asdict(batch)))
-        self._batches.append(batch)
+        return f"{self.next_number:010d}.json"
 
-    def _writers_of(self, table: str) -> list[_Batch]:
-        return [batch for batch in self._batches if table in batch.schemas]
+    def _publish(self, marker: _Marker) -> None:
+        self._marker_folder.publish(self._next_marker, json.dumps(asdict(marker)))
+        self._markers.append(marker)
 
-    def _path(self, table: str, batch: _Batch) -> str:
-        return f"{self.root}/{table}/batch={batch.number}/attempt={batch.attempt}"
+    def _writers_of(self, table: str) -> list[_Marker]:
+        writers = [marker for marker in self._markers if table in marker.schemas]
+        since = max((marker.number for marker in writers if marker.supersedes), default=0)
+        return [marker for marker in writers if marker.number >= since]
 
-    def _scan(self, table: str, batches: list[_Batch]) -> DataFrame:
-        if not batches:
+    def _scan(self, table: str, markers: list[_Marker]) -> DataFrame:
+        if not markers:
             raise LookupError(f"no such table or batch in {self.root}: {table}")
-        schema = StructType.fromJson(batches[-1].schemas[table])
+        schema = StructType.fromJson(markers[-1].schemas[table])
         reader = self._spark.read.schema(schema.add("batch", "long").add("attempt", "string"))
-        paths = [self._path(table, batch) for batch in batches if batch.attempt]
+        paths = [marker.path(self.root, table) for marker in markers if marker.attempt]
         if paths:
             reader = reader.option("basePath", f"{self.root}/{table}")
         return reader.parquet(*paths).drop("attempt")

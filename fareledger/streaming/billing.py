@@ -1,6 +1,11 @@
 """The always-on invoicing job: bookings are billed as they reach the queue, exactly once."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareledger.config import DEFAULTS, BillingConfig
@@ -18,13 +23,15 @@ def start_billing(
     out_dir: str,
     config: BillingConfig = DEFAULTS,
     poll_seconds: int = POLL_SECONDS,
+    clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
     """Poll the queue's folder for new files and bill them, until the returned query is stopped.
 
     Starting again with the same ``out_dir`` resumes without billing twice or skipping a number.
+    Each batch takes its run time from the ``clock``.
     """
     queue = follow_table(spark, data_dir, "billing_queue")
-    writer = _billing_writer(queue, data_dir, Store(spark, out_dir), config)
+    writer = _billing_writer(queue, data_dir, Store(spark, out_dir), config, clock)
     return writer.trigger(processingTime=f"{poll_seconds} seconds").start()
 
 
@@ -37,23 +44,28 @@ def billing_stream(
     """Bill all that the queue stream holds by now, and return each booking's latest outcome."""
     store = Store(spark, out_dir)
     queue = replay_table(spark, data_dir, "billing_queue", store)
-    writer = _billing_writer(queue, data_dir, store, config)
+    writer = _billing_writer(queue, data_dir, store, config, lambda: config.run_at)
     writer.trigger(availableNow=True).start().awaitTermination()
     if not store.has_table("ledger"):
         tables = Tables(spark, data_dir)
         bill_arrivals(tables.billing_queue.limit(0), tables, store, 0, config)
-    return store.current("ledger", ["booking_id"]).select(
-        "booking_id", "locator", "ticket_count", "total", "status", "office", "invoice_number"
-    )
+    outcome = F.struct("locator", "ticket_count", "total", "status", "office", "invoice_number")
+    bookings = store.read("ledger").groupBy("booking_id")
+    return bookings.agg(F.max_by(outcome, "cycle").alias("latest")).select("booking_id", "latest.*")
 
 
 def _billing_writer(
-    queue: DataFrame, data_dir: str, store: Store, config: BillingConfig
+    queue: DataFrame,
+    data_dir: str,
+    store: Store,
+    config: BillingConfig,
+    clock: Callable[[], datetime],
 ) -> DataStreamWriter:
     spark = queue.sparkSession
 
     def bill(arrivals: DataFrame, number: int) -> None:
         # Opening the tables anew lets each batch see the master data as it is then.
-        bill_arrivals(arrivals, Tables(spark, data_dir), store, number + 1, config)
+        tables = Tables(spark, data_dir)
+        bill_arrivals(arrivals, tables, store, number + 1, replace(config, run_at=clock()))
 
     return checkpointing(queue.writeStream.foreachBatch(bill), store, "billing")

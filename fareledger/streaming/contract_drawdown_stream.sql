@@ -1,5 +1,6 @@
 WITH draws AS (
-    SELECT client, contract, requested_at, [c FOR c IN a.contracts IF c.code = contract][1] AS entry,
+    SELECT client, contract, requested_at,
+        [c FOR c IN a.contracts IF c.code = contract][1] AS entry,
         coalesce(list_sum([coalesce(l.amount, 0) + coalesce(l.vat, 0) FOR l IN line_items]), 0)
             AS total
     FROM invoice_requests JOIN client_accounts a USING (client)

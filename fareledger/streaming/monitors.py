@@ -124,7 +124,8 @@ def billing_delay_stream(
         )
     )
     path = f"{store.root}/billing_delays"
-    writer = checkpointing(pairs.writeStream.format("parquet").option("path", path), store, "delays")
+    writer = pairs.writeStream.format("parquet").option("path", path)
+    writer = checkpointing(writer, store, "billing_delays")
     drain(spark, writer, table_path(data_dir, QUEUE), table_path(data_dir, DRAFTS))
     return spark.read.schema(pairs.schema).parquet(path)
 

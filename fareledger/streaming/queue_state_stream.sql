@@ -1,5 +1,6 @@
 WITH entries AS (SELECT *, count(*) AS copies FROM billing_queue GROUP BY ALL)
-SELECT booking_id, (sum(copies) OVER booking)::BIGINT AS deliveries, count(*) OVER booking AS entries,
+SELECT booking_id, (sum(copies) OVER booking)::BIGINT AS deliveries,
+    count(*) OVER booking AS entries,
     min(queued_at) OVER booking AS first_at, queued_at AS last_at, branch, implant, file_name
 FROM entries
 WINDOW booking AS (PARTITION BY booking_id)

@@ -1,8 +1,7 @@
 """Reading an input table as a stream, and running a stream against a store.
 
-A stream keeps its checkpoint inside its store's folder, so the two always belong together. Each
-micro-batch is committed to the store under its own number; if Spark repeats it after a stop, the
-store already has it.
+A stream keeps its checkpoint inside its store's folder, so the two always belong together. If
+Spark repeats a micro-batch after a stop, storing it once more changes nothing.
 
 No stream here has a watermark. Queue rows arrive weeks late, and each of them is money.
 """
@@ -68,8 +67,10 @@ def upserting(
         nothing = changes.sparkSession.createDataFrame([], changes.schema)
         store.declare(**{table: finish(nothing).schema})
 
-    def commit(rows: DataFrame, number: int) -> None:
-        store.commit(f"{table} {number}", **{table: finish(rows)})
+    def commit(rows: DataFrame, _: int) -> None:
+        # A repeated batch is written again rather than skipped. That upserts the same values, and
+        # Spark saves a batch's state only when its rows are read.
+        store.commit(**{table: finish(rows)})
 
     return changes.writeStream.outputMode("update").foreachBatch(commit)
 
