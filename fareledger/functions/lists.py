@@ -43,8 +43,3 @@ def present(*values: Column) -> Column:
 def only_fields(records: str, *fields: str) -> Column:
     """A list of structs cut down to some fields, so that a scan reads only those."""
     return F.arrays_zip(*[F.col(f"{records}.{field}").alias(field) for field in fields])
-
-
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row, even if it is used inside a lambda."""
-    return F.get(F.transform(F.array(value), use), 0)

@@ -15,6 +15,7 @@ from fareledger.operators.accounts import contact_details, opted_out, with_match
 from fareledger.operators.codes import with_master
 from fareledger.operators.invoices import invoices_of, with_invoice_keys
 from fareledger.operators.items import ITEM_KEY
+from fareledger.operators.scale.joins import broadcast_if_few
 from fareledger.operators.trips import with_trip
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
@@ -181,13 +182,20 @@ def invoice_totals(
 
 
 def booking_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sort all items into ``clean_items`` and a ``quarantine``; return the latter's faults."""
+    """Set faulty items aside in a ``quarantine``, and return their faults.
+
+    The others go to ``clean_tickets`` and ``clean_services``, in the form in which they came.
+    """
     tables = Tables(spark, data_dir)
     everything = items.all_items(tables)
-    checked = items.with_booking(everything, items.booking_context(tables.bookings), "left")
+    # Orphans are found on the ids alone, so that the wide rows need no shuffle.
+    missing = everything.select("booking_id").distinct()
+    missing = checkpointed(missing.join(tables.bookings, "booking_id", "left_anti"))
+    orphans = broadcast_if_few(missing.withColumn("orphan", F.lit(True)))
+    checked = everything.join(orphans, "booking_id", "left")
     checked = with_master(checked, "currency", tables.master_data, "CURRENCY", known="code")
     faults = {
-        "booking": F.col("locator").isNull(),
+        "booking": F.col("orphan"),
         "currency": F.col("known").isNull(),
         "fare": ~holds(F.col("fare") >= 0),
         "flags": F.col("used").isNull() | F.col("voided").isNull(),
@@ -197,9 +205,10 @@ def booking_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     listed = F.concat_ws(",", *[F.when(faults[fault], fault) for fault in sorted(faults)])
     checked = checked.select(*everything.columns, listed.alias("faults"))
 
-    store = Store(spark, out_dir)
+    store, clean = Store(spark, out_dir), checked.where("faults = ''")
     store.commit(
-        clean_items=checked.where("faults = ''").drop("faults"),
+        clean_tickets=clean.where(items.is_air()).select(tables.tickets.columns),
+        clean_services=clean.where(~items.is_air()).select(tables.booked_services.columns),
         quarantine=checked.where("faults != ''"),
     )
     return store.snapshot("quarantine").select(*ITEM_KEY, "booking_id", "faults")

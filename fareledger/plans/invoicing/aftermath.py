@@ -30,10 +30,10 @@ def document_outbox(
     tables = Tables(spark, data_dir)
     invoices = tables.invoice_requests.where(drafts.has_lines())
     invoices = invoices.withColumn("total", drafts.draft_total())
-    invoices = with_account(invoices, tables.client_accounts)
     attached = holds(F.col("automatic") & F.col("profile.needs_attachment"))
+    invoices = with_account(invoices, tables.client_accounts).withColumn("attached", attached)
     requests = drafts.with_follow_ups(invoices, tables.offices, tables.master_data, config).select(
-        "request_id", "action", attached.alias("needs_attachment")
+        "request_id", "action", F.col("attached").alias("needs_attachment")
     )
     store = Store(spark, out_dir)
     store.append_once(["request_id", "action"], outbox=requests)

@@ -18,8 +18,9 @@ def item_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = payments.with_known_method(tables.booking_payments, tables.master_data)
     details = ["method", "card.instalments", "amount"]
 
-    by_item = with_named_items(sent).select(*ITEM_KEY, "seq", "payment_id", *details)
-    supplied = with_rank(by_item, ITEM_KEY, ["seq", "payment_id"], "pay_no")
+    order = ["seq", "payment_id"]
+    by_item = with_named_items(sent.select("ticket_id", "service_id", *order, *details))
+    supplied = with_rank(by_item, ITEM_KEY, order, "pay_no")
     supplied = supplied.join(items, ITEM_KEY, "left_semi").withColumns(
         {"pay_no": F.col("pay_no").cast("int"), "origin": F.lit("supplied")}
     )

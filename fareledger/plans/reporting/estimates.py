@@ -37,7 +37,8 @@ def void_risk_model(
 ) -> DataFrame:
     """For tickets booked from ``learn_until`` on, the probability that they end up voided.
 
-    A logistic regression on how, when and by whom earlier tickets were sold.
+    A logistic regression on how, when and by whom earlier tickets were sold. Tickets that are alike
+    in all this become one weighted example, so the iterations run over a small table.
     """
     tables = Tables(spark, data_dir)
     tokens = category_tokens(
@@ -59,15 +60,17 @@ def void_risk_model(
             earlier=F.col("booked_at") < local_time(learn_until),
         ),
     )
-    settled = tickets.where("earlier and label is not null")
-    examples = checkpointed(settled.select("tokens", "label"))
+    alike = tickets.where("earlier and label is not null").groupBy("tokens", "label")
+    examples = checkpointed(alike.agg(F.count("*").alias("weight")))
     later = tickets.where("not earlier").select("ticket_id", "tokens")
 
-    count, voided = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    count, voided = examples.agg(F.sum("weight"), F.sum(F.expr("weight * label"))).fillna(0).first()
     if voided in (0, count):
         return later.select("ticket_id", F.lit((voided + 1) / (count + 2)).alias("risk"))
-    # The penalty removes weights that are within the sampling noise, which falls as 1 / sqrt(n).
-    regression = LogisticRegression(regParam=0.3 / math.sqrt(count), elasticNetParam=0.8, tol=1e-4)
+    # The penalty removes effects that are within the sampling noise, which falls as 1 / sqrt(n).
+    regression = LogisticRegression(
+        weightCol="weight", regParam=0.3 / math.sqrt(count), elasticNetParam=0.8, tol=1e-4
+    )
     scored = fit_on_tokens(examples, regression, _CATEGORIES).transform(later)
     return scored.select("ticket_id", F.round(vector_to_array("probability")[1], 6).alias("risk"))
 

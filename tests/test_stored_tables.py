@@ -131,7 +131,9 @@ def test_every_item_is_either_clean_or_in_quarantine(spark, tables, out_dir):
         ("air", 2, 9, "booking,fare,flags,split"),
         ("service", 1, 1, "currency"),
     ]
-    assert values(Store(spark, out_dir).snapshot("clean_items"), "kind", "item_id") == [("air", 1)]
+    store = Store(spark, out_dir)
+    assert values(store.snapshot("clean_tickets"), "ticket_id") == [(1,)]
+    assert store.snapshot("clean_services").count() == 0
 
 
 def test_a_merged_quote_state_stays_when_later_drafts_do_not_touch_it(spark, tables, out_dir):
