@@ -43,3 +43,12 @@ def present(*values: Column) -> Column:
 def only_fields(records: str, *fields: str) -> Column:
     """A list of structs cut down to some fields, so that a scan reads only those."""
     return F.arrays_zip(*[F.col(f"{records}.{field}").alias(field) for field in fields])
+
+
+def as_rows(records: ColumnOrName) -> Column:
+    """``inline`` for a list that is costly to compute.
+
+    Given a plain column, Spark adds a filter for empty lists and pushes it towards the scan, where
+    it computes the list a second time. Given any other expression, it does not.
+    """
+    return F.inline(F.concat(records))

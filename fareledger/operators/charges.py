@@ -10,7 +10,7 @@ from fareledger.functions.lists import entries, first_where
 from fareledger.functions.money import PERCENT, money, or_zero, percent_of, quotient, rounded, times
 from fareledger.operators.attributes import separate_surcharges
 from fareledger.operators.items import ITEM_KEY, is_air, with_named_items
-from fareledger.operators.scale.joins import join_many_to_one
+from fareledger.operators.scale.joins import join_many_to_one, prefiltered
 from fareledger.operators.schedule import CHARGE, DISCOUNT, FARE, TAX, WITHHOLDING
 
 AIRPORT_TAX, FUEL, OTHER, VAT = "TUA", "CMB", "OTR", "IVA"
@@ -168,6 +168,7 @@ def supplied_charges(items: DataFrame, supplied: DataFrame, keep: Sequence[str])
 def without_supplied(items: DataFrame, supplied: DataFrame) -> DataFrame:
     """The items that no supplied charge or payment names."""
     covered = with_named_items(supplied.select("ticket_id", "service_id")).select(*ITEM_KEY)
+    covered = prefiltered(covered, items.select(*ITEM_KEY))
     return items.join(covered.distinct(), ITEM_KEY, "left_anti")
 
 

@@ -10,7 +10,7 @@ from fareledger.functions.text import as_code
 from fareledger.operators.accounts import opted_out, with_matched_account
 from fareledger.operators.codes import with_master
 from fareledger.operators.queue import waiting_bookings
-from fareledger.operators.scale.joins import join_many_to_one
+from fareledger.operators.scale.joins import join_many_to_one, prefiltered
 from fareledger.operators.trips import with_trip
 from fareledger.sources.tables import Tables
 
@@ -76,28 +76,58 @@ def queued_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     return booking_context(tables.bookings).join(waiting, "booking_id", "left_semi")
 
 
+def maybe_queued(rows: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
+    """At least the rows of queued bookings, and only those if the queue is short."""
+    return prefiltered(rows, waiting_bookings(tables.billing_queue, config))
+
+
+def with_queued_trip(
+    bookings: DataFrame, tables: Tables, config: BillingConfig, master: DataFrame | None = None
+) -> DataFrame:
+    """Add their trip to queued bookings."""
+    return with_trip(bookings, maybe_queued(tables.flight_segments, tables, config), master)
+
+
 def of_served_clients(bookings: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
     """The bookings with their account; under ``enrolled_only``, those of enrolled clients."""
     matched = with_matched_account(bookings, tables.client_accounts)
     return matched.where("enrolled") if config.enrolled_only else matched
 
 
-def ticket_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
+def pending_tickets(tables: Tables, config: BillingConfig) -> DataFrame:
+    """The tickets ready to bill, with their booking, trip and account."""
+    tickets = maybe_queued(unbilled(ticket_items(tables.tickets)), tables, config)
+    return with_booking(tickets, _ticket_bookings(tables, config))
+
+
+def pending_among(items: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
+    """Those of the tickets and services that are ready to bill, with booking, trip and account."""
+    allowed = F.when(is_air(), F.col("bills_tickets")).otherwise(F.col("bills_services"))
+    candidates = maybe_queued(unbilled(items), tables, config)
+    return with_booking(candidates, _billable_bookings(tables, config)).where(allowed)
+
+
+def pending_services(tables: Tables, config: BillingConfig) -> DataFrame:
+    """The services ready to bill or to quote, with their booking."""
+    services = maybe_queued(unbilled(tables.booked_services), tables, config)
+    return with_booking(services, _service_bookings(tables, config))
+
+
+def _ticket_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """Queued bookings whose tickets may be billed, with their trip and account."""
-    bookings = with_trip(queued_bookings(tables, config), tables.flight_segments)
+    bookings = with_queued_trip(queued_bookings(tables, config), tables, config)
     return of_served_clients(bookings, tables, config).where(_bills_tickets())
 
 
-def service_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
+def _service_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """Queued bookings from a booking system whose services are billed."""
     bookings = _with_system_switch(queued_bookings(tables, config), tables).where("system_enabled")
     return of_served_clients(bookings, tables, config) if config.enrolled_only else bookings
 
 
-def billable_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
+def _billable_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """Queued bookings with their trip, their account and the kinds of item they may bill."""
-    bookings = queued_bookings(tables, config)
-    bookings = with_trip(bookings, tables.flight_segments, tables.master_data)
+    bookings = with_queued_trip(queued_bookings(tables, config), tables, config, tables.master_data)
     bookings = _with_system_switch(of_served_clients(bookings, tables, config), tables)
     return bookings.withColumns(
         {
@@ -107,17 +137,6 @@ def billable_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     )
 
 
-def pending_tickets(tables: Tables, config: BillingConfig) -> DataFrame:
-    """The tickets ready to bill, with their booking."""
-    return with_booking(unbilled(ticket_items(tables.tickets)), ticket_bookings(tables, config))
-
-
-def pending_among(items: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The items ready to bill, joined to their row of :func:`billable_bookings`."""
-    allowed = F.when(is_air(), F.col("bills_tickets")).otherwise(F.col("bills_services"))
-    return with_booking(unbilled(items), bookings).where(allowed)
-
-
 def _bills_tickets() -> Column:
     return (F.col("segment_count") > 0) & ~opted_out()
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareledger.sources.sizes import source_bytes
+
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_KEYS = 2_000_000
@@ -19,9 +21,7 @@ def all_of(conditions: Sequence[Column]) -> Column:
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a code list if the files behind it are small; otherwise it is shuffled."""
-    scans = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(scans.apply(i).computeStats().sizeInBytes() for i in range(scans.size()))
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if source_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -29,6 +29,17 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop early the rows that a later join on ``keys`` will drop, if the keys are small.
+
+    A short queue against years of bookings then filters the large tables as they are scanned, and
+    almost nothing is shuffled. With many keys this would cost a shuffle, so nothing is done.
+    """
+    if source_bytes(keys) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def join_many_to_one(
     many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

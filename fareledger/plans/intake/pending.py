@@ -36,7 +36,7 @@ def pending_items(
     ``config.branches`` and ``config.implants`` narrow the queue to some offices.
     """
     tables = Tables(spark, data_dir)
-    pending = items.pending_among(items.all_items(tables), items.billable_bookings(tables, config))
+    pending = items.pending_among(items.all_items(tables), tables, config)
     return attributes.classified(pending, config).select(
         *ITEM_KEY,
         "booking_id",
@@ -58,8 +58,7 @@ def pending_quote_items(
     """The unbilled car rentals and hotel stays of queued bookings, ready to be put on a quote."""
     tables = Tables(spark, data_dir)
     master = tables.master_data
-    services = items.unbilled(tables.booked_services)
-    services = items.with_booking(services, items.service_bookings(tables, config))
+    services = items.pending_services(tables, config)
     services = with_master(services, "stay.hotel", master, "HOTEL", hotel_provider="provider")
     quoted = services.select(
         "service_id",
@@ -165,7 +164,7 @@ def invoice_per_ticket(
 ) -> DataFrame:
     """The invoice key of each pending item when every ticket gets an invoice of its own."""
     tables = Tables(spark, data_dir)
-    pending = items.pending_among(items.all_items(tables), items.billable_bookings(tables, config))
+    pending = items.pending_among(items.all_items(tables), tables, config)
     pending = checkpointed(pending.select(*ITEM_KEY, "booking_id", "locator", "client_code"))
     return with_invoice_keys(pending, config).select(*ITEM_KEY, "booking_id", "invoice_key")
 
@@ -175,7 +174,7 @@ def invoice_totals(
 ) -> DataFrame:
     """A preview of the next cycle: the invoices it would attempt, and their totals before fees."""
     tables = Tables(spark, data_dir)
-    pending = items.pending_among(items.all_items(tables), items.billable_bookings(tables, config))
+    pending = items.pending_among(items.all_items(tables), tables, config)
     return invoices_of(with_invoice_keys(pending, config), config).select(
         "invoice_key", "booking_id", "item_count", "total", "currency", "mixed_currencies"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.text import or_empty
 from fareledger.operators import trips
-from fareledger.operators.items import booking_context, queued_bookings, with_booking
+from fareledger.operators.items import booking_context, maybe_queued, queued_bookings, with_booking
 from fareledger.sources.tables import Tables
 
 
@@ -22,9 +22,10 @@ def route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_path(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
     """For each unused ticket of a queued booking, the carriers that fly its route, in order."""
     tables = Tables(spark, data_dir)
-    tickets = with_booking(tables.tickets.where("used = false"), queued_bookings(tables, config))
+    unused = maybe_queued(tables.tickets.where("used = false"), tables, config)
+    tickets = with_booking(unused, queued_bookings(tables, config))
     routed = tickets.withColumn("route", trips.own_or_booking_route())
-    return trips.ticket_carriers(routed, tables.flight_segments)
+    return trips.ticket_carriers(routed, maybe_queued(tables.flight_segments, tables, config))
 
 
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:

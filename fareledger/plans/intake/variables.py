@@ -1,9 +1,9 @@
 """User-defined variables of bookings and items."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareledger.config import DEFAULTS, BillingConfig
+from fareledger.functions.lists import as_rows
 from fareledger.operators.items import ITEM_KEY, all_items, queued_bookings
 from fareledger.operators.variables import with_item_variables, with_record_variables
 from fareledger.sources.tables import Tables
@@ -14,15 +14,13 @@ def booking_variables(
 ) -> DataFrame:
     """The variables of queued bookings, cut from their raw records or built by formula."""
     tables = Tables(spark, data_dir)
-    extracted = tables.replace(bookings=with_record_variables(tables.bookings, tables.master_data))
-    return queued_bookings(extracted, config).select(
-        "booking_id", F.inline("record_variables").alias("variable", "content")
-    )
+    bookings = with_record_variables(queued_bookings(tables, config), tables.master_data)
+    return bookings.select("booking_id", as_rows("record_variables").alias("variable", "content"))
 
 
 def item_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defined, non-blank variables that came with tickets and services."""
     tables = Tables(spark, data_dir)
     return with_item_variables(all_items(tables), tables.master_data).select(
-        *ITEM_KEY, F.inline("variables").alias("variable", "content")
+        *ITEM_KEY, as_rows("variables").alias("variable", "content")
     )

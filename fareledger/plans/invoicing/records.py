@@ -58,7 +58,8 @@ def ticket_lines(
 ) -> DataFrame:
     """Store ``ticket_lines`` for pending tickets, with route, travel dates and commission base."""
     tables = Tables(spark, data_dir)
-    counted = tables.replace(bookings=trips.with_ticket_count(tables.bookings, tables.tickets))
+    siblings = items.maybe_queued(tables.tickets, tables, config)
+    counted = tables.replace(bookings=trips.with_ticket_count(tables.bookings, siblings))
     lines = items.pending_tickets(counted, config).select(
         "ticket_id",
         "locator",
@@ -89,8 +90,7 @@ def service_lines(
     Named providers and passengers also go to ``service_providers`` and ``service_passengers``.
     """
     tables = Tables(spark, data_dir)
-    services = items.unbilled(tables.booked_services)
-    services = items.with_booking(services, items.service_bookings(tables, config))
+    services = items.pending_services(tables, config)
     now = local_time(config.run_at)
     provider = ["provider", "provider_name", "provider_type"]
     lines = checkpointed(
@@ -126,7 +126,8 @@ def ticket_segments(
     """Store ``ticket_segments``: a booking's flights, copied under each of its pending tickets."""
     tables = Tables(spark, data_dir)
     flight = ["origin", "destination", "departs_on", "carrier", "flight", "cabin", "amount", "co2"]
-    segments = tables.flight_segments.select("booking_id", *trips.TRAVEL_ORDER, *flight)
+    segments = items.maybe_queued(tables.flight_segments, tables, config)
+    segments = segments.select("booking_id", *trips.TRAVEL_ORDER, *flight)
     legs = with_rank(segments, ["booking_id"], trips.TRAVEL_ORDER, "leg_no").withColumns(
         {
             "leg_no": F.col("leg_no").cast("int"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.columns import named, record
-from fareledger.functions.lists import any_entry, present
+from fareledger.functions.lists import any_entry, as_rows, present
 from fareledger.operators import checks
 from fareledger.operators.accounts import with_account
 from fareledger.operators.drafts import (
@@ -52,7 +52,7 @@ def accept_or_reject(
     store.commit(
         accepted_drafts=judged.where("failed = ''"),
         rejected_drafts=judged.where("failed != ''"),
-        violations=checked.select("request_id", F.inline("violations")),
+        violations=checked.select("request_id", as_rows("violations")),
     )
     stored = store.snapshot("accepted_drafts").unionByName(store.snapshot("rejected_drafts"))
     return stored.select("request_id", (F.col("failed") == "").alias("accepted"), "failed")

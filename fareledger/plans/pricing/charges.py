@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.config import DEFAULTS, BillingConfig
+from fareledger.functions.lists import as_rows
 from fareledger.functions.text import or_empty
 from fareledger.operators import charges, items
 from fareledger.operators.accounts import with_account
@@ -42,7 +43,7 @@ def _schedule_entries(
     booked = services.select("concept", F.col("client_code").alias("client"), *further_keys)
     known = with_account(booked.distinct(), tables.client_accounts).where("account is not null")
     scheduled = with_client_schedule(known, tables.master_data, config)
-    return scheduled.select(*booked.columns, F.inline("schedule"))
+    return scheduled.select(*booked.columns, as_rows("schedule"))
 
 
 def default_charges(spark: SparkSession, data_dir: str) -> DataFrame:

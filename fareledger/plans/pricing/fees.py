@@ -116,8 +116,9 @@ def fee_payments(spark: SparkSession, data_dir: str, config: BillingConfig = DEF
 
 def _fees_of_queued_tickets(tables: Tables, config: BillingConfig) -> DataFrame:
     bookings = items.queued_bookings(tables, config)
-    bookings = with_trip(bookings, tables.flight_segments, tables.master_data)
+    bookings = items.with_queued_trip(bookings, tables, config, tables.master_data)
     bookings = with_account(bookings, tables.client_accounts, "client_code")
-    tickets = items.with_booking(items.unbilled(items.ticket_items(tables.tickets)), bookings)
+    tickets = items.maybe_queued(items.ticket_items(tables.tickets), tables, config)
+    tickets = items.with_booking(items.unbilled(tickets), bookings)
     tickets = staged(with_ticket_concept(tickets, config).select(fees.FEE_INPUTS))
     return fees.all_fees(tickets, tables, config, ["booking_id", "currency"])

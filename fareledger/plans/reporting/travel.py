@@ -123,13 +123,10 @@ def frequent_routes(spark: SparkSession, data_dir: str, min_share: float = 0.000
     Counts are combined before the shuffle, so they can be exact at little more than a sketch costs.
     """
     stops = Tables(spark, data_dir).bookings.select(stops_of("route").alias("stops"))
-    counts = (
-        stops.where("size(stops) >= 2")
-        .groupBy(F.array_join("stops", "/").alias("route"))
-        .agg(F.count("*").alias("booking_count"))
-    )
-    all_bookings = counts.agg(F.sum("booking_count")).scalar()
-    return counts.where(F.col("booking_count") >= all_bookings * min_share)
+    route = F.when(F.array_size("stops") >= 2, F.array_join("stops", "/")).alias("route")
+    counts = stops.select(route).groupBy("route").agg(F.count("route").alias("booking_count"))
+    routed_bookings = counts.agg(F.sum("booking_count")).scalar()
+    return counts.where(F.col("booking_count") >= F.greatest(routed_bookings * min_share, F.lit(1)))
 
 
 def _travelling_bookings(tables: Tables) -> DataFrame:

@@ -5,8 +5,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareledger.sources.sizes import source_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A small input would be staged as one file, and everything after it would run on one core.
+_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+_SMALL_FILE_ROWS = 10_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -42,5 +48,8 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    writer = rows.write
+    if source_bytes(rows) < _SMALL_INPUT_BYTES:
+        writer = writer.option("maxRecordsPerFile", _SMALL_FILE_ROWS)
+    writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

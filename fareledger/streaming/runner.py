@@ -7,6 +7,7 @@ No stream here has a watermark. Queue rows arrive weeks late, and each of them i
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -45,13 +46,11 @@ def replay_table(
     A folder is read in place, file by file. A table that is one file cannot be, so it is first
     delivered to the store in several.
     """
-    table, folder = getattr(Tables(spark, data_dir), name), table_path(data_dir, name)
+    folder = table_path(data_dir, name)
     if not Folder(spark, folder).is_folder():
-        delivered = f"delivered_{name}"
-        if not store.has_table(delivered):
-            store.commit(**{delivered: table.repartition(batches * table.rdd.getNumPartitions())})
-        table, folder = store.snapshot(delivered), store.location(delivered)
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+        folder = _delivered(getattr(Tables(spark, data_dir), name), store, name, batches)
+    files = spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles()
+    files_per_batch = max(1, math.ceil(len(files) / batches))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
@@ -87,6 +86,18 @@ def drain(spark: SparkSession, writer: DataStreamWriter, *inputs: str) -> None:
     query.awaitTermination()
 
 
+def _delivered(table: DataFrame, store: Store, name: str, files: int) -> str:
+    """A folder with the table's rows in several files. A resumed stream gets the same one."""
+    root = f"{store.root}/delivered"
+    deliveries = Folder(table.sparkSession, root)
+    if not deliveries.has(name):
+        attempt = f"{name}-{uuid.uuid4().hex}"
+        rows_per_file = math.ceil(table.count() / files)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{root}/{attempt}")
+        deliveries.publish(name, attempt)
+    return f"{root}/{deliveries.read(name)}"
+
+
 @contextmanager
 def _state_settings(spark: SparkSession, input_bytes: int) -> Iterator[None]:
     """Settings for a stream to take along when it starts; the session then gets its own back.
