@@ -30,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(mistake))
     spark = build_session(options.master)
     if options.command == "follow":
-        job(spark, options.data, poll_seconds=options.poll_seconds, **keywords).awaitTermination()
+        keywords |= {"poll_seconds": options.poll_seconds, "priced": options.priced}
+        job(spark, options.data, **keywords).awaitTermination()
     elif options.result:
         job(spark, options.data, **keywords).write.parquet(options.result)
     else:
@@ -56,6 +57,7 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", parents=[shared], help="bill bookings as they arrive")
     follow.add_argument("--out", required=True, help="store for invoices, log and counters")
     follow.add_argument("--poll-seconds", type=int, default=POLL_SECONDS)
+    follow.add_argument("--priced", action="store_true", help="run a whole cycle on each batch")
     return parser
 
 

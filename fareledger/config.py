@@ -87,6 +87,7 @@ class BillingConfig:
     convert_at_booking_rate: bool = True
     bands_in_usd: bool = False
     tax_by_unit: bool = False
+    standard_vat: Vat = Vat("IVA", Decimal(19))
 
     # Fees. Clients with tariffs of their own always pay an admin fee.
     admin_fee_for_all: bool = False
@@ -105,6 +106,7 @@ class BillingConfig:
     vat_tolerance: Decimal | None = Decimal(2)
 
     # Documents.
+    store_flights: bool = False
     fiscal_numbers: bool = False
     fiscal_follows_invoice_number: bool = False
     derive_invoice_type: bool = True

@@ -60,8 +60,8 @@ def own_charges(items: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Unpivot the items' amounts into charges, followed by their ``schedule`` if they have one.
 
     The fare always gives a row, the others only if they are at least 0. Fare and VAT bring their
-    cash and credit sides along; all other charges are split like the fare. A tax also gets its
-    ``parent`` charge, which is at hand in the same row and needs no join.
+    cash and credit sides along, surcharges are split like the fare, and scheduled entries are cash.
+    A tax also gets its ``parent`` charge, which is at hand in the same row and needs no join.
     """
     surcharges = separate_surcharges()
     amounts = {
@@ -138,10 +138,11 @@ def _scheduled_entries() -> Column:
 
 def _sides_of(code: Column, amount: Column) -> Column:
     """A charge's ``(amount, cash, credit)``."""
-    cash = _cash_like_fare(amount)
+    is_surcharge = code.isin(AIRPORT_TAX, FUEL, OTHER)
+    cash = F.when(is_surcharge, _cash_like_fare(amount)).otherwise(amount)
     as_sent = record(amount=amount, cash="fare_cash", credit="fare_credit")
-    like_fare = record(amount=amount, cash=cash, credit=money(amount - cash))
-    return F.when(code == FARE, as_sent).otherwise(like_fare)
+    split = record(amount=amount, cash=cash, credit=money(amount - cash))
+    return F.when(code == FARE, as_sent).otherwise(split)
 
 
 def _cash_like_fare(amount: Column) -> Column:

@@ -88,22 +88,22 @@ def with_queued_trip(
     return with_trip(bookings, maybe_queued(tables.flight_segments, tables, config), master)
 
 
-def of_served_clients(bookings: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
-    """The bookings with their account; under ``enrolled_only``, those of enrolled clients."""
-    matched = with_matched_account(bookings, tables.client_accounts)
-    return matched.where("enrolled") if config.enrolled_only else matched
+def ticket_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
+    """Queued bookings whose tickets may be billed, with their trip and account."""
+    bookings = with_queued_trip(queued_bookings(tables, config), tables, config)
+    return _of_served_clients(bookings, tables, config).where(_bills_tickets())
 
 
 def pending_tickets(tables: Tables, config: BillingConfig) -> DataFrame:
     """The tickets ready to bill, with their booking, trip and account."""
     tickets = maybe_queued(unbilled(ticket_items(tables.tickets)), tables, config)
-    return with_booking(tickets, _ticket_bookings(tables, config))
+    return with_booking(tickets, ticket_bookings(tables, config))
 
 
-def pending_among(items: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
-    """Those of the tickets and services that are ready to bill, with booking, trip and account."""
+def pending_items(tables: Tables, config: BillingConfig) -> DataFrame:
+    """The tickets and services ready to bill, with their booking, trip and account."""
     allowed = F.when(is_air(), F.col("bills_tickets")).otherwise(F.col("bills_services"))
-    candidates = maybe_queued(unbilled(items), tables, config)
+    candidates = maybe_queued(unbilled(all_items(tables)), tables, config)
     return with_booking(candidates, _billable_bookings(tables, config)).where(allowed)
 
 
@@ -113,22 +113,16 @@ def pending_services(tables: Tables, config: BillingConfig) -> DataFrame:
     return with_booking(services, _service_bookings(tables, config))
 
 
-def _ticket_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
-    """Queued bookings whose tickets may be billed, with their trip and account."""
-    bookings = with_queued_trip(queued_bookings(tables, config), tables, config)
-    return of_served_clients(bookings, tables, config).where(_bills_tickets())
-
-
 def _service_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """Queued bookings from a booking system whose services are billed."""
     bookings = _with_system_switch(queued_bookings(tables, config), tables).where("system_enabled")
-    return of_served_clients(bookings, tables, config) if config.enrolled_only else bookings
+    return _of_served_clients(bookings, tables, config) if config.enrolled_only else bookings
 
 
 def _billable_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """Queued bookings with their trip, their account and the kinds of item they may bill."""
     bookings = with_queued_trip(queued_bookings(tables, config), tables, config, tables.master_data)
-    bookings = _with_system_switch(of_served_clients(bookings, tables, config), tables)
+    bookings = _with_system_switch(_of_served_clients(bookings, tables, config), tables)
     return bookings.withColumns(
         {
             "bills_tickets": _bills_tickets(),
@@ -137,6 +131,12 @@ def _billable_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     )
 
 
+def _of_served_clients(bookings: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
+    """The bookings with their account; under ``enrolled_only``, those of enrolled clients."""
+    matched = with_matched_account(bookings, tables.client_accounts)
+    return matched.where("enrolled") if config.enrolled_only else matched
+
+
 def _bills_tickets() -> Column:
     return (F.col("segment_count") > 0) & ~opted_out()
 

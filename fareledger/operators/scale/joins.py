@@ -11,7 +11,6 @@ from fareledger.sources.sizes import source_bytes
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_KEYS = 2_000_000
 
 
 def all_of(conditions: Sequence[Column]) -> Column:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.columns import holds, named, record
 from fareledger.functions.lists import entries
+from fareledger.functions.money import or_zero
 from fareledger.functions.routes import legs_between, stops_of
 from fareledger.functions.text import is_blank, or_empty
 from fareledger.operators.codes import with_master
 from fareledger.operators.scale.joins import join_many_to_one
+from fareledger.operators.scale.ordering import with_rank
 
 TRAVEL_ORDER = ["seq", "segment_id"]
 UNKNOWN_AIRPORT = "XXX"
@@ -90,6 +92,21 @@ def ticket_legs(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     return join_many_to_one(legs, flown, leg, "left").withColumn("flown", holds("flown"))
 
 
+def ticket_flights(tickets: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each ticket with every segment of its booking, numbered by ``leg_no`` in travel order."""
+    flight = ["origin", "destination", "departs_on", "carrier", "flight", "cabin", "amount", "co2"]
+    segments = segments.select("booking_id", *TRAVEL_ORDER, *flight)
+    legs = with_rank(segments, ["booking_id"], TRAVEL_ORDER, "leg_no").withColumns(
+        {
+            "leg_no": F.col("leg_no").cast("int"),
+            **{text: or_empty(text) for text in ("carrier", "flight", "cabin")},
+            **{value: or_zero(value) for value in ("amount", "co2")},
+        }
+    )
+    copies = join_many_to_one(tickets, legs, "booking_id")
+    return copies.select(*tickets.columns, "segment_id", "leg_no", *flight).drop("booking_id")
+
+
 def ticket_carriers(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """Per ticket, the number of segments on its ``route`` (``matched``) and their ``carriers``.
 

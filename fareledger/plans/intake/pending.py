@@ -35,8 +35,7 @@ def pending_items(
 
     ``config.branches`` and ``config.implants`` narrow the queue to some offices.
     """
-    tables = Tables(spark, data_dir)
-    pending = items.pending_among(items.all_items(tables), tables, config)
+    pending = items.pending_items(Tables(spark, data_dir), config)
     return attributes.classified(pending, config).select(
         *ITEM_KEY,
         "booking_id",
@@ -163,8 +162,7 @@ def invoice_per_ticket(
     spark: SparkSession, data_dir: str, config: BillingConfig = PER_TICKET
 ) -> DataFrame:
     """The invoice key of each pending item when every ticket gets an invoice of its own."""
-    tables = Tables(spark, data_dir)
-    pending = items.pending_among(items.all_items(tables), tables, config)
+    pending = items.pending_items(Tables(spark, data_dir), config)
     pending = checkpointed(pending.select(*ITEM_KEY, "booking_id", "locator", "client_code"))
     return with_invoice_keys(pending, config).select(*ITEM_KEY, "booking_id", "invoice_key")
 
@@ -173,8 +171,7 @@ def invoice_totals(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS
 ) -> DataFrame:
     """A preview of the next cycle: the invoices it would attempt, and their totals before fees."""
-    tables = Tables(spark, data_dir)
-    pending = items.pending_among(items.all_items(tables), tables, config)
+    pending = items.pending_items(Tables(spark, data_dir), config)
     return invoices_of(with_invoice_keys(pending, config), config).select(
         "invoice_key", "booking_id", "item_count", "total", "currency", "mixed_currencies"
     )

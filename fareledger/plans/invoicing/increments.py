@@ -11,14 +11,13 @@ from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.columns import local_time, named
 from fareledger.functions.money import BIG_MONEY, add, money, or_zero, total
 from fareledger.operators import checks, items, numbering
-from fareledger.operators.accounts import credit_room, opted_out
+from fareledger.operators.accounts import credit_room
 from fareledger.operators.attributes import item_total
 from fareledger.operators.checks import is_issued
 from fareledger.operators.invoices import log_rows
 from fareledger.operators.limits import with_limits_applied, without_contracts
 from fareledger.operators.offices import with_default_branch, with_numbering_office
-from fareledger.operators.queue import waiting_bookings
-from fareledger.operators.scale.joins import MAX_BROADCAST_KEYS, join_many_to_one
+from fareledger.operators.scale.joins import join_many_to_one
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables
@@ -70,12 +69,10 @@ def bill_arrivals(
     name = f"increment {cycle}"
     if store.has_batch(name):
         return
-    waiting = waiting_bookings(arrivals, config)
-    if store.has_table("ledger"):
-        waiting = waiting.join(store.read("ledger").where(is_issued()), "booking_id", "left_anti")
+    tables = tables.replace(billing_queue=arrivals)
     offices = numbering.with_stored_counters(tables.offices, store)
 
-    drafts = _booking_invoices(tables, checkpointed(waiting), config)
+    drafts = _booking_invoices(tables, store, config)
     drafts = _within_credit(drafts, store) if check_credit else drafts.drop("profile")
     numbered = numbering.with_invoice_numbers(
         checkpointed(drafts), offices, ["booking_id"], is_issued()
@@ -96,28 +93,19 @@ def bill_arrivals(
     store.commit(name, **written)
 
 
-def _booking_invoices(tables: Tables, waiting: DataFrame, config: BillingConfig) -> DataFrame:
-    """A checked invoice for the pending tickets of each waiting booking.
-
-    The ids of a small increment are broadcast, so the large tables are filtered as they are
-    scanned and almost nothing is shuffled.
-    """
-    tickets, segments = items.unbilled(tables.tickets), tables.flight_segments
-    if waiting.count() <= MAX_BROADCAST_KEYS:
-        waiting = F.broadcast(waiting)
-        tickets = tickets.join(waiting, "booking_id", "left_semi")
-        segments = segments.join(waiting, "booking_id", "left_semi")
+def _booking_invoices(tables: Tables, store: Store, config: BillingConfig) -> DataFrame:
+    """A checked invoice for the pending tickets of each queued booking that has none yet."""
     sums = named(
         ticket_count=F.count("*"),
         total=money(total(item_total())),
         credit=money(total(add("fare_credit", "vat_credit", "other_credit"))),
     )
-    bookings = (
-        tables.bookings.join(waiting, "booking_id", "left_semi")
-        .join(segments.select("booking_id").distinct(), "booking_id", "left_semi")
-        .join(tickets.groupBy("booking_id").agg(*sums), "booking_id")
-    )
-    bookings = items.of_served_clients(bookings, tables, config).where(~opted_out())
+    tickets = items.maybe_queued(items.unbilled(tables.tickets), tables, config)
+    bookings = tables.bookings.join(tickets.groupBy("booking_id").agg(*sums), "booking_id")
+    if store.has_table("ledger"):
+        invoiced = items.maybe_queued(store.read("ledger").where(is_issued()), tables, config)
+        bookings = bookings.join(invoiced, "booking_id", "left_anti")
+    bookings = items.ticket_bookings(tables.replace(bookings=bookings), config)
     bookings = with_default_branch(bookings, config)
     bookings = with_numbering_office(bookings, tables.offices)
     rules = [checks.office_check(), checks.seller_check()]

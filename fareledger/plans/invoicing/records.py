@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.columns import local_time, named
-from fareledger.functions.money import PERCENT, add, or_zero
-from fareledger.functions.text import or_empty, zero_padded
+from fareledger.functions.money import PERCENT, add
+from fareledger.functions.text import zero_padded
 from fareledger.operators import attributes, drafts, items, trips
 from fareledger.operators.accounts import with_account
 from fareledger.operators.codes import with_master
 from fareledger.operators.fees import with_supplied_fees
 from fareledger.operators.lines import with_line_numbers
-from fareledger.operators.scale.ordering import with_rank
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables
@@ -125,20 +124,10 @@ def ticket_segments(
 ) -> DataFrame:
     """Store ``ticket_segments``: a booking's flights, copied under each of its pending tickets."""
     tables = Tables(spark, data_dir)
-    flight = ["origin", "destination", "departs_on", "carrier", "flight", "cabin", "amount", "co2"]
-    segments = items.maybe_queued(tables.flight_segments, tables, config)
-    segments = segments.select("booking_id", *trips.TRAVEL_ORDER, *flight)
-    legs = with_rank(segments, ["booking_id"], trips.TRAVEL_ORDER, "leg_no").withColumns(
-        {
-            "leg_no": F.col("leg_no").cast("int"),
-            **{text: or_empty(text) for text in ("carrier", "flight", "cabin")},
-            **{value: or_zero(value) for value in ("amount", "co2")},
-        }
-    )
     tickets = checkpointed(items.pending_tickets(tables, config).select("ticket_id", "booking_id"))
-    copies = items.with_booking(tickets, legs).select("ticket_id", "segment_id", "leg_no", *flight)
+    segments = items.maybe_queued(tables.flight_segments, tables, config)
     store = Store(spark, out_dir)
-    store.append_once(["ticket_id"], ticket_segments=copies)
+    store.append_once(["ticket_id"], ticket_segments=trips.ticket_flights(tickets, segments))
     return store.read("ticket_segments")
 
 

@@ -9,9 +9,11 @@ from fareledger.sources.sizes import source_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A small input would be staged as one file, and everything after it would run on one core.
-_SMALL_INPUT_BYTES = 32 * 1024 * 1024
-_SMALL_FILE_ROWS = 10_000
+# Staged files are cut so that every core gets a few, taking a row for about this many input bytes.
+_FILES_PER_CORE = 4
+_INPUT_BYTES_PER_ROW = 50
+_LEAST_ROWS_PER_FILE = 10_000
+_MOST_ROWS_PER_FILE = 50_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,8 +50,8 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    writer = rows.write
-    if source_bytes(rows) < _SMALL_INPUT_BYTES:
-        writer = writer.option("maxRecordsPerFile", _SMALL_FILE_ROWS)
-    writer.parquet(path)
+    files = spark.sparkContext.defaultParallelism * _FILES_PER_CORE
+    share = source_bytes(rows) // (files * _INPUT_BYTES_PER_ROW)
+    rows_per_file = min(max(share, _LEAST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

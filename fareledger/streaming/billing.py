@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareledger.config import DEFAULTS, BillingConfig
+from fareledger.plans.invoicing.cycle_steps import Cycle
 from fareledger.plans.invoicing.increments import bill_arrivals
+from fareledger.sources.scratch import staged
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables
 from fareledger.streaming.runner import checkpointing, follow_table, replay_table
@@ -24,14 +26,16 @@ def start_billing(
     config: BillingConfig = DEFAULTS,
     poll_seconds: int = POLL_SECONDS,
     clock: Callable[[], datetime] = datetime.now,
+    priced: bool = False,
 ) -> StreamingQuery:
     """Poll the queue's folder for new files and bill them, until the returned query is stopped.
 
     Starting again with the same ``out_dir`` resumes without billing twice or skipping a number.
-    Each batch takes its run time from the ``clock``.
+    Each batch takes its run time from the ``clock``. By default it adds one invoice per booking to
+    the ``ledger``; if ``priced``, it is a whole billing cycle with services, fees and charges.
     """
     queue = follow_table(spark, data_dir, "billing_queue")
-    writer = _billing_writer(queue, data_dir, Store(spark, out_dir), config, clock)
+    writer = _billing_writer(queue, data_dir, Store(spark, out_dir), config, clock, priced)
     return writer.trigger(processingTime=f"{poll_seconds} seconds").start()
 
 
@@ -60,12 +64,17 @@ def _billing_writer(
     store: Store,
     config: BillingConfig,
     clock: Callable[[], datetime],
+    priced: bool = False,
 ) -> DataStreamWriter:
     spark = queue.sparkSession
 
     def bill(arrivals: DataFrame, number: int) -> None:
         # Opening the tables anew lets each batch see the master data as it is then.
-        tables = Tables(spark, data_dir)
-        bill_arrivals(arrivals, tables, store, number + 1, replace(config, run_at=clock()))
+        tables, now = Tables(spark, data_dir), replace(config, run_at=clock())
+        if priced:
+            tables = tables.replace(billing_queue=staged(arrivals))
+            Cycle(tables, store, now, f"streamed cycle {number + 1}").bill_priced()
+        else:
+            bill_arrivals(arrivals, tables, store, number + 1, now)
 
     return checkpointing(queue.writeStream.foreachBatch(bill), store, "billing")
