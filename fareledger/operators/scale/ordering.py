@@ -3,8 +3,8 @@
 A plain window gives each group to one task, and one office or client can hold a third of all
 rows. So a sample first tests whether any group is large. If none is, a plain window does the work
 in one shuffle. Otherwise the rows are cut into evenly sized ranges of (group, order), called
-slices: windows run inside a slice, and a group that spans several slices gets what it needs from
-the earlier ones through a table with at most one row per slice.
+slices: the work is done inside a slice, and a group that spans several slices gets what it needs
+from the earlier ones through a small table of subtotals.
 
 The input is read more than once, so checkpoint it first if it is costly.
 """
@@ -14,10 +14,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fareledger.operators.scale.joins import all_of
+from fareledger.functions.columns import named
+from fareledger.operators.scale.joins import all_of, broadcast_if_few
 from fareledger.sources.scratch import checkpointed
 
-SLICE = "_slice"
+SLICE, POSITION = "_slice", "_position"
 MAX_GROUP_SETTING = "spark.fareledger.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 20_000
 
@@ -34,13 +35,14 @@ def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows sorted by group and order, one numbered slice per partition.
+    """The rows sorted by group and order: one slice per partition, with consecutive positions.
 
     Range bounds come from a sample, so the slices are checkpointed: every reader, and every task
     that is retried, must see the same cut.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
+    places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return checkpointed(ranged.withColumns(places))
 
 
 def with_running_totals(
@@ -57,19 +59,33 @@ def with_running_totals(
         name: F.sum(measure).over(so_far) + F.coalesce(F.col(f"_carried.{name}"), F.lit(0))
         for name, measure in measures.items()
     }
-    return rows.withColumns(totals).drop(SLICE, "_carried")
+    return rows.withColumns(totals).drop(SLICE, POSITION, "_carried")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, without gaps."""
-    return with_running_totals(rows, keys, order, **{name: F.lit(1)})
+    """Number the rows of each group from 1, without gaps.
+
+    Slices are already sorted, so a rank is the row's position plus one offset per slice and group.
+    With few groups, as in invoice numbering, the rows are shuffled only once.
+    """
+    if not has_large_group(rows, keys):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, rank.cast("long"))
+
+    sliced = ordered_slices(rows, keys, order).withColumn("_piece", F.struct(SLICE, *keys))
+    pieces = sliced.groupBy("_piece").agg(*named(size=F.count("*"), last=F.max(POSITION)))
+    slices = Window.partitionBy(*[f"_piece.{key}" for key in keys]).orderBy(f"_piece.{SLICE}")
+    offset = (F.sum("size").over(slices) - F.col("last")).alias("_offset")
+    offsets = broadcast_if_few(checkpointed(pieces.select("_piece", offset)))
+    rank = F.col(POSITION) + F.col("_offset")
+    return sliced.join(offsets, "_piece").select(*rows.columns, rank.alias(name))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the next lower value in the row's group; null for the lowest."""
     rows, window = _bounded_window(rows, keys, [value], F.max, {name: F.col(value)})
     previous = F.coalesce(F.lag(value).over(window), f"_carried.{name}")
-    return rows.withColumn(name, previous).drop(SLICE, "_carried")
+    return rows.withColumn(name, previous).drop(SLICE, POSITION, "_carried")
 
 
 def _bounded_window(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT request_id,
         concat_ws(',',
             CASE WHEN len([l FOR l IN line_items
@@ -15,4 +15,4 @@ WITH judged AS (
     FROM invoice_requests r
     LEFT JOIN offices o ON o.office = r.implant AND o.parent = r.branch
 )
-SELECT request_id, failed = '' AS accepted, failed FROM judged
+SELECT request_id, failed = '' AS accepted, failed FROM decided

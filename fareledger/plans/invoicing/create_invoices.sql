@@ -20,7 +20,7 @@ WITH strangers AS (
     LEFT JOIN offices implant_delegate ON implant_delegate.office = implant.delegate
     LEFT JOIN offices o ON o.office
         = coalesce(branch_delegate.office, implant_delegate.office, implant.office, branch.office)
-), judged AS (
+), decided AS (
     SELECT *,
         CASE
             WHEN fault IS NOT NULL THEN fault
@@ -43,5 +43,5 @@ SELECT request_id, office, status,
         END AS invoice_number,
     coalesce(list_sum([coalesce(l.amount, 0) + coalesce(l.vat, 0) FOR l IN line_items]), 0)
         ::DECIMAL(19, 4) AS total
-FROM judged
+FROM decided
 WINDOW counter AS (PARTITION BY office, status, brought ORDER BY requested_at, request_id)

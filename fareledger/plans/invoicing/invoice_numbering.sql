@@ -13,7 +13,7 @@ WITH placed AS (
             AS n
     FROM placed LEFT JOIN offices o USING (office)
     WHERE NOT brought
-), judged AS (
+), decided AS (
     SELECT request_id, office, source, series, n::VARCHAR AS digits,
         CASE WHEN office IS NULL THEN 'no_office' WHEN n > 99999999 OR n > range_to THEN 'exhausted'
             ELSE 'numbered' END AS state
@@ -27,4 +27,4 @@ SELECT request_id, state, office,
     if(state IN ('brought', 'numbered'), series, NULL) AS series,
     if(state IN ('brought', 'numbered'), repeat('0', 8 - length(digits)) || digits, NULL)
         AS invoice_number
-FROM judged
+FROM decided

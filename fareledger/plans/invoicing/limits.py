@@ -23,9 +23,9 @@ def check_credit_limit(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     checked_clients = _credit_lines(tables.client_accounts.where("profile.credit_check"))
     draws = without_contracts(drafts.join(checked_clients, "account"))
-    judged = checkpointed(with_verdicts(draws, ["account"], DRAFT_ORDER))
-    Store(spark, out_dir).commit(balances=_closing_balances(judged))
-    return judged.select(
+    decided = _decided(draws, "account")
+    Store(spark, out_dir).commit(balances=_closing_balances(decided))
+    return decided.select(
         "request_id",
         F.col("account").alias("client"),
         "credit",
@@ -44,10 +44,10 @@ def check_contract_budget(
         *named(account="client", total=draft_total(), credit=money(0), credit_room=money(None)),
     )
     draws = with_budget(drafts, contract_budgets(tables.client_accounts))
-    judged = checkpointed(with_verdicts(draws, ["account", "contract"], DRAFT_ORDER))
-    Store(spark, out_dir).commit(budgets=_closing_budgets(judged))
+    decided = _decided(draws, "account", "contract")
+    Store(spark, out_dir).commit(budgets=_closing_budgets(decided))
     status = F.when(F.col("verdict") == OVER_BUDGET, "rejected").otherwise(F.col("verdict"))
-    return judged.select(
+    return decided.select(
         "request_id",
         F.col("account").alias("client"),
         "contract",
@@ -71,11 +71,11 @@ def credit_and_budget_gate(
         *named(account="client", credit=line_sum("credit"), total=draft_total()),
     )
     draws = with_budget(drafts.join(_credit_lines(accounts), "account"), contract_budgets(accounts))
-    judged = checkpointed(with_verdicts(draws, ["account"], DRAFT_ORDER))
+    decided = _decided(draws, "account")
     Store(spark, out_dir).commit(
-        balances=_closing_balances(judged), budgets=_closing_budgets(judged)
+        balances=_closing_balances(decided), budgets=_closing_budgets(decided)
     )
-    return judged.select(
+    return decided.select(
         "request_id",
         F.col("account").alias("client"),
         "credit",
@@ -84,6 +84,10 @@ def credit_and_budget_gate(
     )
 
 
+def _decided(draws: DataFrame, *keys: str) -> DataFrame:
+    return checkpointed(with_verdicts(checkpointed(draws), keys, DRAFT_ORDER))
+
+
 def _credit_lines(accounts: DataFrame) -> DataFrame:
     return accounts.select(
         *named(account="client", opening=or_zero("profile.balance"), credit_room=credit_room())
@@ -98,12 +102,12 @@ def _remaining_after() -> Column:
     return (F.col("budget") - F.col("budget_used")).cast(BIG_MONEY)
 
 
-def _closing_balances(judged: DataFrame) -> DataFrame:
+def _closing_balances(decided: DataFrame) -> DataFrame:
     closing = F.max_by(_balance_after(), F.struct(*DRAFT_ORDER))
-    return judged.groupBy("account").agg(closing.alias("balance"))
+    return decided.groupBy("account").agg(closing.alias("balance"))
 
 
-def _closing_budgets(judged: DataFrame) -> DataFrame:
+def _closing_budgets(decided: DataFrame) -> DataFrame:
     closing = F.max_by(_remaining_after(), F.struct(*DRAFT_ORDER))
-    contracts = judged.where("budget is not null").groupBy("account", "contract")
+    contracts = decided.where("budget is not null").groupBy("account", "contract")
     return contracts.agg(closing.alias("remaining"))

@@ -139,7 +139,7 @@ def line_order(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAU
     fees = with_supplied_fees(tickets, tables.bookings, tables.master_data)
     line = ["locator", "ticket_id", "fee_no"]
     lines = tickets.withColumn("fee_no", F.lit(0)).select(line).union(fees.select(line))
-    lines = lines.withColumn("generated", F.col("fee_no") > 0)
+    lines = checkpointed(lines.withColumn("generated", F.col("fee_no") > 0))
     numbered = with_line_numbers(lines, "locator", ["ticket_id"], ["fee_no"])
     return numbered.select("locator", "line_no", "ticket_id", "fee_no", "parent_line")
 

@@ -46,12 +46,12 @@ def accept_or_reject(
     ]
     failed = F.array_join(F.sort_array(checks.errors_in("violations").rule), ",")
     checked = checks.with_status(with_numbering_office(drafts, tables.offices), rules)
-    judged = checked.select(*drafts.columns, failed.alias("failed"))
+    decided = checked.select(*drafts.columns, failed.alias("failed"))
 
     store = Store(spark, out_dir)
     store.commit(
-        accepted_drafts=judged.where("failed = ''"),
-        rejected_drafts=judged.where("failed != ''"),
+        accepted_drafts=decided.where("failed = ''"),
+        rejected_drafts=decided.where("failed != ''"),
         violations=checked.select("request_id", as_rows("violations")),
     )
     stored = store.snapshot("accepted_drafts").unionByName(store.snapshot("rejected_drafts"))

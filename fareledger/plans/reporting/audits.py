@@ -56,7 +56,7 @@ def duplicate_ticket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of numbers that are missing from each hand-numbered series."""
     brought = Tables(spark, data_dir).invoice_requests.where(brings_number())
-    numbers = brought.select(BROUGHT_NUMBER).distinct()
+    numbers = checkpointed(brought.select(BROUGHT_NUMBER).distinct())
     number, previous = F.col("doc_number"), F.col("previous")
     return (
         with_previous(numbers, ["source", "series"], "doc_number", "previous")

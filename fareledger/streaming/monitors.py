@@ -19,7 +19,7 @@ from fareledger.operators.offices import branch_or_head_office
 from fareledger.sources.scratch import staged
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables, table_path
-from fareledger.streaming.runner import checkpointing, drain, replay_table, upserting
+from fareledger.streaming.runner import checkpointing, distinct_rows, drain, replay_table, upserting
 
 QUEUE, DRAFTS = "billing_queue", "invoice_requests"
 
@@ -34,7 +34,7 @@ def queue_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     queue = replay_table(spark, data_dir, QUEUE, store)
     newest = F.max(F.struct("queued_at", "file_name", "branch", "implant"))
     state = (
-        _with_first_sightings(queue, queue.dropDuplicates())
+        _with_first_sightings(queue, distinct_rows(queue))
         .groupBy("booking_id")
         .agg(
             *named(
@@ -71,7 +71,7 @@ def queue_arrivals_stream(
     )
     first_sighting = F.col("first_sighting")
     days = (
-        _with_first_sightings(arrivals, arrivals.dropDuplicates().join(facts, "booking_id", "left"))
+        _with_first_sightings(arrivals, distinct_rows(arrivals).join(facts, "booking_id", "left"))
         .groupBy("day", "branch")
         .agg(
             *named(
@@ -106,7 +106,7 @@ def billing_delay_stream(
 
     queued = replay_table(spark, data_dir, QUEUE, store).select("booking_id", "queued_at")
     periods = F.array(period_of("queued_at"), period_of("queued_at") + 1)
-    queued = queued.dropDuplicates().withColumn("period", F.explode(periods))
+    queued = distinct_rows(queued).withColumn("period", F.explode(periods))
     requests = replay_table(spark, data_dir, DRAFTS, store).select(
         "request_id", "booking_id", "branch", "requested_at"
     )
@@ -158,8 +158,8 @@ def contract_drawdown_stream(
     return store.current("contract_drawdown", key)
 
 
-def _with_first_sightings(rows: DataFrame, distinct_rows: DataFrame) -> DataFrame:
+def _with_first_sightings(rows: DataFrame, first_seen: DataFrame) -> DataFrame:
     """All rows, and once more those seen for the first time: streams cannot count distinct."""
     return rows.withColumn("first_sighting", F.lit(False)).unionByName(
-        distinct_rows.withColumn("first_sighting", F.lit(True)), allowMissingColumns=True
+        first_seen.withColumn("first_sighting", F.lit(True)), allowMissingColumns=True
     )

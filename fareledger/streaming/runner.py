@@ -8,9 +8,10 @@ No stream here has a watermark. Queue rows arrive weeks late, and each of them i
 
 import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -55,6 +56,21 @@ def replay_table(
     return reader.parquet(folder)
 
 
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each row of a stream once, however late its copies come.
+
+    ``dropDuplicates`` on a stream sends all copies of a row to one task. Thinning them within each
+    Arrow batch first keeps a flood of copies from piling up there.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()
+
+
 def upserting(
     changes: DataFrame,
     store: Store,

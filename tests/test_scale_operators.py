@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from fareledger.catalog import jobs, sql_statements
 from fareledger.operators.scale import drawdown, graphs, joins
 from fareledger.operators.scale.intervals import overlaps
 from fareledger.operators.scale.ordering import (
@@ -15,10 +16,11 @@ from fareledger.operators.scale.ordering import (
     has_large_group,
     ordered_slices,
     with_previous,
+    with_rank,
     with_running_totals,
 )
 from fareledger.sources.tables import Tables
-from tests.support import values
+from tests.support import assert_same_rows, run_sql, values
 
 DRAWS = """account string, turn int, credit decimal(19,4), credit_room decimal(29,4),
     contract string, total decimal(19,4), budget decimal(19,4)"""
@@ -59,7 +61,7 @@ def test_slices_stay_even_when_one_group_ties_on_time(many_slices):
     assert max(size["count"] for size in sizes) < 2_000
 
 
-def test_running_totals_and_predecessors(session):
+def test_ranks_running_totals_and_predecessors(session):
     dice = random.Random(1)
     keys = ["hot"] * 6 + [None, None, "a", "z"]
     rows = [(dice.choice(keys), n * 3, dice.randint(-5, 9)) for n in range(400)]
@@ -75,6 +77,8 @@ def test_running_totals_and_predecessors(session):
 
     running = with_running_totals(frame, ["key"], ["at"], rank=F.lit(1), so_far=F.col("amount"))
     assert values(running, "at", "rank", "so_far") == expected
+    ranked = with_rank(frame, ["key"], ["at"], "rank")
+    assert values(ranked, "at", "rank") == [row[:2] for row in expected]
     assert values(with_previous(frame, ["key"], "at", "before"), "at", "before") == previous
 
 
@@ -116,8 +120,8 @@ def random_draws(room, refunds, count=1500):
 )
 def test_verdicts_equal_those_given_one_by_one(session, room, refunds):
     draws = random_draws(room, refunds)
-    judged = drawdown.with_verdicts(session.createDataFrame(draws, DRAWS), ["account"], ["turn"])
-    assert values(judged, "turn", "verdict", "credit_used", "budget_used") == one_by_one(draws)
+    decided = drawdown.with_verdicts(session.createDataFrame(draws, DRAWS), ["account"], ["turn"])
+    assert values(decided, "turn", "verdict", "credit_used", "budget_used") == one_by_one(draws)
 
 
 def test_an_account_within_its_limit_settles_in_one_pass(many_slices, monkeypatch):
@@ -186,3 +190,11 @@ def test_a_code_list_is_broadcast_only_while_it_is_small(crowded, small_data, ca
     assert "BroadcastHashJoin" in plan()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     assert "BroadcastHashJoin" not in plan()
+
+
+@pytest.mark.parametrize("name", ["invoice_per_ticket", "ticket_rule_match", "booking_quarantine"])
+def test_results_are_the_same_without_broadcasts(crowded, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    result = jobs()[name](crowded, awkward_data).toArrow()
+    assert_same_rows(result, run_sql(awkward_data, sql_statements()[name]))
