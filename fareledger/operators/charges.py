@@ -30,7 +30,8 @@ CHARGE_COLUMNS = [
 _KINDS = {"1": CHARGE, "2": DISCOUNT, "3": TAX, "4": WITHHOLDING}
 
 # The codes that an item's own amounts take, in the order in which they are listed.
-_OWN_CODES = (FARE, AIRPORT_TAX, FUEL, OTHER, VAT)
+_SURCHARGES = (AIRPORT_TAX, FUEL, OTHER)
+_OWN_CODES = (FARE, *_SURCHARGES, VAT)
 _SIDES = ("amount", "cash", "credit")
 
 
@@ -82,16 +83,10 @@ def own_charges(items: DataFrame, keep: Sequence[str]) -> DataFrame:
     tender = ["fare", "fare_cash", "fare_credit", "vat_cash", "vat_credit"]
     rows = items.select(*keep, *tender, F.inline(listed))
 
-    amount, is_default = F.col("amount"), F.col("origin") == "default"
-    vat_sides = record(amount=amount, cash="vat_cash", credit="vat_credit")
-    is_vat = is_default & (F.col("charge_kind") == TAX)
-    sides = F.when(is_vat, vat_sides).otherwise(_sides_of(F.col("code"), amount))
-    parent = F.when(F.col("base") != 0, _sides_of(F.col("parent_code"), F.col("base")))
-    return (
-        rows.where((F.col("code") == FARE) | ~is_default | (amount >= 0))
-        .withColumns({"cash": sides.cash, "credit": sides.credit, "parent": parent})
-        .select(*keep, *CHARGE_COLUMNS, "parent")
-    )
+    code, is_default = F.col("code"), F.col("origin") == "default"
+    rows = rows.where((code == FARE) | ~is_default | (F.col("amount") >= 0))
+    rows = _with_sides(rows, code, is_default & (F.col("charge_kind") == TAX))
+    return rows.select(*keep, *CHARGE_COLUMNS, "parent")
 
 
 def beyond_own_codes(schedule: ColumnOrName) -> Column:
@@ -136,13 +131,25 @@ def _scheduled_entries() -> Column:
     )
 
 
-def _sides_of(code: Column, amount: Column) -> Column:
-    """A charge's ``(amount, cash, credit)``."""
-    is_surcharge = code.isin(AIRPORT_TAX, FUEL, OTHER)
-    cash = F.when(is_surcharge, _cash_like_fare(amount)).otherwise(amount)
-    as_sent = record(amount=amount, cash="fare_cash", credit="fare_credit")
-    split = record(amount=amount, cash=cash, credit=money(amount - cash))
-    return F.when(code == FARE, as_sent).otherwise(split)
+def _with_sides(charges: DataFrame, code: Column, is_own_vat: Column) -> DataFrame:
+    """Add each charge's ``cash`` and ``credit``, and a tax's ``parent`` with its own sides."""
+    amount, base, parent_code = F.col("amount"), F.col("base"), F.col("parent_code")
+    surcharge = F.when(code.isin(*_SURCHARGES), amount).when(parent_code.isin(*_SURCHARGES), base)
+
+    def sides(of_code: Column, whole: Column) -> Column:
+        cash = F.when(of_code.isin(*_SURCHARGES), F.col("_surcharge_cash")).otherwise(whole)
+        as_sent = record(amount=whole, cash="fare_cash", credit="fare_credit")
+        split = record(amount=whole, cash=cash, credit=money(whole - cash))
+        return F.when(of_code == FARE, as_sent).otherwise(split)
+
+    vat_sides = record(amount=amount, cash="vat_cash", credit="vat_credit")
+    own = F.when(is_own_vat, vat_sides).otherwise(sides(code, amount))
+    parent = F.when(base != 0, sides(parent_code, base))
+    return (
+        charges.withColumn("_surcharge", surcharge)
+        .withColumn("_surcharge_cash", _cash_like_fare(F.col("_surcharge")))
+        .withColumns({"cash": own.cash, "credit": own.credit, "parent": parent})
+    )
 
 
 def _cash_like_fare(amount: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.config import BillingConfig
-from fareledger.functions.columns import holds, record
+from fareledger.functions.columns import record
 from fareledger.functions.lists import present
 from fareledger.functions.text import as_code
 from fareledger.operators.accounts import opted_out, with_matched_account
@@ -100,11 +100,19 @@ def pending_tickets(tables: Tables, config: BillingConfig) -> DataFrame:
     return with_booking(tickets, ticket_bookings(tables, config))
 
 
-def pending_items(tables: Tables, config: BillingConfig) -> DataFrame:
-    """The tickets and services ready to bill, with their booking, trip and account."""
-    allowed = F.when(is_air(), F.col("bills_tickets")).otherwise(F.col("bills_services"))
+def pending_items(
+    tables: Tables, config: BillingConfig, master: DataFrame | None = None
+) -> DataFrame:
+    """The tickets and services ready to bill, with their booking, trip and account.
+
+    With ``master``, the trip also says whether it is exempt from VAT.
+    """
+    bookings = with_queued_trip(queued_bookings(tables, config), tables, config, master)
+    bookings = _with_system_switch(_of_served_clients(bookings, tables, config), tables)
+    bills_services = F.col("system_enabled") & F.lit(not config.quote_mode)
+    allowed = F.when(is_air(), _bills_tickets()).otherwise(bills_services)
     candidates = maybe_queued(unbilled(all_items(tables)), tables, config)
-    return with_booking(candidates, _billable_bookings(tables, config)).where(allowed)
+    return with_booking(candidates, bookings).where(allowed)
 
 
 def pending_services(tables: Tables, config: BillingConfig) -> DataFrame:
@@ -119,18 +127,6 @@ def _service_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     return _of_served_clients(bookings, tables, config) if config.enrolled_only else bookings
 
 
-def _billable_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
-    """Queued bookings with their trip, their account and the kinds of item they may bill."""
-    bookings = with_queued_trip(queued_bookings(tables, config), tables, config, tables.master_data)
-    bookings = _with_system_switch(_of_served_clients(bookings, tables, config), tables)
-    return bookings.withColumns(
-        {
-            "bills_tickets": _bills_tickets(),
-            "bills_services": holds("system_enabled") & F.lit(not config.quote_mode),
-        }
-    )
-
-
 def _of_served_clients(bookings: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
     """The bookings with their account; under ``enrolled_only``, those of enrolled clients."""
     matched = with_matched_account(bookings, tables.client_accounts)

@@ -11,6 +11,7 @@ from fareledger.sources.sizes import source_bytes
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_ROWS = 100_000
+MIN_PREFILTERED_BYTES = 64 * 1024 * 1024
 
 
 def all_of(conditions: Sequence[Column]) -> Column:
@@ -32,9 +33,9 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop early the rows that a later join on ``keys`` will drop, if the keys are small.
 
     A short queue against years of bookings then filters the large tables as they are scanned, and
-    almost nothing is shuffled. With many keys this would cost a shuffle, so nothing is done.
+    almost nothing is shuffled. With many keys or few rows it would not pay, so nothing is done.
     """
-    if source_bytes(keys) > MAX_BROADCAST_BYTES:
+    if source_bytes(rows) < MIN_PREFILTERED_BYTES or source_bytes(keys) > MAX_BROADCAST_BYTES:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 

@@ -22,6 +22,8 @@ from fareledger.operators.scale.ordering import (
 from fareledger.sources.tables import Tables
 from tests.support import assert_same_rows, run_sql, values
 
+NO_BROADCASTS = ["MAX_BROADCAST_BYTES", "MAX_BROADCAST_ROWS"]
+ALWAYS_PREFILTER = ["MIN_PREFILTERED_BYTES"]
 DRAWS = """account string, turn int, credit decimal(19,4), credit_room decimal(29,4),
     contract string, total decimal(19,4), budget decimal(19,4)"""
 
@@ -192,9 +194,19 @@ def test_a_code_list_is_broadcast_only_while_it_is_small(crowded, small_data, ca
     assert "BroadcastHashJoin" not in plan()
 
 
-@pytest.mark.parametrize("name", ["invoice_per_ticket", "ticket_rule_match", "booking_quarantine"])
-def test_results_are_the_same_without_broadcasts(crowded, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+@pytest.mark.parametrize(
+    ("name", "zeroed"),
+    [
+        ("invoice_per_ticket", NO_BROADCASTS),
+        ("ticket_rule_match", NO_BROADCASTS),
+        ("booking_quarantine", NO_BROADCASTS),
+        ("ticket_lines", ALWAYS_PREFILTER),
+        ("item_charges", ALWAYS_PREFILTER),
+        ("invoice_totals", ALWAYS_PREFILTER),
+    ],
+)
+def test_size_limits_change_plans_but_no_result(crowded, awkward_data, monkeypatch, name, zeroed):
+    for limit in zeroed:
+        monkeypatch.setattr(joins, limit, 0)
     result = jobs()[name](crowded, awkward_data).toArrow()
     assert_same_rows(result, run_sql(awkward_data, sql_statements()[name]))
