@@ -1,12 +1,11 @@
 """Estimates learned from earlier bookings and applied to later ones."""
 
-import math
 from datetime import date, datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ SUSPICIOUS_FACTOR = 3
 
 _CATEGORIES = 2_000
 _WORDS = 100_000
+_PRIOR_PRECISION = 4
 _HISTORY = timedelta(weeks=52)
 _DAYS_FOR_A_TREND = 84
 
@@ -67,12 +67,12 @@ def void_risk_model(
     count, voided = examples.agg(F.sum("weight"), F.sum(F.expr("weight * label"))).fillna(0).first()
     if voided in (0, count):
         return later.select("ticket_id", F.lit((voided + 1) / (count + 2)).alias("risk"))
-    # The penalty removes effects that are within the sampling noise, which falls as 1 / sqrt(n).
-    regression = LogisticRegression(
-        weightCol="weight", regParam=0.3 / math.sqrt(count), elasticNetParam=0.8, tol=1e-4
+    # The penalty weighs as much as a few tickets: it holds back rare values and fades with data.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=_PRIOR_PRECISION / count
     )
     scored = fit_on_tokens(examples, regression, _CATEGORIES).transform(later)
-    return scored.select("ticket_id", F.round(vector_to_array("probability")[1], 6).alias("risk"))
+    return scored.select("ticket_id", F.round("prediction", 6).alias("risk"))
 
 
 def fare_estimate_model(

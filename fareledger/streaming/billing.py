@@ -6,15 +6,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.plans.invoicing.cycle_steps import Cycle
 from fareledger.plans.invoicing.increments import bill_arrivals
+from fareledger.sources.schemas import BILLING_QUEUE
 from fareledger.sources.scratch import staged
 from fareledger.sources.store import Store
-from fareledger.sources.tables import Tables
-from fareledger.streaming.runner import checkpointing, follow_table, replay_table
+from fareledger.sources.tables import Tables, table_path
+from fareledger.streaming.replay import Replay, with_checkpoint
 
 POLL_SECONDS = 5
 
@@ -34,8 +35,10 @@ def start_billing(
     Each batch takes its run time from the ``clock``. By default it adds one invoice per booking to
     the ``ledger``; if ``priced``, it is a whole billing cycle with services, fees and charges.
     """
-    queue = follow_table(spark, data_dir, "billing_queue")
-    writer = _billing_writer(queue, data_dir, Store(spark, out_dir), config, clock, priced)
+    store = Store(spark, out_dir)
+    queue = spark.readStream.schema(BILLING_QUEUE).parquet(table_path(data_dir, "billing_queue"))
+    writer = queue.writeStream.foreachBatch(_biller(spark, data_dir, store, config, clock, priced))
+    writer = with_checkpoint(writer, store, "billing")
     return writer.trigger(processingTime=f"{poll_seconds} seconds").start()
 
 
@@ -46,10 +49,10 @@ def billing_stream(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Bill all that the queue stream holds by now, and return each booking's latest outcome."""
-    store = Store(spark, out_dir)
-    queue = replay_table(spark, data_dir, "billing_queue", store)
-    writer = _billing_writer(queue, data_dir, store, config, lambda: config.run_at)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    replay = Replay(spark, data_dir, out_dir)
+    store = replay.store
+    bill = _biller(spark, data_dir, store, config, lambda: config.run_at)
+    replay.run(replay.table("billing_queue").writeStream.foreachBatch(bill), "billing")
     if not store.has_table("ledger"):
         tables = Tables(spark, data_dir)
         bill_arrivals(tables.billing_queue.limit(0), tables, store, 0, config)
@@ -58,16 +61,14 @@ def billing_stream(
     return bookings.agg(F.max_by(outcome, "cycle").alias("latest")).select("booking_id", "latest.*")
 
 
-def _billing_writer(
-    queue: DataFrame,
+def _biller(
+    spark: SparkSession,
     data_dir: str,
     store: Store,
     config: BillingConfig,
     clock: Callable[[], datetime],
     priced: bool = False,
-) -> DataStreamWriter:
-    spark = queue.sparkSession
-
+) -> Callable[[DataFrame, int], None]:
     def bill(arrivals: DataFrame, number: int) -> None:
         # Opening the tables anew lets each batch see the master data as it is then.
         tables, now = Tables(spark, data_dir), replace(config, run_at=clock())
@@ -77,4 +78,4 @@ def _billing_writer(
         else:
             bill_arrivals(arrivals, tables, store, number + 1, now)
 
-    return checkpointing(queue.writeStream.foreachBatch(bill), store, "billing")
+    return bill

@@ -17,9 +17,8 @@ from fareledger.operators.drafts import draft_total
 from fareledger.operators.items import unbilled
 from fareledger.operators.offices import branch_or_head_office
 from fareledger.sources.scratch import staged
-from fareledger.sources.store import Store
-from fareledger.sources.tables import Tables, table_path
-from fareledger.streaming.runner import checkpointing, distinct_rows, drain, replay_table, upserting
+from fareledger.sources.tables import Tables
+from fareledger.streaming.replay import Replay, distinct_rows
 
 QUEUE, DRAFTS = "billing_queue", "invoice_requests"
 
@@ -30,8 +29,8 @@ MAX_DELAY = timedelta(days=7)
 
 def queue_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep ``queue_state``: per booking, how often and when it was queued, and its newest entry."""
-    store = Store(spark, out_dir)
-    queue = replay_table(spark, data_dir, QUEUE, store)
+    replay = Replay(spark, data_dir, out_dir)
+    queue = replay.table(QUEUE)
     newest = F.max(F.struct("queued_at", "file_name", "branch", "implant"))
     state = (
         _with_first_sightings(queue, distinct_rows(queue))
@@ -48,9 +47,7 @@ def queue_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
             )
         )
     )
-    writer = checkpointing(upserting(state, store, "queue_state"), store, "queue_state")
-    drain(spark, writer, table_path(data_dir, QUEUE))
-    return store.current("queue_state", ["booking_id"])
+    return replay.upsert(state, "queue_state", ["booking_id"])
 
 
 def queue_arrivals_stream(
@@ -60,12 +57,12 @@ def queue_arrivals_stream(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Keep ``queue_arrivals``: per day and branch, rows, bookings, unknown ones and tickets due."""
-    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    tables, replay = Tables(spark, data_dir), Replay(spark, data_dir, out_dir)
     pending = unbilled(tables.tickets).groupBy("booking_id").agg(F.count("*").alias("tickets"))
     known = tables.bookings.select("booking_id", F.lit(True).alias("known"))
     facts = staged(known.join(pending, "booking_id", "full"))
 
-    arrivals = replay_table(spark, data_dir, QUEUE, store).select(
+    arrivals = replay.table(QUEUE).select(
         "booking_id",
         *named(day=F.col("queued_at").cast("date"), branch=branch_or_head_office(config)),
     )
@@ -82,9 +79,7 @@ def queue_arrivals_stream(
             )
         )
     )
-    writer = checkpointing(upserting(days, store, "queue_arrivals"), store, "queue_arrivals")
-    drain(spark, writer, table_path(data_dir, QUEUE))
-    return store.current("queue_arrivals", ["day", "branch"])
+    return replay.upsert(days, "queue_arrivals", ["day", "branch"])
 
 
 def billing_delay_stream(
@@ -98,18 +93,16 @@ def billing_delay_stream(
     Time is cut into periods of ``max_delay``, which become part of the join key. A draft then meets
     only nearby queue rows, and the state of a much-queued booking spreads over tasks.
     """
-    store = Store(spark, out_dir)
+    replay = Replay(spark, data_dir, out_dir)
 
     def period_of(moment: str) -> Column:
         since_epoch = F.col(moment) - local_time(datetime(1970, 1, 1))
         return F.floor(since_epoch.cast("long") / max_delay.total_seconds())
 
-    queued = replay_table(spark, data_dir, QUEUE, store).select("booking_id", "queued_at")
+    queued = replay.table(QUEUE).select("booking_id", "queued_at")
     periods = F.array(period_of("queued_at"), period_of("queued_at") + 1)
     queued = distinct_rows(queued).withColumn("period", F.explode(periods))
-    requests = replay_table(spark, data_dir, DRAFTS, store).select(
-        "request_id", "booking_id", "branch", "requested_at"
-    )
+    requests = replay.table(DRAFTS).select("request_id", "booking_id", "branch", "requested_at")
     delay = F.col("requested_at") - F.col("queued_at")
     pairs = (
         requests.withColumn("period", period_of("requested_at"))
@@ -123,10 +116,8 @@ def billing_delay_stream(
             delay.cast("long").alias("delay_seconds"),
         )
     )
-    path = f"{store.root}/billing_delays"
-    writer = pairs.writeStream.format("parquet").option("path", path)
-    writer = checkpointing(writer, store, "billing_delays")
-    drain(spark, writer, table_path(data_dir, QUEUE), table_path(data_dir, DRAFTS))
+    path = f"{replay.store.root}/billing_delays"
+    replay.run(pairs.writeStream.format("parquet").option("path", path), "billing_delays")
     return spark.read.schema(pairs.schema).parquet(path)
 
 
@@ -134,12 +125,12 @@ def contract_drawdown_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep ``contract_drawdown``: what drafts demand of each contract, with an alert level."""
-    store, key = Store(spark, out_dir), ["client", "contract"]
+    replay, key = Replay(spark, data_dir, out_dir), ["client", "contract"]
     budgets = contract_budgets(Tables(spark, data_dir).client_accounts)
     sums = named(
         request_count=F.count("*"), demanded=total(draft_total()), last_at=F.max("requested_at")
     )
-    requests = replay_table(spark, data_dir, DRAFTS, store)
+    requests = replay.table(DRAFTS)
     demand = requests.where("client is not null and contract is not null").groupBy(key).agg(*sums)
 
     def against_budget(changed: DataFrame) -> DataFrame:
@@ -153,9 +144,7 @@ def contract_drawdown_stream(
             *key, "budget", "request_count", "demanded", "last_at", alert.alias("alert")
         )
 
-    writer = upserting(demand, store, "contract_drawdown", against_budget)
-    drain(spark, checkpointing(writer, store, "contract_drawdown"), table_path(data_dir, DRAFTS))
-    return store.current("contract_drawdown", key)
+    return replay.upsert(demand, "contract_drawdown", key, against_budget)
 
 
 def _with_first_sightings(rows: DataFrame, first_seen: DataFrame) -> DataFrame:
