@@ -151,10 +151,9 @@ def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = F.concat("source", dash, "series", zero_padded("doc_number"), dash, "request_id")
     label = F.coalesce(numbered, "doc_ref")
     first_receipt = F.concat(F.lit("with cash receipt "), F.get("receipts.receipt", 0))
-    rows = tables.invoice_requests.select(
-        "request_id",
-        *named(label=label, message=F.concat_ws(" ", F.lit("Invoice"), label, first_receipt)),
-        F.posexplode_outer("receipts").alias("place", "entry"),
+    message = F.concat_ws(" ", F.lit("Invoice"), label, first_receipt)
+    rows = tables.invoice_requests.withColumns({"label": label, "message": message}).select(
+        "request_id", "label", "message", F.posexplode_outer("receipts").alias("place", "entry")
     )
     rows = with_master(rows, "entry.method", tables.master_data, "METHOD", method_name="name")
     kind = F.when(F.col("entry.kind") == _TICKET_RECEIPT, "tickets").otherwise("other")

@@ -27,7 +27,7 @@ SUSPICIOUS_FACTOR = 3
 
 _CATEGORIES = 2_000
 _WORDS = 100_000
-_PRIOR_PRECISION = 4
+_PRIOR_PRECISION = 10
 _HISTORY = timedelta(weeks=52)
 _DAYS_FOR_A_TREND = 84
 
@@ -67,7 +67,7 @@ def void_risk_model(
     count, voided = examples.agg(F.sum("weight"), F.sum(F.expr("weight * label"))).fillna(0).first()
     if voided in (0, count):
         return later.select("ticket_id", F.lit((voided + 1) / (count + 2)).alias("risk"))
-    # The penalty weighs as much as a few tickets: it holds back rare values and fades with data.
+    # The penalty holds back the effects of rare values, and fades as the data grows.
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", regParam=_PRIOR_PRECISION / count
     )

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from fareledger.catalog import jobs
@@ -33,3 +36,8 @@ def test_an_option_that_the_job_would_ignore_is_an_error(capsys):
     with pytest.raises(SystemExit):
         main(["run", "trip_profile", "--data", "anywhere", "--out", "somewhere"])
     assert "trip_profile takes no out_dir" in capsys.readouterr().err
+
+
+def test_the_job_list_in_the_docs_is_complete():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == set(jobs())

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareledger.catalog import jobs, sql_statements
+from fareledger.operators import rules
 from fareledger.operators.scale import drawdown, graphs, joins
 from fareledger.operators.scale.intervals import overlaps
 from fareledger.operators.scale.ordering import (
@@ -22,8 +23,9 @@ from fareledger.operators.scale.ordering import (
 from fareledger.sources.tables import Tables
 from tests.support import assert_same_rows, run_sql, values
 
-NO_BROADCASTS = ["MAX_BROADCAST_BYTES", "MAX_BROADCAST_ROWS"]
-ALWAYS_PREFILTER = ["MIN_PREFILTERED_BYTES"]
+NO_BROADCASTS = [(joins, "MAX_BROADCAST_BYTES"), (joins, "MAX_BROADCAST_ROWS")]
+ALWAYS_PREFILTER = [(joins, "MIN_PREFILTERED_BYTES")]
+LONG_RULE_LISTS = [(rules, "MAX_TESTED_LINES")]
 DRAWS = """account string, turn int, credit decimal(19,4), credit_room decimal(29,4),
     contract string, total decimal(19,4), budget decimal(19,4)"""
 
@@ -203,10 +205,12 @@ def test_a_code_list_is_broadcast_only_while_it_is_small(crowded, small_data, ca
         ("ticket_lines", ALWAYS_PREFILTER),
         ("item_charges", ALWAYS_PREFILTER),
         ("invoice_totals", ALWAYS_PREFILTER),
+        ("ticket_rule_fees", LONG_RULE_LISTS),
+        ("service_rule_fees", LONG_RULE_LISTS),
     ],
 )
 def test_size_limits_change_plans_but_no_result(crowded, awkward_data, monkeypatch, name, zeroed):
-    for limit in zeroed:
-        monkeypatch.setattr(joins, limit, 0)
+    for module, limit in zeroed:
+        monkeypatch.setattr(module, limit, 0)
     result = jobs()[name](crowded, awkward_data).toArrow()
     assert_same_rows(result, run_sql(awkward_data, sql_statements()[name]))
