@@ -78,7 +78,8 @@ class BillingConfig:
     lodge_any_card: bool = False
     rule_fees_follow_fee_method: bool = True
 
-    # Money. A fixed USD rate replaces the daily one.
+    # Money. A fixed USD rate replaces the daily one. If exempt clients are spared, a cycle adds no
+    # VAT of its own to their invoices.
     decimals: int = 2
     truncate_percentages: bool = False
     auto_calculate: bool = False
@@ -88,6 +89,7 @@ class BillingConfig:
     bands_in_usd: bool = False
     tax_by_unit: bool = False
     standard_vat: Vat = Vat("IVA", Decimal(19))
+    spare_exempt_clients: bool = False
 
     # Fees. Clients with tariffs of their own always pay an admin fee.
     admin_fee_for_all: bool = False
@@ -128,6 +130,12 @@ class BillingConfig:
         """The day on which invoices are dated and resolutions are tested for expiry."""
         return self.run_at.date()
 
+    @property
+    def vat_codes(self) -> list[str]:
+        """The tax codes that count as VAT."""
+        vats = (self.standard_vat, self.domestic_fee_vat, self.international_fee_vat)
+        return sorted({vat.code for vat in vats})
+
     @property
     def exchange_day(self) -> date:
         """The day whose exchange rates convert fees."""

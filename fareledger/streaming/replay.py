@@ -53,12 +53,14 @@ class Replay:
 
         A folder is read in place, file by file. A table that is one file cannot be, so it is first
         delivered to the store in several; that happens once, and later changes to it are not seen.
+        A run that cannot be resumed does the same with a folder of too few files.
         """
         folder = table_path(self._data_dir, name)
-        self._input_bytes += Folder(self._spark, folder).size()
-        if not Folder(self._spark, folder).is_folder():
+        source, files = Folder(self._spark, folder), self._read(name, folder).inputFiles()
+        self._input_bytes += source.size()
+        if len(files) < BATCHES and not (self._resumable and source.is_folder()):
             folder = self._delivered(name, folder)
-        files = self._spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles()
+            files = self._read(name, folder).inputFiles()
         files_per_batch = max(1, math.ceil(len(files) / BATCHES))
         reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         return reader.schema(SCHEMAS[name]).parquet(folder)
@@ -89,11 +91,14 @@ class Replay:
         self.run(aggregate.writeStream.outputMode("update").foreachBatch(commit), table)
         return self.store.current(table, keys)
 
-    def _delivered(self, name: str, file: str) -> str:
+    def _read(self, name: str, path: str) -> DataFrame:
+        return self._spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def _delivered(self, name: str, path: str) -> str:
         root = f"{self.store.root}/delivered"
         deliveries = Folder(self._spark, root)
         if not deliveries.has(name):
-            table = self._spark.read.schema(SCHEMAS[name]).parquet(file)
+            table = self._read(name, path)
             attempt = f"{name}-{uuid.uuid4().hex}"
             rows_per_file = math.ceil(table.count() / BATCHES)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{root}/{attempt}")
