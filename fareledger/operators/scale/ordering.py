@@ -9,6 +9,7 @@ from the earlier ones through a small table of subtotals.
 The input is read more than once, so checkpoint it first if it is costly.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,9 +27,10 @@ DEFAULT_MAX_GROUP_ROWS = 20_000
 _SAMPLED_AT_LIMIT = 100
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+def has_large_group(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> bool:
     """Whether some group is too large for one task. The answer picks a plan, never a result."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    configured = rows.sparkSession.conf.get(MAX_GROUP_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
+    limit = min(int(configured), at_most)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     return not sizes.where(F.col("count") > limit * fraction).isEmpty()

@@ -1,10 +1,9 @@
 """Flights: what a booking's segments say about its trip, and how tickets' routes match them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.functions.columns import holds, named, record
-from fareledger.functions.lists import entries
+from fareledger.functions.columns import holds, named
 from fareledger.functions.money import or_zero
 from fareledger.functions.routes import legs_between, stops_of
 from fareledger.functions.text import is_blank, or_empty
@@ -15,9 +14,8 @@ from fareledger.operators.scale.ordering import with_rank
 TRAVEL_ORDER = ["seq", "segment_id"]
 UNKNOWN_AIRPORT = "XXX"
 
-# Widths of the route and carrier fields on a stored ticket line.
+# Width of the route field on a stored ticket line.
 ROUTE_WIDTH = 63
-CARRIERS_WIDTH = 47
 
 # This booking system sends no usable route on tickets.
 _SYSTEM_WITHOUT_TICKET_ROUTES = 2
@@ -105,52 +103,3 @@ def ticket_flights(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     )
     copies = join_many_to_one(tickets, legs, "booking_id")
     return copies.select(*tickets.columns, "segment_id", "leg_no", *flight).drop("booking_id")
-
-
-def ticket_carriers(tickets: DataFrame, segments: DataFrame) -> DataFrame:
-    """Per ticket, the number of segments on its ``route`` (``matched``) and their ``carriers``.
-
-    If no segment lies on the route, the carriers are those of the whole booking. So each segment
-    is filed under its own leg and under the whole trip, and each ticket asks for both.
-    """
-
-    def with_whole_trip(legs: Column) -> Column:
-        own = F.transform(legs, lambda leg: leg.withField("on_leg", F.lit(True)))
-        whole_trip = record(origin=F.lit(""), destination=F.lit(""), on_leg=F.lit(False))
-        return F.inline(F.array_append(own, whole_trip))
-
-    leg = ["booking_id", "origin", "destination", "on_leg"]
-    filed = segments.where("carrier is not null").select(
-        "booking_id",
-        F.struct(*TRAVEL_ORDER, "carrier").alias("flight"),
-        with_whole_trip(F.array(F.struct("origin", "destination"))),
-    )
-    # Every carrier after the first adds a separator, so later flights cannot reach the text.
-    visible = CARRIERS_WIDTH + 1
-    earliest = _earliest_flights(filed, leg, visible)
-    per_leg = filed.groupBy(*leg).count().join(earliest, leg)
-
-    stops = tickets.select("ticket_id", "booking_id", stops_of("route").alias("stops"))
-    legs = with_whole_trip(F.array_distinct(entries(legs_between("stops"))))
-    asked = join_many_to_one(stops.select("ticket_id", "booking_id", legs), per_leg, leg, "left")
-    on_leg = F.col("on_leg")
-    answers = asked.groupBy("ticket_id", "booking_id").agg(
-        F.coalesce(F.sum(F.when(on_leg, F.col("count"))), F.lit(0)).alias("matched"),
-        F.collect_list(F.when(on_leg, F.col("flights"))).alias("on_route"),
-        F.collect_list(F.when(~on_leg, F.col("flights"))).alias("on_trip"),
-    )
-    flights = F.when(F.col("matched") > 0, F.col("on_route")).otherwise(F.col("on_trip"))
-    carriers = F.array_join(F.sort_array(F.flatten(flights)).carrier, "/")
-    return answers.select(
-        "ticket_id",
-        "booking_id",
-        "matched",
-        F.substring(carriers, 1, CARRIERS_WIDTH).alias("carriers"),
-    )
-
-
-def _earliest_flights(flights: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """The first flights of each group. Spark applies the limit before the shuffle as well."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("flight"))
-    first = flights.withColumn("place", place).where(F.col("place") <= count)
-    return first.groupBy(*keys).agg(F.collect_list("flight").alias("flights"))

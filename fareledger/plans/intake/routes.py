@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.text import or_empty
 from fareledger.operators import trips
+from fareledger.operators.carriers import ticket_carriers
 from fareledger.operators.items import booking_context, maybe_queued, queued_bookings, with_booking
 from fareledger.sources.tables import Tables
 
@@ -23,9 +24,8 @@ def carrier_path(spark: SparkSession, data_dir: str, config: BillingConfig = DEF
     """For each unused ticket of a queued booking, the carriers that fly its route, in order."""
     tables = Tables(spark, data_dir)
     unused = maybe_queued(tables.tickets.where("used = false"), tables, config)
-    tickets = with_booking(unused, queued_bookings(tables, config))
-    routed = tickets.withColumn("route", trips.own_or_booking_route())
-    return trips.ticket_carriers(routed, maybe_queued(tables.flight_segments, tables, config))
+    segments = maybe_queued(tables.flight_segments, tables, config)
+    return ticket_carriers(unused, queued_bookings(tables, config), segments)
 
 
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:

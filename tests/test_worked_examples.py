@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from fareledger.plans.intake import feeds, pending, routes, variables
 from fareledger.plans.invoicing import issuing, records
 from fareledger.plans.pricing import charges, exchange, payments, rule_fees
@@ -126,11 +128,12 @@ def test_variables_come_from_the_last_fitting_line_of_the_whole_record(spark, ta
     ]
 
 
-def test_a_long_trip_counts_every_segment_though_its_text_is_cut(spark, tables):
-    flights = [segment(n, seq=-n, carrier=str(n % 10)) for n in range(200)]
+@pytest.mark.parametrize("count", [200, 2_000])
+def test_a_long_trip_counts_every_segment_though_its_text_is_cut(spark, tables, count):
+    flights = [segment(n, seq=-n, carrier=str(n % 10)) for n in range(count)]
     rows = ready_to_bill(1, bookings=[booking(route="AAA/BBB/AAA/BBB")], flight_segments=flights)
     result = routes.carrier_path(spark, tables(**rows))
-    assert values(result, "matched", "carriers") == [(200, "/".join("9876543210" * 3)[:47])]
+    assert values(result, "matched", "carriers") == [(count, "/".join("9876543210" * 3)[:47])]
 
 
 def test_a_trip_that_ends_where_it_began_is_a_return(spark, tables):
