@@ -43,7 +43,7 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     shared.add_argument("--data", required=True, help="folder of the input tables")
     shared.add_argument("--master", help="Spark master; leave out under spark-submit")
     shared.add_argument("--settings", type=Path, help="TOML file with billing settings")
-    shared.add_argument("--run-at", type=datetime.fromisoformat, help="run time, in ISO format")
+    shared.add_argument("--run-at", type=datetime.fromisoformat, help="ISO run time; default: now")
     shared.add_argument("--branches", nargs="*", help="only these branches")
     shared.add_argument("--implants", nargs="*", help="only these implants; 0 stands for none")
 
@@ -69,6 +69,8 @@ def _keywords_for(job: Job, options: argparse.Namespace) -> dict[str, object]:
             settings[name] = getattr(options, name)
 
     parameters, keywords = inspect.signature(job).parameters, {}
+    if "config" in parameters:
+        settings.setdefault("run_at", datetime.now())
     if settings:
         base = parameters["config"].default if "config" in parameters else DEFAULTS
         keywords["config"] = with_settings(base, settings)

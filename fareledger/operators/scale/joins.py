@@ -11,7 +11,11 @@ from fareledger.sources.sizes import source_bytes
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_ROWS = 100_000
-MIN_PREFILTERED_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_KEYS = 2_000_000
+
+# Filtering early pays for a table of at least this size and this many times that of the keys.
+MIN_PREFILTERED_BYTES = 8 * 1024 * 1024
+MIN_PREFILTERED_RATIO = 16
 
 
 def all_of(conditions: Sequence[Column]) -> Column:
@@ -35,9 +39,13 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     A short queue against years of bookings then filters the large tables as they are scanned, and
     almost nothing is shuffled. With many keys or few rows it would not pay, so nothing is done.
     """
-    if source_bytes(rows) < MIN_PREFILTERED_BYTES or source_bytes(keys) > MAX_BROADCAST_BYTES:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    key_bytes = source_bytes(keys)
+    pays = (
+        source_bytes(rows) >= max(MIN_PREFILTERED_BYTES, MIN_PREFILTERED_RATIO * key_bytes)
+        and key_bytes <= MAX_BROADCAST_BYTES
+        and keys.count() <= MAX_BROADCAST_KEYS
+    )
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if pays else rows
 
 
 def join_many_to_one(

@@ -17,6 +17,7 @@ from fareledger.operators.checks import is_issued
 from fareledger.operators.invoices import log_rows
 from fareledger.operators.limits import with_limits_applied, without_contracts
 from fareledger.operators.offices import with_default_branch, with_numbering_office
+from fareledger.operators.queue import for_offices, without
 from fareledger.operators.scale.joins import join_many_to_one
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
@@ -60,11 +61,13 @@ def bill_arrivals(
     cycle: int,
     config: BillingConfig,
     check_credit: bool = False,
+    keep_queue: bool = False,
 ) -> None:
     """Bill the tickets of each arriving booking that has no invoice yet, as one batch of the store.
 
     The batch appends every attempt to the ``ledger`` and the ``log``, and advances the ``counters``
-    and, with ``check_credit``, the clients' ``balances``. A finished cycle is left as it is.
+    and, with ``check_credit``, the clients' ``balances``. With ``keep_queue``, it writes the
+    arrivals that had nothing to bill yet as the ``queue``. A finished cycle is left as it is.
     """
     name = f"increment {cycle}"
     if store.has_batch(name):
@@ -90,9 +93,19 @@ def bill_arrivals(
         accounts = outcomes.where(is_issued() & F.col("account").isNotNull()).groupBy("account")
         closing = (F.max("balance") + total("credit")).cast(BIG_MONEY)
         written["balances"] = accounts.agg(closing.alias("balance"))
+    if keep_queue:
+        handled = outcomes.select("booking_id")
+        if store.has_table("ledger"):
+            handled = handled.union(_invoiced(tables, store, config))
+        written["queue"] = without(for_offices(arrivals, config), handled)
     store.commit(name, **written)
 
 
+def _invoiced(tables: Tables, store: Store, config: BillingConfig) -> DataFrame:
+    issued = store.read("ledger").where(is_issued()).select("booking_id")
+    return items.maybe_queued(issued, tables, config)
+
+
 def _booking_invoices(tables: Tables, store: Store, config: BillingConfig) -> DataFrame:
     """A checked invoice for the pending tickets of each queued booking that has none yet."""
     sums = named(
@@ -103,8 +116,7 @@ def _booking_invoices(tables: Tables, store: Store, config: BillingConfig) -> Da
     tickets = items.maybe_queued(items.unbilled(tables.tickets), tables, config)
     bookings = tables.bookings.join(tickets.groupBy("booking_id").agg(*sums), "booking_id")
     if store.has_table("ledger"):
-        invoiced = items.maybe_queued(store.read("ledger").where(is_issued()), tables, config)
-        bookings = bookings.join(invoiced, "booking_id", "left_anti")
+        bookings = bookings.join(_invoiced(tables, store, config), "booking_id", "left_anti")
     bookings = items.ticket_bookings(tables.replace(bookings=bookings), config)
     bookings = with_default_branch(bookings, config)
     bookings = with_numbering_office(bookings, tables.offices)

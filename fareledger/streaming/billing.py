@@ -1,4 +1,8 @@
-"""The always-on invoicing job: bookings are billed as they reach the queue, exactly once."""
+"""The always-on invoicing job: bookings are billed as they reach the queue, exactly once.
+
+A queue row can arrive before its booking or tickets do. It then waits in the store's ``queue`` and
+is tried again with every later batch.
+"""
 
 from collections.abc import Callable
 from dataclasses import replace
@@ -72,10 +76,12 @@ def _biller(
     def bill(arrivals: DataFrame, number: int) -> None:
         # Opening the tables anew lets each batch see the master data as it is then.
         tables, now = Tables(spark, data_dir), replace(config, run_at=clock())
+        if store.has_table("queue"):
+            arrivals = store.snapshot("queue").unionByName(arrivals)
         if priced:
             tables = tables.replace(billing_queue=staged(arrivals))
             Cycle(tables, store, now, f"streamed cycle {number + 1}").bill_priced()
         else:
-            bill_arrivals(arrivals, tables, store, number + 1, now)
+            bill_arrivals(arrivals, tables, store, number + 1, now, keep_queue=True)
 
     return bill

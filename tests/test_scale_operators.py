@@ -24,7 +24,7 @@ from fareledger.sources.tables import Tables
 from tests.support import assert_same_rows, run_sql, values
 
 NO_BROADCASTS = [(joins, "MAX_BROADCAST_BYTES"), (joins, "MAX_BROADCAST_ROWS")]
-ALWAYS_PREFILTER = [(joins, "MIN_PREFILTERED_BYTES")]
+ALWAYS_PREFILTER = [(joins, "MIN_PREFILTERED_BYTES"), (joins, "MIN_PREFILTERED_RATIO")]
 LONG_RULE_LISTS = [(rules, "MAX_TESTED_LINES")]
 DRAWS = """account string, turn int, credit decimal(19,4), credit_room decimal(29,4),
     contract string, total decimal(19,4), budget decimal(19,4)"""
