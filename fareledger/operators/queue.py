@@ -38,6 +38,7 @@ def oldest_entries(entries: DataFrame, work: DataFrame, kind: str, cap: int | No
     due = due.withColumn("kind", F.lit(kind))
     if cap is None:
         return with_rank(due, ["kind"], order, "place")
+    # Only the capped rows reach the window, so its one partition is small.
     capped = due.orderBy(*order).limit(cap)
     return capped.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 

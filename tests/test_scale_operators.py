@@ -35,6 +35,7 @@ def many_slices(spark):
     session = spark.newSession()
     session.conf.set(MAX_GROUP_SETTING, "1")
     session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
@@ -136,7 +137,8 @@ def test_an_account_within_its_limit_settles_in_one_pass(many_slices, monkeypatc
     assert len(passes) == 1
 
 
-def test_connected_groups_of_a_long_path_a_star_and_a_ring(session):
+def test_connected_groups_of_a_long_path_a_star_and_a_ring(session, monkeypatch):
+    monkeypatch.setattr(graphs, "_LINKS_PER_MERGE", 20)
     dice = random.Random(3)
     path, star, ring = dice.sample(range(200), 200), list(range(200, 300)), [301, 300, 302]
     links = [*zip(path, path[1:]), *[(250, n) for n in star], *zip(ring, ring[1:] + ring[:1])]

@@ -38,6 +38,14 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+
+
 def test_a_table_reads_as_history_snapshot_or_upsert(spark, out_dir):
     Store(spark, out_dir).commit("first", things=pairs(spark, (1, "a"), (2, "b")))
     Store(spark, out_dir).commit("second", things=pairs(spark, (2, "c")))
