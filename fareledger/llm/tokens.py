@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from fareledger.functions.columns import named
@@ -42,6 +42,9 @@ _PROBE = " It's  café,\nNo.5\tend!! "
 
 _ROWS_PER_STEP = 200_000
 
+# Holds the place of a word that is not broadcast.
+_RARE = -1
+
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """Read a tokenizer file, by default from the folder that ``TOKENIZER_DIR`` names.
@@ -68,7 +71,8 @@ def encode(
     common = F.broadcast(table.where(is_common).select("word", "ids"))
     texts = _with_rare_ids(texts, common, table.where(~is_common))
     words = _one_row_each(texts, F.struct("key.doc_id", "rare"), _words(), "word")
-    ids = F.when(F.col("word").isNull(), F.array()).otherwise(F.col("ids"))
+    missing = F.when(F.col("word").isNull(), F.array()).otherwise(F.lit([_RARE]))
+    ids = F.coalesce("ids", missing)
     joined = words.join(common, "word", "left").select("head", ids.alias("ids"))
     return joined.mapInArrow(_encoded, "doc_id long, ids array<int>, packed binary")
 
@@ -85,11 +89,10 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     rows = rows.withColumn("text", F.lit(""))
     tokens = _one_row_each(rows, F.struct("*").dropFields("ids"), F.col("ids"), "id")
     joined = tokens.join(F.broadcast(pieces), "id", "left").select("head", "piece")
-    schema = StructType([joined.schema["head"]]).add("text", StringType())
-    decoded = joined.mapInArrow(_decoded, schema)
-    return decoded.select(F.col("head").withField("text", F.col("text")).alias("head")).select(
-        "head.*"
-    )
+    head = joined.schema["head"].dataType.elementType
+    decoded = joined.mapInArrow(_decoded, StructType().add("head", head).add("text", "string"))
+    whole = F.col("head").withField("text", F.col("text"))
+    return decoded.select(whole.alias("row")).select("row.*")
 
 
 def _words() -> Column:
@@ -134,13 +137,15 @@ def _with_rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame) -> Data
 
 
 def _one_row_each(rows: DataFrame, head: Column, items: Column, name: str) -> DataFrame:
-    """A row for each item, and one if there is none. Only the first of them carries ``head``.
+    """A row for each item, and one if there is none. Only the first of them lists a ``head``.
 
     A broadcast join leaves these rows in their task and in order, so they can be put together
-    again without a shuffle.
+    again without a shuffle. The other lists are empty, as Spark writes runs of nulls to Arrow in
+    quadratic time.
     """
     zipped = F.arrays_zip(F.array(head), F.coalesce(items, F.array()))
-    return rows.select(F.inline(zipped).alias("head", name))
+    listed = F.when(F.col("head").isNull(), F.array()).otherwise(F.array("head"))
+    return rows.select(F.inline(zipped).alias("head", name)).withColumn("head", listed)
 
 
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
@@ -148,12 +153,12 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa
 
     def regrouped(held: list[pa.RecordBatch]) -> tuple[pa.Array, pa.ListArray]:
         heads, items = pa.concat_batches(held).columns
-        starts = np.flatnonzero(heads.is_valid())
-        return heads.take(starts), pa.ListArray.from_arrays(np.append(starts, len(items)), items)
+        starts = np.flatnonzero(heads.value_lengths())
+        return heads.flatten(), pa.ListArray.from_arrays(np.append(starts, len(items)), items)
 
     held, size = [], 0
     for batch in batches:
-        if size >= _ROWS_PER_STEP and (start := pc.index(batch[0].is_valid(), True).as_py()) >= 0:
+        if size >= _ROWS_PER_STEP and (start := batch[0].value_lengths().index(1).as_py()) >= 0:
             yield regrouped([*held, batch[:start]])
             held, size, batch = [], 0, batch[start:]
         held.append(batch)
@@ -166,7 +171,8 @@ def _encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for heads, documents in _documents(batches):
         words, rare = documents.values, heads.field("rare").flatten()
         source = np.arange(len(words))
-        source[np.flatnonzero(words.is_null())] = len(words) + np.arange(len(rare))
+        gaps = words.value_parent_indices().filter(pc.equal(words.flatten(), _RARE))
+        source[gaps.to_numpy()] = len(words) + np.arange(len(rare))
         words = pa.concat_arrays([words, rare.cast(words.type)]).take(source)
         ids = pa.ListArray.from_arrays(words.offsets.take(documents.offsets), words.values)
         packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
