@@ -57,10 +57,10 @@ class PermutationIndex:
         by default twenty times k and at least a twentieth of its rows, with all their copies.
         """
         reranked = reranked or max(20 * k, self.layout.shard_rows // 20)
-        pivots, depth = self.pivots, self.layout.pivots_per_vector
+        pivots = self.pivots
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _searched(shard, block, pivots.value, depth, k, reranked)
+            return _searched(shard, block, pivots.value, k, reranked)
 
         queries = staged(_usable(queries))
         blocks = math.ceil(queries.count() / self.layout.block_queries) or 1
@@ -87,11 +87,11 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> PermutationInd
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     lot = F.xxhash64(F.lit(layout.seed), "vector")
     sample = vectors.select("vector").distinct().orderBy(lot).limit(layout.pivots).toArrow()
-    directions = _directions(_matrix(sample["vector"], width or 1))[0]
-    pivots = vectors.sparkSession.sparkContext.broadcast(directions)
+    chosen = _Pivots(_matrix(sample["vector"], width or 1), layout.pivots_per_vector)
+    pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
 
     def post_shard(rows: pa.Table) -> pa.Table:
-        return _posted(rows, pivots.value, layout.pivots_per_vector)
+        return _posted(rows, pivots.value)
 
     shard_count = math.ceil(rows / layout.shard_rows) or 1
     shards = vectors.withColumn("shard", _dealt(shard_count)).groupBy("shard")
@@ -122,25 +122,37 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return np.array(parts.fill_null(0.0)).reshape(-1, width)
 
 
-def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors and lengths."""
-    lengths = np.maximum(np.hypot.reduce(vectors, axis=1, initial=0), np.finfo(float).tiny)
-    return vectors / lengths[:, None], lengths
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.maximum(np.hypot.reduce(vectors, axis=1, initial=0), np.finfo(float).tiny)
 
 
-def _nearest_pivots(vector: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
-    return np.argsort(-(pivots @ vector))[:depth].astype(np.int32)
+class _Pivots:
+    """The directions of a sample's vectors, seen from its centre.
 
+    Moving all candidates alike changes no query's ranking. So they are indexed as seen from the
+    centre, where their directions differ most, while queries stay as they are.
+    """
 
-def _posted(rows: pa.Table, pivots: np.ndarray, depth: int) -> pa.Table:
+    def __init__(self, sample: np.ndarray, depth: int) -> None:
+        self.count, self.width = sample.shape
+        self.depth = min(depth, self.count)
+        self.centre = sample.sum(axis=0) / max(self.count, 1)
+        self._directions = (sample - self.centre) / _lengths(sample - self.centre)[:, None]
+
+    def nearest_to(self, vector: np.ndarray) -> np.ndarray:
+        """The numbers of the nearest pivots, in order."""
+        return np.argsort(-(self._directions @ vector))[: self.depth].astype(np.int32)
+
+
+def _posted(rows: pa.Table, pivots: _Pivots) -> pa.Table:
     """One row for a shard: its vectors, and each pivot's list of (member, place of the pivot)."""
-    vectors = _matrix(rows["vector"], pivots.shape[1])
-    orders = np.stack([_nearest_pivots(vector, pivots, depth) for vector in vectors])
+    vectors = _matrix(rows["vector"], pivots.width)
+    orders = np.stack([pivots.nearest_to(vector) for vector in vectors - pivots.centre])
     members, places = np.divmod(orders.argsort(axis=None, kind="stable"), orders.shape[1])
     arrays = {
         "ids": rows["id"].to_numpy(),
         "vectors": vectors,
-        "list_ends": np.bincount(orders.ravel(), minlength=len(pivots)).cumsum(dtype=np.int64),
+        "list_ends": np.bincount(orders.ravel(), minlength=pivots.count).cumsum(dtype=np.int64),
         "members": members.astype(np.int32),
         "places": places.astype(np.int16),
     }
@@ -148,13 +160,11 @@ def _posted(rows: pa.Table, pivots: np.ndarray, depth: int) -> pa.Table:
     return pa.table({"shard": rows["shard"][:1], **packed})
 
 
-def _searched(
-    shard: pa.Table, block: pa.Table, pivots: np.ndarray, depth: int, k: int, reranked: int
-) -> pa.Table:
+def _searched(shard: pa.Table, block: pa.Table, pivots: _Pivots, k: int, reranked: int) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
-        files = _InvertedFiles(shard.to_pylist()[0], pivots, depth)
-        for query_id, query in zip(np.array(block["id"]), _matrix(block["vector"], pivots.shape[1])):
+        files = _InvertedFiles(shard.to_pylist()[0], pivots)
+        for query_id, query in zip(np.array(block["id"]), _matrix(block["vector"], pivots.width)):
             rows = files.candidates(query, max(reranked, k + 1))
             rows = rows[files.ids[rows] != query_id]
             ids, scores = files.ids[rows], (files.vectors[rows] * query).sum(axis=1)
@@ -166,14 +176,14 @@ def _searched(
 class _InvertedFiles:
     """A shard, unpacked for searching."""
 
-    def __init__(self, shard: dict[str, bytes], pivots: np.ndarray, depth: int) -> None:
+    def __init__(self, shard: dict[str, bytes], pivots: _Pivots) -> None:
         self.ids = np.frombuffer(shard["ids"], np.int64)
         self.vectors = np.frombuffer(shard["vectors"]).reshape(len(self.ids), -1)
-        self._pivots, self._depth = pivots, min(depth, len(pivots))
+        self._pivots = pivots
         ends = np.frombuffer(shard["list_ends"], np.int64)
         self._members = np.split(np.frombuffer(shard["members"], np.int32).astype(np.intp), ends)
         self._places = np.split(np.frombuffer(shard["places"], np.int16), ends)
-        self._lengths = _directions(self.vectors)[1]
+        self._lengths = _lengths(self.vectors - pivots.centre)
         self._distinct = np.unique(self.vectors, axis=0, return_index=True)[1]
 
     def footrules(self, query: np.ndarray) -> np.ndarray:
@@ -181,11 +191,11 @@ class _InvertedFiles:
 
         Two orders without a common pivot are furthest apart, and each common one shortens that.
         """
-        order = _nearest_pivots(query, self._pivots, self._depth)
+        order, depth = self._pivots.nearest_to(query), self._pivots.depth
         members = np.concatenate([self._members[pivot] for pivot in order])
-        later = np.concatenate([np.maximum(self._places[p], place) for place, p in enumerate(order)])
-        savings = np.bincount(members, self._depth - later, len(self.ids))
-        return self._depth * (self._depth + 1) - 2 * savings
+        later = [np.maximum(self._places[pivot], place) for place, pivot in enumerate(order)]
+        savings = np.bincount(members, depth - np.concatenate(later), len(self.ids))
+        return depth * (depth + 1) - 2 * savings
 
     def candidates(self, query: np.ndarray, count: int) -> np.ndarray:
         """The rows with the best footrule distance, ties included.
