@@ -27,13 +27,18 @@ DEFAULT_MAX_GROUP_ROWS = 20_000
 _SAMPLED_AT_LIMIT = 100
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> bool:
-    """Whether some group is too large for one task. The answer picks a plan, never a result."""
+def large_groups(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> DataFrame:
+    """The keys of the groups that a sample shows to need several tasks, and how many ``pieces``."""
     configured = rows.sparkSession.conf.get(MAX_GROUP_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
     limit = min(int(configured), at_most)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return not sizes.where(F.col("count") > limit * fraction).isEmpty()
+    groups = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys)
+    return groups.agg(F.ceil(F.count("*") / (limit * fraction)).alias("pieces")).where("pieces > 1")
+
+
+def has_large_group(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> bool:
+    """Whether some group is too large for one task. The answer picks a plan, never a result."""
+    return not large_groups(rows, keys, at_most).isEmpty()
 
 
 def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -48,14 +53,21 @@ def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sized_like: DataFrame | None = None,
+    /,
+    **measures: Column,
 ) -> DataFrame:
     """Add each measure's sum over its group up to and including the row.
 
     Measures must not be null, and ``order`` must be unique within a group. Null keys form a group
-    of their own, and nulls sort first.
+    of their own, and nulls sort first. ``sized_like`` is a cheaper table with the same groups, to
+    be sampled instead of the rows.
     """
-    rows, window = _bounded_window(rows, keys, order, F.sum, measures)
+    large = has_large_group(sized_like or rows, keys)
+    rows, window = _bounded_window(rows, keys, order, F.sum, measures, large)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
         name: F.sum(measure).over(so_far) + F.coalesce(F.col(f"_carried.{name}"), F.lit(0))
@@ -85,7 +97,8 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
 def with_previous(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the next lower value in the row's group; null for the lowest."""
-    rows, window = _bounded_window(rows, keys, [value], F.max, {name: F.col(value)})
+    large = has_large_group(rows, keys)
+    rows, window = _bounded_window(rows, keys, [value], F.max, {name: F.col(value)}, large)
     previous = F.coalesce(F.lag(value).over(window), f"_carried.{name}")
     return rows.withColumn(name, previous).drop(SLICE, POSITION, "_carried")
 
@@ -96,12 +109,13 @@ def _bounded_window(
     order: Sequence[str],
     combine: Callable[[Column], Column],
     measures: dict[str, Column],
+    large: bool,
 ) -> tuple[DataFrame, WindowSpec]:
     """A window whose partitions fit in a task, and the rows with what lies before it.
 
     ``_carried`` holds the measures combined over the group's earlier slices, or nulls.
     """
-    if not has_large_group(rows, keys):
+    if not large:
         nothing = F.struct(*[F.lit(None).alias(name) for name in measures])
         return rows.withColumn("_carried", nothing), Window.partitionBy(*keys).orderBy(*order)
 

@@ -129,12 +129,28 @@ def test_verdicts_equal_those_given_one_by_one(session, room, refunds):
     assert values(decided, "turn", "verdict", "credit_used", "budget_used") == one_by_one(draws)
 
 
-def test_an_account_within_its_limit_settles_in_one_pass(many_slices, monkeypatch):
-    passes, chained = [], drawdown._chained
-    monkeypatch.setattr(drawdown, "_chained", lambda *given: passes.append(1) or chained(*given))
-    draws = many_slices.createDataFrame(random_draws(Decimal(3 * 10**6), 0.1), DRAWS)
-    drawdown.with_verdicts(draws, ["account"], ["turn"])
-    assert len(passes) == 1
+def test_only_the_draws_from_a_first_breach_on_are_folded(session, monkeypatch):
+    folded, fold = [], drawdown._folded
+    monkeypatch.setattr(drawdown, "_folded", lambda *given: folded.append(given[0]) or fold(*given))
+    draws = [
+        (account, turn, Decimal(credit), Decimal(100), contract, Decimal(0), None)
+        for account, credits in {"refunded": [90, 70, -80, 90], "over": [90, 5, 20, 1]}.items()
+        for turn, (credit, contract) in enumerate(zip(credits, [None, "unknown", None, None]))
+    ]
+    drawdown.with_verdicts(session.createDataFrame(draws, DRAWS), ["account"], ["turn"])
+    assert values(folded[0], "account", "turn") == [("over", 2), ("over", 3)]
+
+
+def test_many_contract_codes_and_huge_amounts_are_folded_exactly(many_slices):
+    huge, one = Decimal("999999999999999.9999"), Decimal(1)
+    draws = [
+        ("hot", turn, huge, 40 * huge, f"K{turn % 90}", one, None if turn % 3 else one)
+        for turn in range(400)
+    ]
+    frame = many_slices.createDataFrame(draws, DRAWS)
+    decided = drawdown.with_verdicts(frame, ["account"], ["turn"])
+    outcomes = decided.select("turn", "verdict", "credit_used", "budget_used").collect()
+    assert sorted(map(tuple, outcomes)) == one_by_one(draws)
 
 
 def test_connected_groups_of_a_long_path_a_star_and_a_ring(session, monkeypatch):
