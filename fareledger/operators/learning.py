@@ -1,12 +1,14 @@
 """Features for the estimators: every fact about a row becomes a token, and tokens are counted."""
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import ColumnOrName, col
 
+SLOTS = 2**18
+
 
 def category_tokens(**facts: ColumnOrName) -> Column:
     """One ``name=value`` token per fact. A null is a value of its own."""
@@ -21,11 +23,13 @@ def word_tokens(text: ColumnOrName) -> Column:
     return F.array_prepend(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), "^")
 
 
-def fit_on_tokens(examples: DataFrame, estimator: Estimator, vocabulary: int) -> PipelineModel:
+def fit_on_tokens(examples: DataFrame, estimator: Estimator) -> PipelineModel:
     """Fit on ``tokens`` and ``label``.
 
-    Only the most frequent tokens get a weight, which bounds the model however much data there is.
-    Rare and unseen ones simply carry no evidence.
+    Tokens are hashed into a fixed number of slots, and every slot in use is a feature. So each
+    token counts, and the model's size is bounded however much data there is.
     """
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary)
-    return Pipeline(stages=[counter, estimator]).fit(examples)
+    slots = f"transform(tokens, token -> string(pmod(xxhash64(token), {SLOTS})))"
+    hasher = SQLTransformer(statement=f"SELECT *, {slots} AS slots FROM __THIS__")
+    counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=SLOTS)
+    return Pipeline(stages=[hasher, counter, estimator]).fit(examples)

@@ -1,11 +1,11 @@
 """Estimates learned from earlier bookings and applied to later ones."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +25,9 @@ FORECAST_MONTH = date(2025, 6, 1)
 # A fare is suspicious if it is off from the expected one by more than this factor.
 SUSPICIOUS_FACTOR = 3
 
-_CATEGORIES = 2_000
-_WORDS = 100_000
 _PRIOR_PRECISION = 10
-_HISTORY = timedelta(weeks=52)
+
+# A trend that was seen for this many days counts half.
 _DAYS_FOR_A_TREND = 84
 
 
@@ -68,11 +67,11 @@ def void_risk_model(
     if voided in (0, count):
         return later.select("ticket_id", F.lit((voided + 1) / (count + 2)).alias("risk"))
     # The penalty holds back the effects of rare values, and fades as the data grows.
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=_PRIOR_PRECISION / count
+    regression = LogisticRegression(
+        weightCol="weight", regParam=_PRIOR_PRECISION / count, standardization=False
     )
-    scored = fit_on_tokens(examples, regression, _CATEGORIES).transform(later)
-    return scored.select("ticket_id", F.round("prediction", 6).alias("risk"))
+    scored = fit_on_tokens(examples, regression).transform(later)
+    return scored.select("ticket_id", F.round(vector_to_array("probability")[1], 6).alias("risk"))
 
 
 def fare_estimate_model(
@@ -81,7 +80,7 @@ def fare_estimate_model(
     """For tickets booked from ``learn_until`` on, the usual fare and whether theirs looks mistyped.
 
     Airline, cabin, currency and the shape of the trip each scale a fare, so the model is a linear
-    regression on its logarithm. The normal equations fit it in one pass.
+    regression on its logarithm. Tickets that are alike in all this become one weighted example.
     """
     tables = Tables(spark, data_dir)
     dated = booking_context(tables.bookings).where("booked_at is not null")
@@ -93,7 +92,7 @@ def fare_estimate_model(
         airline=as_code("airline"),
         document="ticket_type",
         cabin="cabin",
-        segments=F.least("segment_count", F.lit(8)),
+        segments="segment_count",
         round_trip="round_trip",
     )
     priced = tables.tickets.where("fare > 0 and currency is not null")
@@ -104,14 +103,15 @@ def fare_estimate_model(
             *named(tokens=tokens, earlier=F.col("booked_at") < local_time(learn_until)),
         )
     )
-    examples = tickets.where("earlier").select("tokens", F.log("fare").alias("label"))
+    alike = tickets.where("earlier").groupBy("tokens")
+    examples = checkpointed(alike.agg(*named(label=F.avg(F.log("fare")), weight=F.count("*"))))
     later = tickets.where("not earlier")
 
     if examples.isEmpty():
         scored = later.withColumn("prediction", F.lit(0.0))
     else:
-        regression = LinearRegression(solver="normal", regParam=1e-3)
-        scored = fit_on_tokens(examples, regression, _CATEGORIES).transform(later)
+        regression = LinearRegression(weightCol="weight", regParam=1e-3)
+        scored = fit_on_tokens(examples, regression).transform(later)
     fare, expected = F.col("fare").cast("double"), F.exp(F.round("prediction", 6))
     suspicious = (fare > expected * SUSPICIOUS_FACTOR) | (fare < expected / SUSPICIOUS_FACTOR)
     return scored.select("ticket_id", "fare", *named(expected_fare=expected, suspicious=suspicious))
@@ -139,7 +139,7 @@ def service_concept_model(
         return others.select("service_id", *nothing)
     indexer = StringIndexer(inputCol="taught", outputCol="label", stringOrderType="alphabetAsc")
     concepts = indexer.fit(examples)
-    scored = fit_on_tokens(concepts.transform(examples), NaiveBayes(), _WORDS).transform(others)
+    scored = fit_on_tokens(concepts.transform(examples), NaiveBayes()).transform(others)
     return scored.select(
         "service_id",
         *named(
@@ -154,35 +154,34 @@ def booking_volume_forecast(
 ) -> DataFrame:
     """Each branch's daily bookings from ``month`` to its end: forecast and actual.
 
-    The forecast is the branch's mean for the weekday over the year before, moved along the
-    branch's linear trend. It is fitted on daily counts, a few hundred rows per branch.
+    The forecast is the branch's mean for the weekday over its whole history, moved along its
+    linear trend, which counts the more the longer it was seen. It is fitted on daily counts.
     """
     tables = Tables(spark, data_dir)
-    first, start, last = F.lit(month - _HISTORY), F.lit(month), F.last_day(F.lit(month))
+    start, last = F.lit(month), F.last_day(F.lit(month))
     day = F.col("day")
     counts = (
         tables.bookings.select("branch", F.col("booked_at").cast("date").alias("day"))
-        .where(day.between(first, last))
+        .where(day <= last)
         .groupBy("branch", "day")
         .agg(F.count("*").alias("actual"))
     )
-    calendar = tables.offices.where("parent is null").select(
-        *named(branch="office", day=F.explode(F.sequence(first, last)))
+    branches = tables.offices.where("parent is null").select(F.col("office").alias("branch"))
+    openings = counts.groupBy("branch").agg(F.min(day).alias("opened"))
+    calendar = branches.join(openings, "branch", "left").select(
+        "branch", F.explode(F.sequence(F.least("opened", start), last)).alias("day")
     )
     days = calendar.join(counts, ["branch", "day"], "left").fillna({"actual": 0})
 
     branch, weekday = Window.partitionBy("branch"), Window.partitionBy("branch", F.dayofweek(day))
-    opened = F.min(F.when(F.col("actual") > 0, day)).over(branch)
-    days = days.withColumn("seen", F.when((day >= opened) & (day < start), F.col("actual")))
+    days = days.withColumn("seen", F.when(day < start, F.col("actual")))
     days = days.withColumn("usual", F.avg("seen").over(weekday))
 
     seen, time = F.col("seen"), F.datediff(day, start)
     slope = F.regr_slope(seen - F.col("usual"), time).over(branch)
     elapsed = time - F.regr_avgx(seen, time).over(branch)
-    growth = F.when(
-        F.count(seen).over(branch) >= _DAYS_FOR_A_TREND,
-        F.try_divide(slope * elapsed, F.avg(seen).over(branch)),
-    )
+    trust = 1 - 1 / (1 + (F.count(seen).over(branch) / _DAYS_FOR_A_TREND) ** 3)
+    growth = trust * F.try_divide(slope * elapsed, F.avg(seen).over(branch))
     forecast = F.greatest(F.col("usual") * (1 + F.coalesce(growth, F.lit(0.0))), F.lit(0.0))
     return days.withColumn("forecast", F.round(forecast, 6)).where(day >= start).select(
         "branch", "day", "actual", "forecast"

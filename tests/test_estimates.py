@@ -118,6 +118,15 @@ def test_the_forecast_follows_weekdays_and_ignores_the_month_itself(spark, table
         assert row.actual == (row.branch == "OFP" and row.day.day == 3)
 
 
+def test_the_forecast_uses_bookings_older_than_a_year(spark, tables):
+    data_dir = tables(
+        offices=[office()],
+        bookings=[booking(n, booked_at=day) for n, day in enumerate(["2023-05-02", "2025-05-26"])],
+    )
+    rows = estimates.booking_volume_forecast(spark, data_dir).collect()
+    assert {row.day.weekday() for row in rows if row.forecast > 0} == {0, 1}
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_fare_quantiles_are_fares_near_their_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
