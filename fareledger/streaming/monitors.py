@@ -26,6 +26,9 @@ QUEUE, DRAFTS = "billing_queue", "invoice_requests"
 NEARLY_SPENT = 80
 MAX_DELAY = timedelta(days=7)
 
+# The two sides of the delay join are each dealt into this many lanes.
+DELAY_LANES = 3
+
 
 def queue_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep ``queue_state``: per booking, how often and when it was queued, and its newest entry."""
@@ -87,11 +90,14 @@ def billing_delay_stream(
     data_dir: str,
     out_dir: str | None = None,
     max_delay: timedelta = MAX_DELAY,
+    lanes: int = DELAY_LANES,
 ) -> DataFrame:
     """Append to ``billing_delays`` each draft with each queueing of its booking shortly before it.
 
     Time is cut into periods of ``max_delay``, which become part of the join key. A draft then meets
-    only nearby queue rows, and the state of a much-queued booking spreads over tasks.
+    only nearby queue rows. Spark does not split a hot key of a stream join, so each side is also
+    salted into ``lanes`` and copied to all lanes of the other: a burst on one booking spreads over
+    their square. Both settings must stay the same when the stream is resumed.
     """
     replay = Replay(spark, data_dir, out_dir)
 
@@ -99,14 +105,20 @@ def billing_delay_stream(
         since_epoch = F.col(moment) - local_time(datetime(1970, 1, 1))
         return F.floor(since_epoch.cast("long") / max_delay.total_seconds())
 
+    def salted(rows: DataFrame, own_lane: str, salt: str, other_lane: str) -> DataFrame:
+        rows = rows.withColumn(own_lane, F.pmod(F.hash(salt), F.lit(lanes)))
+        return rows.withColumn(other_lane, F.explode(F.lit(list(range(lanes)))))
+
     queued = replay.table(QUEUE).select("booking_id", "queued_at")
     periods = F.array(period_of("queued_at"), period_of("queued_at") + 1)
     queued = distinct_rows(queued).withColumn("period", F.explode(periods))
+    queued = salted(queued, "queue_lane", "queued_at", "draft_lane")
     requests = replay.table(DRAFTS).select("request_id", "booking_id", "branch", "requested_at")
+    requests = salted(requests, "draft_lane", "request_id", "queue_lane")
     delay = F.col("requested_at") - F.col("queued_at")
     pairs = (
         requests.withColumn("period", period_of("requested_at"))
-        .join(queued, ["booking_id", "period"])
+        .join(queued, ["booking_id", "period", "queue_lane", "draft_lane"])
         .where(delay.between(timedelta(0), max_delay))
         .select(
             "request_id",

@@ -8,7 +8,6 @@ No stream here has a watermark. Queue rows arrive weeks late, and each of them i
 
 import math
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -52,8 +51,8 @@ class Replay:
         """A table as a stream that works off its backlog in a few micro-batches.
 
         A folder is read in place, file by file. A table that is one file cannot be, so it is first
-        delivered to the store in several; that happens once, and later changes to it are not seen.
-        A run that cannot be resumed does the same with a folder of too few files.
+        delivered to the store in several, and each later run delivers the rows that it has gained
+        since. A run that cannot be resumed does the same with a folder of too few files.
         """
         folder = table_path(self._data_dir, name)
         source, files = Folder(self._spark, folder), self._read(name, folder).inputFiles()
@@ -95,15 +94,16 @@ class Replay:
         return self._spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def _delivered(self, name: str, path: str) -> str:
-        root = f"{self.store.root}/delivered"
-        deliveries = Folder(self._spark, root)
-        if not deliveries.has(name):
-            table = self._read(name, path)
-            attempt = f"{name}-{uuid.uuid4().hex}"
-            rows_per_file = math.ceil(table.count() / BATCHES)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{root}/{attempt}")
-            deliveries.publish(name, attempt)
-        return f"{root}/{deliveries.read(name)}"
+        """Append the rows that the store's copy lacks. That also mends a stopped delivery."""
+        root = f"{self.store.root}/deliveries"
+        copy, rows = f"{root}/{name}", self._read(name, path)
+        first_time = not Folder(self._spark, root).has(name)
+        if not first_time:
+            rows = rows.exceptAll(self._read(name, copy))
+        rows_per_file = math.ceil(rows.count() / BATCHES)
+        if rows_per_file or first_time:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy, mode="append")
+        return copy
 
     def _state_settings(self) -> dict[str, str]:
         """State partitions are fixed at the first start, and each writes files in every batch.
