@@ -93,7 +93,7 @@ def generate_fees(
         }
     )
     store = Store(spark, out_dir)
-    store.append_once(["ticket_id"], generated_fees=generated.drop("kind"))
+    store.append_once(["ticket_id", "origin", "fee_no"], generated_fees=generated.drop("kind"))
     returned = store.read("generated_fees").where(F.col("origin") != fees.RULE)
     return returned.select(
         "ticket_id", F.col("fee_no").cast("int"), "origin", "concept", "amount", "on_credit"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.cards import cash_share, credit_share, masked
-from fareledger.functions.columns import named
-from fareledger.functions.money import rounded
+from fareledger.functions.columns import named, non_zero
+from fareledger.functions.money import money, rounded
 from fareledger.operators import fees, items, rules
 from fareledger.operators.accounts import with_account
 from fareledger.operators.attributes import with_ticket_concept
@@ -39,7 +39,8 @@ def service_rule_fees(
 ) -> DataFrame:
     """The rule fees of services in their rule's currency; equal ones are merged and counted."""
     tables = Tables(spark, data_dir)
-    services = items.with_booking(tables.booked_services, items.booking_context(tables.bookings))
+    services = items.service_items(tables.booked_services)
+    services = items.with_booking(services, items.booking_context(tables.bookings))
     services = services.withColumn("scope", F.col("booking_scope"))
     lines = rules.with_client_prices(rules.active_rules(tables.fee_rules), tables.client_accounts)
     priced = rules.with_rule_price(rules.rule_matches(services, lines), config)
@@ -51,9 +52,13 @@ def service_rule_fees(
 def rule_fee_currency(
     spark: SparkSession, data_dir: str, config: BillingConfig = LAST_ACCOUNTING_DAY
 ) -> DataFrame:
-    """What each fixed fee of a client's rules would come to in the currency of its tickets."""
+    """What each fixed fee of a client's rules would come to in the currency of its tickets.
+
+    Where a booking has no rate, the fee is shown in local money.
+    """
     tables = Tables(spark, data_dir)
     tickets = _tickets_of(tables, items.booking_context(tables.bookings), config)
+    tickets = tickets.withColumn("fx_rate", F.coalesce(non_zero("fx_rate"), money(1)))
     fixed = rules.active_rules(tables.fee_rules.where("amount > 0")).withColumns(
         {"pricing": F.lit(rules.FIXED), "price": F.col("rule_amount")}
     )
@@ -85,8 +90,8 @@ def ticket_rule_fees(
 ) -> DataFrame:
     """The complete rule fees of all tickets, in the ticket's currency, with tender and cost centre.
 
-    Equal fees of a ticket are merged under their lowest ``line_id``. ``amount`` is null where the
-    rule's currency has no exchange rate.
+    Equal fees of a ticket are merged under their lowest ``line_id``. ``amount`` is null where a
+    conversion lacks its exchange rate.
     """
     tables = Tables(spark, data_dir)
     bookings = items.booking_context(tables.bookings)

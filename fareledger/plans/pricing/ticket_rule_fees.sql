@@ -47,9 +47,11 @@ trips AS (
             if(r.amount > 0, r.amount, NULL)
         ) AS listed,
         if(listed IS NULL AND r.base IS DISTINCT FROM 2 AND r.rate > 0, r.rate, NULL) AS share,
-        if(t.currency <> fee_currency AND fee_currency <> 'LOC', d.rate, 1) AS day_rate,
-        if(t.currency <> fee_currency AND t.currency <> 'LOC' AND b.fx_rate <> 0, b.fx_rate, 1)
-            AS booking_rate,
+        t.currency <> fee_currency AND (listed IS NOT NULL OR share IS NULL AND r.base IN (0, 1))
+            AS foreign_price,
+        if(foreign_price AND fee_currency <> 'LOC', d.rate, 1) AS day_rate,
+        if(foreign_price AND t.currency <> 'LOC',
+            nullif(coalesce(nullif(b.fx_rate, 0), own.rate), 0), 1) AS booking_rate,
         r.base, r.bands, t.commission
     FROM matched
     JOIN tickets t USING (ticket_id)
@@ -57,28 +59,30 @@ trips AS (
     JOIN fee_rules r USING (line_id)
     LEFT JOIN client_accounts a ON a.client = r.client
     LEFT JOIN day_rates d ON d.code = fee_currency
+    LEFT JOIN day_rates own ON own.code = t.currency
 ), converted AS (
     -- Whole numbers, because DuckDB divides decimals in floating point.
     SELECT *,
-        (round(CASE
-            WHEN listed IS NOT NULL THEN listed * day_rate
+        CASE
+            WHEN listed IS NOT NULL THEN listed
             WHEN base = 2 THEN coalesce(commission, 0)
             WHEN share IS NOT NULL THEN worth * share * 0.01
             WHEN base IN (0, 1)
                 THEN coalesce([x.amount FOR x IN bands IF x.above < worth AND worth <= x.up_to][1],
                     0)
             ELSE 0
-        END, 2) * 1000000)::HUGEINT AS n,
-        (booking_rate * 10000)::HUGEINT AS d,
+        END AS price,
+        if(price = 0, 0, round(price * day_rate, 2) * 1000000)::HUGEINT AS n,
+        if(price = 0, 1, booking_rate * 10000)::HUGEINT AS d,
         (sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d)))::DECIMAL(30, 0) * 0.01)
             ::DECIMAL(19, 4) AS amount
     FROM priced
 ), merged AS (
-    SELECT ticket_id, fee_concept, amount, share,
-        if(share IS NULL, NULL, worth)::DECIMAL(19, 4) AS basis,
+    SELECT ticket_id, fee_concept, amount, first(share ORDER BY line_id) AS share,
+        first(if(share IS NULL, NULL, worth) ORDER BY line_id)::DECIMAL(19, 4) AS basis,
         min(line_id) AS line_id, count(*) AS line_count
     FROM converted
-    GROUP BY 1, 2, 3, 4, 5
+    GROUP BY 1, 2, 3
 ), tendered AS (
     SELECT t.ticket_id, t.currency,
         [c.method FOR c IN o.own_cards IF c.card_number = t.card1.card_number][1]
