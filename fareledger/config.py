@@ -78,8 +78,8 @@ class BillingConfig:
     lodge_any_card: bool = False
     rule_fees_follow_fee_method: bool = True
 
-    # Money. A fixed USD rate replaces the daily one. If exempt clients are spared, a cycle adds no
-    # VAT of its own to their invoices.
+    # Money. A fixed USD rate replaces the daily one. With schedules, a cycle adds each client's
+    # scheduled charges. If exempt clients are spared, it adds no VAT of its own to their invoices.
     decimals: int = 2
     truncate_percentages: bool = False
     auto_calculate: bool = False
@@ -88,7 +88,8 @@ class BillingConfig:
     convert_at_booking_rate: bool = True
     bands_in_usd: bool = False
     tax_by_unit: bool = False
-    standard_vat: Vat = Vat("IVA", Decimal(19))
+    apply_schedules: bool = False
+    standard_vat_code: str = "IVA"
     spare_exempt_clients: bool = False
 
     # Fees. Clients with tariffs of their own always pay an admin fee.
@@ -106,6 +107,10 @@ class BillingConfig:
     manual_ticket_cap: int | None = 5
     require_card_authorization: bool = True
     vat_tolerance: Decimal | None = Decimal(2)
+    refuse_number_clashes: bool = False
+
+    # A stream retries a booking whose parts have not all arrived for this long, then parks it.
+    retry_days: int = 60
 
     # Documents.
     store_flights: bool = False
@@ -133,8 +138,8 @@ class BillingConfig:
     @property
     def vat_codes(self) -> list[str]:
         """The tax codes that count as VAT."""
-        vats = (self.standard_vat, self.domestic_fee_vat, self.international_fee_vat)
-        return sorted({vat.code for vat in vats})
+        of_fees = (self.domestic_fee_vat.code, self.international_fee_vat.code)
+        return sorted({self.standard_vat_code, *of_fees})
 
     @property
     def exchange_day(self) -> date:

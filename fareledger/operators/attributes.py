@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.config import BillingConfig
-from fareledger.functions.columns import ColumnOrName, col, non_zero
+from fareledger.functions.columns import ColumnOrName, col, local_time, non_zero
 from fareledger.functions.money import PERCENT, add, money, or_zero
 from fareledger.functions.text import (
     as_code,
@@ -134,6 +134,24 @@ def ticket_attributes(config: BillingConfig) -> dict[str, Column]:
     }
 
 
+def ticket_line_terms() -> dict[str, Column]:
+    """What a stored ticket line says about commission, billed share and passengers."""
+    return {
+        "commission_base": F.col("fare"),
+        "billed_share": F.coalesce("billed_share", F.lit(100).cast(PERCENT)),
+        "passengers": F.coalesce("passengers", F.lit(1)),
+    }
+
+
+def stay_times(config: BillingConfig) -> dict[str, Column]:
+    """When a service line begins and ends. Without a stay, it is dated at the run."""
+    now = local_time(config.run_at)
+    return {
+        "begins_at": F.coalesce("stay.check_in", now),
+        "ends_at": F.coalesce("stay.check_out", now),
+    }
+
+
 def supplied_admin_fee() -> dict[str, Column]:
     """The admin fee that came with a ticket. For a VAT-exempt client it absorbs its VAT."""
     exempt = F.col("profile.vat_exempt")

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.columns import ColumnOrName, col, holds, record
 from fareledger.functions.lists import entries, first_where
-from fareledger.functions.money import PERCENT, money, or_zero, percent_of, quotient, rounded, times
+from fareledger.functions.money import (
+    PERCENT,
+    list_total,
+    money,
+    or_zero,
+    percent_of,
+    quotient,
+    rounded,
+    times,
+)
 from fareledger.operators.attributes import separate_surcharges
 from fareledger.operators.items import ITEM_KEY, is_air, with_named_items
 from fareledger.operators.scale.joins import join_many_to_one, prefiltered
@@ -33,6 +42,7 @@ _KINDS = {"1": CHARGE, "2": DISCOUNT, "3": TAX, "4": WITHHOLDING}
 _SURCHARGES = (AIRPORT_TAX, FUEL, OTHER)
 _OWN_CODES = (FARE, *_SURCHARGES, VAT)
 _SIDES = ("amount", "cash", "credit")
+_REDUCTIONS = (DISCOUNT, WITHHOLDING)
 
 
 def with_charge_kind(supplied: DataFrame) -> DataFrame:
@@ -43,7 +53,7 @@ def with_charge_kind(supplied: DataFrame) -> DataFrame:
 
 def signed(charges: DataFrame, where: Column | None = None) -> DataFrame:
     """Negate discounts and withholdings, so that a line's charges add up to its price."""
-    reduces = F.col("charge_kind").isin(DISCOUNT, WITHHOLDING)
+    reduces = F.col("charge_kind").isin(*_REDUCTIONS)
     if where is not None:
         reduces &= where
     return charges.withColumns(
@@ -94,6 +104,25 @@ def beyond_own_codes(schedule: ColumnOrName) -> Column:
     return F.filter(entries(schedule), lambda entry: ~entry.code.isin(*_OWN_CODES))
 
 
+def with_capped_reductions(lines: DataFrame) -> DataFrame:
+    """Cut the discounts and withholdings of each ``schedule`` so that no line turns negative.
+
+    In their order, they may take up the line's fare and scheduled charges, and no more.
+    """
+
+    def amount_of(kinds: Sequence[str], listed: Column) -> Column:
+        return list_total(F.filter(listed, lambda entry: entry.kind.isin(*kinds)).amount)
+
+    def capped(entry: Column, place: Column) -> Column:
+        taken = amount_of(_REDUCTIONS, F.slice("schedule", 1, place))
+        room = or_zero("fare") + amount_of([CHARGE], F.col("schedule")) - taken
+        room = F.greatest(room, money(0))
+        too_much = entry.kind.isin(*_REDUCTIONS) & (entry.amount > room)
+        return F.when(too_much, entry.withField("amount", money(room))).otherwise(entry)
+
+    return lines.withColumn("schedule", F.transform("schedule", capped))
+
+
 def _own_entry(code: str) -> Column:
     is_vat = code == VAT
     return record(

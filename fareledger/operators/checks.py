@@ -90,6 +90,18 @@ def provider_check() -> Check:
     return Check("provider", F.col("unknown_provider").isNotNull(), detail)
 
 
+def parent_check() -> Check:
+    """A service that needs a parent must have one. Needs ``lacks_parent``."""
+    detail = F.lit("an add-on service has nothing to attach to")
+    return Check("parent", F.col("lacks_parent"), detail)
+
+
+def variables_check() -> Check:
+    """Lines must carry the variables that their client requires. Needs a ``missing_variable``."""
+    detail = F.format_string("the client requires variable %s", "missing_variable")
+    return Check("variables", F.col("missing_variable").isNotNull(), detail)
+
+
 def expiry_check(config: BillingConfig) -> Check:
     """The row's ``resolution`` must not have expired, if its expiry is enforced."""
     expired = F.col("resolution.enforce") & (days_to_expiry(config) < 0)

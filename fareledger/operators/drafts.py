@@ -78,6 +78,11 @@ def with_invoice_type(
     return invoices.withColumn("invoice_type", invoice_type).drop(*candidates)
 
 
+def needs_attachment() -> Column:
+    """Whether the account wants documents attached; that holds only for automatic invoices."""
+    return holds(F.col("automatic") & F.col("profile.needs_attachment"))
+
+
 def with_follow_ups(
     invoices: DataFrame, offices: DataFrame, master: DataFrame, config: BillingConfig
 ) -> DataFrame:

@@ -25,7 +25,7 @@ def carrier_path(spark: SparkSession, data_dir: str, config: BillingConfig = DEF
     tables = Tables(spark, data_dir)
     unused = maybe_queued(tables.tickets.where("used = false"), tables, config)
     segments = maybe_queued(tables.flight_segments, tables, config)
-    return ticket_carriers(unused, queued_bookings(tables, config), segments)
+    return ticket_carriers(unused, queued_bookings(tables, config), segments).drop("cabins")
 
 
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:

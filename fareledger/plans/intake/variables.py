@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareledger.config import DEFAULTS, BillingConfig
-from fareledger.functions.lists import as_rows
 from fareledger.operators.items import ITEM_KEY, all_items, queued_bookings
-from fareledger.operators.variables import with_item_variables, with_record_variables
+from fareledger.operators.variables import record_variables, supplied_variables
 from fareledger.sources.tables import Tables
 
 
@@ -14,13 +13,10 @@ def booking_variables(
 ) -> DataFrame:
     """The variables of queued bookings, cut from their raw records or built by formula."""
     tables = Tables(spark, data_dir)
-    bookings = with_record_variables(queued_bookings(tables, config), tables.master_data)
-    return bookings.select("booking_id", as_rows("record_variables").alias("variable", "content"))
+    return record_variables(queued_bookings(tables, config), tables.master_data)
 
 
 def item_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defined, non-blank variables that came with tickets and services."""
     tables = Tables(spark, data_dir)
-    return with_item_variables(all_items(tables), tables.master_data).select(
-        *ITEM_KEY, as_rows("variables").alias("variable", "content")
-    )
+    return supplied_variables(all_items(tables), tables.master_data, ITEM_KEY)

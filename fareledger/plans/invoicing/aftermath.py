@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.columns import holds, named
-from fareledger.functions.money import add, money, or_zero, total
-from fareledger.operators import checks, drafts
+from fareledger.operators import checks, drafts, quotes
 from fareledger.operators.accounts import with_account
 from fareledger.operators.invoices import log_rows
 from fareledger.operators.items import all_items, unbilled
@@ -16,7 +15,6 @@ from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables
 
-PARTLY_BILLED, SETTLED = 2, 3
 INVOICE_ENTITY, DELIVERY_NOTE_ENTITY = 24, 25
 
 
@@ -30,10 +28,9 @@ def document_outbox(
     tables = Tables(spark, data_dir)
     invoices = tables.invoice_requests.where(drafts.has_lines())
     invoices = invoices.withColumn("total", drafts.draft_total())
-    attached = holds(F.col("automatic") & F.col("profile.needs_attachment"))
-    invoices = with_account(invoices, tables.client_accounts).withColumn("attached", attached)
+    invoices = with_account(invoices, tables.client_accounts)
     requests = drafts.with_follow_ups(invoices, tables.offices, tables.master_data, config).select(
-        "request_id", "action", F.col("attached").alias("needs_attachment")
+        "request_id", "action", drafts.needs_attachment().alias("needs_attachment")
     )
     store = Store(spark, out_dir)
     store.append_once(["request_id", "action"], outbox=requests)
@@ -43,58 +40,16 @@ def document_outbox(
 def invoice_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store ``invoice_links`` to re-billed invoices and to quotes, marking those that dangle."""
     tables = Tables(spark, data_dir)
-    invoices = tables.invoice_requests.select(*named(link=F.lit("rebill"), target="doc_ref"))
-    quotes = tables.bookings.select(*named(link=F.lit("quote"), target="quotation.code"))
-    targets = invoices.union(quotes).distinct().withColumn("found", F.lit(True))
-    links = drafts.packed_links(tables.invoice_requests)
-    links = join_many_to_one(links, targets, ["link", "target"], "left")
     store = Store(spark, out_dir)
-    store.commit(invoice_links=links.withColumn("found", holds("found")))
+    store.commit(invoice_links=quotes.resolved_links(tables.invoice_requests, tables))
     return store.snapshot("invoice_links")
 
 
 def quote_status_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Settle the quotes that drafts name, or mark them partly billed, in the table ``quotes``.
-
-    A group quote that is flagged as closing is settled even if part of it stays unbilled.
-    """
-    tables = Tables(spark, data_dir)
-    price, billed = add("fare", "vat", "other"), holds("used")
-    services = tables.booked_services.groupBy("booking_id").agg(
-        *named(
-            quoted=money(total(price)),
-            billed=money(total(F.when(billed, price))),
-            some_left=(F.count("*") > 1) & ~F.bool_and(billed),
-        )
-    )
-    links = drafts.packed_links(tables.invoice_requests).where("link = 'quote'")
-    mentioned = links.select(*named(quote="target", touched=F.lit(True))).distinct()
-    quotes = tables.bookings.where("quotation is not null").select(
-        "booking_id", "quotation", *named(quote="quotation.code", old_state="quotation.state")
-    )
-    quotes = quotes.join(services, "booking_id", "left")
-
-    partial = (F.col("quoted") > F.col("billed")) | F.col("some_left")
-    closes = holds(F.col("quotation.is_group") & F.col("quotation.closing"))
-    state = F.when(partial & ~closes, PARTLY_BILLED).otherwise(SETTLED)
-    merged = checkpointed(
-        join_many_to_one(quotes, mentioned, "quote", "left").select(
-            "booking_id",
-            "quote",
-            "old_state",
-            *named(
-                touched=holds("touched"),
-                quoted=or_zero("quoted"),
-                billed=or_zero("billed"),
-                new_state=F.when(F.col("touched"), state).otherwise(F.col("old_state")),
-            ),
-        )
-    )
-
-    store = Store(spark, out_dir)
-    states = merged.select("booking_id", "quote", "touched", F.col("new_state").alias("state"))
-    moved = F.col("touched") & ~F.col("state").eqNullSafe(F.col("stored.state"))
-    store.commit(quotes=store.changes_to("quotes", states, ["booking_id"], moved).drop("touched"))
+    """Settle the quotes that drafts name, or mark them partly billed, in the table ``quotes``."""
+    tables, store = Tables(spark, data_dir), Store(spark, out_dir)
+    merged = checkpointed(quotes.quote_states(tables.invoice_requests, tables))
+    store.commit(quotes=quotes.quote_changes(merged, store))
     return merged
 
 

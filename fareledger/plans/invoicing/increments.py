@@ -17,8 +17,9 @@ from fareledger.operators.checks import is_issued
 from fareledger.operators.invoices import log_rows
 from fareledger.operators.limits import with_limits_applied, without_contracts
 from fareledger.operators.offices import with_default_branch, with_numbering_office
-from fareledger.operators.queue import for_offices, without
-from fareledger.operators.scale.joins import join_many_to_one
+from fareledger.operators.queue import without
+from fareledger.operators.retries import sorted_out
+from fareledger.operators.scale.joins import join_many_to_one, within_range
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables
@@ -66,8 +67,8 @@ def bill_arrivals(
     """Bill the tickets of each arriving booking that has no invoice yet, as one batch of the store.
 
     The batch appends every attempt to the ``ledger`` and the ``log``, and advances the ``counters``
-    and, with ``check_credit``, the clients' ``balances``. With ``keep_queue``, it writes the
-    arrivals that had nothing to bill yet as the ``queue``. A finished cycle is left as it is.
+    and, with ``check_credit``, the clients' ``balances``. With ``keep_queue``, the arrivals that
+    had nothing to bill go to the ``queue`` or are ``parked``. A finished cycle is left as it is.
     """
     name = f"increment {cycle}"
     if store.has_batch(name):
@@ -94,15 +95,14 @@ def bill_arrivals(
         closing = (F.max("balance") + total("credit")).cast(BIG_MONEY)
         written["balances"] = accounts.agg(closing.alias("balance"))
     if keep_queue:
-        handled = outcomes.select("booking_id")
-        if store.has_table("ledger"):
-            handled = handled.union(_invoiced(tables, store, config))
-        written["queue"] = without(for_offices(arrivals, config), handled)
+        left_over = without(arrivals, outcomes.select("booking_id"))
+        written |= sorted_out(left_over, items.ticket_items(tables.tickets), tables, config)
     store.commit(name, **written)
 
 
 def _invoiced(tables: Tables, store: Store, config: BillingConfig) -> DataFrame:
-    issued = store.read("ledger").where(is_issued()).select("booking_id")
+    ledger = within_range(store.read("ledger"), tables.billing_queue, "booking_id")
+    issued = ledger.where(is_issued()).select("booking_id")
     return items.maybe_queued(issued, tables, config)
 
 

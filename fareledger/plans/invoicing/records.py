@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.config import DEFAULTS, BillingConfig
-from fareledger.functions.columns import local_time, named
-from fareledger.functions.money import PERCENT, add
+from fareledger.functions.columns import named
+from fareledger.functions.money import add
 from fareledger.functions.text import zero_padded
 from fareledger.operators import attributes, drafts, items, trips
 from fareledger.operators.accounts import with_account
@@ -67,11 +67,7 @@ def ticket_lines(
         "starts_on",
         "ends_on",
         "commission",
-        *named(
-            commission_base="fare",
-            billed_share=F.coalesce("billed_share", F.lit(100).cast(PERCENT)),
-            passengers=F.coalesce("passengers", F.lit(1)),
-        ),
+        *named(**attributes.ticket_line_terms()),
     )
     store = Store(spark, out_dir)
     store.append_once(["ticket_id"], ticket_lines=lines)
@@ -90,19 +86,14 @@ def service_lines(
     """
     tables = Tables(spark, data_dir)
     services = items.pending_services(tables, config)
-    now = local_time(config.run_at)
     provider = ["provider", "provider_name", "provider_type"]
     lines = checkpointed(
         attributes.with_provider(services, tables.master_data).select(
             "service_id",
             "locator",
             *provider,
-            *named(
-                provider_amount="fare",
-                passenger=attributes.passenger(),
-                begins_at=F.coalesce("stay.check_in", now),
-                ends_at=F.coalesce("stay.check_out", now),
-            ),
+            *named(provider_amount="fare", passenger=attributes.passenger()),
+            *named(**attributes.stay_times(config)),
         )
     )
     with_provider = lines.where("provider is not null")
@@ -122,13 +113,17 @@ def ticket_segments(
     config: BillingConfig = DEFAULTS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store ``ticket_segments``: a booking's flights, copied under each of its pending tickets."""
+    """Store ``ticket_segments``: a booking's flights, copied under each of its pending tickets.
+
+    The table is upserted, as a flight that is added later can renumber the others.
+    """
     tables = Tables(spark, data_dir)
     tickets = checkpointed(items.pending_tickets(tables, config).select("ticket_id", "booking_id"))
     segments = items.maybe_queued(tables.flight_segments, tables, config)
-    store = Store(spark, out_dir)
-    store.append_once(["ticket_id"], ticket_segments=trips.ticket_flights(tickets, segments))
-    return store.read("ticket_segments")
+    flights, key = trips.ticket_flights(tickets, segments), ["ticket_id", "segment_id"]
+    store, moved = Store(spark, out_dir), F.col("leg_no") != F.col("stored.leg_no")
+    store.commit(ticket_segments=store.changes_to("ticket_segments", flights, key, moved))
+    return store.current("ticket_segments", key)
 
 
 def line_order(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:

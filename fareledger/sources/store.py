@@ -132,9 +132,9 @@ class Store:
         return self._writers_of(table)[-1].path(self.root, table)
 
     def read(self, table: str, batch: str | None = None) -> DataFrame:
-        """An appended table: the rows of all batches, or of the named one."""
+        """An appended table: the rows of all batches, or of the newest with the given name."""
         wanted = [marker for marker in self._writers_of(table) if batch in (None, marker.name)]
-        return self._scan(table, wanted).drop("batch")
+        return self._scan(table, wanted[-1:] if batch else wanted).drop("batch")
 
     def snapshot(self, table: str) -> DataFrame:
         """A table that each batch writes whole: its newest version."""

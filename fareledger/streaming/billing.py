@@ -1,7 +1,7 @@
 """The always-on invoicing job: bookings are billed as they reach the queue, exactly once.
 
 A queue row can arrive before its booking or tickets do. It then waits in the store's ``queue`` and
-is tried again with every later batch.
+is tried again with later batches. Rows that are not worth another try go to ``parked``.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareledger.config import DEFAULTS, BillingConfig
+from fareledger.operators.queue import for_offices
+from fareledger.operators.retries import with_retries
 from fareledger.plans.invoicing.cycle_steps import Cycle
 from fareledger.plans.invoicing.increments import bill_arrivals
 from fareledger.sources.schemas import BILLING_QUEUE
@@ -76,11 +78,10 @@ def _biller(
     def bill(arrivals: DataFrame, number: int) -> None:
         # Opening the tables anew lets each batch see the master data as it is then.
         tables, now = Tables(spark, data_dir), replace(config, run_at=clock())
-        if store.has_table("queue"):
-            arrivals = store.snapshot("queue").unionByName(arrivals)
+        arrivals = with_retries(for_offices(arrivals, now), store, now)
         if priced:
             tables = tables.replace(billing_queue=staged(arrivals))
-            Cycle(tables, store, now, f"streamed cycle {number + 1}").bill_priced()
+            Cycle(tables, store, now, f"streamed cycle {number + 1}").bill_priced(park=True)
         else:
             bill_arrivals(arrivals, tables, store, number + 1, now, keep_queue=True)
 

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fareledger.catalog import jobs, sql_statements
 from tests.support import assert_same_rows, run_sql
@@ -15,8 +16,30 @@ SETUPS = {"ordinary": ("spark", "medium_data"), "awkward": ("crowded", "awkward_
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def refusing_slow_plans(action, frame_of):
+    """The action, after a look at its plan; most jobs do their work before the returned scan."""
+
+    def checked(target, *given, **more):
+        plan = frame_of(target)._jdf.queryExecution().sparkPlan().toString()
+        assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
+        return action(target, *given, **more)
+
+    return checked
+
+
+@pytest.fixture(scope="module")
+def checked_plans(spark):
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patched:
+        for action in ("checkpoint", "toArrow"):
+            patched.setattr(frame, action, refusing_slow_plans(getattr(frame, action), lambda f: f))
+        write = refusing_slow_plans(DataFrameWriter.parquet, lambda writer: writer._df)
+        patched.setattr(DataFrameWriter, "parquet", write)
+        yield
+
+
 @pytest.fixture(scope="module", params=SETUPS)
-def runs(request):
+def runs(request, checked_plans):
     """Runs the selected jobs a few at a time, since one alone leaves most cores idle."""
     session, data_dir = map(request.getfixturevalue, SETUPS[request.param])
     selected = [
@@ -26,8 +49,7 @@ def runs(request):
     ]
 
     def run(name):
-        result = JOBS[name](session, data_dir)
-        return result, result.toArrow()
+        return JOBS[name](session, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(4)
     yield data_dir, {name: pool.submit(run, name) for name in selected}
@@ -35,12 +57,8 @@ def runs(request):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(runs, name, capsys):
+def test_job_matches_its_sql(runs, name):
     data_dir, started = runs
-    result, rows = started[name].result()
+    rows = started[name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, run_sql(data_dir, STATEMENTS[name]))
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
