@@ -51,16 +51,16 @@ class PermutationIndex:
     layout: Layout
 
     def search(self, queries: DataFrame, k: int = 20, reranked: int | None = None) -> DataFrame:
-        """``(query_id, rank, vec_id, score)``: the k nearest found for each ``(vec_id, embedding)``.
+        """``(query_id, rank, vec_id, score)``: the k nearest for each ``(vec_id, embedding)``.
 
         A query never finds its own id. Each shard reranks its ``reranked`` best distinct vectors,
         by default twenty times k and at least a twentieth of its rows, with all their copies.
         """
         reranked = reranked or max(20 * k, self.layout.shard_rows // 20)
-        pivots = self.pivots
+        pivots, depth = self.pivots, self.layout.pivots_per_vector
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _searched(shard, block, pivots.value, k, reranked)
+            return _searched(shard, block, _Pivots(pivots.value, depth), k, reranked)
 
         queries = staged(_usable(queries))
         blocks = math.ceil(queries.count() / self.layout.block_queries) or 1
@@ -87,11 +87,10 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> PermutationInd
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     lot = F.xxhash64(F.lit(layout.seed), "vector")
     sample = vectors.select("vector").distinct().orderBy(lot).limit(layout.pivots).toArrow()
-    chosen = _Pivots(_matrix(sample["vector"], width or 1), layout.pivots_per_vector)
-    pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
+    pivots = vectors.sparkSession.sparkContext.broadcast(_matrix(sample["vector"], width or 1))
 
     def post_shard(rows: pa.Table) -> pa.Table:
-        return _posted(rows, pivots.value)
+        return _posted(rows, _Pivots(pivots.value, layout.pivots_per_vector))
 
     shard_count = math.ceil(rows / layout.shard_rows) or 1
     shards = vectors.withColumn("shard", _dealt(shard_count)).groupBy("shard")

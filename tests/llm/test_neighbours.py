@@ -1,6 +1,7 @@
 """The permutation index against exact inner products."""
 
 import math
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +63,16 @@ def test_recall_over_several_shards_and_blocks(crowded, shape):
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (1, [-1.0, 1.0]), (1, [9.0])]
+    usable = [(0, [1, 0]), (3, [2, 5]), (2, [2]), (2, [2]), (1, [-1, 1]), (1, [9])]
     rows = vectors(spark, [*usable, *enumerate(unusable, start=10), (None, [7.0, 7.0])])
     found = build_index(rows).search(rows.where("vec_id = 0 or vec_id >= 10"))
     assert values(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
+def test_executors_can_load_the_pivots_without_this_package(spark):
+    assert b"fareledger" not in pickle.dumps(build_index(vectors(spark, [(0, [1.0])])).pivots.value)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_a_query_without_candidates_finds_nothing(spark, rows):
     index = build_index(vectors(spark, rows))
