@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.columns import named
 from fareledger.llm.corpus import boxed, row_key, whole_text
-from fareledger.operators.scale.joins import broadcast_if_small, join_many_to_one
+from fareledger.operators.scale.joins import broadcast_if_small
 from fareledger.operators.scale.ordering import with_rank, with_running_totals
 from fareledger.sources.scratch import staged
 
@@ -53,7 +53,8 @@ class Mix:
     def documents(self, position: str | None = None) -> DataFrame:
         """The input's rows, each as often as it is taken.
 
-        ``position`` names a column to add or replace: the words that come earlier in the mix.
+        ``position`` names a column to add or replace: the words that come earlier in the mix. Of
+        rows that are equal in id, text and source, any one stands for all.
         """
         rows = boxed(self.docs, queue=_queue(), key=row_key()).dropDuplicates(["queue", "key"])
         taken = self.schedule.join(rows, ["queue", "key"])

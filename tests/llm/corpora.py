@@ -30,7 +30,8 @@ def prose(seed, words, vocabulary=5000):
 def with_odd_rows(rows):
     """The rows, then odd texts, a repeated row, a reused id and rows without an id."""
     odd = [(9000 + place, text) for place, text in enumerate(ODD_TEXTS)]
-    return [*rows, *odd, rows[0], (rows[1][0], prose("reused", 30)), (None, rows[0][1]), (None, None)]
+    reused = (rows[1][0], prose("reused", 30))
+    return [*rows, *odd, rows[0], reused, (None, rows[0][1]), (None, None)]
 
 
 def in_order(rows):

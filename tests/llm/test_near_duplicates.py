@@ -63,7 +63,8 @@ def test_the_sample_corpus_has_the_groups_of_all_pairs(spark, medium_data):
 
 def test_spokes_are_linked_though_their_hub_is_like_neither(spark):
     one_bucket = MinHash(shingle_words=1, bands=1, band_rows=1)
-    words = sorted(set(prose(5, 60).split()), key=lambda w: near_duplicates._shingles(w.encode(), 1))
+    words = list(set(prose(5, 60).split()))
+    words.sort(key=lambda word: near_duplicates._shingles(word.encode(), 1))
     rows = [(1, words[0]), (2, " ".join(words[:40])), (3, " ".join(words[:50]))]
     groups = duplicate_groups(documents(spark, [*rows, (4, " ".join(words[:31]))]), one_bucket)
     assert values(groups, "doc_id", "component_id") == [(1, 1), (2, 2), (3, 2), (4, 4)]
@@ -83,7 +84,8 @@ def test_densified_signatures_agree_as_often_as_their_sets(size):
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = (prose(seed, 50) for seed in "abc")
-    docs = documents(spark, [(2, a), (2, a), (2, b), (1, b), (None, a), (None, c), (3, ""), (4, None)])
+    rows = [(2, a), (2, a), (2, b), (1, b), (None, a), (None, c), (3, ""), (4, None)]
+    docs = documents(spark, rows)
     assert values(duplicate_groups(docs), "doc_id", "component_id", "kept") == [
         (None, None, True),
         (None, 2, False),

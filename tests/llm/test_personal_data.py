@@ -60,16 +60,17 @@ def test_seeds_are_those_of_the_plain_patterns(spark, medium_data, tmp_path):
 
 
 def test_very_long_runs_neither_stall_nor_overflow(spark):
-    runs = ["a" * 10**6, "7" * 10**6, "1 " * 300_000, "1." * 300_000 + "x", "a-" * 300_000, "+1" * 10**5]
-    found = find_personal_data(documents(spark, [(n, f"{run} a@b.c") for n, run in enumerate(runs)]))
-    assert values(found, F.get("spans", 0).start) == sorted((len(run) + 1,) for run in runs)
+    runs = [unit * 300_000 for unit in ("aaa", "777", "1 ", "1.", "a-", "+1")]
+    docs = documents(spark, [(n, f"{run}x a@b.c") for n, run in enumerate(runs)])
+    found = find_personal_data(docs)
+    assert values(found, F.get("spans", 0).start) == sorted((len(run) + 2,) for run in runs)
 
 
 def teaching_corpus():
     """Phone numbers teach "ring", whose local numbers teach "pager". "The" teaches nothing."""
     local = [f"555-010{n}" for n in range(5)]
     texts = [f"{prose(n, 9)} ring +1 202 555 01{n:02} today" for n in range(30)]
-    texts += [f"{prose(number, 9)} {cue} {number}" for number in local for cue in ("ring", "pager:")]
+    texts += [f"{prose(each, 9)} {cue} {each}" for each in local for cue in ("ring", "pager:")]
     texts += [f"the user{n}@example.org and" + " the rest" * 20 for n in range(30)]
     texts += ["my Pager AB-77123.", "the 1999-2004 period", "order 555-0199"]
     return list(enumerate(texts))
@@ -86,8 +87,9 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(request, session):
 
 
 def test_redaction_marks_spans_and_leaves_all_else(spark):
-    rows = [(1, "é a@b.c, 😀 10.0.0.1!"), (1, "reused id"), (2, f"+1 10.20.30.40 and {CARD}"), (3, None)]
-    docs = documents(spark, [*rows, rows[0], (None, "x@y.z")]).withColumn("n_chars", F.lit(-1))
+    rows = [(1, "é a@b.c, 😀 10.0.0.1!"), (1, "reused id"), (2, f"+1 10.20.30.40 and {CARD}")]
+    rows += [(3, None), rows[0], (None, "x@y.z")]
+    docs = documents(spark, rows).withColumn("n_chars", F.lit(-1))
     redacted = redact_personal_data(docs, length_column="n_chars")
     assert redacted.dtypes == docs.dtypes
     assert values(redacted, "doc_id", "text", "n_chars", "key") == [

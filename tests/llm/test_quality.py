@@ -53,14 +53,16 @@ def test_the_temperature_softens_an_overconfident_network():
     labels = (draw.random(5000) < np.where(features[:, 0] > 0, 0.85, 0.15)).astype(int)
     network = fit_network(features[:400], labels[:400], hidden_units=32, seed=0)
     raw = 1 / (1 + np.exp(-network.logits(features[400:])))
-    errors = [np.mean((p - labels[400:]) ** 2) for p in (network.probabilities(features[400:]), raw)]
+    calibrated = network.probabilities(features[400:])
+    errors = [np.mean((guesses - labels[400:]) ** 2) for guesses in (calibrated, raw)]
     assert network.temperature > 2 and errors[0] < 0.9 * errors[1]
 
 
 def test_odd_rows_and_labels_are_scored_and_filtered(crowded):
     docs = documents(crowded, with_odd_rows([*ROWS, (100, prose(0, 300_000, 300))]))
     sound = [(n, 1 - n % 2) for n in range(60)]
-    labels = labels_of(crowded, [*sound, sound[4], (2, 0), (None, 1), (61, None), (63, 7), (999, 0)])
+    odd = [sound[4], (2, 0), (None, 1), (61, None), (63, 7), (999, 0)]
+    labels = labels_of(crowded, sound + odd)
     model = fit_quality_model(docs, labels, Training(40, word_slots=4096, dimensions=16))
     assert all(0 <= score <= 1 for (score,) in values(docs, model.score()))
     accepted = model.accepted(docs)

@@ -34,7 +34,8 @@ def test_only_oversized_buckets_split(request, session):
         (doc, len((text or "").encode()), f"{code % 2**64:064b}")
         for doc, text, code in hashed.collect()
     ]
-    found = values(with_shards(docs, LIMIT), "doc_id", "n_bytes", "shard", "shard_depth", "shard_bytes")
+    sharded = with_shards(docs, LIMIT)
+    found = values(sharded, "doc_id", "n_bytes", "shard", "shard_depth", "shard_bytes")
     assert found == in_order(split_until_fit(entries))
     assert {doc for doc, *_, size in found if size > LIMIT} == {700, 701}
 
