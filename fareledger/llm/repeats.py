@@ -5,9 +5,10 @@ refinement. Matches are exact, as bytes are compared; hashes only route them.
 
 1. A suffix's first bytes, its window, decide which group sorts it: the group of the window's
    anchor. Neighbouring windows mostly share their anchor and travel together as one fragment, in
-   compressed blocks. So the shuffle is about the size of the text, not fifty times that.
-2. Equal fragments are settled before the shuffle, so a passage in a third of all documents reaches
-   its group once per block. Windows under a crowded anchor are dealt out one by one.
+   compressed blocks. So a shuffle moves about twice the text, not fifty times that. Very many
+   groups are reached in several shuffles, so that blocks stay large enough to compress.
+2. Equal fragments are settled before each shuffle, so few copies of even the most common passage
+   reach its group. Windows under a crowded anchor are dealt out one by one.
 3. Each group refines its buckets. A window is a repeat if its bucket holds a lower id.
 4. Repeated windows are merged into spans, which are cut out of their texts.
 
@@ -17,7 +18,7 @@ result, and other columns play no part.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,7 @@ _OWNER = ["rank", "variant"]
 
 _STEP_BYTES = 256 * 1024
 _BLOCK_SET_BYTES = 24 * 1024 * 1024
+_BLOCKS = "group long, block binary"
 
 # A crowded anchor would fill this share of a group, and shows up this often in the sample.
 _CROWDED_SHARE, _SAMPLED_WHEN_CROWDED = 1 / 16, 200
@@ -47,12 +49,14 @@ _CROWDED_SHARE, _SAMPLED_WHEN_CROWDED = 1 / 16, 200
 class Passages:
     """``min_bytes`` is the shortest passage that counts. The rest shapes the work, not the result.
 
-    A longer anchor is less often crowded, which suits a very large corpus, but gives more fragments.
+    A longer anchor is less often crowded, which suits a huge corpus, but gives more fragments.
+    A task sorts ``group_bytes`` at a time, and deals fragments into at most ``fan_out`` blocks.
     """
 
     min_bytes: int = 50
     anchor_bytes: int = 12
     group_bytes: int = 24 * 1024 * 1024
+    fan_out: int = 512
 
     def __post_init__(self) -> None:
         if not GRAM_BYTES <= self.anchor_bytes <= self.min_bytes:
@@ -113,20 +117,30 @@ def _repeated_stretches(texts: DataFrame, total_bytes: int, settings: Passages)
     spark = texts.sparkSession
     texts = texts.select(*_OWNER, "data")
     needed = math.ceil(total_bytes / settings.windows_per_fragment / settings.fragments_per_group)
-    groups = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, groups, settings))
+    shuffles = math.ceil(math.log(max(needed, 2), settings.fan_out))
+    wanted = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    fan_out = min(math.ceil(wanted ** (1 / shuffles)), settings.fan_out)
+    crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, fan_out**shuffles, settings))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = (_routed(pieces, crowded.value, settings) for pieces in _pieces(batches, settings))
         for fragments in _gathered(steps, _BLOCK_SET_BYTES):
-            yield _blocks(_without_copies(fragments), groups)
+            yield _blocks(_without_copies(fragments), fan_out, settings)
+
+    def deal_into(groups: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda blocks: pa.table(_blocks(_opened(blocks), groups, settings))
 
     def sort(blocks: pa.Table) -> pa.Table:
-        opened = [pa.ipc.open_stream(block).read_next_batch() for block in utf8(blocks["block"])]
-        return pa.Table.from_batches(list(_repeats(pa.concat_batches(opened), settings)))
+        return pa.Table.from_batches(list(_repeats(_opened(blocks), settings)))
 
-    blocks = texts.mapInArrow(deal, "group long, block binary")
-    return blocks.groupBy("group").applyInArrow(sort, "rank long, variant long, start int, size int")
+    # A retried task must make the same blocks, so it reads its rows in a fixed order.
+    blocks = texts.sortWithinPartitions(*_OWNER).mapInArrow(deal, _BLOCKS)
+    for done in range(1, shuffles):
+        lanes = blocks.withColumn("lane", F.crc32("block") % fan_out ** (shuffles - done))
+        finer = deal_into(fan_out ** (done + 1))
+        blocks = lanes.groupBy("group", "lane").applyInArrow(finer, _BLOCKS)
+    stretches = "rank long, variant long, start int, size int"
+    return blocks.groupBy("group").applyInArrow(sort, stretches)
 
 
 def _crowded_anchors(texts: DataFrame, groups: int, settings: Passages) -> np.ndarray:
@@ -140,7 +154,7 @@ def _crowded_anchors(texts: DataFrame, groups: int, settings: Passages) -> np.nd
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in _pieces(batches, settings):
             cut = _fragments(pieces, settings.min_bytes, settings.anchor_bytes)
-            yield cut.select(["route", "data"])
+            yield pa.record_batch({"route": _routes(cut, settings), "data": cut["data"]})
 
     sample = texts.sample(fraction, seed=0).mapInArrow(fragments, "route long, data binary")
     counts = sample.select("route", F.xxhash64("data")).distinct().groupBy("route").count()
@@ -190,7 +204,7 @@ def _stretches(
 
 
 def _fragments(pieces: pa.RecordBatch, length: int, anchor_bytes: int) -> pa.RecordBatch:
-    """The fragments, each with its anchor's offset and its ``route``, the anchor's hash."""
+    """The fragments, each with its anchor's offset and whether that anchor is the ``whole``."""
     strings = laid_out(pieces["data"])
     places, windows, anchors = anchored_runs(strings, length, anchor_bytes)
     sizes = windows + length - 1
@@ -198,16 +212,26 @@ def _fragments(pieces: pa.RecordBatch, length: int, anchor_bytes: int) -> pa.Rec
         {
             **_stretches(pieces, strings.starts, places, sizes),
             "anchor": (anchors - places).astype(np.int32),
-            "route": strings.hashes(anchors, anchor_bytes).view(np.int64),
+            "whole": np.full(len(places), anchor_bytes == length),
             "data": strings.cut(places, sizes),
         }
     )
 
 
+def _routes(fragments: pa.RecordBatch, settings: Passages) -> np.ndarray:
+    """The hash of each fragment's anchor. A settled one can go anywhere, so it follows its id."""
+    routes = mixed(fragments["rank"].to_numpy().view(np.uint64))
+    strings, unsettled = laid_out(fragments["data"]), np.array(fragments["data"].is_valid())
+    anchors, whole = strings.starts + fragments["anchor"].to_numpy(), np.array(fragments["whole"])
+    for rows, width in ((~whole, settings.anchor_bytes), (whole, settings.min_bytes)):
+        routes[rows & unsettled] = strings.hashes(anchors[rows & unsettled], width)
+    return routes.view(np.int64)
+
+
 def _routed(pieces: pa.RecordBatch, crowded: np.ndarray, settings: Passages) -> pa.RecordBatch:
     """Fragments, of which those under a crowded anchor fall apart into self-anchored windows."""
     fragments = _fragments(pieces, settings.min_bytes, settings.anchor_bytes)
-    routes = fragments["route"].to_numpy()
+    routes = _routes(fragments, settings)
     apart = crowded.searchsorted(routes, "left") < crowded.searchsorted(routes, "right")
     if not apart.any():
         return fragments
@@ -241,12 +265,11 @@ def _without_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
     return fragments.drop_columns("data").append_column("data", data)
 
 
-def _blocks(fragments: pa.RecordBatch, groups: int) -> pa.RecordBatch:
-    """One compressed block per group. A settled fragment can go anywhere, so it follows its id."""
-    by_id = mixed(fragments["rank"].to_numpy().view(np.uint64)).view(np.int64)
-    homes = np.where(fragments["data"].is_null(), by_id, fragments["route"]) % groups
+def _blocks(fragments: pa.RecordBatch, groups: int, settings: Passages) -> pa.RecordBatch:
+    """One compressed block per group."""
+    homes = _routes(fragments, settings) % groups
     order = homes.argsort(kind="stable")
-    fragments, homes = fragments.drop_columns("route").take(order), homes[order]
+    fragments, homes = fragments.take(order), homes[order]
     firsts = np.flatnonzero(run_starts(homes))
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     blocks = []
@@ -258,9 +281,14 @@ def _blocks(fragments: pa.RecordBatch, groups: int) -> pa.RecordBatch:
     return pa.record_batch({"group": homes[firsts], "block": blocks})
 
 
+def _opened(blocks: pa.Table) -> pa.RecordBatch:
+    """The fragments of some blocks, with copies settled, whatever order the blocks came in."""
+    batches = (pa.ipc.open_stream(x).read_next_batch() for x in sorted(utf8(blocks["block"])))
+    return _without_copies(pa.concat_batches(list(batches)))
+
+
 def _repeats(fragments: pa.RecordBatch, settings: Passages) -> Iterator[pa.RecordBatch]:
     """The repeated stretches of one group: its settled fragments, then what refinement finds."""
-    fragments = _without_copies(fragments)
     settled = fragments["data"].is_null()
     yield fragments.select([*_OWNER, "start", "size"]).filter(settled)
 
@@ -293,6 +321,6 @@ def _contested(fragments: pa.RecordBatch, settings: Passages) -> Iterator[pa.Rec
 
     rows = np.flatnonzero(contested)
     parts = int(strings.sizes[rows].sum()) // _STEP_BYTES + 1
-    homes = strings.hashes((strings.starts + offsets)[rows], settings.anchor_bytes) % parts
+    homes = mixed(_routes(fragments, settings)[rows].view(np.uint64)) % parts
     for home in np.unique(homes):
         yield fragments.take(rows[homes == home])

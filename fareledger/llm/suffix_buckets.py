@@ -43,7 +43,7 @@ class Strings(NamedTuple):
 
 
 def laid_out(strings: pa.BinaryArray) -> Strings:
-    """Copy an Arrow array without nulls into one padded buffer."""
+    """Copy an Arrow array into one padded buffer."""
     _, offsets, values = strings.buffers()
     offsets = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1].astype(np.intp)
     data = np.pad(np.frombuffer(values, np.uint8)[offsets[0] : offsets[-1]], (0, GRAM_BYTES))

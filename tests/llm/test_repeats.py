@@ -54,10 +54,10 @@ def tangled_texts():
     "session, settings",
     [
         ("spark", Passages()),
-        ("crowded", Passages(group_bytes=16_000)),
+        ("crowded", Passages(group_bytes=16_000, fan_out=8)),
         ("spark", Passages(min_bytes=21, anchor_bytes=8)),
     ],
-    ids=["default", "crowded anchors", "short passages"],
+    ids=["default", "crowded anchors and three shuffles", "short passages"],
 )
 def test_removed_bytes_are_those_of_all_windows(request, session, settings):
     rows = tangled_texts()
