@@ -29,8 +29,9 @@ def document_outbox(
     invoices = tables.invoice_requests.where(drafts.has_lines())
     invoices = invoices.withColumn("total", drafts.draft_total())
     invoices = with_account(invoices, tables.client_accounts)
+    invoices = invoices.withColumn("needs_attachment", drafts.needs_attachment())
     requests = drafts.with_follow_ups(invoices, tables.offices, tables.master_data, config).select(
-        "request_id", "action", drafts.needs_attachment().alias("needs_attachment")
+        "request_id", "action", "needs_attachment"
     )
     store = Store(spark, out_dir)
     store.append_once(["request_id", "action"], outbox=requests)
