@@ -51,7 +51,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of the seeds."""
+    """Each document's personal data as ``kind:start:end``, and the seeds' counts and digest."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -63,7 +63,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SEED_KINDS],
-        *named(base_sha256=F.sha2(listed(of_kinds(*SEED_KINDS)), 256), spans=listed(F.col("spans"))),
+        F.sha2(listed(of_kinds(*SEED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
 
 
@@ -105,11 +106,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode: each row's number of tokens, packed ids, and digests of ids and text."""
-    tokenizer = tokens.load_tokenizer(tokenizer_path)
-    encoded = tokens.encode(docs, tokenizer).withColumn("n_tokens", F.size("ids").cast("long"))
-    return tokens.decode(encoded, tokenizer).select(
+    return tokens.encode_and_decode(docs, tokens.load_tokenizer(tokenizer_path)).select(
         "doc_id",
-        "n_tokens",
+        F.size("ids").cast("long").alias("n_tokens"),
         *named(ids_sha256=F.sha2("packed", 256), decoded_sha256=F.sha2("text", 256)),
         "packed",
     )

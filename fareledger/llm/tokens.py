@@ -1,9 +1,10 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark cuts the texts into words, the tokenizer sees each distinct word once, and the ids are joined
-back by position. The most frequent words are broadcast, up to a fixed number; the others are
-joined in a shuffle. The result is what the ``tokenizers`` library gives for the whole text without
-special tokens added, truncation or padding.
+One pass cuts the texts into words and counts them, and the tokenizer sees each distinct word once.
+A second pass joins the ids back by position. That join is made in the tasks that hold the texts,
+against a broadcast of bounded size, so no row per word or token is ever shuffled. Words that do
+not fit in the broadcast reach their documents through a shuffle join. The result is what the
+``tokenizers`` library gives for the whole text without special tokens added, truncation or padding.
 
 A null text is empty: it has no ids and decodes to an empty string. Texts of any length are encoded
 whole. Every input row gives one output row, whatever its id and however often it repeats. An empty
@@ -12,38 +13,50 @@ table gives an empty result, and other columns play no part.
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from fareledger.functions.columns import named
+from fareledger.llm.batches import in_steps
 from fareledger.llm.corpus import row_key, whole_text
 from fareledger.operators.scale.joins import join_many_to_one
 from fareledger.sources.scratch import staged
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Together these bound the broadcast; the length also bounds the number of a word's ids.
-MAX_BROADCAST_WORDS = 1_000_000
-_MAX_BROADCAST_WORD_BYTES = 48
+# Words end at ASCII white space. A run of Latin-1 letters is also lower-cased and parted from its
+# closing punctuation, as the tokenizer does in any Unicode version. All else is left to it.
+_PLAIN_CHUNK = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:;?]*$"
+_CLOSING_MARKS = r"([!-/:;?]+)$"
+_PROBE = " It's  Café,\nNo.5\tEND!! "
 
-# Words end at ASCII white space, and between Latin-1 letters and common punctuation. The tokenizer
-# cuts there too, whatever its Unicode version; all finer cuts are left to it.
-_WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?:(?![!-/:;?])\S*+)?|\S++"
-_PROBE_WORDS = ["It", "'s", "café", ",", "No", ".5", "end", "!!"]
-_PROBE = " It's  café,\nNo.5\tend!! "
+_STEP_BYTES = 6 * 1024 * 1024
+_ENCODED = "doc_id long, ids array<int>, packed binary"
+_IDS = pa.list_(pa.int32())
 
-_ROWS_PER_STEP = 200_000
+_Batches = Iterable[pa.RecordBatch]
 
-# Holds the place of a word that is not broadcast.
-_RARE = -1
+
+class _Words(NamedTuple):
+    """Some texts as lists of their distinct ``chunks``, which are lists of their ``words``."""
+
+    texts: pa.ListArray
+    chunks: pa.ListArray
+    words: pa.StringArray
+
+    def by_text(self, of_word: pa.ListArray) -> pa.ListArray:
+        """Given a list for each distinct word, those of each text's words end to end."""
+        return _gathered(self.texts, _gathered(self.chunks, of_word))
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -55,133 +68,164 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = [token for word in _PROBE_WORDS for token in _ids(tokenizer, word)]
-    if by_word != _ids(tokenizer, _PROBE) or json.loads(tokenizer.to_str())["decoder"]:
+    probe = _split(pa.array([_PROBE]))
+    by_word = probe.by_text(_encoded_words(probe.words, tokenizer))
+    whole = _encoded_words(pa.array([_PROBE]), tokenizer)
+    if by_word != whole or json.loads(tokenizer.to_str())["decoder"]:
         raise ValueError(f"{path} does not encode and decode word by word")
     return tokenizer
 
 
 def encode(
-    docs: DataFrame, tokenizer: Tokenizer, broadcast_words: int = MAX_BROADCAST_WORDS
+    docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """``(doc_id, ids, packed)``; ``packed`` holds the ids as little-endian 32-bit integers."""
-    texts = docs.select(*named(key=row_key(), text=whole_text()))
-    table = staged(_word_table(texts, tokenizer))
-    is_common = _is_common(table, broadcast_words)
-    common = F.broadcast(table.where(is_common).select("word", "ids"))
-    texts = _with_rare_ids(texts, common, table.where(~is_common))
-    words = _one_row_each(texts, F.struct("key.doc_id", "rare"), _words(), "word")
-    missing = F.when(F.col("word").isNull(), F.array()).otherwise(F.lit([_RARE]))
-    ids = F.coalesce("ids", missing)
-    joined = words.join(common, "word", "left").select("head", ids.alias("ids"))
-    return joined.mapInArrow(_encoded, "doc_id long, ids array<int>, packed binary")
+    texts, encoder = _prepared(docs, tokenizer, broadcast_bytes)
+    return texts.mapInArrow(encoder, _ENCODED)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Replace ``ids`` by ``text``: the pieces with spaces between them, special tokens included.
+    """Add or replace ``text``: the pieces of ``ids`` with spaces between, special tokens included.
 
-    Null and unknown ids are skipped. Other columns are kept.
+    Null and unknown ids are skipped.
     """
-    vocabulary = tokenizer.get_vocab()
-    pieces = rows.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    )
     rows = rows.withColumn("text", F.lit(""))
-    tokens = _one_row_each(rows, F.struct("*").dropFields("ids"), F.col("ids"), "id")
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select("head", "piece")
-    head = joined.schema["head"].dataType.elementType
-    decoded = joined.mapInArrow(_decoded, StructType().add("head", head).add("text", "string"))
-    whole = F.col("head").withField("text", F.col("text"))
-    return decoded.select(whole.alias("row")).select("row.*")
+    return rows.mapInArrow(_decoder(rows.sparkSession, tokenizer), rows.schema)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(_WORD), 0)
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``decode(encode(docs))`` with one Python worker per task instead of two."""
+    texts, encoder = _prepared(docs, tokenizer, MAX_BROADCAST_BYTES)
+    decoder = _decoder(docs.sparkSession, tokenizer)
+    return texts.mapInArrow(lambda batches: decoder(encoder(batches)), f"{_ENCODED}, text string")
 
 
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
-
-
-def _word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``(word, count, ids)`` for every distinct word."""
-    definition = texts.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+def _prepared(
+    docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int
+) -> tuple[DataFrame, Callable[[_Batches], _Batches]]:
+    """The texts with the entries of their words that are not broadcast, and their encoder."""
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(tokenizer.to_str())
+    texts = docs.select(*named(key=row_key(), text=whole_text()))
+    table = staged(_word_table(texts, definition))
+    is_common = _is_common(table, broadcast_bytes)
+    common = context.broadcast(table.where(is_common).select("word", "ids").toArrow())
+
+    def encoder(batches: _Batches) -> _Batches:
+        tokenizer = Tokenizer.from_str(definition.value)
+        for batch in in_steps(batches, "text", _STEP_BYTES):
+            split = _split(batch["text"])
+            rare = pa.Table.from_struct_array(batch["rare"].flatten())
+            entries = [
+                part.filter(pc.is_in(part["word"], split.words)).cast(common.value.schema)
+                for part in (common.value, rare)
+            ]
+            ids = split.by_text(_ids_of(split.words, pa.concat_tables(entries), tokenizer))
+            packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
+            doc_ids = batch["key"].field("doc_id")
+            yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "packed": packed})
+
+    return _with_rare_entries(texts, common, table.where(~is_common)), encoder
+
+
+def _word_table(texts: DataFrame, definition: Broadcast) -> DataFrame:
+    """``(word, count, ids)`` for each word that occurs more than once."""
+
+    def counted(batches: _Batches) -> _Batches:
+        for batch in in_steps(batches, "text", 2 * _STEP_BYTES):
+            texts, chunks, words = _split(batch["text"])
+            uses = np.bincount(texts.values)[chunks.value_parent_indices().to_numpy()]
+            counts = np.bincount(chunks.values, uses).astype(np.int64)
+            yield pa.record_batch({"word": words, "count": counts})
 
     @F.arrow_udf("array<int>")
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Tokenizer.from_str(definition.value)
-        for words in batches:
-            yield pa.array([_ids(encoder, w) for w in words.to_pylist()], pa.list_(pa.int32()))
+        tokenizer = Tokenizer.from_str(definition.value)
+        return (_encoded_words(words, tokenizer) for words in batches)
 
-    counts = texts.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    return counts.withColumn("ids", encode_words("word"))
+    partial = texts.select("text").mapInArrow(counted, "word string, count long")
+    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    return counts.where("count > 1").withColumn("ids", encode_words("word"))
 
 
-def _is_common(table: DataFrame, at_most: int) -> Column:
-    """Holds for the most frequent short words, of which a count shows there to be few enough."""
-    short = F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES
+def _is_common(table: DataFrame, max_bytes: int) -> Column:
+    """Holds for the most frequent words, as far as their entries are measured to fit."""
     magnitude = F.length(F.bin("count"))
-    classes = sorted(table.where(short).groupBy(magnitude).count().collect(), reverse=True)
-    fitting = np.cumsum([size for _, size in classes]) <= at_most
-    return short & magnitude.isin([bits for (bits, _), fits in zip(classes, fitting) if fits])
+    entry_bytes = F.octet_length("word") + 4 * F.size("ids") + 8
+    classes = sorted(table.groupBy(magnitude).agg(F.sum(entry_bytes)).collect(), reverse=True)
+    fitting = np.cumsum([size for _, size in classes]) <= max_bytes
+    return magnitude.isin([bits for (bits, _), fits in zip(classes, fitting) if fits])
 
 
-def _with_rare_ids(texts: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
-    """Add ``rare``: by position, the ids of each of the text's words that is not broadcast."""
+def _with_rare_entries(texts: DataFrame, common: Broadcast, rare: DataFrame) -> DataFrame:
+    """Add ``rare``: the table's entries for those of the text's words that are not broadcast."""
     if rare.isEmpty():
-        return texts.withColumn("rare", F.lit(None).cast("array<array<int>>"))
-    places = texts.select("key", F.posexplode(_words()).alias("position", "word"))
-    found = places.join(common, "word", "left").where("ids is null").drop("ids").join(rare, "word")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    return join_many_to_one(texts, found.groupBy("key").agg(in_order.alias("rare")), "key", "left")
+        no_entries = F.array().cast("array<struct<word: string, ids: array<int>>>")
+        return texts.withColumn("rare", no_entries)
+
+    def missed(batches: _Batches) -> _Batches:
+        for batch in in_steps(batches, "text", _STEP_BYTES):
+            split, broadcast = _split(batch["text"]), common.value["word"]
+            found = broadcast.filter(pc.is_in(broadcast, split.words)).combine_chunks()
+            missing = pc.invert(pc.is_in(split.words, found))
+            offsets = np.append(0, np.cumsum(missing))
+            lists = split.by_text(pa.ListArray.from_arrays(offsets, split.words.filter(missing)))
+            keys = batch["key"].take(lists.value_parent_indices())
+            yield pa.record_batch({"key": keys, "word": lists.flatten()})
+
+    asked = texts.mapInArrow(missed, "key struct<doc_id: long, text_hash: long>, word string")
+    entries = F.collect_set(F.struct("word", "ids")).alias("rare")
+    found = asked.join(rare, "word").groupBy("key").agg(entries)
+    return join_many_to_one(texts, found, "key", "left")
+
+
+def _decoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[_Batches], _Batches]:
+    """Joins each list of ids with the id-to-piece table, whose size the vocabulary fixes."""
+    vocabulary = tokenizer.get_vocab()
+    pieces = spark.sparkContext.broadcast(
+        pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": [*vocabulary]})
+    )
 
+    def decoder(batches: _Batches) -> _Batches:
+        for batch in in_steps(batches, "ids", _STEP_BYTES // 8):
+            lists = batch["ids"]
+            matches = pc.index_in(lists.flatten(), pieces.value["id"])
+            matched_before = np.append(0, np.cumsum(matches.is_valid()))
+            offsets = matched_before[np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))]
+            joined = pieces.value["piece"].take(matches.drop_null())
+            text = pc.binary_join(pa.ListArray.from_arrays(offsets, joined), " ")
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | {"text": text})
 
-def _one_row_each(rows: DataFrame, head: Column, items: Column, name: str) -> DataFrame:
-    """A row for each item, and one if there is none. Only the first of them lists a ``head``.
+    return decoder
 
-    A broadcast join leaves these rows in their task and in order, so they can be put together
-    again without a shuffle. The other lists are empty, as Spark writes runs of nulls to Arrow in
-    quadratic time.
-    """
-    zipped = F.arrays_zip(F.array(head), F.coalesce(items, F.array()))
-    listed = F.when(F.col("head").isNull(), F.array()).otherwise(F.array("head"))
-    return rows.select(F.inline(zipped).alias("head", name)).withColumn("head", listed)
-
-
-def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    """Undo ``_one_row_each`` for batches of ``(head, item)``: whole documents, some at a time."""
-
-    def regrouped(held: list[pa.RecordBatch]) -> tuple[pa.Array, pa.ListArray]:
-        heads, items = pa.concat_batches(held).columns
-        starts = np.flatnonzero(heads.value_lengths())
-        return heads.flatten(), pa.ListArray.from_arrays(np.append(starts, len(items)), items)
-
-    held, size = [], 0
-    for batch in batches:
-        if size >= _ROWS_PER_STEP and (start := batch[0].value_lengths().index(1).as_py()) >= 0:
-            yield regrouped([*held, batch[:start]])
-            held, size, batch = [], 0, batch[start:]
-        held.append(batch)
-        size += len(batch)
-    if size:
-        yield regrouped(held)
-
-
-def _encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for heads, documents in _documents(batches):
-        words, rare = documents.values, heads.field("rare").flatten()
-        source = np.arange(len(words))
-        gaps = words.value_parent_indices().filter(pc.equal(words.flatten(), _RARE))
-        source[gaps.to_numpy()] = len(words) + np.arange(len(rare))
-        words = pa.concat_arrays([words, rare.cast(words.type)]).take(source)
-        ids = pa.ListArray.from_arrays(words.offsets.take(documents.offsets), words.values)
-        packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
-        yield pa.record_batch({"doc_id": heads.field("doc_id"), "ids": ids, "packed": packed})
-
-
-def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for heads, documents in _documents(batches):
-        known_before = np.append(0, np.cumsum(documents.values.is_valid()))
-        offsets = known_before[documents.offsets.to_numpy()]
-        pieces = pa.ListArray.from_arrays(offsets, documents.values.drop_null())
-        yield pa.record_batch({"head": heads, "text": pc.binary_join(pieces, " ")})
+
+def _split(texts: pa.Array) -> _Words:
+    by_text, chunks = _coded(pc.ascii_split_whitespace(texts))
+    parted = pc.replace_substring_regex(pc.utf8_lower(chunks), _CLOSING_MARKS, r" \1")
+    chunks = pc.if_else(pc.match_substring_regex(chunks, _PLAIN_CHUNK), parted, chunks)
+    return _Words(by_text, *_coded(pc.split_pattern(chunks, " ")))
+
+
+def _coded(lists: pa.ListArray) -> tuple[pa.ListArray, pa.Array]:
+    """The lists with each value replaced by its place among the distinct ones, and those."""
+    coded = lists.values.dictionary_encode()
+    return pa.ListArray.from_arrays(lists.offsets, coded.indices), coded.dictionary
+
+
+def _gathered(places: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
+    """For each list of places, the lists at those places end to end."""
+    taken = lists.take(places.values)
+    return pa.ListArray.from_arrays(taken.offsets.take(places.offsets), taken.values)
+
+
+def _ids_of(words: pa.Array, entries: pa.Table, tokenizer: Tokenizer) -> pa.ListArray:
+    """Left-join the words with their entries. One without occurs only here, and is encoded now."""
+    single = words.filter(pc.invert(pc.is_in(words, entries["word"].combine_chunks())))
+    known = pa.concat_arrays([single, *entries["word"].chunks])
+    ids = pa.concat_arrays([_encoded_words(single, tokenizer), *entries["ids"].cast(_IDS).chunks])
+    return ids.take(pc.index_in(words, known))
+
+
+def _encoded_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+    ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.to_pylist()]
+    return pa.array(ids, _IDS)
