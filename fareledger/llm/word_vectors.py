@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.llm.corpus import whole_text
-from fareledger.llm.hashing import WHITE_SPACE, token_hashes, utf8
+from fareledger.llm.hashing import WHITE_SPACE, run_starts, token_hashes, utf8
 
 _BYTE_CLASSES = np.ones(256, np.uint8)
 _BYTE_CLASSES[list(string.punctuation.encode())] = 2
@@ -52,17 +52,19 @@ def word_vectors(docs: DataFrame, slots: int, dimensions: int) -> np.ndarray:
 
 
 def pooled(text: bytes, table: np.ndarray) -> np.ndarray:
-    """One vector for a whole text: the mean and the spread of its word vectors, and their mix.
+    """One vector for a whole text: the mean of its word vectors, and how they follow each other.
 
-    The last three entries are the length of the mean, and the logarithms of the number of words and
-    of distinct words. A text without words gives zeros.
+    After the mean come its length and, at each distance of up to two words, the share of places
+    where the same vector returns. The last entry is the share of neighbouring pairs that repeat an
+    earlier one. A text without words gives zeros.
     """
-    slots, counts = np.unique(_slots(token_hashes(text, _BYTE_CLASSES), table), return_counts=True)
-    shares, vectors = (counts / max(counts.sum(), 1)).astype(np.float32), table[slots]
-    mean = shares @ vectors
-    spread = np.sqrt(np.maximum(shares @ (vectors * vectors) - mean * mean, 0))
-    mix = [np.linalg.norm(mean), np.log1p(counts.sum()), np.log1p(len(slots))]
-    return np.concatenate([mean, spread, mix], dtype=np.float32)
+    slots = _slots(token_hashes(text, _BYTE_CLASSES), table)
+    distinct, counts = np.unique(slots, return_counts=True)
+    total = counts.astype(np.float32) @ table[distinct]
+    returns = [np.count_nonzero(slots[distance:] == slots[:-distance]) for distance in (1, 2)]
+    pairs = np.sort(slots[:-1] * len(table) + slots[1:])
+    order = [np.linalg.norm(total), *returns, np.count_nonzero(~run_starts(pairs))]
+    return np.concatenate([total, order], dtype=np.float32) / max(len(slots), 1)
 
 
 def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
