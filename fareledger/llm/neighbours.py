@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from fareledger.functions.columns import named
 from fareledger.sources.scratch import checkpointed, staged
 
-_SHARD = "shard int, ids binary, vectors binary, list_ends binary, members binary, places binary"
+_SHARD = """shard int, ids binary, copy_of binary, vectors binary,
+    list_ends binary, members binary, places binary"""
+_LATE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,8 @@ class PermutationIndex:
     def search(self, queries: DataFrame, k: int = 20, reranked: int | None = None) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the k nearest for each ``(vec_id, embedding)``.
 
-        A query never finds its own id. Each shard reranks its ``reranked`` best distinct vectors,
-        by default twenty times k and at least a twentieth of its rows, with all their copies.
+        A query never finds its own id. Each shard starts by reranking its ``reranked`` best
+        distinct vectors, by default twenty times k and at least a twentieth of its rows.
         """
         reranked = reranked or max(20 * k, self.layout.shard_rows // 20)
         pivots, depth = self.pivots, self.layout.pivots_per_vector
@@ -144,12 +146,13 @@ class _Pivots:
 
 
 def _posted(rows: pa.Table, pivots: _Pivots) -> pa.Table:
-    """One row for a shard: its vectors, and each pivot's list of (member, place of the pivot)."""
-    vectors = _matrix(rows["vector"], pivots.width)
+    """One row for a shard: its distinct vectors, and each pivot's list of (member, place)."""
+    vectors, copy_of = np.unique(_matrix(rows["vector"], pivots.width), axis=0, return_inverse=True)
     orders = np.stack([pivots.nearest_to(vector) for vector in vectors - pivots.centre])
     members, places = np.divmod(orders.argsort(axis=None, kind="stable"), orders.shape[1])
     arrays = {
         "ids": rows["id"].to_numpy(),
+        "copy_of": copy_of.astype(np.int32),
         "vectors": vectors,
         "list_ends": np.bincount(orders.ravel(), minlength=pivots.count).cumsum(dtype=np.int64),
         "members": members.astype(np.int32),
@@ -164,9 +167,8 @@ def _searched(shard: pa.Table, block: pa.Table, pivots: _Pivots, k: int, reranke
     if len(shard) and len(block):
         files = _InvertedFiles(shard.to_pylist()[0], pivots)
         for query_id, query in zip(np.array(block["id"]), _matrix(block["vector"], pivots.width)):
-            rows = files.candidates(query, max(reranked, k + 1))
-            rows = rows[files.ids[rows] != query_id]
-            ids, scores = files.ids[rows], (files.vectors[rows] * query).sum(axis=1)
+            ids, scores = files.nearest(query, k + 1, reranked)
+            ids, scores = ids[ids != query_id], scores[ids != query_id]
             best = np.lexsort((ids, -scores))[:k]
             found.append((np.full(len(best), query_id), ids[best], scores[best]))
     return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
@@ -176,14 +178,14 @@ class _InvertedFiles:
     """A shard, unpacked for searching."""
 
     def __init__(self, shard: dict[str, bytes], pivots: _Pivots) -> None:
-        self.ids = np.frombuffer(shard["ids"], np.int64)
-        self.vectors = np.frombuffer(shard["vectors"]).reshape(len(self.ids), -1)
+        self._ids = np.frombuffer(shard["ids"], np.int64)
+        self._copy_of = np.frombuffer(shard["copy_of"], np.int32)
+        self._vectors = np.frombuffer(shard["vectors"]).reshape(-1, pivots.width)
         self._pivots = pivots
         ends = np.frombuffer(shard["list_ends"], np.int64)
         self._members = np.split(np.frombuffer(shard["members"], np.int32).astype(np.intp), ends)
         self._places = np.split(np.frombuffer(shard["places"], np.int16), ends)
-        self._lengths = _lengths(self.vectors - pivots.centre)
-        self._distinct = np.unique(self.vectors, axis=0, return_index=True)[1]
+        self._lengths = _lengths(self._vectors - pivots.centre)
 
     def footrules(self, query: np.ndarray) -> np.ndarray:
         """Each member's summed displacement of pivots; an unlisted pivot takes the place after all.
@@ -193,17 +195,25 @@ class _InvertedFiles:
         order, depth = self._pivots.nearest_to(query), self._pivots.depth
         members = np.concatenate([self._members[pivot] for pivot in order])
         later = [np.maximum(self._places[pivot], place) for place, pivot in enumerate(order)]
-        savings = np.bincount(members, depth - np.concatenate(later), len(self.ids))
+        savings = np.bincount(members, depth - np.concatenate(later), len(self._vectors))
         return depth * (depth + 1) - 2 * savings
 
-    def candidates(self, query: np.ndarray, count: int) -> np.ndarray:
-        """The rows with the best footrule distance, ties included.
+    def nearest(self, query: np.ndarray, k: int, reranked: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the rows that hold the k best vectors found, ties included.
 
         An order of pivots knows only a vector's direction, so its lead over the average member is
-        weighed by the vector's length.
+        weighed by the vector's length. Nor can it tell apart the members of a tight cluster. So
+        twice as many are reranked for as long as the later half holds over a tenth of the best.
         """
-        if count >= len(self._distinct):
-            return np.arange(len(self.ids))
         distances = self.footrules(query)
-        promise = (distances[self._distinct].mean() - distances) * self._lengths
-        return np.flatnonzero(promise >= np.partition(promise[self._distinct], -count)[-count])
+        by_promise = np.argsort((distances - distances.mean()) * self._lengths)
+        count = max(reranked, k)
+        while True:
+            members = by_promise[:count]
+            scores = (self._vectors[members] * query).sum(axis=1)
+            best = np.flatnonzero(scores >= np.sort(scores)[-k:][0])
+            if count >= len(by_promise) or np.mean(best >= count // 2) <= _LATE_SHARE:
+                break
+            count *= 2
+        rows = np.flatnonzero(np.isin(self._copy_of, members[best]))
+        return self._ids[rows], (self._vectors[self._copy_of[rows]] * query).sum(axis=1)

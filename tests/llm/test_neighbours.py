@@ -43,7 +43,7 @@ def test_recall_on_the_sample_vectors(spark, data_root):
     assert recall_of(nearest_neighbours(spark, data_dir), matrix, range(0, len(rows), 20)) >= 0.9
 
 
-@pytest.mark.parametrize("shape", ["lengths", "clusters", "copies", "offset"])
+@pytest.mark.parametrize("shape", ["lengths", "clusters", "copies", "near copies", "offset"])
 def test_recall_over_several_shards_and_blocks(crowded, shape):
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(12_000, 32))
@@ -53,6 +53,8 @@ def test_recall_over_several_shards_and_blocks(crowded, shape):
         matrix += 3 * draw.normal(size=(5, 32))[draw.integers(5, size=len(matrix))]
     elif shape == "copies":
         matrix[::3] = matrix[0]
+    elif shape == "near copies":
+        matrix[::3] = matrix[0] + matrix[::3] / 100
     else:
         matrix += 2
     rows = vectors(crowded, list(enumerate(matrix)))
