@@ -17,7 +17,7 @@ from fareledger.operators.scale.joins import join_many_to_one
 from fareledger.sources.scratch import staged
 
 # How many links a task merges in memory at a time.
-_LINKS_PER_MERGE = 2_000_000
+_LINKS_PER_MERGE = 500_000
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -31,13 +31,20 @@ def connected_groups(links: DataFrame) -> DataFrame:
     oriented = links.where(F.col(a) != F.col(b)).select(
         *named(node=F.greatest(a, b), group=F.least(a, b))
     )
-    stars = staged(_merged_within_tasks(oriented.hint("rebalance", "group")))
+    stars = _contracted(oriented)
     while not _are_separate_stars(stars):
-        stars = staged(_merged_within_tasks(_small_star(_large_star(stars))))
+        stars = _contracted(_small_star(_large_star(stars)))
     centres = stars.select(F.col("group").alias("node"), "group").distinct()
     return stars.unionByName(centres)
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Give each task as many links as it merges at a time: the more meet, the fewer passes."""
+    links = staged(links)
+    tasks = links.count() // _LINKS_PER_MERGE + 1
+    return staged(_merged_within_tasks(links.coalesce(tasks)))
+
+
 def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(F.col("node").alias(key)).agg(F.min(links["group"]).alias("lowest"))
 
