@@ -84,8 +84,12 @@ def _with_leaders(docs: DataFrame, settings: MinHash) -> DataFrame:
     )
     equal_sets = sketches.where(F.col("size") > 0).groupBy("digest", "size")
     nodes = equal_sets.agg(*named(node=F.min("node"), buckets=F.first("buckets")))
-    spokes = staged(_spokes(nodes))
-    groups = _groups(spokes, staged(_texts_in_stars(texts, sketches, spokes)), settings)
+    members = staged(_crowded_buckets(nodes))
+    company = members.groupBy("node").agg(F.sum("members").alias("company"))
+    candidates = staged(sketches.select("node", "size", "key").join(company, "node"))
+    texts = texts.join(broadcast_if_small(candidates), "key").select("node", "size", "text")
+    texts = staged(texts.dropDuplicates(["node"]))
+    groups = _groups(staged(_spokes(members, candidates)), texts, settings)
 
     rank = record(unnamed=F.col("key.doc_id").isNull(), key="key")
     sets = equal_sets.agg(*named(node=F.min("node"), rank=F.min(rank)))
@@ -158,29 +162,28 @@ def _shingle_set(text: Column, settings: MinHash) -> Column:
     return shingle_set(text)
 
 
-def _spokes(nodes: DataFrame) -> DataFrame:
-    """``(bucket, node, size, hub)`` for all but the hub of each bucket.
+def _crowded_buckets(nodes: DataFrame) -> DataFrame:
+    """``(bucket, node, members)`` for each node of each bucket that has several."""
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"))
+    return join_many_to_one(members, sizes.where("members > 1"), "bucket")
 
-    The hub is the smallest set: it has the least besides what the bucket's members have in common.
-    """
-    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
-    hubs = members.groupBy("bucket").agg(
-        *named(hub=F.min(F.struct("size", "node")), members=F.count("*"))
-    )
-    stars = join_many_to_one(members, hubs.where("members > 1").drop("members"), "bucket")
-    return stars.where(F.col("node") != F.col("hub.node"))
 
+def _spokes(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(bucket, node, size, hub)`` for all but the hub of each bucket.
 
-def _texts_in_stars(texts: DataFrame, sketches: DataFrame, spokes: DataFrame) -> DataFrame:
-    """``(node, size, text)`` of the nodes that share a bucket; no other text is needed again."""
-    ends = spokes.select(F.explode(F.array("node", "hub.node")).alias("node")).distinct()
-    wanted = staged(sketches.select("node", "size", "key").join(ends, "node"))
-    return texts.join(broadcast_if_small(wanted), "key").drop("key").dropDuplicates(["node"])
+    The hub is the member with the most ``company`` over all its bands. Among variants of one text,
+    that is the one nearest to the original, and so the likeliest to be linked with any other.
+    """
+    members = members.join(broadcast_if_small(candidates.drop("key")), "node")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node", "size")).alias("hub"))
+    stars = join_many_to_one(members, hubs, "bucket").where(F.col("node") != F.col("hub.node"))
+    return stars.select("bucket", "node", "size", "hub")
 
 
 def _groups(spokes: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    hub_size = F.col("hub.size")
-    rays = spokes.where(settings.reached_by(hub_size, hub_size, F.col("size")))
+    sizes = F.col("size"), F.col("hub.size")
+    rays = spokes.where(settings.reached_by(F.least(*sizes), *sizes))
     links = _confirmed(rays.select("node", F.col("hub.node").alias("other")), texts, settings)
     groups = staged(connected_groups(links))
 
