@@ -38,7 +38,7 @@ from fareledger.sources.scratch import staged
 _OWNER = ["rank", "variant"]
 
 _STEP_BYTES = 256 * 1024
-_BLOCK_SET_BYTES = 24 * 1024 * 1024
+_BLOCK_SET_BYTES = 16 * 1024 * 1024
 _BLOCKS = "group long, block binary"
 
 # A crowded anchor would fill this share of a group, and shows up this often in the sample.
@@ -55,7 +55,7 @@ class Passages:
 
     min_bytes: int = 50
     anchor_bytes: int = 12
-    group_bytes: int = 24 * 1024 * 1024
+    group_bytes: int = 16 * 1024 * 1024
     fan_out: int = 512
 
     def __post_init__(self) -> None:
@@ -126,12 +126,15 @@ def _repeated_stretches(texts: DataFrame, total_bytes: int, settings: Passages)
         steps = (_routed(pieces, crowded.value, settings) for pieces in _pieces(batches, settings))
         for fragments in _gathered(steps, _BLOCK_SET_BYTES):
             yield _blocks(_without_copies(fragments), fan_out, settings)
+            pa.default_memory_pool().release_unused()
 
     def deal_into(groups: int) -> Callable[[pa.Table], pa.Table]:
         return lambda blocks: pa.table(_blocks(_opened(blocks), groups, settings))
 
     def sort(blocks: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(list(_repeats(_opened(blocks), settings)))
+        found = pa.Table.from_batches(list(_repeats(_opened(blocks), settings)))
+        pa.default_memory_pool().release_unused()
+        return found
 
     # A retried task must make the same blocks, so it reads its rows in a fixed order.
     blocks = texts.sortWithinPartitions(*_OWNER).mapInArrow(deal, _BLOCKS)
@@ -271,7 +274,7 @@ def _blocks(fragments: pa.RecordBatch, groups: int, settings: Passages) -> pa.Re
     order = homes.argsort(kind="stable")
     fragments, homes = fragments.take(order), homes[order]
     firsts = np.flatnonzero(run_starts(homes))
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
     blocks = []
     for first, stop in zip(firsts, [*firsts[1:], len(homes)]):
         sink = pa.BufferOutputStream()
