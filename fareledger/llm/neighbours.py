@@ -87,8 +87,9 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> PermutationInd
     """Index every usable row of ``(vec_id, embedding)``."""
     vectors = staged(_usable(vectors))
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    lot = F.xxhash64(F.lit(layout.seed), "vector")
-    sample = vectors.select("vector").distinct().orderBy(lot).limit(layout.pivots).toArrow()
+    one_in = max(rows // (2 * layout.pivots), 1)
+    drawn = vectors.where(F.xxhash64(F.lit(layout.seed), "id") % one_in == 0).select("vector")
+    sample = drawn.distinct().orderBy(F.xxhash64("vector")).limit(layout.pivots).toArrow()
     pivots = vectors.sparkSession.sparkContext.broadcast(_matrix(sample["vector"], width or 1))
 
     def post_shard(rows: pa.Table) -> pa.Table:
