@@ -27,7 +27,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, judged by pairs of words."""
+    """Each document's group of near copies, compared by pairs of words."""
     return duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2))
 
 
