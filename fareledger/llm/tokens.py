@@ -40,7 +40,7 @@ _PLAIN_CHUNK = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:;?]*$"
 _CLOSING_MARKS = r"([!-/:;?]+)$"
 _PROBE = " It's  Café,\nNo.5\tEND!! "
 
-_STEP_BYTES = 6 * 1024 * 1024
+_STEP_BYTES = 3 * 1024 * 1024
 _ENCODED = "doc_id long, ids array<int>, packed binary"
 _IDS = pa.list_(pa.int32())
 
@@ -187,7 +187,7 @@ def _decoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[_Batches],
     )
 
     def decoder(batches: _Batches) -> _Batches:
-        for batch in in_steps(batches, "ids", _STEP_BYTES // 8):
+        for batch in in_steps(batches, "ids", _STEP_BYTES // 4):
             lists = batch["ids"]
             matches = pc.index_in(lists.flatten(), pieces.value["id"])
             matched_before = np.append(0, np.cumsum(matches.is_valid()))
