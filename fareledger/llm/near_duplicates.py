@@ -257,5 +257,5 @@ def _prefix_pairs(texts: DataFrame, settings: MinHash) -> DataFrame:
     possible = settings.reached_by(
         F.least("left", "other.left"), F.col("size"), F.col("other.size")
     )
-    pairs = join_many_to_one(outsiders, partners, "shingle").where("group != other.group")
+    pairs = join_many_to_one(staged(outsiders), partners, "shingle").where("group != other.group")
     return pairs.where(possible).select("node", F.col("other.node").alias("other"))
