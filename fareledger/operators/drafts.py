@@ -83,6 +83,11 @@ def needs_attachment() -> Column:
     return holds(F.col("automatic") & F.col("profile.needs_attachment"))
 
 
+def is_posted() -> Column:
+    """Whether an invoice goes to the ledger. It needs its ``total``."""
+    return ~holds("skip_posting") & (F.col("total") != 0)
+
+
 def with_follow_ups(
     invoices: DataFrame, offices: DataFrame, master: DataFrame, config: BillingConfig
 ) -> DataFrame:
@@ -96,7 +101,7 @@ def with_follow_ups(
         F.when(electronic & ~holds("contingency"), "e_invoice"),
         F.when(F.col("contingency"), "contingency"),
         F.when(printed & ~holds("imported"), "print"),
-        F.when(~holds("skip_posting") & (F.col("total") != 0), "posting"),
+        F.when(is_posted(), "posting"),
     )
     return rows.withColumn("action", F.explode(actions)).drop("_branch_source", "_online")
 
