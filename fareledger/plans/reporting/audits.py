@@ -7,10 +7,11 @@ from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.columns import holds, named, non_zero, record
 from fareledger.functions.money import BIG_MONEY, or_zero, total
 from fareledger.functions.text import clean_name, is_blank
-from fareledger.operators.drafts import BROUGHT_NUMBER, brings_number
+from fareledger.operators.drafts import BROUGHT_NUMBER, TICKET_LINE, brings_number, draft_lines
 from fareledger.operators.items import booking_context, with_booking
 from fareledger.operators.numbering import HIGHEST_NUMBER
 from fareledger.operators.offices import days_to_expiry, with_numbering_office
+from fareledger.operators.quotes import not_replaced
 from fareledger.operators.scale.intervals import overlaps
 from fareledger.operators.scale.joins import all_of
 from fareledger.operators.scale.ordering import with_previous
@@ -53,6 +54,40 @@ def duplicate_ticket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ticket_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket numbers on which tickets and invoice lines disagree, and how.
+
+    Invoices that another one re-bills do not count. Both sides are summed in one aggregation
+    instead of being joined, so a number with very many copies is reduced before the shuffle.
+    """
+    tables = Tables(spark, data_dir)
+    used, valid = holds("used"), ~holds("voided")
+    tickets = tables.tickets.select("ticket_number", *named(used=used, valid=valid))
+    standing = not_replaced(tables.invoice_requests)
+    lines = draft_lines(standing, ["request_id"], "kind", "ticket_number", "amount")
+    both = tickets.unionByName(lines.where(F.col("kind") == TICKET_LINE), allowMissingColumns=True)
+    numbers = both.where(~is_blank("ticket_number")).groupBy(
+        F.trim("ticket_number").alias("ticket_number")
+    )
+    ticket_count, line_count = F.count("used"), F.count("request_id")
+    state = (
+        F.when(ticket_count == 0, "no_ticket")
+        .when((line_count > 0) & ~F.bool_or("valid"), "void_invoiced")
+        .when(line_count > 1, "invoiced_twice")
+        .when((line_count == 1) & ~F.bool_or("used"), "still_open")
+        .when((line_count == 0) & F.bool_or(F.col("used") & F.col("valid")), "not_invoiced")
+    )
+    return numbers.agg(
+        *named(
+            state=state,
+            ticket_count=ticket_count,
+            line_count=line_count,
+            first_request_id=F.min("request_id"),
+            invoiced=total("amount"),
+        )
+    ).where("state is not null")
+
+
 def number_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of numbers that are missing from each hand-numbered series."""
     brought = Tables(spark, data_dir).invoice_requests.where(brings_number())
