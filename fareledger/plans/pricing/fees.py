@@ -12,6 +12,7 @@ from fareledger.functions.money import add
 from fareledger.operators import fees, items
 from fareledger.operators.accounts import with_account
 from fareledger.operators.attributes import cost_center, with_ticket_concept
+from fareledger.operators.fee_charges import listed_charges
 from fareledger.operators.tender import charged_card, with_admin_fee_tender
 from fareledger.operators.trips import with_trip
 from fareledger.sources.scratch import staged
@@ -82,7 +83,7 @@ def generate_fees(
     The table holds supplied, admin and rule fees, each linked to its ticket. The first two kinds
     are returned.
     """
-    generated = _fees_of_queued_tickets(Tables(spark, data_dir), config)
+    generated = _fees_of_queued_tickets(Tables(spark, data_dir), config, "booking_id", "currency")
     generated = generated.withColumn("pay_card", masked_card("pay_card")).withColumnsRenamed(
         {
             "item_id": "ticket_id",
@@ -114,11 +115,23 @@ def fee_payments(spark: SparkSession, data_dir: str, config: BillingConfig = DEF
     )
 
 
-def _fees_of_queued_tickets(tables: Tables, config: BillingConfig) -> DataFrame:
+def fee_charges(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
+    """The charge rows of each generated fee: its value, one VAT, and its client's schedule.
+
+    Discounts and withholdings are shown as listed, neither negated nor capped.
+    """
+    tables = Tables(spark, data_dir)
+    generated = _fees_of_queued_tickets(tables, config, "account", "scope")
+    generated = generated.withColumnsRenamed({"item_id": "ticket_id", "fee_concept": "concept"})
+    fee = ["ticket_id", "origin", "concept", "fee"]
+    return listed_charges(staged(generated.select(*fee, "account", "scope")), tables, config, fee)
+
+
+def _fees_of_queued_tickets(tables: Tables, config: BillingConfig, *keep: str) -> DataFrame:
     bookings = items.queued_bookings(tables, config)
     bookings = items.with_queued_trip(bookings, tables, config, tables.master_data)
     bookings = with_account(bookings, tables.client_accounts, "client_code")
     tickets = items.maybe_queued(items.ticket_items(tables.tickets), tables, config)
     tickets = items.with_booking(items.unbilled(tickets), bookings)
     tickets = staged(with_ticket_concept(tickets, config).select(fees.FEE_INPUTS))
-    return fees.all_fees(tickets, tables, config, ["booking_id", "currency"])
+    return fees.all_fees(tickets, tables, config, keep)
