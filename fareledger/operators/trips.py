@@ -90,6 +90,12 @@ def ticket_legs(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     return join_many_to_one(legs, flown, leg, "left").withColumn("flown", holds("flown"))
 
 
+def trip_cabins(segments: DataFrame) -> DataFrame:
+    """Per booking, the cabins that its segments name, in travel order and joined with '/'."""
+    flights = F.sort_array(F.collect_list(F.struct(*TRAVEL_ORDER, "cabin")))
+    return segments.groupBy("booking_id").agg(F.array_join(flights.cabin, "/").alias("trip_cabins"))
+
+
 def ticket_flights(tickets: DataFrame, segments: DataFrame) -> DataFrame:
     """Each ticket with every segment of its booking, numbered by ``leg_no`` in travel order."""
     flight = ["origin", "destination", "departs_on", "carrier", "flight", "cabin", "amount", "co2"]
