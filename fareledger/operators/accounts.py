@@ -38,6 +38,12 @@ def with_matched_account(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
     return matched.withColumn("matched_by", matched_by).drop("_named")
 
 
+def with_client_snapshot(invoices: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the name and contact fields that the invoice's ``account`` has at this moment."""
+    snapshot = accounts.select(*named(account="client", client_name="name"), *_CONTACT_FIELDS)
+    return invoices.join(snapshot, "account", "left")
+
+
 def contact_details() -> dict[str, Column]:
     """A booking's contact fields, with blank ones filled from its account."""
     sources = {"client_name": "account_name", **{name: _PREFIXED[name] for name in _CONTACT_FIELDS}}

@@ -12,8 +12,9 @@ from fareledger.functions.columns import ColumnOrName, col, holds, record
 from fareledger.functions.lists import any_entry, entries, length_of, only_fields, present
 from fareledger.functions.money import list_total, percent_of, rounded
 from fareledger.functions.text import is_blank
-from fareledger.operators.codes import look_up, with_master
+from fareledger.operators.codes import with_master
 from fareledger.operators.drafts import BROUGHT_NUMBER, DRAFT_ORDER, TICKET_LINE, has_lines
+from fareledger.operators.duplicates import with_counted_to
 from fareledger.operators.offices import days_to_expiry
 from fareledger.operators.scale.joins import join_many_to_one
 
@@ -84,10 +85,10 @@ def empty_check() -> Check:
     return Check("empty", ~has_lines(), F.lit("the invoice has no lines"))
 
 
-def provider_check() -> Check:
-    """No line may name a provider that does not exist. Needs one such as ``unknown_provider``."""
-    detail = F.format_string("provider %s is unknown", "unknown_provider")
-    return Check("provider", F.col("unknown_provider").isNotNull(), detail)
+def provider_check(unknown: str = "unknown_provider") -> Check:
+    """No line may name a provider that does not exist. Column ``unknown`` holds one such."""
+    detail = F.format_string("provider %s is unknown", unknown)
+    return Check("provider", F.col(unknown).isNotNull(), detail)
 
 
 def parent_check() -> Check:
@@ -189,10 +190,7 @@ def with_number_clash(drafts: DataFrame, offices: DataFrame) -> DataFrame:
     """
     earliest = F.min_by("request_id", F.struct(*DRAFT_ORDER)).alias("first_request_id")
     rows = join_many_to_one(drafts, drafts.groupBy(*BROUGHT_NUMBER).agg(earliest), BROUGHT_NUMBER)
-    book = F.struct("source", "series")
-    counters = offices.groupBy(book.alias("book")).agg(F.max("last_number").alias("last_number"))
-    rows = look_up(rows, book, counters, "book", _counted_to="last_number")
-    clash = F.when(F.col("doc_number") <= F.col("_counted_to"), "issued").when(
+    clash = F.when(F.col("doc_number") <= F.col("counted_to"), "issued").when(
         F.col("request_id") != F.col("first_request_id"), "repeated"
     )
-    return rows.withColumn("clash", clash).drop("_counted_to")
+    return with_counted_to(rows, offices).withColumn("clash", clash).drop("counted_to")
