@@ -81,6 +81,12 @@ def assert_same_rows(actual, expected):
     assert (list(got - wanted)[:5], list(wanted - got)[:5]) == ([], [])
 
 
+def assert_rows(frame, expected):
+    got, wanted = Counter(tuples(frame.toArrow())), Counter(expected)
+    assert wanted
+    assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
+
+
 def values(frame, *columns):
     """Some columns of a DataFrame as sorted tuples, with money as float for easy literals."""
     rows = frame.select(*columns or frame.columns).collect()
