@@ -31,10 +31,13 @@ _SHARD = """shard int, ids binary, copy_of binary, vectors binary,
     list_ends binary, members binary, places binary"""
 _LATE_SHARE = 0.1
 
+# Pivots are chosen from a sample of this many times their number, and no two are more alike.
+_DRAWN_PER_PIVOT, _MAX_PIVOT_COSINE = 2, 0.98
+
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape of an index. The pivots are a sample of at most ``pivots`` distinct vectors."""
+    """The shape of an index. At most ``pivots`` are chosen, from a sample of twice as many."""
 
     pivots: int = 1024
     pivots_per_vector: int = 128
@@ -87,10 +90,12 @@ def build_index(vectors: DataFrame, layout: Layout = Layout()) -> PermutationInd
     """Index every usable row of ``(vec_id, embedding)``."""
     vectors = staged(_usable(vectors))
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    one_in = max(rows // (2 * layout.pivots), 1)
+    sample_rows = _DRAWN_PER_PIVOT * layout.pivots
+    one_in = max(rows // (2 * sample_rows), 1)
     drawn = vectors.where(F.xxhash64(F.lit(layout.seed), "id") % one_in == 0).select("vector")
-    sample = drawn.distinct().orderBy(F.xxhash64("vector")).limit(layout.pivots).toArrow()
-    pivots = vectors.sparkSession.sparkContext.broadcast(_matrix(sample["vector"], width or 1))
+    sample = drawn.distinct().orderBy(F.xxhash64("vector")).limit(sample_rows).toArrow()
+    chosen = _without_near_copies(_matrix(sample["vector"], width or 1))[: layout.pivots]
+    pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
 
     def post_shard(rows: pa.Table) -> pa.Table:
         return _posted(rows, _Pivots(pivots.value, layout.pivots_per_vector))
@@ -128,6 +133,17 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.maximum(np.hypot.reduce(vectors, axis=1, initial=0), np.finfo(float).tiny)
 
 
+def _without_near_copies(sample: np.ndarray) -> np.ndarray:
+    """The vectors that point another way than every earlier one, seen from the sample's centre.
+
+    Pivots that nearly coincide would fill the order of each vector near them, and tell it nothing.
+    """
+    centred = sample - sample.sum(axis=0) / max(len(sample), 1)
+    directions = centred / _lengths(centred)[:, None]
+    likeness = [(directions[:row] @ own).max(initial=0) for row, own in enumerate(directions)]
+    return sample[np.array(likeness) <= _MAX_PIVOT_COSINE]
+
+
 class _Pivots:
     """The directions of a sample's vectors, seen from its centre.
 

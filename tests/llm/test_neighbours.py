@@ -80,3 +80,11 @@ def test_a_query_without_candidates_finds_nothing(spark, rows):
     index = build_index(vectors(spark, rows))
     assert index.search(vectors(spark, [(0, [1.0, 2.0])])).collect() == []
     assert index.search(vectors(spark, [])).collect() == []
+
+
+def test_near_copies_give_one_pivot(spark):
+    matrix = np.random.default_rng(2).normal(size=(600, 32))
+    matrix[::3] = matrix[0] + matrix[::3] / 100
+    pivots = build_index(vectors(spark, list(enumerate(matrix)))).pivots.value
+    near_first = np.linalg.norm(pivots - matrix[0], axis=1) < 1
+    assert (len(pivots), near_first.sum()) == (401, 1)
