@@ -1,10 +1,11 @@
 """Personal data by bootstrapped contextual extraction, in DataFrame operations only.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are recognized by their form; they
-are the seeds. The one or two words before a seed make a lexical pattern. Patterns and the
-identifier-like strings that follow them form a graph, in which confidence flows from known strings
-to their patterns and on to unknown strings, until no more are found. So after enough of "call me
-on +1 ...", a local number behind "call me on" is found too, and may teach further patterns.
+E-mail addresses, IP addresses, card numbers and phone numbers are recognized by their form, and
+credentials by being assigned to a name such as "password"; they are the seeds. The one or two words
+before a seed make a lexical pattern. Patterns and the identifier-like strings that follow them form
+a graph, in which confidence flows from known strings to their patterns and on to unknown strings,
+until no more are found. So after enough of "call me on +1 ...", a local number behind "call me on"
+is found too, and may teach further patterns.
 
 A null text is empty. Texts of any length are searched whole, in linear time. Rows equal in id and
 text share their spans, a null id is an id like any other, and copies of a string count once as
@@ -21,9 +22,9 @@ from fareledger.llm.corpus import bound, boxed, row_key, whole_text
 from fareledger.operators.scale.joins import broadcast_if_small, join_many_to_one
 from fareledger.sources.scratch import staged
 
-LEARNED = "identifier"
-SEED_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*SEED_KINDS, LEARNED)
+CREDENTIAL, LEARNED = "credential", "identifier"
+FORM_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*FORM_KINDS, CREDENTIAL, LEARNED)
 
 # Look-behinds and possessive repeats keep matching linear and off the stack on very long runs.
 _FORMS = {
@@ -43,6 +44,9 @@ _FORMS = {
 _OCTET = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 _SHORTEST_IDENTIFIER = 6
 
+# What stands before an identifier-like string that is a credential.
+_ASSIGNMENT = r"""(?i)(?:passw(?:or)?d|secret|token|(?:api|access)[ _-]?key)["']? ?[=:] ?["']?\z"""
+
 _CONTEXT_WORD = r"[\p{L}\p{N}]++"
 _CONTEXT_CHARS = 80
 
@@ -124,7 +128,7 @@ def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
 def _mentions(texts: DataFrame) -> DataFrame:
     """Seeds and the identifier-like strings apart from them, with their places and patterns."""
     possible = texts.where(F.col("text").rlike("[0-9@]"))
-    matches = possible.select("key", F.inline(F.concat(*map(_matches, KINDS)))).distinct()
+    matches = possible.select("key", F.inline(F.concat(*map(_matches, _FORMS)))).distinct()
     of_kind = Window.partitionBy("key", "kind").orderBy("place")
     ends = {"end": F.sum("chars").over(of_kind), "end_byte": F.sum("bytes").over(of_kind)}
     placed = matches.repartition("key").withColumns(ends).where(_is_valid())
@@ -139,6 +143,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
             start=F.col("end") - F.length("value"),
             first_byte=F.col("end_byte") - F.octet_length("value"),
             seed=F.col("kind") != LEARNED,
+            assigned=(F.col("kind") == LEARNED) & F.col("before").rlike(_ASSIGNMENT),
             patterns=_patterns(*(F.try_element_at(words, F.lit(back)) for back in (-2, -1))),
         ),
     )
@@ -148,7 +153,9 @@ def _mentions(texts: DataFrame) -> DataFrame:
     inside_seed = F.max(F.when(F.col("seed"), F.col("end"))).over(by_start) > F.col("start")
     into_seed = F.min(F.when(F.col("seed"), F.col("start"))).over(backwards) < F.col("end")
     apart = ~F.coalesce(inside_seed | into_seed, F.lit(False))
-    return placed.withColumn("apart", apart).where("seed or apart").drop("apart")
+    kept = placed.withColumn("apart", apart).where("seed or apart")
+    kind = F.when(F.col("assigned"), CREDENTIAL).otherwise(F.col("kind"))
+    return kept.withColumns({"kind": kind, "seed": kind != LEARNED}).drop("apart", "assigned")
 
 
 def _matches(kind: str) -> Column:

@@ -14,7 +14,7 @@ from fareledger.llm.licenses import labels_of, scan_licenses
 from fareledger.llm.mixing import Mix, cycled_weights, mix_sources
 from fareledger.llm.near_duplicates import MinHash, duplicate_groups
 from fareledger.llm.neighbours import build_index
-from fareledger.llm.personal_data import SEED_KINDS, find_personal_data
+from fareledger.llm.personal_data import FORM_KINDS, find_personal_data
 from fareledger.llm.quality import MIN_SCORE, QualityModel, fit_quality_model
 from fareledger.llm.repeats import remove_repeats
 from fareledger.llm.sharding import write_shards
@@ -51,7 +51,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, and the seeds' counts and digest."""
+    """Each document's personal data as ``kind:start:end``; what has a known form is counted."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -62,8 +62,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SEED_KINDS],
-        F.sha2(listed(of_kinds(*SEED_KINDS)), 256).alias("base_sha256"),
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FORM_KINDS],
+        F.sha2(listed(of_kinds(*FORM_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 

@@ -86,6 +86,20 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(request, session):
     assert 0.5 <= learned["AB-77123"] < learned["555-0100"] < 1
 
 
+def test_assigned_credentials_are_seeds_and_teach_their_patterns(spark):
+    rows = [(n, f'{prose(n, 9)} API_KEY = "made-up-{n}"') for n in range(6)]
+    cases = {
+        "db Password=x9x9x9x9 here": "db Password=[CREDENTIAL] here",
+        "my api key made-up-77, then": "my api key [IDENTIFIER], then",
+        "token: a1@example.org": "token: [EMAIL]",
+        "the secret: patience": "the secret: patience",
+        "commit 0a1b2c3d4e5f": "commit 0a1b2c3d4e5f",
+    }
+    docs = documents(spark, rows + list(enumerate(cases, start=10)))
+    redacted = values(redact_personal_data(docs).where("doc_id >= 10"), "doc_id", "text")
+    assert redacted == list(enumerate(cases.values(), start=10))
+
+
 def test_redaction_marks_spans_and_leaves_all_else(spark):
     rows = [(1, "é a@b.c, 😀 10.0.0.1!"), (1, "reused id"), (2, f"+1 10.20.30.40 and {CARD}")]
     rows += [(3, None), rows[0], (None, "x@y.z")]
