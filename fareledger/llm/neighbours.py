@@ -133,6 +133,12 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.maximum(np.hypot.reduce(vectors, axis=1, initial=0), np.finfo(float).tiny)
 
 
+def _lowest(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of the lowest values, in order; the others are not sorted."""
+    places = np.argpartition(values, min(count, len(values)) - 1)[:count]
+    return places[np.argsort(values[places])]
+
+
 def _without_near_copies(sample: np.ndarray) -> np.ndarray:
     """The vectors that point another way than every earlier one, seen from the sample's centre.
 
@@ -159,7 +165,7 @@ class _Pivots:
 
     def nearest_to(self, vector: np.ndarray) -> np.ndarray:
         """The numbers of the nearest pivots, in order."""
-        return np.argsort(-(self._directions @ vector))[: self.depth].astype(np.int32)
+        return _lowest(-(self._directions @ vector), self.depth).astype(np.int32)
 
 
 def _posted(rows: pa.Table, pivots: _Pivots) -> pa.Table:
@@ -192,45 +198,57 @@ def _searched(shard: pa.Table, block: pa.Table, pivots: _Pivots, k: int, reranke
 
 
 class _InvertedFiles:
-    """A shard, unpacked for searching."""
+    """A shard, unpacked for searching.
+
+    Each pivot's list becomes a row with a weight per member: how far the pivot stands from the end
+    of the member's order, or 0. Such rows are added up far faster than scattered postings.
+    """
 
     def __init__(self, shard: dict[str, bytes], pivots: _Pivots) -> None:
-        self._ids = np.frombuffer(shard["ids"], np.int64)
-        self._copy_of = np.frombuffer(shard["copy_of"], np.int32)
         self._vectors = np.frombuffer(shard["vectors"]).reshape(-1, pivots.width)
         self._pivots = pivots
-        ends = np.frombuffer(shard["list_ends"], np.int64)
-        self._members = np.split(np.frombuffer(shard["members"], np.int32).astype(np.intp), ends)
-        self._places = np.split(np.frombuffer(shard["places"], np.int16), ends)
         self._lengths = _lengths(self._vectors - pivots.centre)
 
+        ids = np.frombuffer(shard["ids"], np.int64)
+        copy_of = np.frombuffer(shard["copy_of"], np.int32)
+        self._ids = np.split(ids[np.lexsort((ids, copy_of))], np.bincount(copy_of).cumsum())
+
+        sizes = np.diff(np.frombuffer(shard["list_ends"], np.int64), prepend=0)
+        lists = np.repeat(np.arange(pivots.count), sizes)
+        members = np.frombuffer(shard["members"], np.int32)
+        by_place = np.arange(pivots.depth, 0, -1).astype(np.min_scalar_type(pivots.depth))
+        self._weights = np.zeros((pivots.count, len(self._vectors)), by_place.dtype)
+        self._weights[lists, members] = by_place[np.frombuffer(shard["places"], np.int16)]
+        self._of_query = np.repeat(by_place[:, None], len(self._vectors), axis=1)
+
     def footrules(self, query: np.ndarray) -> np.ndarray:
         """Each member's summed displacement of pivots; an unlisted pivot takes the place after all.
 
-        Two orders without a common pivot are furthest apart, and each common one shortens that.
+        Two orders without a common pivot are furthest apart, and each common one shortens that by
+        twice the lesser of its two weights.
         """
-        order, depth = self._pivots.nearest_to(query), self._pivots.depth
-        members = np.concatenate([self._members[pivot] for pivot in order])
-        later = [np.maximum(self._places[pivot], place) for place, pivot in enumerate(order)]
-        savings = np.bincount(members, depth - np.concatenate(later), len(self._vectors))
-        return depth * (depth + 1) - 2 * savings
+        furthest = self._pivots.depth * (self._pivots.depth + 1)
+        shared = self._weights.take(self._pivots.nearest_to(query), axis=0)
+        np.minimum(shared, self._of_query, out=shared)
+        return furthest - 2.0 * shared.sum(axis=0, dtype=np.min_scalar_type(furthest))
 
     def nearest(self, query: np.ndarray, k: int, reranked: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the rows that hold the k best vectors found, ties included.
+        """Ids and scores of the k best vectors found, ties included, each by its k lowest ids.
 
         An order of pivots knows only a vector's direction, so its lead over the average member is
         weighed by the vector's length. Nor can it tell apart the members of a tight cluster. So
         twice as many are reranked for as long as the later half holds over a tenth of the best.
         """
         distances = self.footrules(query)
-        by_promise = np.argsort((distances - distances.mean()) * self._lengths)
+        lags = (distances - distances.mean()) * self._lengths
         count = max(reranked, k)
         while True:
-            members = by_promise[:count]
-            scores = (self._vectors[members] * query).sum(axis=1)
+            members = _lowest(lags, count)
+            scores = np.einsum("ij,j->i", self._vectors.take(members, axis=0), query)
             best = np.flatnonzero(scores >= np.sort(scores)[-k:][0])
-            if count >= len(by_promise) or np.mean(best >= count // 2) <= _LATE_SHARE:
+            if count >= len(lags) or np.mean(best >= count // 2) <= _LATE_SHARE:
                 break
             count *= 2
-        rows = np.flatnonzero(np.isin(self._copy_of, members[best]))
-        return self._ids[rows], (self._vectors[self._copy_of[rows]] * query).sum(axis=1)
+        ids = [self._ids[member][:k] for member in members[best]]
+        scores = (self._vectors[members[best]] * query).sum(axis=1)
+        return np.concatenate(ids), np.repeat(scores, [*map(len, ids)])
