@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import named
-from fareledger.llm import tokens
+from fareledger.llm import byte_tokens, tokens
 from fareledger.llm.corpus import doc_id, read_table
+from fareledger.llm.filter_audit import audit_filters, text_filters
 from fareledger.llm.licenses import labels_of, scan_licenses
 from fareledger.llm.mixing import Mix, cycled_weights, mix_sources
 from fareledger.llm.near_duplicates import MinHash, duplicate_groups
@@ -138,3 +139,25 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all vectors for each one whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
     return build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def byte_token_digests(
+    spark: SparkSession, data_dir: str, ranks_path: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of its ids and their decoding."""
+    docs = read_table(spark, data_dir, "documents")
+    return byte_tokens.encode_and_decode(docs, byte_tokens.load_ranks(ranks_path)).select(
+        "doc_id",
+        (F.length("packed") / 4).cast("long").alias("n_tokens"),
+        *named(ids_sha256=F.sha2("packed", 256), decoded_sha256=F.sha2("decoded", 256)),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove at each step of each of their 120 orders.
+
+    A drops short texts, B repetitive ones, C those with many capitals, D those with symbols, and E
+    exact copies.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, dict(zip("ABCD", text_filters().values())), "E", labels).steps()
