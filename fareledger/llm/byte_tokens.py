@@ -25,6 +25,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from fareledger.functions.columns import named
 from fareledger.llm.batches import in_steps
@@ -33,7 +34,7 @@ from fareledger.llm.merge_replay import replay_merges
 from fareledger.sources.scratch import staged
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # The split pattern that belongs to the rank files. Each match is a word, and is encoded alone.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -174,9 +175,7 @@ def _split(texts: pa.Array) -> _Split:
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(whole)]
     chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-    words_of = regex.compile(WORD).findall
-    matches = [words_of(chunk.decode(errors="replace")) for chunk in chunks.dictionary.to_pylist()]
-    by_chunk = pa.array(matches, pa.list_(pa.string()))
+    by_chunk = pa.array(_matches(chunks.dictionary.to_pylist()), pa.list_(pa.string()))
     words = by_chunk.values.dictionary_encode()
     return _Split(
         pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts), chunks.indices),
@@ -185,6 +184,18 @@ def _split(texts: pa.Array) -> _Split:
     )
 
 
+def _matches(chunks: Iterable[bytes]) -> list[list[str]]:
+    """The words of each chunk.
+
+    What counts as a letter depends on the Unicode version. The faster engine knows a later one than
+    tiktoken does, so it gets only ASCII.
+    """
+    in_ascii = regex.compile(WORD).findall
+    in_unicode = pre_tokenizers.Split(Regex(WORD), "isolated").pre_tokenize_str
+    texts = (chunk.decode(errors="replace") for chunk in chunks)
+    return [in_ascii(t) if t.isascii() else [word for word, _ in in_unicode(t)] for t in texts]
+
+
 def _gathered(places: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
     """For each list of places, the lists at those places end to end."""
     taken = lists.take(places.values)

@@ -21,6 +21,9 @@ from tests.support import assert_rows, values
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 SPACES = " \t\n\v\f\r\x1c\x85\xa0     　​"
 
+# A letter and a digit that only the latest Unicode versions know.
+NEWLY_ASSIGNED = "\u088f\U00011de0"
+
 
 def library(ranks):
     return tiktoken.Encoding("test", pat_str=WORD, mergeable_ranks=ranks, special_tokens={})
@@ -43,7 +46,7 @@ def test_merges_follow_the_ranks_even_where_a_token_ranks_before_its_parts(token
 def test_ids_equal_the_librarys_whatever_is_broadcast(spark, file, broadcast_bytes):
     ranks = load_ranks(str(Path(os.environ["TOKENIZER_DIR"], f"{file}.tiktoken")))
     chance = random.Random(3)
-    signs = [*SPACES, *"    ''sStdm1½.!é€あ漢😀", "'ll", "'re", "the"]
+    signs = [*SPACES, *"    ''sStdm1½.!é€あ漢😀", "'ll", "'re", "the", *NEWLY_ASSIGNED]
     texts = ["".join(chance.choices(signs, k=chance.randint(1, 60))) for _ in range(600)]
     texts += ["<|endoftext|> it's", "a" * 30_001, " " * 5000 + "x", prose(1, 900_000)]
     rows = with_odd_rows(list(enumerate(texts)))

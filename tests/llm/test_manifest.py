@@ -25,7 +25,7 @@ def plain_rows(docs):
 )
 def test_roots_and_proofs_equal_those_of_whole_trees(request, session, shape):
     sizes = {"hot": 600, "full": 256, "over": 257, "run": 16, "17": 17, "one": 1, "": 2, None: 3}
-    sizes |= {name: 1 for name in ["😀", "￿", *map(str, range(10))]}
+    sizes |= {name: 1 for name in ["😀", "\uffff", *map(str, range(10))]}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     rows = [(n * 7919 % 10007 - 50, prose(n, 3), source) for n, source in enumerate(sources)]
     rows += [(20000 + n, text, "hot") for n, text in enumerate([*ODD_TEXTS, prose(1, 300_000)])]
