@@ -107,7 +107,6 @@ class BillingConfig:
     manual_ticket_cap: int | None = 5
     require_card_authorization: bool = True
     vat_tolerance: Decimal | None = Decimal(2)
-    refuse_number_clashes: bool = False
 
     # A stream retries a booking whose parts have not all arrived for this long, then parks it.
     retry_days: int = 60

@@ -12,7 +12,7 @@ The input is read more than once, so checkpoint it first if it is costly.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import named
@@ -27,10 +27,14 @@ DEFAULT_MAX_GROUP_ROWS = 20_000
 _SAMPLED_AT_LIMIT = 100
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is given."""
+    return int(spark.conf.get(MAX_GROUP_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> DataFrame:
     """The keys of the groups that a sample shows to need several tasks, and how many ``pieces``."""
-    configured = rows.sparkSession.conf.get(MAX_GROUP_SETTING, str(DEFAULT_MAX_GROUP_ROWS))
-    limit = min(int(configured), at_most)
+    limit = min(max_group_rows(rows.sparkSession), at_most)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
     groups = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys)
     return groups.agg(F.ceil(F.count("*") / (limit * fraction)).alias("pieces")).where("pieces > 1")
@@ -77,15 +81,21 @@ def with_running_totals(
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, without gaps.
+    """Number the rows of each group from 1, without gaps."""
+    if has_large_group(rows, keys):
+        return with_sliced_rank(rows, keys, order, name)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, rank.cast("long"))
+
+
+def with_sliced_rank(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """:func:`with_rank` for groups that are known to be uneven.
 
     Slices are already sorted, so a rank is the row's position plus one offset per slice and group.
     With few groups, as in invoice numbering, the rows are shuffled only once.
     """
-    if not has_large_group(rows, keys):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumn(name, rank.cast("long"))
-
     sliced = ordered_slices(rows, keys, order).withColumn("_piece", F.struct(SLICE, *keys))
     pieces = sliced.groupBy("_piece").agg(*named(size=F.count("*"), last=F.max(POSITION)))
     slices = Window.partitionBy(*[f"_piece.{key}" for key in keys]).orderBy(f"_piece.{SLICE}")

@@ -9,7 +9,8 @@ from fareledger.functions.text import is_blank
 from fareledger.operators.accounts import contract_budgets, credit_room
 from fareledger.operators.drafts import DRAFT_ORDER, draft_total, line_sum
 from fareledger.operators.limits import with_budget, without_contracts
-from fareledger.operators.scale.drawdown import ACCEPTED, OVER_BUDGET, with_verdicts
+from fareledger.operators.scale.drawdown import with_verdicts
+from fareledger.operators.scale.pools import ACCEPTED, OVER_BUDGET
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables

@@ -1,6 +1,7 @@
 """Jobs that combine others, once more in plain Python over what the SQL of their parts returns."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
@@ -51,6 +52,45 @@ def limit_breach(account, contract, credit, total, spent):
     return "budget" if spent[account["client"], contract] + total > listed[0] else None
 
 
+def created_one_by_one(data_dir):
+    """Invoice creation from the tables alone, without any of the library's SQL."""
+    offices, taken, counted = by("office", table(data_dir, "offices")), set(), Counter()
+    providers = {row["code"] for row in table(data_dir, "master_data") if row["kind"] == "PROVIDER"}
+    drafts = table(data_dir, "invoice_requests")
+    for draft in sorted(drafts, key=lambda row: (row["requested_at"], row["request_id"])):
+        branch, implant = (offices.get(draft[name], {}) for name in ("branch", "implant"))
+        asked = [branch.get("delegate"), implant.get("delegate"), draft["implant"], draft["branch"]]
+        office = next((code for code in asked if code in offices), None)
+        permit = offices.get(office, {}).get("resolution") or {}
+        lines = list(filter(None, draft["line_items"] or []))
+        named = {line["provider"] for line in lines if (line["provider"] or "").strip(" ")}
+        number = (draft["source"], draft["series"], draft["doc_number"])
+        if (counts := None in number) and office:
+            own = offices[office]
+            number = (own["source"], own["series"], own["last_number"] + counted[office] + 1)
+        in_series = [o for o in offices.values() if (o["source"], o["series"]) == number[:2]]
+
+        if not branch or draft["implant"] is not None and implant.get("parent") != draft["branch"]:
+            status = "office"
+        elif not (draft["seller"] or "").strip(" "):
+            status = "seller"
+        elif permit.get("enforce") and (permit["expires"] or date.max) < date(2025, 7, 1):
+            status = "expired"
+        elif named - providers:
+            status = "provider"
+        elif not draft["line_items"]:
+            status = "empty"
+        elif number in taken or any(o["last_number"] >= number[2] for o in in_series):
+            status = "duplicate"
+        else:
+            status = "issued"
+            taken.add(number)
+            counted[office] += counts
+        total = sum((line["amount"] or 0) + (line["vat"] or 0) for line in lines)
+        given = number if status == "issued" else [None] * 3
+        yield draft["request_id"], office, status, *given, total
+
+
 def issued_one_by_one(data_dir):
     offices = by("office", table(data_dir, "offices"))
     accounts = by("client", table(data_dir, "client_accounts"))

@@ -1,10 +1,13 @@
 """Building input tables from a few rows, and comparing results."""
 
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -92,3 +95,22 @@ def values(frame, *columns):
     rows = frame.select(*columns or frame.columns).collect()
     plain = [tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in rows]
     return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
+
+
+@contextmanager
+def measured(spark):
+    """Yields what will hold the ``jobs`` that the block starts, and the input that they read."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    begun = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [statuses.lastStageAttempt(stage) for stage in begun]
+    work.jobs = len(jobs)
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.bytes_read = sum(stage.inputBytes() for stage in stages)

@@ -56,7 +56,7 @@ def test_a_later_run_goes_on_from_stored_numbers_credit_and_budgets(spark, table
     assert values(store.current("balances", ["account"])) == [("C1", 100)]
     assert values(store.current("budgets", ["account", "contract"])) == [("C1", "K1", 10)]
     assert values(store.snapshot("counters"), "last_number") == [(102,)]
-    assert store.read("number_clashes").isEmpty()
+    assert values(store.read("headers"), "invoice_number") == [(101,), (102,), (103,)]
 
 
 def test_tangled_numbers_ranges_and_limits_equal_issuing_one_by_one(spark, tables):

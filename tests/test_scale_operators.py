@@ -4,12 +4,16 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fareledger.catalog import jobs, sql_statements
 from fareledger.operators import rules
-from fareledger.operators.scale import drawdown, graphs, joins
+from fareledger.operators.scale import drawdown, graphs, joins, pools
 from fareledger.operators.scale.intervals import overlaps
 from fareledger.operators.scale.ordering import (
     MAX_GROUP_SETTING,
@@ -129,16 +133,40 @@ def test_verdicts_equal_those_given_one_by_one(session, room, refunds):
     assert values(decided, "turn", "verdict", "credit_used", "budget_used") == one_by_one(draws)
 
 
-def test_only_the_draws_from_a_first_breach_on_are_folded(session, monkeypatch):
-    folded, fold = [], drawdown._folded
-    monkeypatch.setattr(drawdown, "_folded", lambda *given: folded.append(given[0]) or fold(*given))
-    draws = [
-        (account, turn, Decimal(credit), Decimal(100), contract, Decimal(0), None)
-        for account, credits in {"refunded": [90, 70, -80, 90], "over": [90, 5, 20, 1]}.items()
-        for turn, (credit, contract) in enumerate(zip(credits, [None, "unknown", None, None]))
-    ]
-    drawdown.with_verdicts(session.createDataFrame(draws, DRAWS), ["account"], ["turn"])
-    assert values(folded[0], "account", "turn") == [("over", 2), ("over", 3)]
+def settled_in_blocks(draws):
+    columns = pa.schema(to_arrow_schema(StructType.fromDDL(DRAWS)))
+    batch = pa.RecordBatch.from_pylist([dict(zip(columns.names, draw)) for draw in draws], columns)
+    opened = pools.amounts(contract and 0 for contract in batch["contract"].to_pylist())
+    blocks = pools.Blocks(batch.append_column("budget_used", opened), np.zeros(len(draws), bool))
+    account = pools.Account()
+    for block in range(len(blocks.starts())):
+        blocks.settle(block, account)
+    used = [pools.amounts(side).to_pylist() for side in (blocks.credit_used, blocks.budget_used)]
+    return list(zip(batch["turn"].to_pylist(), blocks.verdicts, *used))
+
+
+@pytest.mark.parametrize(("room", "budget"), [(5000, 10**6), (None, 5000)])
+def test_only_the_block_that_crosses_a_limit_is_taken_draw_by_draw(
+    spark, monkeypatch, room, budget
+):
+    singly, draw = [], pools.Account.draw
+    monkeypatch.setattr(pools.Account, "draw", lambda *given: singly.append(1) or draw(*given))
+    draws = [("a", turn, 1, room, "K1", 1, budget) for turn in range(10_000)]
+    assert settled_in_blocks(draws) == one_by_one(draws)
+    assert len(singly) == pools.BLOCK_DRAWS
+
+
+def test_blocks_of_any_draws_equal_the_plain_fold(spark, monkeypatch):
+    monkeypatch.setattr(pools, "BLOCK_DRAWS", 3)
+    dice = random.Random(6)
+    for _ in range(400):
+        room, budgets = dice.choice([None, -2, 9, 40]), {None: None, "K1": 8, "K2": 50, "K9": None}
+        contracts = dice.choices(dice.sample(list(budgets), dice.randint(1, 4)), k=30)
+        draws = [
+            ("a", turn, dice.randint(-3, 6), room, contract, dice.randint(-3, 6), budgets[contract])
+            for turn, contract in enumerate(contracts)
+        ]
+        assert settled_in_blocks(draws) == one_by_one(draws)
 
 
 def test_many_contract_codes_and_huge_amounts_are_folded_exactly(many_slices):
