@@ -40,6 +40,11 @@ def present(*values: Column) -> Column:
     return F.array_compact(F.array(*values))
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even if it is used for each entry of a list."""
+    return F.transform(F.array(value), lambda computed: body(computed))[0]
+
+
 def only_fields(records: str, *fields: str) -> Column:
     """A list of structs cut down to some fields, so that a scan reads only those."""
     return F.arrays_zip(*[F.col(f"{records}.{field}").alias(field) for field in fields])

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from fareledger.catalog import jobs
+from fareledger.operators.variables import record_variables
+from fareledger.sources.tables import Tables
 
 
 @pytest.fixture
@@ -44,3 +46,10 @@ def test_filters_reach_the_scan_and_bulky_columns_stay_unread(plan, name):
 @pytest.mark.parametrize("name", ["air_items", "ticket_eligibility", "rule_fee_tender"])
 def test_tickets_are_shuffled_once(plan, name):
     assert len(re.findall(r"\d\) Exchange\nInput.*ticket_id", plan(name))) == 1
+
+
+def test_a_record_is_split_once_and_its_variables_need_no_shuffle(crowded, small_data, capsys):
+    tables = Tables(crowded, small_data)
+    record_variables(tables.bookings, tables.master_data).explain()
+    text = capsys.readouterr().out
+    assert (text.count("split("), text.count("FileScan"), text.count("hashpartitioning")) == (1, 1, 0)

@@ -248,6 +248,7 @@ def test_a_code_list_is_broadcast_only_while_it_is_small(crowded, small_data, ca
         ("invoice_per_ticket", NO_BROADCASTS),
         ("ticket_rule_match", NO_BROADCASTS),
         ("booking_quarantine", NO_BROADCASTS),
+        ("booking_variables", NO_BROADCASTS),
         ("ticket_lines", ALWAYS_PREFILTER),
         ("item_charges", ALWAYS_PREFILTER),
         ("invoice_totals", ALWAYS_PREFILTER),
