@@ -1,7 +1,7 @@
 """Client accounts: finding a row's account and reading its terms.
 
-Accounts grow with the business, so they are never broadcast by hint. A large client skews these
-joins; both sides come straight from a shuffle, which lets adaptive execution split it.
+Accounts grow with the business, so they are never broadcast as a whole. A large client, or a blank
+code, would crowd one task of a shuffle; only the accounts of such codes are broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from fareledger.functions.columns import ColumnOrName, col, named
 from fareledger.functions.lists import first_where
 from fareledger.functions.money import BIG_MONEY, or_zero
 from fareledger.functions.text import as_code, or_empty, unless_blank
+from fareledger.operators.scale.hot_keys import heavy_hitters, split_left_join
 
 _CONTACT_FIELDS = ("address", "city", "phone", "email")
 _PREFIXED = {name: f"account_{name}" for name in ("name", "seller", *_CONTACT_FIELDS)}
@@ -21,15 +22,16 @@ def with_account(rows: DataFrame, accounts: DataFrame, code: ColumnOrName = "cli
 
     Fields that bookings have too get the prefix ``account_``.
     """
-    renamed = accounts.withColumnsRenamed({"client": "account", **_PREFIXED})
-    return rows.join(renamed, col(code) == F.col("account"), "left")
+    return _joined(rows, col(code), _prefixed(accounts), heavy_hitters(rows, col(code), accounts))
 
 
 def with_matched_account(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the account that a booking names as its client or, failing that, as its tax id."""
-    codes = accounts.select(F.col("client").alias("_named"))
-    tried = bookings.join(codes, as_code("client") == F.col("_named"), "left")
-    matched = with_account(tried, accounts, F.coalesce("_named", as_code("client_tax_id")))
+    client, tax_id = as_code("client"), as_code("client_tax_id")
+    hot = heavy_hitters(bookings, F.explode(F.array(client, tax_id)), accounts)
+    tried = _joined(bookings, client, accounts.select(*named(account="client")), hot)
+    tried = tried.withColumnRenamed("account", "_named")
+    matched = _joined(tried, F.coalesce("_named", tax_id), _prefixed(accounts), hot)
     matched_by = (
         F.when(F.col("_named").isNotNull(), "code")
         .when(F.col("account").isNotNull(), "tax_id")
@@ -41,7 +43,10 @@ def with_matched_account(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
 def with_client_snapshot(invoices: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the name and contact fields that the invoice's ``account`` has at this moment."""
     snapshot = accounts.select(*named(account="client", client_name="name"), *_CONTACT_FIELDS)
-    return invoices.join(snapshot, "account", "left")
+    code = F.col("_client")
+    rows = invoices.withColumnRenamed("account", "_client")
+    rows = _joined(rows, code, snapshot, heavy_hitters(rows, code, accounts))
+    return rows.drop("account").withColumnRenamed("_client", "account")
 
 
 def contact_details() -> dict[str, Column]:
@@ -73,3 +78,13 @@ def contract_budgets(accounts: DataFrame) -> DataFrame:
     listed = accounts.select("client", F.posexplode("contracts").alias("place", "entry"))
     contracts = listed.groupBy(*named(account="client", contract="entry.code"))
     return contracts.agg(or_zero(F.min_by("entry.remaining", "place")).alias("budget"))
+
+
+def _prefixed(accounts: DataFrame) -> DataFrame:
+    return accounts.withColumnsRenamed({"client": "account", **_PREFIXED})
+
+
+def _joined(rows: DataFrame, code: Column, accounts: DataFrame, hot_codes: list) -> DataFrame:
+    if hot_codes:
+        return split_left_join(rows, code, accounts, "account", hot_codes)
+    return rows.join(accounts, code == F.col("account"), "left")

@@ -10,3 +10,9 @@ def source_bytes(rows: DataFrame) -> int:
     """
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(scans.apply(place).computeStats().sizeInBytes() for place in range(scans.size()))
+
+
+def broadcast_unasked(rows: DataFrame) -> bool:
+    """Whether the rows come from so little data that the session broadcasts them by itself."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return source_bytes(rows) <= settings.autoBroadcastJoinThreshold()
