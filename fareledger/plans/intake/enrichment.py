@@ -47,7 +47,7 @@ def header_dimensions(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS
 ) -> DataFrame:
     """Per queued locator, from its first booking: office, unit, sale type and fee cost centre."""
-    tables = Tables(spark, data_dir)
+    tables = items.queued_tables(spark, data_dir, config)
     header = F.struct("booking_id", "branch", "implant", "agent", "department", "cost_center")
     locators = items.queued_bookings(tables, config).groupBy("locator")
     headers = locators.agg(F.min(header).alias("first")).select("locator", "first.*")
@@ -66,7 +66,7 @@ def header_dimensions(
 
 def air_items(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
     """The billing attributes of pending tickets: text, supplied admin fee and accounting tags."""
-    return items.pending_tickets(Tables(spark, data_dir), config).select(
+    return items.pending_tickets(items.queued_tables(spark, data_dir, config), config).select(
         "ticket_id",
         *named(
             description=attributes.ticket_description(),

@@ -11,17 +11,16 @@ from fareledger.functions.text import or_empty
 from fareledger.operators.charges import signed, with_charge_kind
 from fareledger.operators.codes import with_master
 from fareledger.operators.fees import booking_fees
-from fareledger.operators.items import queued_bookings, with_booking
+from fareledger.operators.items import queued_bookings, queued_tables, with_booking
 from fareledger.operators.payments import with_known_method
 from fareledger.operators.queue import waiting_bookings
-from fareledger.sources.tables import Tables
 
 _OWNER = ["booking_id", "ticket_id", "service_id", "seq"]
 
 
 def segment_feed(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
     """The flight segments of queued bookings, with missing texts as '' and amounts as 0."""
-    tables = Tables(spark, data_dir)
+    tables = queued_tables(spark, data_dir, config)
     waiting = waiting_bookings(tables.billing_queue, config)
     segments = with_booking(tables.flight_segments, waiting, "left_semi")
     texts = "cabin departure_time arrival_time terminal carrier fare_basis flight".split()
@@ -36,13 +35,13 @@ def segment_feed(spark: SparkSession, data_dir: str, config: BillingConfig = DEF
 
 def fee_feed(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
     """The supplied fees of queued bookings, with ticket numbers rid of their airline prefix."""
-    fees = booking_fees(queued_bookings(Tables(spark, data_dir), config))
+    fees = booking_fees(queued_bookings(queued_tables(spark, data_dir, config), config))
     return fees.withColumn("description", or_empty("description"))
 
 
 def charge_feed(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
     """The supplied charges of queued bookings, with discounts and withholdings negated."""
-    tables = Tables(spark, data_dir)
+    tables = queued_tables(spark, data_dir, config)
     charges = with_booking(tables.booking_charges, queued_bookings(tables, config), "left_semi")
     return signed(with_charge_kind(charges)).select(
         "charge_id",
@@ -57,7 +56,7 @@ def charge_feed(spark: SparkSession, data_dir: str, config: BillingConfig = DEFA
 
 def payment_feed(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
     """The supplied payments of queued bookings that use a known method, card numbers masked."""
-    tables = Tables(spark, data_dir)
+    tables = queued_tables(spark, data_dir, config)
     payments = with_known_method(tables.booking_payments, tables.master_data)
     payments = with_booking(payments, queued_bookings(tables, config), "left_semi")
     payments = with_master(payments, "card.card_type", tables.master_data, "CARD", known="code")

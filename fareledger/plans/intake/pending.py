@@ -35,7 +35,7 @@ def pending_items(
 
     ``config.branches`` and ``config.implants`` narrow the queue to some offices.
     """
-    pending = items.pending_items(Tables(spark, data_dir), config)
+    pending = items.pending_items(items.queued_tables(spark, data_dir, config), config)
     return attributes.classified(pending, config).select(
         *ITEM_KEY,
         "booking_id",
@@ -55,7 +55,7 @@ def pending_quote_items(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS
 ) -> DataFrame:
     """The unbilled car rentals and hotel stays of queued bookings, ready to be put on a quote."""
-    tables = Tables(spark, data_dir)
+    tables = items.queued_tables(spark, data_dir, config)
     master = tables.master_data
     services = items.pending_services(tables, config)
     services = with_master(services, "stay.hotel", master, "HOTEL", hotel_provider="provider")
@@ -162,7 +162,7 @@ def invoice_per_ticket(
     spark: SparkSession, data_dir: str, config: BillingConfig = PER_TICKET
 ) -> DataFrame:
     """The invoice key of each pending item when every ticket gets an invoice of its own."""
-    pending = items.pending_items(Tables(spark, data_dir), config)
+    pending = items.pending_items(items.queued_tables(spark, data_dir, config), config)
     pending = checkpointed(pending.select(*ITEM_KEY, "booking_id", "locator", "client_code"))
     return with_invoice_keys(pending, config).select(*ITEM_KEY, "booking_id", "invoice_key")
 
@@ -171,7 +171,7 @@ def invoice_totals(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS
 ) -> DataFrame:
     """A preview of the next cycle: the invoices it would attempt, and their totals before fees."""
-    pending = items.pending_items(Tables(spark, data_dir), config)
+    pending = items.pending_items(items.queued_tables(spark, data_dir, config), config)
     return invoices_of(with_invoice_keys(pending, config), config).select(
         "invoice_key", "booking_id", "item_count", "total", "currency", "mixed_currencies"
     )

@@ -7,7 +7,7 @@ from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.text import or_empty
 from fareledger.operators import trips
 from fareledger.operators.carriers import ticket_carriers
-from fareledger.operators.items import booking_context, maybe_queued, queued_bookings, with_booking
+from fareledger.operators.items import booking_context, maybe_queued, queued_bookings, queued_tables, with_booking
 from fareledger.sources.tables import Tables
 
 
@@ -22,10 +22,10 @@ def route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_path(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
     """For each unused ticket of a queued booking, the carriers that fly its route, in order."""
-    tables = Tables(spark, data_dir)
+    tables = queued_tables(spark, data_dir, config)
     unused = maybe_queued(tables.tickets.where("used = false"), tables, config)
     segments = maybe_queued(tables.flight_segments, tables, config)
-    return ticket_carriers(unused, queued_bookings(tables, config), segments).drop("cabins")
+    return ticket_carriers(unused, queued_bookings(tables, config), segments)
 
 
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareledger.config import DEFAULTS, BillingConfig
-from fareledger.operators.items import ITEM_KEY, all_items, queued_bookings
+from fareledger.operators.items import ITEM_KEY, all_items, queued_bookings, queued_tables
 from fareledger.operators.variables import record_variables, supplied_variables
 from fareledger.sources.tables import Tables
 
@@ -12,7 +12,7 @@ def booking_variables(
     spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS
 ) -> DataFrame:
     """The variables of queued bookings, cut from their raw records or built by formula."""
-    tables = Tables(spark, data_dir)
+    tables = queued_tables(spark, data_dir, config)
     return record_variables(queued_bookings(tables, config), tables.master_data)
 
 
