@@ -10,7 +10,9 @@ from pathlib import Path
 from fareledger.catalog import Job, jobs
 from fareledger.config import DEFAULTS, with_settings
 from fareledger.session import build_session
-from fareledger.streaming.billing import POLL_SECONDS, start_billing
+from fareledger.streaming.billing import start_billing
+from fareledger.streaming.late_parts import start_late_parts
+from fareledger.streaming.replay import POLL_SECONDS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,15 +25,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:26} {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = start_billing if options.command == "follow" else catalog[options.job]
+    if options.command == "follow":
+        job = start_late_parts if options.by_item else start_billing
+    else:
+        job = catalog[options.job]
     try:
         keywords = _keywords_for(job, options)
     except ValueError as mistake:
         parser.error(str(mistake))
     spark = build_session(options.master)
     if options.command == "follow":
-        keywords |= {"poll_seconds": options.poll_seconds, "priced": options.priced}
-        job(spark, options.data, **keywords).awaitTermination()
+        keywords |= {"priced": True} if options.priced else {}
+        job(spark, options.data, poll_seconds=options.poll_seconds, **keywords).awaitTermination()
     elif options.result:
         job(spark, options.data, **keywords).write.parquet(options.result)
     else:
@@ -57,7 +62,9 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", parents=[shared], help="bill bookings as they arrive")
     follow.add_argument("--out", required=True, help="store for invoices, log and counters")
     follow.add_argument("--poll-seconds", type=int, default=POLL_SECONDS)
-    follow.add_argument("--priced", action="store_true", help="run a whole cycle on each batch")
+    mode = follow.add_mutually_exclusive_group()
+    mode.add_argument("--priced", action="store_true", help="run a whole cycle on each batch")
+    mode.add_argument("--by-item", action="store_true", help="also bill items that come later")
     return parser
 
 

@@ -1,7 +1,7 @@
 """The always-on invoicing job: bookings are billed as they reach the queue, exactly once.
 
-A queue row can arrive before its booking or tickets do. It then waits in the store's ``queue`` and
-is tried again with later batches. Rows that are not worth another try go to ``parked``.
+A queue row that has nothing to bill yet is parked. The stream also follows the tables that hold the
+parts of bookings, and a new row in any of them wakes the parked rows of its booking.
 """
 
 from collections.abc import Callable
@@ -10,20 +10,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.operators.queue import for_offices
-from fareledger.operators.retries import with_retries
+from fareledger.operators.retries import with_woken
 from fareledger.plans.invoicing.cycle_steps import Cycle
 from fareledger.plans.invoicing.increments import bill_arrivals
-from fareledger.sources.schemas import BILLING_QUEUE
 from fareledger.sources.scratch import staged
-from fareledger.sources.store import Store
-from fareledger.sources.tables import Tables, table_path
-from fareledger.streaming.replay import Replay, with_checkpoint
+from fareledger.sources.tables import BOOKING_PARTS, Tables
+from fareledger.streaming.replay import POLL_SECONDS, Replay
 
-POLL_SECONDS = 5
+_TICKET_PARTS = ("bookings", "tickets", "flight_segments")
 
 
 def start_billing(
@@ -35,17 +33,14 @@ def start_billing(
     clock: Callable[[], datetime] = datetime.now,
     priced: bool = False,
 ) -> StreamingQuery:
-    """Poll the queue's folder for new files and bill them, until the returned query is stopped.
+    """Poll the tables' folders for new files and bill, until the returned query is stopped.
 
     Starting again with the same ``out_dir`` resumes without billing twice or skipping a number.
     Each batch takes its run time from the ``clock``. By default it adds one invoice per booking to
     the ``ledger``; if ``priced``, it is a whole billing cycle with services, fees and charges.
     """
-    store = Store(spark, out_dir)
-    queue = spark.readStream.schema(BILLING_QUEUE).parquet(table_path(data_dir, "billing_queue"))
-    writer = queue.writeStream.foreachBatch(_biller(spark, data_dir, store, config, clock, priced))
-    writer = with_checkpoint(writer, store, "billing")
-    return writer.trigger(processingTime=f"{poll_seconds} seconds").start()
+    replay = Replay(spark, data_dir, out_dir, poll_seconds)
+    return replay.start(_billing(spark, data_dir, replay, config, clock, priced), "billing")
 
 
 def billing_stream(
@@ -57,8 +52,7 @@ def billing_stream(
     """Bill all that the queue stream holds by now, and return each booking's latest outcome."""
     replay = Replay(spark, data_dir, out_dir)
     store = replay.store
-    bill = _biller(spark, data_dir, store, config, lambda: config.run_at)
-    replay.run(replay.table("billing_queue").writeStream.foreachBatch(bill), "billing")
+    replay.run(_billing(spark, data_dir, replay, config, lambda: config.run_at), "billing")
     if not store.has_table("ledger"):
         tables = Tables(spark, data_dir)
         bill_arrivals(tables.billing_queue.limit(0), tables, store, 0, config)
@@ -67,22 +61,33 @@ def billing_stream(
     return bookings.agg(F.max_by(outcome, "cycle").alias("latest")).select("booking_id", "latest.*")
 
 
-def _biller(
+def _billing(
     spark: SparkSession,
     data_dir: str,
-    store: Store,
+    replay: Replay,
     config: BillingConfig,
     clock: Callable[[], datetime],
     priced: bool = False,
-) -> Callable[[DataFrame, int], None]:
-    def bill(arrivals: DataFrame, number: int) -> None:
+) -> DataStreamWriter:
+    """The queue's rows, and the booking of every new part, on their way to be billed."""
+    store = replay.store
+    stream = replay.table("billing_queue").withColumn("is_queue_row", F.lit(True))
+    # A run that cannot be resumed sees all parts from its first batch on.
+    if replay.resumable:
+        for part in replay.tables(*BOOKING_PARTS if priced else _TICKET_PARTS, in_batches=False):
+            stream = stream.unionByName(part.select("booking_id"), allowMissingColumns=True)
+
+    def bill(news: DataFrame, number: int) -> None:
+        replay.redeliver()
         # Opening the tables anew lets each batch see the master data as it is then.
         tables, now = Tables(spark, data_dir), replace(config, run_at=clock())
-        arrivals = with_retries(for_offices(arrivals, now), store, now)
+        tried = staged(with_woken(for_offices(news.where("is_queue_row"), now), news, store))
+        if tried.isEmpty():
+            return
         if priced:
-            tables = tables.replace(billing_queue=staged(arrivals))
+            tables = tables.replace(billing_queue=tried)
             Cycle(tables, store, now, f"streamed cycle {number + 1}").bill_priced(park=True)
         else:
-            bill_arrivals(arrivals, tables, store, number + 1, now, keep_queue=True)
+            bill_arrivals(tried, tables, store, number + 1, now, park=True)
 
-    return bill
+    return stream.writeStream.foreachBatch(bill)

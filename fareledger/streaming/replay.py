@@ -10,17 +10,24 @@ import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fareledger.sources.background import background
 from fareledger.sources.folders import Folder
+from fareledger.sources.ranges import FIRST, LAST
 from fareledger.sources.schemas import SCHEMAS
 from fareledger.sources.store import Store
 from fareledger.sources.tables import table_path
 
 BATCHES = 3
+POLL_SECONDS = 5
+
+# Left to itself, Spark ignores a new file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -39,16 +46,26 @@ _STARTING = threading.Lock()
 
 
 class Replay:
-    """One run of a stream over the files that it has not read yet."""
+    """One run of a stream over the files that it has not read yet.
+
+    With ``poll_seconds``, the run goes on looking for new files until it is stopped.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None,
+        poll_seconds: int | None = None,
+    ) -> None:
         self.store = Store(spark, out_dir)
-        self._spark, self._data_dir = spark, data_dir
-        self._resumable = out_dir is not None
-        self._input_bytes = 0
+        self.resumable = out_dir is not None
+        self._spark, self._data_dir, self._poll_seconds = spark, data_dir, poll_seconds
+        self._input_bytes: dict[str, int] = {}
+        self._delivered_as_of: dict[str, tuple[int, int]] = {}
 
-    def table(self, name: str) -> DataFrame:
-        """A table as a stream that works off its backlog in a few micro-batches.
+    def table(self, name: str, in_batches: bool = True) -> DataFrame:
+        """A table as a stream. Unless it is polled, it works off its backlog ``in_batches``.
 
         A folder is read in place, file by file. A table that is one file cannot be, so it is first
         delivered to the store in several, and each later run delivers the rows that it has gained
@@ -56,19 +73,40 @@ class Replay:
         """
         folder = table_path(self._data_dir, name)
         source, files = Folder(self._spark, folder), self._read(name, folder).inputFiles()
-        self._input_bytes += source.size()
-        if len(files) < BATCHES and not (self._resumable and source.is_folder()):
-            folder = self._delivered(name, folder)
+        self._input_bytes[name] = source.size()
+        if len(files) < BATCHES and not (self.resumable and source.is_folder()):
+            folder = self._delivered(name)
             files = self._read(name, folder).inputFiles()
-        files_per_batch = max(1, math.ceil(len(files) / BATCHES))
-        reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.schema(SCHEMAS[name]).parquet(folder)
+        reader = self._spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
+        if in_batches and self._poll_seconds is None:
+            reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(len(files) / BATCHES)))
+        return reader.parquet(folder).drop(FIRST, LAST)
+
+    def tables(self, *names: str, in_batches: bool = True) -> list[DataFrame]:
+        """Several tables as streams, delivered side by side."""
+        with background(self._spark) as start:
+            opening = [start(partial(self.table, name, in_batches)) for name in names]
+        return [stream.result() for stream in opening]
+
+    def redeliver(self) -> None:
+        """Deliver the new rows of the one-file tables that were replaced during this run."""
+        for name, version in list(self._delivered_as_of.items()):
+            if Folder(self._spark, table_path(self._data_dir, name)).version() != version:
+                self._delivered(name)
+
+    def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """Start the stream, with its checkpoint in the store's folder."""
+        writer = writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{name}")
+        if self._poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self._poll_seconds} seconds")
+        with _STARTING, _settings(self._spark, self._state_settings()):
+            return writer.start()
 
     def run(self, writer: DataStreamWriter, name: str) -> None:
         """Run the stream until it has caught up."""
-        with _STARTING, _settings(self._spark, self._state_settings()):
-            query = with_checkpoint(writer, self.store, name).trigger(availableNow=True).start()
-        query.awaitTermination()
+        self.start(writer, name).awaitTermination()
 
     def upsert(
         self,
@@ -93,9 +131,10 @@ class Replay:
     def _read(self, name: str, path: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    def _delivered(self, name: str, path: str) -> str:
+    def _delivered(self, name: str) -> str:
         """Append the rows that the store's copy lacks. That also mends a stopped delivery."""
-        root = f"{self.store.root}/deliveries"
+        root, path = f"{self.store.root}/deliveries", table_path(self._data_dir, name)
+        self._delivered_as_of[name] = Folder(self._spark, path).version()
         copy, rows = f"{root}/{name}", self._read(name, path)
         first_time = not Folder(self._spark, root).has(name)
         if not first_time:
@@ -112,19 +151,15 @@ class Replay:
         cannot gets only as many as its input fills.
         """
         partitions = int(self._spark.conf.get(_PARTITIONS))
-        if not self._resumable:
-            filled = self._input_bytes // _LEAST_BYTES_PER_PARTITION
+        input_bytes = sum(self._input_bytes.values())
+        if not self.resumable:
+            filled = input_bytes // _LEAST_BYTES_PER_PARTITION
             partitions = min(partitions, self._spark.sparkContext.defaultParallelism, filled)
-        partitions = max(partitions, self._input_bytes // _MOST_BYTES_PER_PARTITION, 2)
+        partitions = max(partitions, input_bytes // _MOST_BYTES_PER_PARTITION, 2)
         own_store = self._spark.conf.get(_STATE_STORE, None) is not None
         return {_PARTITIONS: str(partitions), **({} if own_store else _STATE_ON_DISK)}
 
 
-def with_checkpoint(writer: DataStreamWriter, store: Store, name: str) -> DataStreamWriter:
-    """The writer with its checkpoint in the store's folder."""
-    return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
-
-
 def distinct_rows(stream: DataFrame) -> DataFrame:
     """Each row of a stream once, however late its copies come.
 
