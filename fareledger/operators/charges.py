@@ -176,12 +176,12 @@ def _with_sides(charges: DataFrame, code: Column, is_own_vat: Column) -> DataFra
     parent = F.when(base != 0, sides(parent_code, base))
     return (
         charges.withColumn("_surcharge", surcharge)
-        .withColumn("_surcharge_cash", _cash_like_fare(F.col("_surcharge")))
+        .withColumn("_surcharge_cash", cash_like_fare(F.col("_surcharge")))
         .withColumns({"cash": own.cash, "credit": own.credit, "parent": parent})
     )
 
 
-def _cash_like_fare(amount: Column) -> Column:
+def cash_like_fare(amount: Column) -> Column:
     """The cash side of an amount. Without a fare, it follows the VAT as a whole."""
     fare, fare_cash = F.col("fare"), or_zero("fare_cash")
     # Most fares are paid wholly one way, which spares the costly decimal division.

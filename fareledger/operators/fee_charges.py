@@ -31,19 +31,28 @@ def listed_charges(
     The fees need their ``concept``, ``fee``, ``account`` and ``scope``, and are read twice. Taxes
     left at zero are derived where the concept asks for it, and the VAT of an admin fee always.
     """
-    fees = fees.withColumn("terms", F.struct("concept", "account"))
-    rows = join_many_to_one(fees, _schedules(fees, tables, config), "terms", "left")
+    rows = with_listed_entries(fees, tables, config)
     rows = with_master(rows, "concept", tables.master_data, "CONCEPT", flag="auto_calculate")
     own = F.array(_own_charge(FARE, F.col("fee")), _own_charge(OTHER, money(0)))
-    rows = rows.withColumns({"charges": F.concat(own, entries("scheduled")), "vat": _vat(config)})
+    rows = rows.withColumn("charges", F.concat(own, "scheduled"))
 
     automatic = holds("flag") | F.lit(config.auto_calculate)
     others = F.transform("charges", lambda charge: _derived(charge, automatic, config))
-    vat = _derived(F.col("vat"), automatic | _is_admin_fee(), config)
+    vat = _derived(F.col("open_vat"), automatic | _is_admin_fee(), config)
     listed = rows.select(*keep, as_rows(F.array_append(others, vat)))
     return listed.select(*keep, "code", "kind", "rate", "amount")
 
 
+def with_listed_entries(lines: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
+    """Add each line's one ``open_vat``, and its ``scheduled`` entries beyond value and VAT.
+
+    The lines need their ``concept``, ``account`` and ``scope``, and are read twice.
+    """
+    lines = lines.withColumn("terms", F.struct("concept", "account"))
+    rows = join_many_to_one(lines, _schedules(lines, tables, config), "terms", "left")
+    return rows.withColumns({"scheduled": entries("scheduled"), "open_vat": _vat(config)})
+
+
 def _schedules(fees: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
     """Per set of ``terms``: the entries beyond a fee's own, and the highest reduced VAT rate."""
     wanted = fees.select("terms").distinct().withColumn("concept", F.col("terms.concept"))

@@ -128,6 +128,7 @@ def fee_charges(spark: SparkSession, data_dir: str, config: BillingConfig = DEFA
 
 
 def _fees_of_queued_tickets(tables: Tables, config: BillingConfig, *keep: str) -> DataFrame:
+    tables = items.for_queue(tables, config)
     bookings = items.queued_bookings(tables, config)
     bookings = items.with_queued_trip(bookings, tables, config, tables.master_data)
     bookings = with_account(bookings, tables.client_accounts, "client_code")
