@@ -108,9 +108,6 @@ class BillingConfig:
     require_card_authorization: bool = True
     vat_tolerance: Decimal | None = Decimal(2)
 
-    # A stream retries a booking whose parts have not all arrived for this long, then parks it.
-    retry_days: int = 60
-
     # Documents.
     store_flights: bool = False
     fiscal_numbers: bool = False

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.config import BillingConfig
-from fareledger.functions.columns import holds, record
+from fareledger.functions.columns import holds, named, record
 from fareledger.functions.lists import entries, last_where, length_of, only_fields, present
 from fareledger.functions.money import list_total, money
 from fareledger.functions.text import first_non_blank, split_trimmed, unless_blank
 from fareledger.operators.codes import with_master, with_office
+from fareledger.operators.scale.joins import join_many_to_one
 
 TICKET_LINE, ADMIN_FEE_LINE, SERVICE_LINE = "ticket", "admin_fee", "service"
 LINE_KINDS = (TICKET_LINE, ADMIN_FEE_LINE, SERVICE_LINE)
@@ -115,3 +116,14 @@ def packed_links(drafts: DataFrame) -> DataFrame:
 
     both = F.concat(links("rebill", "rebills"), links("quote", "quotes"))
     return drafts.select("request_id", F.inline(both))
+
+
+def with_replaced(drafts: DataFrame) -> DataFrame:
+    """Mark as ``replaced`` the drafts that another one re-bills."""
+    links = drafts.select("request_id", F.explode(split_trimmed("rebills", ",")).alias("doc_ref"))
+    askers = links.groupBy("doc_ref").agg(
+        *named(_first=F.min("request_id"), _last=F.max("request_id"))
+    )
+    by_another = (F.col("_first") != F.col("request_id")) | (F.col("_last") != F.col("request_id"))
+    marked = join_many_to_one(drafts, askers, "doc_ref", "left")
+    return marked.select(*drafts.columns, holds(by_another).alias("replaced"))

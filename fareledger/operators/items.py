@@ -1,6 +1,6 @@
 """Items, the tickets and services of a booking: which of them are ready to bill."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.config import BillingConfig
@@ -9,7 +9,8 @@ from fareledger.functions.lists import present
 from fareledger.functions.text import as_code
 from fareledger.operators.accounts import opted_out, with_matched_account
 from fareledger.operators.codes import with_master
-from fareledger.operators.queue import waiting_bookings
+from fareledger.operators.queue import for_offices, waiting_bookings
+from fareledger.operators.scale.hot_keys import heavy_hitters, split_left_join
 from fareledger.operators.scale.joins import join_many_to_one, prefiltered
 from fareledger.operators.trips import with_trip
 from fareledger.sources.tables import Tables
@@ -66,8 +67,26 @@ def with_booking(items: DataFrame, bookings: DataFrame, how: str = "inner") -> D
     """Join items to their booking.
 
     Gather all that is known per booking first: then the items, the largest table, move only once.
+    Those of a very large booking are spread over all tasks.
     """
-    return join_many_to_one(items, bookings, "booking_id", how)
+    key = F.col("booking_id")
+    hot = heavy_hitters(items, key, bookings)
+    if not hot:
+        return join_many_to_one(items, bookings, "booking_id", how)
+    bookings = bookings.withColumnRenamed("booking_id", "_booked")
+    rows = split_left_join(items, key, bookings, "_booked", hot)
+    rows = rows if how == "left" else rows.where("_booked is not null")
+    return rows.select(items.columns) if how == "left_semi" else rows.drop("_booked")
+
+
+def for_queue(tables: Tables, config: BillingConfig) -> Tables:
+    """The tables for a job on queued bookings: large ones are read only in their id ranges."""
+    return tables.for_bookings(for_offices(tables.billing_queue, config))
+
+
+def queued_tables(spark: SparkSession, data_dir: str, config: BillingConfig) -> Tables:
+    """A folder's tables :func:`for_queue`."""
+    return for_queue(Tables(spark, data_dir), config)
 
 
 def queued_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
@@ -108,10 +127,17 @@ def pending_items(
     With ``master``, the trip also says whether it is exempt from VAT.
     """
     bookings = with_queued_trip(queued_bookings(tables, config), tables, config, master)
+    candidates = maybe_queued(unbilled(all_items(tables)), tables, config)
+    return billable(candidates, bookings, tables, config)
+
+
+def billable(
+    candidates: DataFrame, bookings: DataFrame, tables: Tables, config: BillingConfig
+) -> DataFrame:
+    """The items that their booking, which needs its ``segment_count``, allows to be billed."""
     bookings = _with_system_switch(_of_served_clients(bookings, tables, config), tables)
     bills_services = F.col("system_enabled") & F.lit(not config.quote_mode)
     allowed = F.when(is_air(), _bills_tickets()).otherwise(bills_services)
-    candidates = maybe_queued(unbilled(all_items(tables)), tables, config)
     return with_booking(candidates, bookings).where(allowed)
 
 

@@ -53,15 +53,6 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if pays else rows
 
 
-def within_range(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` lies in the range that it has in ``wanted``.
-
-    Ids grow with time, so the scan can skip the files of old batches by their statistics.
-    """
-    lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
-    return history.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
-
-
 def join_many_to_one(
     many: DataFrame, one: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

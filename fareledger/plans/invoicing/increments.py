@@ -17,15 +17,18 @@ from fareledger.operators.checks import is_issued
 from fareledger.operators.invoices import log_rows
 from fareledger.operators.limits import with_limits_applied, without_contracts
 from fareledger.operators.offices import with_default_branch, with_numbering_office
-from fareledger.operators.queue import without
-from fareledger.operators.retries import sorted_out
-from fareledger.operators.scale.joins import join_many_to_one, within_range
+from fareledger.operators.retries import write_parking
+from fareledger.operators.scale.joins import join_many_to_one
+from fareledger.sources.ranges import IdRanges
 from fareledger.sources.scratch import checkpointed
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables
 
 CLOSING_TIMES = (datetime(2025, 1, 1), datetime(2025, 4, 1))
 
+# Balances have no id to be filed by, so they are merged once this many batches have written some.
+_MAX_BALANCE_VERSIONS = 8
+
 _INVOICE = """booking_id locator account branch office agent ticket_count total credit violations
     status""".split()
 
@@ -62,21 +65,25 @@ def bill_arrivals(
     cycle: int,
     config: BillingConfig,
     check_credit: bool = False,
-    keep_queue: bool = False,
+    park: bool = False,
 ) -> None:
     """Bill the tickets of each arriving booking that has no invoice yet, as one batch of the store.
 
     The batch appends every attempt to the ``ledger`` and the ``log``, and advances the ``counters``
-    and, with ``check_credit``, the clients' ``balances``. With ``keep_queue``, the arrivals that
-    had nothing to bill go to the ``queue`` or are ``parked``. A finished cycle is left as it is.
+    and, with ``check_credit``, the clients' ``balances``. With ``park``, the arrivals that had
+    nothing to bill are ``parked``. A finished cycle is left as it is.
+
+    Issued bookings go to the index ``billed``. Of it and of the large input tables, a batch reads
+    only the id ranges of its arrivals, so its cost does not grow with the history.
     """
     name = f"increment {cycle}"
     if store.has_batch(name):
         return
-    tables = tables.replace(billing_queue=arrivals)
+    if store.versions("balances") >= _MAX_BALANCE_VERSIONS:
+        store.compact("balances", ["account"])
     offices = numbering.with_stored_counters(tables.offices, store)
 
-    drafts = _booking_invoices(tables, store, config)
+    drafts = _booking_invoices(_not_invoiced(arrivals, tables, store, config), config)
     drafts = _within_credit(drafts, store) if check_credit else drafts.drop("profile")
     numbered = numbering.with_invoice_numbers(
         checkpointed(drafts), offices, ["booking_id"], is_issued()
@@ -85,29 +92,40 @@ def bill_arrivals(
         numbering.with_counted_number(numbered).withColumn("cycle", F.lit(cycle))
     )
 
-    written = {
-        "ledger": outcomes.drop("counted", "balance"),
-        "log": log_rows(outcomes, arrivals, "cycle", local_time(config.run_at)),
-        "counters": numbering.advanced_counters(offices, outcomes),
-    }
-    if check_credit:
-        accounts = outcomes.where(is_issued() & F.col("account").isNotNull()).groupBy("account")
-        closing = (F.max("balance") + total("credit")).cast(BIG_MONEY)
-        written["balances"] = accounts.agg(closing.alias("balance"))
-    if keep_queue:
-        left_over = without(arrivals, outcomes.select("booking_id"))
-        written |= sorted_out(left_over, items.ticket_items(tables.tickets), tables, config)
-    store.commit(name, **written)
-
-
-def _invoiced(tables: Tables, store: Store, config: BillingConfig) -> DataFrame:
-    ledger = within_range(store.read("ledger"), tables.billing_queue, "booking_id")
-    issued = ledger.where(is_issued()).select("booking_id")
-    return items.maybe_queued(issued, tables, config)
-
-
-def _booking_invoices(tables: Tables, store: Store, config: BillingConfig) -> DataFrame:
-    """A checked invoice for the pending tickets of each queued booking that has none yet."""
+    issued = outcomes.where(is_issued())
+    with store.batch(name) as batch:
+        batch.write(
+            ledger=outcomes.drop("counted", "balance"),
+            log=log_rows(outcomes, arrivals, "cycle", local_time(config.run_at)),
+            counters=numbering.advanced_counters(offices, outcomes),
+        )
+        batch.file_by("booking_id", billed=issued.select("booking_id"))
+        if check_credit:
+            closing = (F.max("balance") + total("credit")).cast(BIG_MONEY).alias("balance")
+            batch.write(balances=issued.dropna(subset="account").groupBy("account").agg(closing))
+        if park:
+            write_parking(batch, arrivals, outcomes)
+
+
+def _not_invoiced(
+    arrivals: DataFrame, tables: Tables, store: Store, config: BillingConfig
+) -> Tables:
+    """The tables for billing the arrivals, without the bookings that have an invoice."""
+    tables = items.for_queue(tables.replace(billing_queue=arrivals), config)
+    if not store.has_table("ledger"):
+        return tables
+    if not store.has_table("billed"):
+        issued = store.read("ledger").where(is_issued())
+        with store.batch() as batch:
+            batch.file_by("booking_id", billed=issued.select("booking_id"))
+    ranges = IdRanges.of(arrivals, "booking_id")
+    tables = tables.for_bookings(ranges)
+    billed = store.lookup("billed", ranges)
+    return tables.replace(bookings=tables.bookings.join(billed, "booking_id", "left_anti"))
+
+
+def _booking_invoices(tables: Tables, config: BillingConfig) -> DataFrame:
+    """A checked invoice for the pending tickets of each queued booking."""
     sums = named(
         ticket_count=F.count("*"),
         total=money(total(item_total())),
@@ -115,8 +133,6 @@ def _booking_invoices(tables: Tables, store: Store, config: BillingConfig) -> Da
     )
     tickets = items.maybe_queued(items.unbilled(tables.tickets), tables, config)
     bookings = tables.bookings.join(tickets.groupBy("booking_id").agg(*sums), "booking_id")
-    if store.has_table("ledger"):
-        bookings = bookings.join(_invoiced(tables, store, config), "booking_id", "left_anti")
     bookings = items.ticket_bookings(tables.replace(bookings=bookings), config)
     bookings = with_default_branch(bookings, config)
     bookings = with_numbering_office(bookings, tables.offices)

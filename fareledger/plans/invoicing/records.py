@@ -55,8 +55,11 @@ def ticket_lines(
     config: BillingConfig = DEFAULTS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store ``ticket_lines`` for pending tickets, with route, travel dates and commission base."""
-    tables = Tables(spark, data_dir)
+    """Store ``ticket_lines`` for pending tickets, with route, travel dates and commission base.
+
+    A stored line also names the prepurchase that its ticket was drawn from, if tickets carry one.
+    """
+    tables = items.queued_tables(spark, data_dir, config)
     siblings = items.maybe_queued(tables.tickets, tables, config)
     counted = tables.replace(bookings=trips.with_ticket_count(tables.bookings, siblings))
     lines = items.pending_tickets(counted, config).select(
@@ -68,10 +71,11 @@ def ticket_lines(
         "ends_on",
         "commission",
         *named(**attributes.ticket_line_terms()),
+        "prepurchase_id",
     )
     store = Store(spark, out_dir)
     store.append_once(["ticket_id"], ticket_lines=lines)
-    return store.read("ticket_lines")
+    return store.read("ticket_lines").drop("prepurchase_id")
 
 
 def service_lines(
@@ -84,7 +88,7 @@ def service_lines(
 
     Named providers and passengers also go to ``service_providers`` and ``service_passengers``.
     """
-    tables = Tables(spark, data_dir)
+    tables = items.queued_tables(spark, data_dir, config)
     services = items.pending_services(tables, config)
     provider = ["provider", "provider_name", "provider_type"]
     lines = checkpointed(
@@ -117,7 +121,7 @@ def ticket_segments(
 
     The table is upserted, as a flight that is added later can renumber the others.
     """
-    tables = Tables(spark, data_dir)
+    tables = items.queued_tables(spark, data_dir, config)
     tickets = checkpointed(items.pending_tickets(tables, config).select("ticket_id", "booking_id"))
     segments = items.maybe_queued(tables.flight_segments, tables, config)
     flights, key = trips.ticket_flights(tickets, segments), ["ticket_id", "segment_id"]
@@ -128,7 +132,7 @@ def ticket_segments(
 
 def line_order(spark: SparkSession, data_dir: str, config: BillingConfig = DEFAULTS) -> DataFrame:
     """The line numbers of each locator's invoice: its tickets, then their supplied fees."""
-    tables = Tables(spark, data_dir)
+    tables = items.queued_tables(spark, data_dir, config)
     tickets = items.pending_tickets(tables, config)
     tickets = checkpointed(tickets.select("locator", "ticket_id", "booking_id", "ticket_number"))
     fees = with_supplied_fees(tickets, tables.bookings, tables.master_data)

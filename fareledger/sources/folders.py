@@ -17,6 +17,11 @@ class Folder:
         """Whether the path names a folder rather than a single file."""
         return self._system.getFileStatus(self._path).isDirectory()
 
+    def version(self) -> tuple[int, int]:
+        """When the path was last changed, and its length."""
+        status = self._system.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
+
     def size(self) -> int:
         """Bytes in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()

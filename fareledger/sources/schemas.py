@@ -136,3 +136,12 @@ SCHEMAS = {
     "offices": OFFICES,
     "master_data": MASTER_DATA,
 }
+
+# Columns that only some installations deliver, even in only some of a table's files.
+OPTIONAL_COLUMNS = {"tickets": {"prepurchase_id": "bigint"}}
+
+
+def read_schema(table: str) -> str:
+    """A table's schema with its optional columns, which Parquet reads as null where absent."""
+    optional = [f"{name} {kind}" for name, kind in OPTIONAL_COLUMNS.get(table, {}).items()]
+    return ", ".join([SCHEMAS[table], *optional])

@@ -7,6 +7,9 @@ overwritten or deleted::
 
     <root>/<table>/batch=<number>/attempt=<id>/*.parquet
     <root>/_batches/<number>.json
+
+A table can be *filed* by an id (see ``ranges``). Its markers then list the ids that each folder
+spans, and are an index: a reader that wants some ids opens no other folder of any batch.
 """
 
 import json
@@ -14,7 +17,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from fareledger.sources.background import Starter, background
 from fareledger.sources.folders import Folder
+from fareledger.sources.ranges import FIRST, LAST, IdRanges, write_filed
 from fareledger.sources.scratch import new_folder
 
 Rows = DataFrame | Callable[[], DataFrame]
@@ -35,10 +39,17 @@ class _Marker:
     attempt: str | None
     schemas: dict[str, dict]
     supersedes: bool = False
+    filed: dict[str, dict] = field(default_factory=dict)
 
     def path(self, root: str, table: str) -> str:
         return f"{root}/{table}/batch={self.number}/attempt={self.attempt}"
 
+    def folders(self, root: str, table: str, wanted: IdRanges | None) -> list[str]:
+        """The folders of a filed table that may hold the wanted ids."""
+        ranges = IdRanges(**self.filed[table]["ranges"])
+        spans = filter(wanted.overlaps, ranges.spans) if wanted else ranges.spans
+        return [f"{self.path(root, table)}/{ranges.folder(span)}" for span in spans]
+
 
 class Batch:
     """A batch that is being written. Nobody else sees its tables until all are done."""
@@ -50,18 +61,26 @@ class Batch:
     def write(self, **tables: Rows) -> None:
         """Start writing the tables, side by side. A function is called in its table's thread."""
         for table, rows in tables.items():
-            self._writes[table] = self._start(partial(self._write, table, rows))
+            self._writes[table] = self._start(partial(self._write, table, rows, None))
+
+    def file_by(self, key: str, /, **tables: Rows) -> None:
+        """Like :meth:`write`, filed by an id that is never null. The rows are read twice."""
+        for table, rows in tables.items():
+            self._writes[table] = self._start(partial(self._write, table, rows, key))
 
     def read(self, table: str) -> DataFrame:
         """Wait for a table that was started earlier and read it back, to derive others from it."""
         return self._writes[table].result()
 
-    def _write(self, table: str, rows: Rows) -> DataFrame:
+    def _write(self, table: str, rows: Rows, key: str | None) -> DataFrame:
         rows = rows if isinstance(rows, DataFrame) else rows()
         path = self._marker.path(self._root, table)
-        rows.write.parquet(path)
+        if key:
+            self._marker.filed[table] = {"key": key, "ranges": asdict(write_filed(rows, key, path))}
+        else:
+            rows.write.parquet(path)
         self._marker.schemas[table] = rows.schema.jsonValue()
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path).drop(FIRST, LAST)
 
 
 class Store:
@@ -111,8 +130,16 @@ class Store:
         The old folders stay on disk, but can no longer be read by the name of their batch.
         """
         rows = self.current(table, keys) if keys else self.read(table)
+        filing = self._writers_of(table)[-1].filed.get(table)
         with self.batch(supersedes=True) as batch:
-            batch.write(**{table: rows.hint("rebalance")})
+            if filing:
+                batch.file_by(filing["key"], **{table: rows})
+            else:
+                batch.write(**{table: rows.hint("rebalance")})
+
+    def versions(self, table: str) -> int:
+        """How many batches a reader of the whole table has to open."""
+        return len(self._writers_of(table))
 
     def declare(self, **schemas: StructType) -> None:
         """Create empty tables, so that they can be read before their first rows arrive."""
@@ -136,14 +163,22 @@ class Store:
         wanted = [marker for marker in self._writers_of(table) if batch in (None, marker.name)]
         return self._scan(table, wanted[-1:] if batch else wanted).drop("batch")
 
+    def lookup(self, table: str, wanted: IdRanges) -> DataFrame:
+        """An appended table that is filed: at least the rows with the wanted ids."""
+        return self._scan(table, self._writers_of(table), wanted).drop("batch")
+
     def snapshot(self, table: str) -> DataFrame:
         """A table that each batch writes whole: its newest version."""
         return self._scan(table, self._writers_of(table)[-1:]).drop("batch")
 
-    def current(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """An upserted table: for each key, the row of the newest batch that wrote it."""
+    def current(self, table: str, keys: Sequence[str], wanted: IdRanges | None = None) -> DataFrame:
+        """An upserted table: for each key, the row of the newest batch that wrote it.
+
+        If it is filed by one of the keys, it can be read for the ``wanted`` ids alone. Rows with
+        other ids may then be missing or out of date.
+        """
         markers = self._writers_of(table)
-        versions = self._scan(table, markers)
+        versions = self._scan(table, markers, wanted)
         columns = [name for name in versions.columns if name != "batch"]
         if len(markers) == 1:
             return versions.select(*columns)
@@ -184,12 +219,23 @@ class Store:
         since = max((marker.number for marker in writers if marker.supersedes), default=0)
         return [marker for marker in writers if marker.number >= since]
 
-    def _scan(self, table: str, markers: list[_Marker]) -> DataFrame:
+    def _scan(
+        self, table: str, markers: list[_Marker], wanted: IdRanges | None = None
+    ) -> DataFrame:
         if not markers:
             raise LookupError(f"no such table or batch in {self.root}: {table}")
-        schema = StructType.fromJson(markers[-1].schemas[table])
-        reader = self._spark.read.schema(schema.add("batch", "long").add("attempt", "string"))
-        paths = [marker.path(self.root, table) for marker in markers if marker.attempt]
-        if paths:
-            reader = reader.option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*paths).drop("attempt")
+        schema = StructType.fromJson(markers[-1].schemas[table]).add("batch", "long")
+
+        def rows_in(paths: list[str]) -> DataFrame:
+            reader = self._spark.read.schema(StructType([*schema]).add("attempt", "string"))
+            if paths:
+                reader = reader.option("basePath", f"{self.root}/{table}")
+            return reader.parquet(*paths).drop("attempt", FIRST, LAST)
+
+        whole, filed = [], []
+        for marker in markers:
+            if table in marker.filed:
+                filed += marker.folders(self.root, table, wanted)
+            elif marker.attempt:
+                whole.append(marker.path(self.root, table))
+        return rows_in(whole).union(rows_in(filed)) if whole and filed else rows_in(whole or filed)

@@ -1,8 +1,17 @@
 """The input tables of a billing run."""
 
+from collections.abc import Callable
+from copy import copy
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fareledger.sources.ranges import FIRST, LAST, IdRanges, can_skip, within
+from fareledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, read_schema
 
-from fareledger.sources.schemas import SCHEMAS
+# The tables whose rows count only with their booking. Charges and payments follow their item.
+BOOKING_PARTS = ("bookings", "tickets", "booked_services", "flight_segments")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,7 +23,8 @@ class Tables:
     """The tables of one folder as attributes, each opened on first use with its declared schema.
 
     A DataFrame passed by keyword stands in for the table of that name, so any table can come from
-    a catalog, a JDBC source or an earlier step instead.
+    a catalog, a JDBC source or an earlier step instead. An optional column that a table lacks is
+    null.
     """
 
     bookings: DataFrame
@@ -31,21 +41,45 @@ class Tables:
     master_data: DataFrame
 
     def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame) -> None:
-        unknown = sorted(set(given) - set(SCHEMAS))
-        if unknown:
-            raise ValueError(f"not input tables: {', '.join(unknown)}")
-        self._spark = spark
-        self._data_dir = data_dir
-        self._opened = given
+        self._scan = cache(
+            lambda name: spark.read.schema(read_schema(name)).parquet(table_path(data_dir, name))
+        )
+        self._given = _completed(given)
+        self._wanted: Callable[[], IdRanges] | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        if name not in self._opened:
-            reader = self._spark.read.schema(SCHEMAS[name])
-            self._opened[name] = reader.parquet(table_path(self._data_dir, name))
-        return self._opened[name]
+        if name in self._given:
+            return self._given[name]
+        rows = self._scan(name)
+        if self._wanted and name in BOOKING_PARTS and can_skip(rows):
+            rows = within(rows, "booking_id", self._wanted())
+        return rows.drop(FIRST, LAST) if FIRST in rows.columns else rows
 
     def replace(self, **given: DataFrame) -> "Tables":
         """The same tables with some of them swapped."""
-        return Tables(self._spark, self._data_dir, **{**self._opened, **given})
+        tables = copy(self)
+        tables._given = self._given | _completed(given)
+        return tables
+
+    def for_bookings(self, wanted: DataFrame | IdRanges) -> "Tables":
+        """The tables for a job on some bookings: of their parts, only those id ranges are read.
+
+        Rows of other bookings may remain. The ranges are found only if a table can use them.
+        """
+        tables = copy(self)
+        found = isinstance(wanted, IdRanges)
+        tables._wanted = cache(lambda: wanted if found else IdRanges.of(wanted, "booking_id"))
+        return tables
+
+
+def _completed(given: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    unknown = sorted(set(given) - set(SCHEMAS))
+    if unknown:
+        raise ValueError(f"not input tables: {', '.join(unknown)}")
+    for name in given.keys() & OPTIONAL_COLUMNS.keys():
+        for column, kind in OPTIONAL_COLUMNS[name].items():
+            if column not in given[name].columns:
+                given[name] = given[name].withColumn(column, F.lit(None).cast(kind))
+    return given

@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from fareledger.operators.scale.ordering import MAX_GROUP_SETTING
 from fareledger.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import write_rows, write_tables
 
 # The tests run thousands of tiny stages, so the JVM is tuned to start fast rather than run fast.
 _JVM_OPTIONS = (
@@ -74,3 +75,20 @@ def tables(spark, tmp_path):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Adds a file of rows to an input table that is a folder."""
+
+    def add(table, *rows, modified=None):
+        folder = tmp_path / "input" / f"{table}.parquet"
+        file = folder / f"{len(list(folder.glob('*')))}.parquet"
+        # A stream may be polling the folder, so the file appears only when it is whole.
+        unseen = folder / f".{file.name}"
+        write_rows(unseen, table, rows)
+        if modified:
+            os.utime(unseen, (datetime.fromisoformat(modified).timestamp(),) * 2)
+        unseen.rename(file)
+
+    return add

@@ -5,6 +5,7 @@ import random
 from fareledger.plans.invoicing.issuing import issue_checked_invoices
 from fareledger.plans.invoicing.posting import ledger_posting
 from fareledger.plans.reporting.audits import ticket_billing_audit
+from fareledger.plans.reporting.receivables import receivables_aging
 from fareledger.sources.store import Store
 from tests.examples import booking, draft, office, ticket
 from tests.plain_billing import issued_one_by_one
@@ -125,3 +126,21 @@ def test_the_audit_ignores_only_invoices_that_another_replaces(spark, tables):
         ("0000000005", "still_open", 1, 1, 3, 5),
         ("0000000006", "no_ticket", 0, 1, 3, 5),
     ]
+
+
+def test_credits_pay_off_the_oldest_debts_of_their_currency(spark, tables):
+    drafts = [
+        draft(1, 100, requested_at="2025-01-01", receipts=[{"amount": 30}]),
+        draft(2, 50, requested_at="2025-03-01", rebills=" D1 ,"),
+        draft(3, 40, requested_at="2025-05-02", rebills="D3"),
+        draft(4, 25, requested_at="2025-06-01"),
+        draft(5, -35),
+        draft(6, 10, requested_at="2025-04-01", currency="USD"),
+        draft(7, 10, client="C2", receipts=[{"amount": 10}]),
+        draft(8, 10, client=None),
+    ]
+    assert values(receivables_aging(spark, tables(invoice_requests=drafts)).drop("client")) == [
+        (3, None, 40, 15, 25, 60, "31-60"),
+        (4, None, 25, 0, 25, 30, "0-30"),
+        (6, "USD", 10, 0, 10, 91, "older"),
+    ]

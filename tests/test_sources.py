@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fareledger.sources.schemas import SCHEMAS
+from fareledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 from fareledger.sources.scratch import shared_folder, staged
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables, table_path
@@ -18,7 +18,7 @@ def test_declared_schemas_are_those_of_the_files(spark, small_data):
     tables = Tables(spark, small_data)
     for name in SCHEMAS:
         stored = spark.read.parquet(table_path(small_data, name))
-        assert getattr(tables, name).dtypes == stored.dtypes
+        assert getattr(tables, name).dtypes == [*stored.dtypes, *OPTIONAL_COLUMNS.get(name, {}).items()]
 
 
 def test_a_table_can_be_given_as_a_frame(spark, small_data):
@@ -28,6 +28,12 @@ def test_a_table_can_be_given_as_a_frame(spark, small_data):
         Tables(spark, small_data, queue=queue)
 
 
+def test_an_optional_column_is_null_where_a_table_lacks_it(spark, small_data):
+    for given in ({}, {"tickets": spark.range(1)}):
+        tickets = Tables(spark, small_data, **given).tickets
+        assert values(tickets.select("prepurchase_id").distinct()) == [(None,)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in staged(spark.range(3)).inputFiles())
 
