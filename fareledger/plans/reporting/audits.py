@@ -11,7 +11,7 @@ from fareledger.operators.drafts import BROUGHT_NUMBER, TICKET_LINE, brings_numb
 from fareledger.operators.items import booking_context, with_booking
 from fareledger.operators.numbering import HIGHEST_NUMBER
 from fareledger.operators.offices import days_to_expiry, with_numbering_office
-from fareledger.operators.quotes import not_replaced
+from fareledger.operators.quotes import with_replaced
 from fareledger.operators.scale.intervals import overlaps
 from fareledger.operators.scale.joins import all_of
 from fareledger.operators.scale.ordering import with_previous
@@ -63,7 +63,7 @@ def ticket_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     used, valid = holds("used"), ~holds("voided")
     tickets = tables.tickets.select("ticket_number", *named(used=used, valid=valid))
-    standing = not_replaced(tables.invoice_requests)
+    standing = with_replaced(tables.invoice_requests).where("not replaced")
     lines = draft_lines(standing, ["request_id"], "kind", "ticket_number", "amount")
     both = tickets.unionByName(lines.where(F.col("kind") == TICKET_LINE), allowMissingColumns=True)
     numbers = both.where(~is_blank("ticket_number")).groupBy(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.columns import named
 from fareledger.functions.money import BIG_MONEY, list_total, or_zero, total
-from fareledger.operators.drafts import DRAFT_ORDER, with_replaced
+from fareledger.operators.drafts import DRAFT_ORDER
+from fareledger.operators.quotes import with_replaced
 from fareledger.operators.scale.joins import join_many_to_one
 from fareledger.operators.scale.ordering import with_running_totals
 from fareledger.sources.scratch import staged
