@@ -70,8 +70,8 @@ def bill_arrivals(
     """Bill the tickets of each arriving booking that has no invoice yet, as one batch of the store.
 
     The batch appends every attempt to the ``ledger`` and the ``log``, and advances the ``counters``
-    and, with ``check_credit``, the clients' ``balances``. With ``park``, the arrivals that had
-    nothing to bill are ``parked``. A finished cycle is left as it is.
+    and, with ``check_credit``, the clients' ``balances``. With ``park``, the arrivals that have
+    nothing to bill yet are ``parked``. A finished cycle is left as it is.
 
     Issued bookings go to the index ``billed``. Of it and of the large input tables, a batch reads
     only the id ranges of its arrivals, so its cost does not grow with the history.
@@ -83,7 +83,8 @@ def bill_arrivals(
         store.compact("balances", ["account"])
     offices = numbering.with_stored_counters(tables.offices, store)
 
-    drafts = _booking_invoices(_not_invoiced(arrivals, tables, store, config), config)
+    tables, invoiced = _narrowed(arrivals, tables, store, config)
+    drafts = _booking_invoices(tables, config)
     drafts = _within_credit(drafts, store) if check_credit else drafts.drop("profile")
     numbered = numbering.with_invoice_numbers(
         checkpointed(drafts), offices, ["booking_id"], is_issued()
@@ -104,16 +105,16 @@ def bill_arrivals(
             closing = (F.max("balance") + total("credit")).cast(BIG_MONEY).alias("balance")
             batch.write(balances=issued.dropna(subset="account").groupBy("account").agg(closing))
         if park:
-            write_parking(batch, arrivals, outcomes)
+            write_parking(batch, arrivals, outcomes.select("booking_id").union(invoiced))
 
 
-def _not_invoiced(
+def _narrowed(
     arrivals: DataFrame, tables: Tables, store: Store, config: BillingConfig
-) -> Tables:
-    """The tables for billing the arrivals, without the bookings that have an invoice."""
+) -> tuple[Tables, DataFrame]:
+    """The tables for billing the arrivals, and the ids of the invoiced bookings left out of them."""
     tables = items.for_queue(tables.replace(billing_queue=arrivals), config)
     if not store.has_table("ledger"):
-        return tables
+        return tables, arrivals.select("booking_id").limit(0)
     if not store.has_table("billed"):
         issued = store.read("ledger").where(is_issued())
         with store.batch() as batch:
@@ -121,7 +122,7 @@ def _not_invoiced(
     ranges = IdRanges.of(arrivals, "booking_id")
     tables = tables.for_bookings(ranges)
     billed = store.lookup("billed", ranges)
-    return tables.replace(bookings=tables.bookings.join(billed, "booking_id", "left_anti"))
+    return tables.replace(bookings=tables.bookings.join(billed, "booking_id", "left_anti")), billed
 
 
 def _booking_invoices(tables: Tables, config: BillingConfig) -> DataFrame:
