@@ -33,9 +33,10 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Broadcast part of a large table if a count shows it to be small; otherwise it is shuffled."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:

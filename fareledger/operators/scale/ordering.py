@@ -6,7 +6,8 @@ in one shuffle. Otherwise the rows are cut into evenly sized ranges of (group, o
 slices: the work is done inside a slice, and a group that spans several slices gets what it needs
 from the earlier ones through a small table of subtotals.
 
-The input is read more than once, so checkpoint it first if it is costly.
+The input is read more than once, so checkpoint it first if it is costly. A caller that writes it
+can measure the :func:`largest_group` on the way, and pass that as ``largest`` to spare the sample.
 """
 
 import math
@@ -26,6 +27,9 @@ DEFAULT_MAX_GROUP_ROWS = 20_000
 # A group at the limit shows up this often in the sample; one twice as large cannot go unnoticed.
 _SAMPLED_AT_LIMIT = 100
 
+# A sketch of this many groups is off by less than four rows in that many.
+_SKETCHED_GROUPS = 1000
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given."""
@@ -45,6 +49,18 @@ def has_large_group(rows: DataFrame, keys: Sequence[str], at_most: float = math.
     return not large_groups(rows, keys, at_most).isEmpty()
 
 
+def largest_group(*keys: str) -> Column:
+    """Aggregate: a number of rows that no group exceeds, from a sketch of fixed size."""
+    top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1), F.lit(_SKETCHED_GROUPS))
+    return F.coalesce(F.get(top, 0)["count"], F.lit(0)) + 4 * F.count("*") / _SKETCHED_GROUPS
+
+
+def _needs_slices(rows: DataFrame, keys: Sequence[str], largest: float | None) -> bool:
+    if largest is None:
+        return has_large_group(rows, keys)
+    return largest > max_group_rows(rows.sparkSession)
+
+
 def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows sorted by group and order: one slice per partition, with consecutive positions.
 
@@ -61,6 +77,7 @@ def with_running_totals(
     keys: Sequence[str],
     order: Sequence[str],
     sized_like: DataFrame | None = None,
+    largest: float | None = None,
     /,
     **measures: Column,
 ) -> DataFrame:
@@ -70,7 +87,7 @@ def with_running_totals(
     of their own, and nulls sort first. ``sized_like`` is a cheaper table with the same groups, to
     be sampled instead of the rows.
     """
-    large = has_large_group(sized_like or rows, keys)
+    large = _needs_slices(sized_like or rows, keys, largest)
     rows, window = _bounded_window(rows, keys, order, F.sum, measures, large)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
@@ -80,9 +97,15 @@ def with_running_totals(
     return rows.withColumns(totals).drop(SLICE, POSITION, "_carried")
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    largest: float | None = None,
+) -> DataFrame:
     """Number the rows of each group from 1, without gaps."""
-    if has_large_group(rows, keys):
+    if _needs_slices(rows, keys, largest):
         return with_sliced_rank(rows, keys, order, name)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, rank.cast("long"))

@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fareledger.functions.columns import named
 from fareledger.sources.sizes import source_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -55,3 +56,9 @@ def staged(rows: DataFrame) -> DataFrame:
     rows_per_file = min(max(share, _LEAST_ROWS_PER_FILE), _MOST_ROWS_PER_FILE)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def staged_and_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`staged`, and some aggregates that are taken during the write instead of by a job."""
+    seen = Observation()
+    return staged(rows.observe(seen, *named(**aggregates))), seen.get
