@@ -3,29 +3,37 @@
 Every node is ``struct<hash, chars, parts>``, and its SHA-256 hash covers those of its parts. Equal
 roots mean equal texts, and following the branches that differ leads to the edits. A paragraph is
 a line. A section ends at a blank line or after a paragraph picked by its content, so an inserted
-paragraph changes its own section and shifts no other.
+paragraph changes its own section and shifts no other. A long sentence is cut into several leaves in
+the same way, after words that are picked by their content.
 
 A null text is empty, and has a root without parts. Texts of any length are covered whole. Each row
-is treated on its own, whatever its id; columns other than those named are ignored.
+is treated on its own, whatever its id and however often it repeats. An empty table gives an empty
+result, and columns other than those named are ignored.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import named, record
 from fareledger.llm.corpus import bound, doc_id, whole_text
 
-# Both keep their closing characters, so the leaves spell out the whole text.
+# All keep their closing characters, so the leaves spell out the whole text.
 _PARAGRAPH = r"[^\n]*+\n[\r\n]*+|[^\n]++"
 _SENTENCE = r"[^.!?]*+[.!?]++\s*+|[^.!?]++"
+# From Thai on, many scripts are written without spaces, so each character counts as a word.
+_WORD = r"[\x21-\u0DFF]++\s*+|[^\x21-\u0DFF]"
 
 _PARAGRAPHS_PER_SECTION = 8
+_LONG_SENTENCE_CHARS = 256
+_WORDS_PER_LEAF = 12
 _LEVELS_BELOW_ROOT = 3
 
 
 def merkle_tree(text: Column) -> Column:
     """The root node of a text that is not null."""
-    sections = bound(_cut(text, _PARAGRAPH), _in_sections)
+    sections = _in_runs(_cut(text, _PARAGRAPH), _ends_section)
     return _branch("document", F.transform(sections, _section))
 
 
@@ -36,6 +44,25 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(tree["hash"] == other["hash"], 1.0).otherwise(shared)
 
 
+def first_difference(tree: Column, other: Column, depth: int = _LEVELS_BELOW_ROOT) -> Column:
+    """The code point at which the first leaf that differs begins; null for equal roots.
+
+    On each level, only the first branch that differs is opened.
+    """
+    if depth == 0:
+        return F.lit(0)
+
+    def from_part(place: Column) -> Column:
+        chars = F.slice(tree["parts"]["chars"], 1, place)
+        before = F.aggregate(chars, F.lit(0), lambda total, more: total + more)
+        below = first_difference(*(F.get(node["parts"], place) for node in (tree, other)), depth - 1)
+        return before + F.coalesce(below, F.lit(0))
+
+    alike = F.zip_with(tree["parts"]["hash"], other["parts"]["hash"], lambda a, b: a.eqNullSafe(b))
+    place = (F.array_position(alike, False) - 1).cast("int")
+    return F.when(tree["hash"] != other["hash"], bound(place, from_part))
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``(doc_id, fingerprint, tree)`` for every row; the fingerprint is the root's hash."""
     trees = docs.select(*named(doc_id=doc_id(), tree=merkle_tree(whole_text())))
@@ -45,8 +72,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def with_comparisons(rows: DataFrame, *others: str) -> DataFrame:
     """Compare ``text`` with other text columns of the same row.
 
-    Adds or replaces ``fingerprint`` and, for each other column, ``<other>_fingerprint`` and
-    ``near_<other>``, its likeness to the text.
+    Adds or replaces ``fingerprint`` and, for each other column, ``<other>_fingerprint``,
+    ``near_<other>``, its likeness to the text, and ``<other>_differs_from``.
     """
 
     def compared(trees: Column) -> Column:
@@ -54,6 +81,7 @@ def with_comparisons(rows: DataFrame, *others: str) -> DataFrame:
         for other in others:
             results[f"{other}_fingerprint"] = trees[other]["hash"]
             results[f"near_{other}"] = likeness(trees["text"], trees[other])
+            results[f"{other}_differs_from"] = first_difference(trees["text"], trees[other])
         return record(**results)
 
     trees = record(**{name: merkle_tree(whole_text(name)) for name in ("text", *others)})
@@ -100,19 +128,25 @@ def _cut(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def _in_sections(paragraphs: Column) -> Column:
-    """The paragraphs as one array per section."""
+def _ends_section(paragraph: Column) -> Column:
+    before_blank_line = paragraph.endswith("\n\n") | paragraph.endswith("\n\r\n")
+    return before_blank_line | (F.xxhash64(paragraph) % _PARAGRAPHS_PER_SECTION == 0)
+
+
+def _in_runs(pieces: Column, ends_run: Callable[[Column], Column]) -> Column:
+    """The pieces as one array per run."""
 
-    def closing_place(paragraph: Column, place: Column) -> Column:
-        before_blank_line = paragraph.endswith("\n\n") | paragraph.endswith("\n\r\n")
-        picked = F.xxhash64(paragraph) % _PARAGRAPHS_PER_SECTION == 0
-        return F.when(before_blank_line | picked | (place == F.size(paragraphs) - 1), place + 1)
+    def runs_of(listed: Column) -> Column:
+        def closing_place(piece: Column, place: Column) -> Column:
+            return F.when(ends_run(piece) | (place == F.size(listed) - 1), place + 1)
 
-    def sliced(ends: Column) -> Column:
-        starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
-        return F.zip_with(starts, ends, lambda a, b: F.slice(paragraphs, a + 1, b - a))
+        def sliced(ends: Column) -> Column:
+            starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+            return F.zip_with(starts, ends, lambda a, b: F.slice(listed, a + 1, b - a))
 
-    return bound(F.array_compact(F.transform(paragraphs, closing_place)), sliced)
+        return bound(F.array_compact(F.transform(listed, closing_place)), sliced)
+
+    return bound(pieces, runs_of)
 
 
 def _section(paragraphs: Column) -> Column:
@@ -120,7 +154,14 @@ def _section(paragraphs: Column) -> Column:
 
 
 def _paragraph(text: Column) -> Column:
-    return _branch("paragraph", F.transform(_cut(text, _SENTENCE), _sentence))
+    leaves = F.flatten(F.transform(_cut(text, _SENTENCE), _leaf_texts))
+    return _branch("paragraph", F.transform(leaves, _sentence))
+
+
+def _leaf_texts(sentence: Column) -> Column:
+    runs = _in_runs(_cut(sentence, _WORD), lambda word: F.xxhash64(word) % _WORDS_PER_LEAF == 0)
+    pieces = F.transform(runs, lambda words: F.array_join(words, ""))
+    return F.when(F.length(sentence) > _LONG_SENTENCE_CHARS, pieces).otherwise(F.array(sentence))
 
 
 def _sentence(text: Column) -> Column:

@@ -1,21 +1,67 @@
 """Merkle trees: equal roots, likeness and the places of edits."""
 
 import hashlib
+import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fareledger.llm.fingerprints import changed_spans, fingerprints, with_comparisons
-from tests.llm.corpora import documents, prose, with_odd_rows
+from tests.llm.corpora import documents, in_order, prose, with_odd_rows
 from tests.support import values
 
 LINES = [f"{prose(n, 6)}. {prose(-n, 4)}!\n" for n in range(1, 200)]
+CHINESE = ["".join(chr(0x4E00 + (n * 31 + k * k) % 997) for k in range(9)) for n in range(300)]
+UNPUNCTUATED = [prose(0, 2000), "。".join(CHINESE)]
 
 
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def in_runs(pieces, one_in, closers=()):
+    runs = [[]]
+    for piece in pieces:
+        runs[-1].append(piece)
+        picked = int.from_bytes(xxhash.xxh64_digest(piece.encode(), 42), signed=True) % one_in == 0
+        if picked or piece.endswith(closers):
+            runs.append([])
+    return filter(None, runs)
+
+
+def plain_root(text):
+    def leaves(paragraph):
+        for sentence in re.findall(r"[^.!?]*[.!?]+\s*|[^.!?]+", paragraph, re.ASCII):
+            words = re.findall(r"[\x21-\u0dff]+\s*|.", sentence, re.ASCII | re.DOTALL)
+            yield from map("".join, in_runs(words, 12)) if len(sentence) > 256 else [sentence]
+
+    def node(level, parts):
+        return sha(":".join([level, *parts]))
+
+    def paragraph(line):
+        return node("paragraph", [node("sentence", [leaf]) for leaf in leaves(line)])
+
+    sections = in_runs(re.findall(r"[^\n]*\n[\r\n]*|[^\n]+", text or ""), 8, ("\n\n", "\n\r\n"))
+    return node("document", [node("section", map(paragraph, lines)) for lines in sections])
+
+
+def test_roots_equal_those_of_a_plain_tree(spark):
+    rows = with_odd_rows(list(enumerate(["".join(LINES), *UNPUNCTUATED, "a.\n\nb? c\r\n\r\nd"])))
+    found = values(fingerprints(documents(spark, rows)), "doc_id", "fingerprint")
+    assert found == in_order((doc, plain_root(text)) for doc, text in rows)
+
+
+def test_one_more_character_changes_little_and_is_located(spark):
+    texts = ["".join(LINES), *UNPUNCTUATED]
+    rows = [(n, text, f"{text[:2000]}x{text[2000:]}") for n, text in enumerate(texts)]
+    rows += [(3, "a. b", "a. b"), (4, "a. ", "a. b"), (5, None, "a")]
+    compared = with_comparisons(documents(spark, rows), "source")
+    found = values(compared, "doc_id", "near_source", "source_differs_from")
+    assert all(0.9 < near < 1 and 1700 < place <= 2000 for _, near, place in found[:3])
+    assert [place for *_, place in found[3:]] == [None, 3, 0]
+
+
 def test_a_tree_worked_by_hand(spark):
     tree = fingerprints(documents(spark, [(1, "One. Two\n\nThree")])).first().tree
     first = sha(f"paragraph:{sha('sentence:One. ')}:" + sha("sentence:Two\n\n"))
