@@ -12,6 +12,7 @@ Texts stay where they are until the mix is asked for its documents.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,19 +52,37 @@ class Mix:
         )
 
     def documents(self, position: str | None = None) -> DataFrame:
-        """The input's rows, each as often as it is taken.
+        """The input's rows, each as often as it is taken, in the order of the mix.
 
         ``position`` names a column to add or replace: the words that come earlier in the mix. Of
         rows that are equal in id, text and source, any one stands for all.
         """
         rows = boxed(self.docs, queue=_queue(), key=row_key()).dropDuplicates(["queue", "key"])
-        taken = self.schedule.join(rows, ["queue", "key"])
+        taken = self.schedule.join(rows, ["queue", "key"]).orderBy("served")
         if position:
             earlier = F.col("served") - F.col("size")
             taken = taken.withColumn("row", F.col("row").withField(position, earlier))
         return taken.select("row.*")
 
 
+def with_stored_position(docs: DataFrame, name: str = "position") -> DataFrame:
+    """Add or replace each row's place, from 0, in the order in which its table was written.
+
+    Spark reads files in any order, so a stored mix needs this to be served as it was scheduled.
+    Rows that do not come straight from Parquet files are stored first.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_position(staged(docs), name)
+    rows = boxed(docs, file=origin["file_path"], place=origin["row_index"])
+    files = staged(rows.groupBy("file").count())
+    files = with_running_totals(files, [], ["file"], end=F.col("count"))
+    position = F.col("end") - F.col("count") + F.col("place")
+    placed = rows.join(broadcast_if_small(files), "file")
+    return placed.select(F.col("row").withField(name, position).alias("row")).select("row.*")
+
+
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources by code point, null last, take the weights in turn."""
     sources = docs.select(F.col("source").cast("string")).distinct()

@@ -26,6 +26,13 @@ CREDENTIAL, LEARNED = "credential", "identifier"
 FORM_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*FORM_KINDS, CREDENTIAL, LEARNED)
 
+# What stands before a credential. "Secret" and "token" also begin prose, so after them and a colon,
+# a lower-case word is none.
+_ASSIGNMENT = (
+    r"(?i:passw(?:or)?d|(?:api|access)[ _-]?key|(?:secret|token)(?!(?-i:: \p{Ll}++\p{P}*+(?!\S))))"
+    r"""["']?[ \t]*+[=:][ \t]*+["']?+"""
+)
+
 # Look-behinds and possessive repeats keep matching linear and off the stack on very long runs.
 _FORMS = {
     "email": (
@@ -34,6 +41,8 @@ _FORMS = {
     "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    # All up to the closing quote, or else up to white space.
+    CREDENTIAL: _ASSIGNMENT + r"""(?:(?<=")[^"\n]*+(?=")|(?<=')[^'\n]*+(?=')|\S++)""",
     # Groups of digits, or a token that holds a digit or an at sign.
     LEARNED: (
         r"(?<![\w@.+/-])"
@@ -44,11 +53,8 @@ _FORMS = {
 _OCTET = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 _SHORTEST_IDENTIFIER = 6
 
-# What stands before an identifier-like string that is a credential.
-_ASSIGNMENT = r"""(?i)(?:passw(?:or)?d|secret|token|(?:api|access)[ _-]?key)["']? ?[=:] ?["']?\z"""
-
 _CONTEXT_WORD = r"[\p{L}\p{N}]++"
-_CONTEXT_CHARS = 80
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]++"
 
 
 @dataclass(frozen=True)
@@ -72,7 +78,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     ordered as in ``KINDS``, then by start. Seeds have confidence 1, and seeds of different kinds
     may overlap; a learned span overlaps no other.
     """
-    place = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("place")
+    place = _place_of_kind().alias("place")
     ordered = F.sort_array(F.collect_list(F.struct(place, "kind", "start", "end", "confidence")))
     listed = F.transform(ordered, lambda span: span.dropFields("place"))
     found = staged(_spans(docs, settings).groupBy("key").agg(listed.alias("spans")))
@@ -88,7 +94,7 @@ def redact_personal_data(
     Overlapping spans become one mark. Texts without a span stay as they are, null included. If the
     table has ``length_column``, a changed text's new number of code points is put there.
     """
-    in_order = Window.partitionBy("key").orderBy("first_byte", F.desc("end_byte"), "kind")
+    in_order = Window.partitionBy("key").orderBy("first_byte", F.desc("end_byte"), _place_of_kind())
     covered = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = _spans(docs, settings).withColumn("covered", F.coalesce(covered, F.lit(0)))
     cut = F.when(F.col("first_byte") >= F.col("covered"), F.struct("covered", "first_byte", "kind"))
@@ -116,6 +122,10 @@ def redact_personal_data(
     return rows.select(row.alias("row")).select("row.*")
 
 
+def _place_of_kind() -> Column:
+    return F.array_position(F.lit(list(KINDS)), F.col("kind"))
+
+
 def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     """The mentions that are personal data, with their confidence."""
     texts = docs.select(*named(key=row_key(), text=whole_text()))
@@ -127,8 +137,11 @@ def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
 
 def _mentions(texts: DataFrame) -> DataFrame:
     """Seeds and the identifier-like strings apart from them, with their places and patterns."""
-    possible = texts.where(F.col("text").rlike("[0-9@]"))
-    matches = possible.select("key", F.inline(F.concat(*map(_matches, _FORMS)))).distinct()
+    text = F.col("text")
+    numeric = F.when(text.rlike("[0-9@]"), F.concat(*map(_matches, (*FORM_KINDS, LEARNED))))
+    assigned = F.when(text.contains("=") | text.contains(":"), _matches(CREDENTIAL))
+    both = F.concat(*[found.otherwise(F.array()) for found in (numeric, assigned)])
+    matches = texts.select("key", F.inline(both)).distinct()
     of_kind = Window.partitionBy("key", "kind").orderBy("place")
     ends = {"end": F.sum("chars").over(of_kind), "end_byte": F.sum("bytes").over(of_kind)}
     placed = matches.repartition("key").withColumns(ends).where(_is_valid())
@@ -143,7 +156,6 @@ def _mentions(texts: DataFrame) -> DataFrame:
             start=F.col("end") - F.length("value"),
             first_byte=F.col("end_byte") - F.octet_length("value"),
             seed=F.col("kind") != LEARNED,
-            assigned=(F.col("kind") == LEARNED) & F.col("before").rlike(_ASSIGNMENT),
             patterns=_patterns(*(F.try_element_at(words, F.lit(back)) for back in (-2, -1))),
         ),
     )
@@ -153,20 +165,21 @@ def _mentions(texts: DataFrame) -> DataFrame:
     inside_seed = F.max(F.when(F.col("seed"), F.col("end"))).over(by_start) > F.col("start")
     into_seed = F.min(F.when(F.col("seed"), F.col("start"))).over(backwards) < F.col("end")
     apart = ~F.coalesce(inside_seed | into_seed, F.lit(False))
-    kept = placed.withColumn("apart", apart).where("seed or apart")
-    kind = F.when(F.col("assigned"), CREDENTIAL).otherwise(F.col("kind"))
-    return kept.withColumns({"kind": kind, "seed": kind != LEARNED}).drop("apart", "assigned")
+    return placed.withColumn("apart", apart).where("seed or apart").drop("apart")
 
 
 def _matches(kind: str) -> Column:
     """The leftmost matches of a form, each with its distance from the end of the one before."""
 
     def match(value: Column, place: Column, gap: Column) -> Column:
+        if kind == CREDENTIAL:
+            gap = F.concat(gap, F.regexp_extract(value, _ASSIGNMENT, 0))
+            value = F.regexp_replace(value, f"^{_ASSIGNMENT}", "")
         return record(
             kind=F.lit(kind),
             place=place,
             value=value,
-            before=F.right(gap, F.lit(_CONTEXT_CHARS)),
+            before=_last_two_words(gap),
             chars=F.length(gap) + F.length(value),
             bytes=F.octet_length(gap) + F.octet_length(value),
         )
@@ -178,6 +191,12 @@ def _matches(kind: str) -> Column:
     return bound(F.regexp_extract_all("text", F.lit(_FORMS[kind]), 0), measured)
 
 
+def _last_two_words(text: Column) -> Column:
+    """They are sought from the end, however far back they stand."""
+    backwards = F.array_remove(F.split(F.reverse(text), _BETWEEN_WORDS, 4), "")
+    return F.reverse(F.array_join(F.slice(backwards, 1, 2), " "))
+
+
 def _is_valid() -> Column:
     kind, value = F.col("kind"), F.col("value")
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -186,7 +205,7 @@ def _is_valid() -> Column:
         .when(kind == "card", F.length(digits).between(16, 19) & _passes_luhn(digits))
         .when(kind == "phone", F.length(digits).between(8, 15))
         .when(kind == LEARNED, F.length(value) >= _SHORTEST_IDENTIFIER)
-        .otherwise(True)
+        .otherwise(value != "")
     )
 
 

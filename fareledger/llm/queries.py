@@ -4,6 +4,8 @@ The folder holds ``documents``, ``labels`` and ``embeddings`` as Parquet. Long o
 as SHA-256 digests; call the operators themselves for the texts, spans and ids.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from fareledger.llm.licenses import labels_of, scan_licenses
 from fareledger.llm.mixing import Mix, cycled_weights, mix_sources
 from fareledger.llm.near_duplicates import MinHash, duplicate_groups
 from fareledger.llm.neighbours import build_index
-from fareledger.llm.personal_data import FORM_KINDS, find_personal_data
+from fareledger.llm.personal_data import FORM_KINDS, LEARNED, find_personal_data
 from fareledger.llm.quality import MIN_SCORE, QualityModel, fit_quality_model
 from fareledger.llm.repeats import remove_repeats
 from fareledger.llm.sharding import write_shards
@@ -66,6 +68,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FORM_KINDS],
         F.sha2(listed(of_kinds(*FORM_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size(of_kinds(LEARNED)).cast("long").alias("n_learned"),
     )
 
 
@@ -105,13 +108,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).allotments()
 
 
-def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def round_trip(
+    docs: DataFrame, tokenizer_path: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Encode and decode: each row's number of tokens, packed ids, and digests of ids and text."""
-    return tokens.encode_and_decode(docs, tokens.load_tokenizer(tokenizer_path)).select(
+    return tokens.encode_and_decode(docs, tokens.load_tokenizer(tokenizer_path), keep).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         *named(ids_sha256=F.sha2("packed", 256), decoded_sha256=F.sha2("text", 256)),
         "packed",
+        *keep,
     )
 
 

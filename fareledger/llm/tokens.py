@@ -13,7 +13,7 @@ table gives an empty result, and other columns play no part.
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -93,20 +93,22 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.mapInArrow(_decoder(rows.sparkSession, tokenizer), rows.schema)
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``decode(encode(docs))`` with one Python worker per task instead of two."""
-    texts, encoder = _prepared(docs, tokenizer, MAX_BROADCAST_BYTES)
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ()) -> DataFrame:
+    """``decode(encode(docs))`` with one Python worker per task, and the columns to ``keep``."""
+    texts, encoder = _prepared(docs, tokenizer, MAX_BROADCAST_BYTES, keep)
     decoder = _decoder(docs.sparkSession, tokenizer)
-    return texts.mapInArrow(lambda batches: decoder(encoder(batches)), f"{_ENCODED}, text string")
+    kept = [f"{name} {kind}" for name, kind in docs.select(*keep).dtypes]
+    columns = ", ".join([_ENCODED, *kept, "text string"])
+    return texts.mapInArrow(lambda batches: decoder(encoder(batches)), columns)
 
 
 def _prepared(
-    docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int
+    docs: DataFrame, tokenizer: Tokenizer, broadcast_bytes: int, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, Callable[[_Batches], _Batches]]:
     """The texts with the entries of their words that are not broadcast, and their encoder."""
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(tokenizer.to_str())
-    texts = docs.select(*named(key=row_key(), text=whole_text()))
+    texts = docs.select(*named(key=row_key(), text=whole_text()), *keep)
     table = staged(_word_table(texts, definition))
     is_common = _is_common(table, broadcast_bytes)
     common = context.broadcast(table.where(is_common).select("word", "ids").toArrow())
@@ -123,7 +125,8 @@ def _prepared(
             ids = split.by_text(_ids_of(split.words, pa.concat_tables(entries), tokenizer))
             packed = [row.values.to_numpy().astype("<u4").tobytes() for row in ids]
             doc_ids = batch["key"].field("doc_id")
-            yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "packed": packed})
+            kept = {name: batch[name] for name in keep}
+            yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "packed": packed} | kept)
 
     return _with_rare_entries(texts, common, table.where(~is_common)), encoder
 

@@ -55,7 +55,7 @@ def test_seeds_are_those_of_the_plain_patterns(spark, medium_data, tmp_path):
     sample = read_table(spark, medium_data, "documents").select("doc_id", "text").collect()
     rows = with_odd_rows([*enumerate(texts, start=-1000), *sample])
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    report = personal_data_report(spark, str(tmp_path)).drop("spans")
+    report = personal_data_report(spark, str(tmp_path)).drop("spans", "n_learned")
     assert values(report) == in_order(brute_force(*row) for row in rows)
 
 
@@ -72,7 +72,7 @@ def teaching_corpus():
     texts = [f"{prose(n, 9)} ring +1 202 555 01{n:02} today" for n in range(30)]
     texts += [f"{prose(each, 9)} {cue} {each}" for each in local for cue in ("ring", "pager:")]
     texts += [f"the user{n}@example.org and" + " the rest" * 20 for n in range(30)]
-    texts += ["my Pager AB-77123.", "the 1999-2004 period", "order 555-0199"]
+    texts += [f"my Pager{' ' * 200}AB-77123.", "the 1999-2004 period", "order 555-0199"]
     return list(enumerate(texts))
 
 
@@ -92,6 +92,10 @@ def test_assigned_credentials_are_seeds_and_teach_their_patterns(spark):
         "db Password=x9x9x9x9 here": "db Password=[CREDENTIAL] here",
         "my api key made-up-77, then": "my api key [IDENTIFIER], then",
         "token: a1@example.org": "token: [EMAIL]",
+        "password: Tr0ub4dor&3xyz!more and": "password: [CREDENTIAL] and",
+        "password=CorrectHorseBattery": "password=[CREDENTIAL]",
+        "passwd = ab": "passwd = [CREDENTIAL]",
+        '{"secret": "two words", "token": ""}': '{"secret": "[CREDENTIAL]", "token": ""}',
         "the secret: patience": "the secret: patience",
         "commit 0a1b2c3d4e5f": "commit 0a1b2c3d4e5f",
     }

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fareledger.llm.corpus import read_table
+from fareledger.llm.queries import standard_mix
 from fareledger.llm.tokens import load_tokenizer
 from fareledger.sources.scratch import staged
-from tests.llm.corpora import CLASHING, ODD_TEXTS, in_order
+from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, in_order, prose, with_odd_rows
 from tests.support import values
 
 COPY, NEAR_COPY, JUNK, PRIVATE = 5001, 5002, 5003, 5004
@@ -71,6 +72,24 @@ def test_the_mix_repeats_and_drops_documents_and_all_of_it_is_tokenized(stages):
     )
 
 
+def test_the_tokens_carry_the_order_of_the_mix(stages):
+    scheduled = values(standard_mix(stages["pii"]).schedule, "served", "key.doc_id")
+    in_turn = list(enumerate(doc for _, doc in scheduled))
+    assert values(stages["tokenize"], "position", "doc_id") == in_turn
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_a_very_long_text(spark, small_data, name, stage):
+    sample = values(read_table(spark, small_data, "documents"), "doc_id", "text")
+    rows = with_odd_rows([*sample, (7000, prose(1, 200_000))])
+    docs = documents(spark, rows).withColumn("position", F.lit("extra"))
+    given, kept = ids(docs), ids(stage(spark, docs, small_data))
+    if name in ("pii", "tokenize"):
+        assert kept == given
+    else:
+        assert kept and kept <= (given + given + given if name == "mix" else given)
+
+
 def test_an_empty_corpus_passes_through(spark, small_data, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, small_data, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
