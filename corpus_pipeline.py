@@ -8,6 +8,7 @@ empty, long texts are taken whole, and an empty table passes through as one.
 from pyspark.sql import DataFrame, SparkSession
 
 from fareledger.llm.corpus import read_table
+from fareledger.llm.mixing import with_stored_position
 from fareledger.llm.near_duplicates import drop_near_duplicates
 from fareledger.llm.personal_data import redact_personal_data
 from fareledger.llm.queries import quality_model, round_trip, standard_mix
@@ -20,7 +21,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies, near copies and repeated rows, keep the one row with the lowest id."""
+    """Of copies, near copies and repeated rows, keep the one row with the lowest id.
+
+    Texts are compared by runs of five words. That drops fewer than the pairs of words of the
+    report on near copies do: a text is lost only if it repeats another's wording at length.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -30,13 +35,20 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row as often as its source's weight asks: up to three times, or not at all."""
+    """Take each row as often as its source's weight asks: up to three times, or not at all.
+
+    Rows come in the order of the mix. Repeated rows queue one by one, and hashes of the rows break
+    ties, so reruns agree.
+    """
     return standard_mix(docs).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix its packed token ids, with digests of them and their decoding."""
-    return round_trip(docs)
+    """Give every row of the mix its packed token ids, with digests of them and their decoding.
+
+    ``position`` numbers the rows in the order of the mix; a repeated row has one for each time.
+    """
+    return round_trip(with_stored_position(docs), keep=["position"])
 
 
 STAGES = [
