@@ -38,6 +38,7 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # The split pattern that belongs to the rank files. Each match is a word, and is encoded alone.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LATIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
@@ -175,7 +176,7 @@ def _split(texts: pa.Array) -> _Split:
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(whole)]
     chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-    by_chunk = pa.array(_matches(chunks.dictionary.to_pylist()), pa.list_(pa.string()))
+    by_chunk = _words_of(chunks.dictionary.cast(pa.binary()))
     words = by_chunk.values.dictionary_encode()
     return _Split(
         pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts), chunks.indices),
@@ -184,6 +185,17 @@ def _split(texts: pa.Array) -> _Split:
     )
 
 
+def _words_of(chunks: pa.BinaryArray) -> pa.ListArray:
+    """The words of each chunk. Most chunks are one Latin word, which Arrow tells without Python."""
+    is_word = pc.match_substring_regex(chunks.view(pa.string()), _LATIN_WORD)
+    whole = chunks.filter(is_word).view(pa.string())
+    alone = pa.ListArray.from_arrays(np.arange(len(whole) + 1), whole)
+    others = pa.array(_matches(chunks.filter(pc.invert(is_word)).to_pylist()), alone.type)
+    counted = np.cumsum(is_word)
+    places = np.where(is_word, counted - 1, len(whole) + np.arange(len(chunks)) - counted)
+    return pa.concat_arrays([alone, others]).take(places)
+
+
 def _matches(chunks: Iterable[bytes]) -> list[list[str]]:
     """The words of each chunk.
 

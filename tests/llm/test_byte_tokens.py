@@ -19,7 +19,7 @@ from tests.llm.corpora import documents, in_order, prose, with_odd_rows
 from tests.support import assert_rows, values
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
-SPACES = " \t\n\v\f\r\x1c\x85\xa0     　​"
+SPACES = [*" \t\n\v\f\r\x1c\x85\xa0", *map(chr, (0x1680, 0x2003, 0x200B, 0x2028, 0x202F, 0x3000))]
 
 # A letter and a digit that only the latest Unicode versions know.
 NEWLY_ASSIGNED = "\u088f\U00011de0"
