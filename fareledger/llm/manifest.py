@@ -24,7 +24,7 @@ from fareledger.functions.columns import holds, named, record
 from fareledger.llm.corpus import doc_id
 from fareledger.llm.merkle_forest import NODE, PROOF, Forest, Shape, folded
 from fareledger.operators.scale.joins import broadcast_if_small, join_many_to_one
-from fareledger.operators.scale.ordering import with_rank
+from fareledger.operators.scale.ordering import with_sliced_rank
 from fareledger.sources.folders import Folder
 from fareledger.sources.scratch import new_folder, staged
 
@@ -112,7 +112,7 @@ def build_manifest(
     def grown(forest: str, leaves: DataFrame, order: Sequence[str]) -> Forest:
         sizes = staged(leaves.groupBy("tree").agg(F.count("*").alias("tree_size")))
         (most,) = sizes.agg(F.max("tree_size")).first()
-        ranked = with_rank(leaves, ["tree"], order, "position")
+        ranked = with_sliced_rank(leaves, ["tree"], order, "position")
         placed = ranked.withColumn("position", F.col("position") - 1)
         nodes = join_many_to_one(placed, broadcast_if_small(sizes), "tree")
         return Forest.grown(nodes, most or 0, shape, partial(keep, forest))
