@@ -51,7 +51,7 @@ class Lattice:
         return 1 << self.filters.index(name)
 
     def edges(self) -> list[dict]:
-        """Each ``filter`` after each subset ``applied`` without it, and the ``orders`` that do so."""
+        """Each ``filter`` after each subset ``applied``, and how many ``orders`` go that way."""
         size = 1 << len(self.filters)
         links = [
             (applied, name, applied | self.bit(name))
@@ -75,7 +75,7 @@ class Lattice:
         steps = []
         for order in orders:
             if len(set(order)) < len(order) or len(steps) + len(order) > MAX_STEPS:
-                raise ValueError(f"give orders without repeats, of at most {MAX_STEPS} steps in all")
+                raise ValueError(f"give orders without repeats, of at most {MAX_STEPS} steps")
             passed = accumulate(map(self.bit, order), operator.or_, initial=0)
             steps += [
                 {"filter_order": separator.join(order), "step": step, "applied": at, "filter": name}
@@ -89,7 +89,7 @@ class Audit:
     """The counts of each part on each edge of the lattice.
 
     They are ``kept`` after the step, ``removed`` by it, ``redundant`` (failing its filter but
-    removed before), ``unique_fails`` (failing no other filter), and one per label among the removed.
+    removed before), ``unique_fails`` (failing no other filter), and the removed of each label.
     """
 
     lattice: Lattice
@@ -97,11 +97,13 @@ class Audit:
     counts: Sequence[str]
 
     def shapley_values(self) -> DataFrame:
-        """Per ``part`` and ``filter``: the documents that it removes, on average over all orders."""
+        """Per ``part`` and ``filter``: what it removes, on average over all orders."""
         mean = F.sum(F.col("orders") * F.col("removed")) / F.sum("orders")
         return self.edges.groupBy("part", "filter").agg(mean.alias("shapley_value"))
 
-    def steps(self, orders: Iterable[Sequence[str]] | None = None, separator: str = "") -> DataFrame:
+    def steps(
+        self, orders: Iterable[Sequence[str]] | None = None, separator: str = ""
+    ) -> DataFrame:
         """The counts per ``part``, ``filter_order`` and ``step`` of some orders, by default of all.
 
         ``shapley`` is what the step's filter removes, summed over all orders.
@@ -127,7 +129,7 @@ def audit_filters(
     """Audit filters, given by the condition under which a row fails each; null is a pass.
 
     ``copy_filter`` names one more, which fails the copies of a text anywhere in the table, whether
-    or not their original is kept. ``labels`` has a ``doc_id`` and the columns that ``losses`` names.
+    or not their original is kept. ``labels`` has a ``doc_id`` and the columns of ``losses``.
     """
     lattice = Lattice([*fails, *([copy_filter] if copy_filter else [])])
     failed = [F.when(test, lattice.bit(name)).otherwise(0) for name, test in fails.items()]

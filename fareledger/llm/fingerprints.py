@@ -55,8 +55,8 @@ def first_difference(tree: Column, other: Column, depth: int = _LEVELS_BELOW_ROO
     def from_part(place: Column) -> Column:
         chars = F.slice(tree["parts"]["chars"], 1, place)
         before = F.aggregate(chars, F.lit(0), lambda total, more: total + more)
-        below = first_difference(*(F.get(node["parts"], place) for node in (tree, other)), depth - 1)
-        return before + F.coalesce(below, F.lit(0))
+        ours, theirs = (F.get(node["parts"], place) for node in (tree, other))
+        return before + F.coalesce(first_difference(ours, theirs, depth - 1), F.lit(0))
 
     alike = F.zip_with(tree["parts"]["hash"], other["parts"]["hash"], lambda a, b: a.eqNullSafe(b))
     place = (F.array_position(alike, False) - 1).cast("int")

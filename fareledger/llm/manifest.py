@@ -51,7 +51,7 @@ class Manifest:
     of_sources: Forest
 
     def subroots(self) -> DataFrame:
-        """Per ``source``: its ``subroot``, the ``root``, and the ``proof`` from one to the other."""
+        """Per ``source``: its ``subroot``, the ``root``, and the ``proof`` that links them."""
         top = self.of_sources.roots().select(
             "tree", *named(root="digest", proof=F.array().cast(PROOF))
         )
