@@ -62,8 +62,8 @@ class ListPricing:
         ranked = with_rank(with_invoice_keys(pending, config), ["invoice_key"], ITEM_KEY, "line_no")
         items = staged(ranked.withColumn("line_no", F.col("line_no").cast("int")))
         fees = staged(_numbered_fees(staged(_fees(items, tables, config)), items))
-        as_lines = {"origin": F.lit(ITEM), "concept": F.col("line_concept"), "amount": F.col("fare")}
-        return cls(items.withColumns(as_lines), fees, tables, config)
+        shown = {"origin": F.lit(ITEM), "concept": F.col("line_concept"), "amount": F.col("fare")}
+        return cls(items.withColumns(shown), fees, tables, config)
 
     def lines(self) -> DataFrame:
         """Items and fees. A fee by percentage shows its ``base_used`` and ``rate_used``."""
@@ -135,7 +135,8 @@ def _pending(tables: Tables, config: BillingConfig, authorized: bool) -> DataFra
         rows = rows.withColumn("_as_sent", F.col("fee_method"))
         rows = with_authorization(rows, tables.master_data, config)
         rows = rows.withColumn("fee_method", F.col("_as_sent"))
-    rows = attributes.classified(rows.withColumn("_own", F.struct("concept", "service_type")), config)
+    rows = rows.withColumn("_own", F.struct("concept", "service_type"))
+    rows = attributes.classified(rows, config)
     by_code = F.col("matched_by") == "code"
     seen = {
         "line_concept": F.col("concept"),

@@ -91,7 +91,7 @@ def changes(parts: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def idle_bookings(parts: DataFrame) -> DataFrame:
-    """The queued bookings none of whose items was ever due, and whether their header is ``known``."""
+    """The queued bookings that never had an item due, and whether their header is ``known``."""
     idle = F.bool_or(_is(QUEUED)) & (F.count("status") == 0)
     bookings = parts.groupBy("booking_id").agg(*named(idle=idle, known=F.bool_or(_is(HEADER))))
     return bookings.where("idle").drop("idle")

@@ -7,7 +7,13 @@ from fareledger.config import DEFAULTS, BillingConfig
 from fareledger.functions.text import or_empty
 from fareledger.operators import trips
 from fareledger.operators.carriers import ticket_carriers
-from fareledger.operators.items import booking_context, maybe_queued, queued_bookings, queued_tables, with_booking
+from fareledger.operators.items import (
+    booking_context,
+    maybe_queued,
+    queued_bookings,
+    queued_tables,
+    with_booking,
+)
 from fareledger.sources.tables import Tables
 
 

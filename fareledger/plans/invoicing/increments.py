@@ -111,7 +111,7 @@ def bill_arrivals(
 def _narrowed(
     arrivals: DataFrame, tables: Tables, store: Store, config: BillingConfig
 ) -> tuple[Tables, DataFrame]:
-    """The tables for billing the arrivals, and the ids of the invoiced bookings left out of them."""
+    """The tables for billing the arrivals, and the invoiced bookings that are left out of them."""
     tables = items.for_queue(tables.replace(billing_queue=arrivals), config)
     if not store.has_table("ledger"):
         return tables, arrivals.select("booking_id").limit(0)

@@ -35,6 +35,6 @@ def priced_charges(
 def priced_payments(
     spark: SparkSession, data_dir: str, config: BillingConfig = ADMIN_FEE_FOR_ALL
 ) -> DataFrame:
-    """How every priced line is collected, by card, lodge card or cash, rebalanced to its charges."""
+    """How every priced line is paid, by card, lodge card or cash, rebalanced to its charges."""
     tables = queued_tables(spark, data_dir, config)
     return ListPricing.of(tables, config, authorized=True).payments()

@@ -36,7 +36,8 @@ def receivables_aging(
     debts = with_running_totals(balances.where(balance > 0), ["debtor"], DRAFT_ORDER, owed=balance)
     unpaid = F.least(balance, F.col("owed").cast(BIG_MONEY) - or_zero("credit")).cast(BIG_MONEY)
     age = F.datediff(F.lit(config.run_day), F.col("requested_at").cast("date"))
-    bucket = F.coalesce(*[F.when(age <= last, x) for x, last in AGE_BUCKETS.items()], F.lit("older"))
+    younger = [F.when(age <= last_day, name) for name, last_day in AGE_BUCKETS.items()]
+    bucket = F.coalesce(*younger, F.lit("older"))
     still_open = join_many_to_one(debts, credits, "debtor", "left").where(unpaid > 0)
     applied = (balance - unpaid).cast(BIG_MONEY)
     aged = named(applied=applied, open_amount=unpaid, age_days=age, bucket=bucket)

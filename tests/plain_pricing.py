@@ -91,8 +91,10 @@ class PlainPricing:
                 yield from self._service_fees(line, rules)
                 continue
             yield from (line | fee for fee in supplied[key] if fee["origin"] == "supplied")
-            method = filled(item["method"]) or filled((item["card1"] or {}).get("card_type")) and "TC"
-            method = item["fee_method"] if ("METHOD", item["fee_method"]) in self._master else method
+            has_card = filled((item["card1"] or {}).get("card_type"))
+            method = filled(item["method"]) or ("TC" if has_card else "EFE")
+            if ("METHOD", item["fee_method"]) in self._master:
+                method = item["fee_method"]
             for fee in admin[key]:
                 yield line | fee | {"origin": "admin", "on_credit": method == "TC"}
             for fee in by_rule[key]:
@@ -102,11 +104,11 @@ class PlainPricing:
 
     def _service_fees(self, line, rules):
         item, booking, fees = line["item"], line["booking"], {}
-        own = {name: item.get(name) for name in "airline tour_code method service_type currency".split()}
-        own |= {"branch": booking["branch"], "implant": booking["implant"], "client": line["client"]}
-        cash, credit = (
-            sum(item[f"{part}_{side}"] or 0 for part in ("fare", "vat", "other")) for side in SIDES[1:]
-        )
+        tested = ("airline", "tour_code", "method", "service_type", "currency")
+        own = {name: item.get(name) for name in tested} | {"client": line["client"]}
+        own |= {name: booking[name] for name in ("branch", "implant")}
+        parts = ("fare", "vat", "other")
+        cash, credit = (sum(item[f"{part}_{side}"] or 0 for part in parts) for side in SIDES[1:])
         for rule in rules:
             if rule["item_concept"] is None or rule["item_concept"] != item["concept"]:
                 continue
@@ -137,7 +139,8 @@ class PlainPricing:
             bounded = [x for x in bands if None not in (x["above"], x["up_to"])]
             listed = next((x["amount"] for x in bounded if x["above"] < basis <= x["up_to"]), 0)
         rate, currency = 1, rule["fee_currency"]
-        if listed and item["currency"] is not None and currency not in (None, "LOC", item["currency"]):
+        foreign = item["currency"] is not None and currency not in (None, "LOC", item["currency"])
+        if listed and foreign:
             quotes = filter(None, self._master.get(("CURRENCY", currency), {}).get("rates") or [])
             known = [x for x in quotes if None not in x.values()]
             known = ordered([x for x in known if x["valid_from"] <= DEFAULTS.run_day], "valid_from")
@@ -226,7 +229,10 @@ def listed_charges(line, defaults, schedule):
         reduced = [5] if line["booking"]["scope"] == 2 else []
     vat = {"code": "IVR", "rate": max(reduced)} if reduced else {"code": "IVA", "rate": 19}
     vat |= {"kind": "I", "parent_code": "TAR"}
-    own = [x | (vat if code == "IVA" else {"code": code, "kind": "C"}) for code, x in defaults.items()]
+    own = [
+        sides | (vat if code == "IVA" else {"code": code, "kind": "C"})
+        for code, sides in defaults.items()
+    ]
 
     further = [x for x in schedule if x["code"] not in replaced]
     left = sum(x["amount"] or 0 for x in own + further if x["kind"] == "C")

@@ -52,4 +52,4 @@ def test_a_record_is_split_once_and_its_variables_need_no_shuffle(crowded, small
     tables = Tables(crowded, small_data)
     record_variables(tables.bookings, tables.master_data).explain()
     text = capsys.readouterr().out
-    assert (text.count("split("), text.count("FileScan"), text.count("hashpartitioning")) == (1, 1, 0)
+    assert [text.count(step) for step in ("split(", "FileScan", "hashpartitioning")] == [1, 1, 0]

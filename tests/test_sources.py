@@ -18,7 +18,8 @@ def test_declared_schemas_are_those_of_the_files(spark, small_data):
     tables = Tables(spark, small_data)
     for name in SCHEMAS:
         stored = spark.read.parquet(table_path(small_data, name))
-        assert getattr(tables, name).dtypes == [*stored.dtypes, *OPTIONAL_COLUMNS.get(name, {}).items()]
+        optional = OPTIONAL_COLUMNS.get(name, {}).items()
+        assert getattr(tables, name).dtypes == [*stored.dtypes, *optional]
 
 
 def test_a_table_can_be_given_as_a_frame(spark, small_data):
