@@ -44,9 +44,8 @@ class IdRanges:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "IdRanges":
         """Find the ranges of a column; null lies in none."""
-        narrowest = int(rows.sparkSession.conf.get(RANGE_BITS_SETTING, str(DEFAULT_RANGE_BITS)))
         ids = rows.select(F.col(key).cast("long").alias("id")).dropna()
-        for bits in range(narrowest, 64, 8):
+        for bits in range(_narrowest_bits(rows), 64, 8):
             ranges = ids.groupBy(F.shiftright("id", bits))
             found = ranges.agg(F.min("id"), F.max("id"), F.count("id"))
             found = found.orderBy(found[1]).limit(_MAX_RANGES + 1).collect()
@@ -54,6 +53,16 @@ class IdRanges:
                 break
         return cls(bits, [(low, high) for _, low, high, _ in found], sum(row[3] for row in found))
 
+    @classmethod
+    def between(cls, rows: DataFrame, lowest: Column, highest: Column) -> "IdRanges":
+        """Find the ranges of all ids from each row's lowest to its highest, from two per range."""
+        bits = _narrowest_bits(rows)
+        touched = F.explode(F.sequence(F.shiftright(lowest, bits), F.shiftright(highest, bits)))
+        pieces = rows.select(lowest.alias("low"), highest.alias("high"), touched.alias("range"))
+        first = F.shiftleft(F.col("range").cast("long"), bits)
+        ends = F.array(F.greatest("low", first), F.least("high", first + (2**bits - 1)))
+        return cls.of(pieces.select(F.explode(ends).alias("id")), "id")
+
     def overlaps(self, span: Span) -> bool:
         """Whether one of the ids may lie in the span."""
         place = bisect_left(self.spans, span[0], key=lambda own: own[1])
@@ -106,3 +115,7 @@ def within(table: DataFrame, key: str, ranges: IdRanges) -> DataFrame:
     if FIRST in table.columns:
         table = table.where(ranges.reach(FIRST, LAST))
     return table.where(ranges.reach(key, key))
+
+
+def _narrowest_bits(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(RANGE_BITS_SETTING, str(DEFAULT_RANGE_BITS)))

@@ -9,7 +9,8 @@ overwritten or deleted::
     <root>/_batches/<number>.json
 
 A table can be *filed* by an id (see ``ranges``). Its markers then list the ids that each folder
-spans, and are an index: a reader that wants some ids opens no other folder of any batch.
+spans, so a reader that wants some ids opens no other folder of any batch. Any other table can be
+given an *index*: a filed table of its keys.
 """
 
 import json
@@ -137,6 +138,21 @@ class Store:
             else:
                 batch.write(**{table: rows.hint("rebalance")})
 
+    def index(self, table: str, keys: Sequence[str]) -> str:
+        """Bring an index of an appended table up to date, and give its name for :meth:`lookup`.
+
+        It is filed by the first key, which is an id. What was appended since the last call is
+        entered in a batch of its own, so call this while no other batch is open.
+        """
+        name = "_".join([table, "by", *keys])
+        covered = max((marker.number for marker in self._writers_of(name)), default=-1)
+        fresh = [marker for marker in self._writers_of(table) if marker.number > covered]
+        if fresh:
+            entries = self._scan(table, fresh).select(*keys).dropna(subset=keys[0])
+            with self.batch(supersedes=fresh[0].supersedes) as batch:
+                batch.file_by(keys[0], **{name: entries})
+        return name
+
     def versions(self, table: str) -> int:
         """How many batches a reader of the whole table has to open."""
         return len(self._writers_of(table))
@@ -187,10 +203,10 @@ class Store:
         return newest.select(*keys, "newest.*").select(*columns)
 
     def not_yet_in(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key the stored table does not hold."""
+        """The rows whose key the stored table does not hold, as its :meth:`index` tells."""
         if not self.has_table(table):
             return rows
-        stored = self.read(table).select(*keys).distinct()
+        stored = self.lookup(self.index(table, keys), IdRanges.of(rows, keys[0])).distinct()
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
     def changes_to(

@@ -7,17 +7,19 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareledger.catalog import jobs, sql_statements
 from fareledger.config import DEFAULTS
 from fareledger.plans.intake.filing import file_by_booking
 from fareledger.plans.invoicing.cycles import BY_CLIENT, billing_cycle_by_client
 from fareledger.plans.invoicing.increments import bill_arrivals
+from fareledger.plans.invoicing.issuing import create_invoices
 from fareledger.sources import ranges
 from fareledger.sources.ranges import RANGE_BITS_SETTING, IdRanges
 from fareledger.sources.store import Store
 from fareledger.sources.tables import BOOKING_PARTS, Tables
-from tests.examples import master, queued, ready_to_bill, service
+from tests.examples import draft, master, queued, ready_to_bill, service
 from tests.support import assert_same_rows, measured, run_sql, values, write_rows
 
 
@@ -29,6 +31,19 @@ def narrow(spark):
     return session
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """How many files the last lookup of each stored table has opened."""
+    files, lookup = {}, Store.lookup
+
+    def watched(store, table, wanted):
+        files[table] = len(lookup(store, table, wanted).inputFiles())
+        return lookup(store, table, wanted)
+
+    monkeypatch.setattr(Store, "lookup", watched)
+    return files
+
+
 def ids(spark, *numbers):
     return spark.sql(f"SELECT explode(array({', '.join(f'{n}L' for n in numbers)})) AS id")
 
@@ -115,20 +130,61 @@ def test_what_a_batch_reads_stays_flat_over_twenty_batches(narrow, tables, tmp_p
     assert ledger == [(n, 101 + n) for n in range(320)]
 
 
-def test_a_cycle_looks_up_only_the_ranges_of_its_queue(narrow, tables, out_dir, monkeypatch):
+def test_a_cycle_looks_up_only_the_ranges_of_its_queue(narrow, tables, out_dir, opened):
     rows = ready_to_bill(*range(200))
     queue = rows["billing_queue"][:-1]
     billing_cycle_by_client(narrow, tables(**rows | {"billing_queue": queue}), out_dir=out_dir)
 
-    opened, lookup = {}, Store.lookup
-
-    def watched(store, table, wanted):
-        opened[table] = len(lookup(store, table, wanted).inputFiles())
-        return lookup(store, table, wanted)
-
-    monkeypatch.setattr(Store, "lookup", watched)
     data_dir = tables(**rows | {"billing_queue": [queued(0, "2025-06-30"), queued(199)]})
     later = replace(BY_CLIENT, run_at=datetime(2025, 7, 2))
     result = billing_cycle_by_client(narrow, data_dir, later, out_dir)
     assert values(result, "first_ticket_id", "ticket_count") == [(199, 1)]
     assert opened == {"dequeued": 1, "billed": 1}
+
+
+def test_stretches_of_ids_are_covered_across_their_ranges(narrow):
+    stretches = narrow.sql("VALUES (-2L, 1L), (30L, 50L), (99L, 99L), (NULL, NULL)")
+    found = IdRanges.between(stretches, F.col("col1"), F.col("col2"))
+    assert found.spans == [(-2, -1), (0, 1), (30, 31), (32, 47), (48, 50), (99, 99)]
+
+
+def test_an_index_reads_each_batch_once_and_opens_only_the_wanted_keys(narrow, out_dir, opened):
+    for first in range(0, 300, 100):
+        Store(narrow, out_dir).append_once(["id"], seen=narrow.range(first - 10, first + 100))
+    entered = sorted(Path(out_dir).glob("seen/batch=*"))[:-1]
+    for file in [file for batch in entered for file in batch.glob("*/*.parquet")]:
+        file.write_text("made unreadable for the test, so that opening it fails the job")
+    new = Store(narrow, out_dir).not_yet_in("seen", ids(narrow, 3, 299, 300), ["id"])
+    assert (len(entered), values(new), opened) == (2, [(300,)], {"seen_by_id": 2})
+
+
+def test_an_index_skips_null_ids_and_follows_a_compaction(narrow, out_dir):
+    store = Store(narrow, out_dir)
+    store.declare(seen=narrow.range(0).schema)
+    store.append_once(["id"], seen=narrow.sql("VALUES (1L), (40L), (NULL)").toDF("id"))
+    store.append_once(["id"], seen=ids(narrow, 40, 41))
+    store.compact("seen")
+    assert values(store.read(store.index("seen", ["id"]))) == [(1,), (40,), (41,)]
+    batches = store.next_number
+    assert store.versions(store.index("seen", ["id"])) == 1 and store.next_number == batches
+
+
+def test_issuing_looks_up_only_the_numbers_that_its_drafts_can_reach(
+    narrow, tables, out_dir, opened
+):
+    def drafted(request_id, number=None):
+        brought = {"source": "F1", "series": "OFP", "doc_number": number} if number else {}
+        return draft(request_id, requested_at="2025-06-01", **brought)
+
+    history = [drafted(n, 130 + 16 * n) for n in range(40)]
+    create_invoices(narrow, tables(**ready_to_bill(invoice_requests=history)), out_dir=out_dir)
+    drafts = [history[0], drafted(98, 450), drafted(99, 451), *map(drafted, range(101, 133))]
+    data_dir = tables(**ready_to_bill(invoice_requests=drafts))
+    result = create_invoices(narrow, data_dir, out_dir=out_dir)
+
+    issued = {n: 130 + 16 * n for n in range(40)} | {99: 451} | {n: n for n in range(101, 130)}
+    assert values(result, "request_id", "status", "invoice_number") == sorted(
+        [(request, "issued", number) for request, number in issued.items()]
+        + [(request, "duplicate", None) for request in (98, 130, 131, 132)]
+    )
+    assert opened == {"headers_by_request_id": 1, "headers_by_invoice_number_source_series": 2}
