@@ -6,12 +6,14 @@ All addresses, numbers and identifiers here are made up for the tests.
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from fareledger.llm.corpus import read_table
-from fareledger.llm.personal_data import find_personal_data, redact_personal_data
+from fareledger.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from fareledger.llm.queries import personal_data_report
 from tests.llm.corpora import documents, in_order, prose, with_odd_rows
 from tests.support import values
@@ -86,6 +88,45 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(request, session):
     assert 0.5 <= learned["AB-77123"] < learned["555-0100"] < 1
 
 
+def plain_bootstrap(texts, settings):
+    """The confidence of each learned string, for texts in which only identifiers hold digits."""
+    places, uses, strings = Counter(), Counter(), defaultdict(set)
+    for text in texts:
+        words = re.findall("[a-z0-9]+", text)
+        places.update([*zip(words), *pairwise(words)])
+        for earlier, word, value in re.findall(r"(\w+) (\w+) (\S*\d\S*)", text):
+            for pattern in ((word,), (earlier, word)):
+                uses[pattern] += 1
+                strings[pattern].add(value)
+    graph = [strings[p] for p in strings if uses[p] >= settings.min_selectivity * places[p]]
+    known, before = {value: 1 for found in graph for value in found if "@" in value}, {}
+    while len(known) > len(before):
+        before = dict(known)
+        for found in graph:
+            sure = [before[value] for value in found if value in before]
+            confidence = sum(sure) / (len(found) + 1)
+            if len(sure) >= settings.min_support and confidence >= settings.min_confidence:
+                known |= {value: max(confidence, known.get(value, 0)) for value in found}
+    return {value: confidence for value, confidence in known.items() if "@" not in value}
+
+
+def test_confidence_spreads_as_in_a_plain_bootstrap(spark):
+    pick, settings = random.Random(2), Bootstrap(min_confidence=0.31)
+    strings = [f"user{n}@example.org" if n < 12 else f"id{n:05}" for n in range(45)]
+    cues = "mail ring pager badge desk room lot bay".split()
+    texts = [
+        f"{pick.choice(['my', 'our', 'a'])} {cue} {value} today"
+        for place, cue in enumerate(cues)
+        for value in pick.choices(strings[4 * place : 4 * place + 14], k=40)
+    ]
+    texts += [f"in the {value}" + " in the end" * 9 for value in (*strings[:12], strings[-1])]
+    found = find_personal_data(documents(spark, enumerate(texts)), settings)
+    spans = found.select("doc_id", F.inline("spans")).where("kind = 'identifier'").collect()
+    learned = {texts[span.doc_id][span.start : span.end]: span.confidence for span in spans}
+    assert learned == pytest.approx(plain_bootstrap(texts, settings))
+    assert strings[24] in learned and strings[-1] not in learned
+
+
 def test_assigned_credentials_are_seeds_and_teach_their_patterns(spark):
     rows = [(n, f'{prose(n, 9)} API_KEY = "made-up-{n}"') for n in range(6)]
     cases = {

@@ -10,6 +10,7 @@ from fareledger.llm.quality import Training, fit_quality_model
 from fareledger.llm.queries import is_held_out, quality_scores
 from fareledger.llm.word_vectors import pooled, word_vectors
 from tests.llm.corpora import documents, prose, with_odd_rows
+from tests.llm.plain_quality import plain_score, plain_vectors
 from tests.support import values
 
 SMALL = Training(word_slots=4096, dimensions=16)
@@ -47,6 +48,17 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert cat @ dog == pytest.approx(1) and cat @ car < 0.3 and not unseen.any()
 
 
+def test_vectors_and_scores_equal_those_worked_out_word_by_word(spark):
+    blends = [(100 + n, f"{ROWS[0][1][: 20 * n]} {ROWS[1][1][20 * n :]}") for n in range(20)]
+    rows = with_odd_rows([*ROWS, *blends, (200, "so so, so so, it goes")])
+    docs = documents(spark, rows)
+    model = fit_quality_model(docs, labels_of(spark, [(n, 1 - n % 2) for n in range(80)]), SMALL)
+    table = plain_vectors([text for _, text in rows], SMALL.word_slots, SMALL.dimensions)
+    np.testing.assert_allclose(model.vectors.value, table, atol=1e-5)
+    for text, score in values(docs, "text", model.score()):
+        assert score == pytest.approx(plain_score(text, table, model.network), abs=1e-4)
+
+
 def test_the_temperature_softens_an_overconfident_network():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(5000, 20))
