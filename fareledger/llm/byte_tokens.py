@@ -14,6 +14,7 @@ columns play no part.
 
 import base64
 import os
+import string
 from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 from typing import NamedTuple
@@ -40,8 +41,9 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LATIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+# ASCII white space, and all bytes with which a white-space character can begin in UTF-8.
+_SPACE = b"\t\n\v\f\r "
+_MAY_BE_SPACE = _SPACE + b"\xc2\xe1\xe2\xe3"
 
 _TEXT_STEP_BYTES = 4 * 1024 * 1024
 _REPLAY_STEP_BYTES = 256 * 1024
@@ -162,17 +164,10 @@ def _ids_of(words: pa.BinaryArray, table: pa.Table, ranks: Ranks) -> pa.ListArra
 
 
 def _split(texts: pa.Array) -> _Split:
-    """Cut the texts where a word is sure to begin, so that the pattern sees each chunk once.
-
-    That is before every space that is not followed by white space.
-    """
+    """Cut the texts where a word is sure to begin, so that the pattern sees each chunk once."""
     whole = b"".join(texts.to_pylist())
-    data = np.frombuffer(whole, np.uint8)
     text_starts = np.append(0, np.cumsum(pc.binary_length(texts)))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _sure_cuts(whole, text_starts)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(whole)]
     chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
@@ -185,6 +180,28 @@ def _split(texts: pa.Array) -> _Split:
     )
 
 
+def _sure_cuts(whole: bytes, text_starts: np.ndarray) -> np.ndarray:
+    """The places in texts laid end to end that no word can span.
+
+    Those are the ends of the texts and of runs of letters, and the place before the last white
+    space of a run that more text follows. Only a blank can join that text; others stand alone.
+    """
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(whole.translate(bytes(byte in members for byte in range(256))), bool)
+
+    data, is_letter = np.frombuffer(whole, np.uint8), among(string.ascii_letters.encode())
+    after_space = np.zeros(len(data) + 1, bool)
+    after_space[1:-1] = among(_SPACE)[:-1] & ~among(_MAY_BE_SPACE)[1:]
+    after_space[text_starts] = False
+
+    is_cut = np.roll(after_space, -1)
+    is_cut[1:] |= after_space[1:] & (data != ord(" "))
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[text_starts] = True
+    return np.flatnonzero(is_cut)
+
+
 def _words_of(chunks: pa.BinaryArray) -> pa.ListArray:
     """The words of each chunk. Most chunks are one Latin word, which Arrow tells without Python."""
     is_word = pc.match_substring_regex(chunks.view(pa.string()), _LATIN_WORD)

@@ -4,6 +4,7 @@ import os
 import random
 import struct
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -57,6 +58,14 @@ def test_ids_equal_the_librarys_whatever_is_broadcast(spark, file, broadcast_byt
     assert values(result) == in_order(expected)
 
 
+def test_white_space_at_the_end_of_a_text_does_not_see_the_next_text(spark):
+    tokens = [*SINGLE_BYTES, b"  ", b"\n\n", b"\n ", b" \n", b" a", b"\na", b"a.", b"'s", b"a'"]
+    ranks = {token: n for n, token in enumerate(tokens)}
+    rows = list(enumerate(map("".join, product(" \na.'s", repeat=4))))
+    by_library = library(ranks).encode_ordinary
+    assert values(encode(documents(spark, rows), ranks)) == [(n, by_library(t)) for n, t in rows]
+
+
 def test_decoding_skips_what_is_no_token_and_may_end_inside_a_character(spark):
     ranks = load_ranks()
     rows = [(1, [ranks[b"a"], None, -1, 99_999, ranks[b"\xc3"]], "old"), (2, None, "old")]
