@@ -34,6 +34,23 @@ def with_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
     Only what no bit can part may exceed the limit: one longer document, or rows equal in both id
     and text, which then have a shard to themselves. An empty table has no shards.
     """
+    return _sharded(docs, max_bytes)[0]
+
+
+def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
+    """Write ``with_shards`` to a new folder, as one Parquet file per shard, and read it back.
+
+    There are as many writing tasks as shards, so a task gets only a few however large the corpus.
+    """
+    sharded, levels = _sharded(docs, max_bytes)
+    shards = sum(slots.agg(F.count_distinct("bucket")).first()[0] for slots in levels)
+    dealt = sharded.repartition(max(shards, 1), "shard")
+    dealt.write.partitionBy("shard").parquet(path, compression="zstd")
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+
+
+def _sharded(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows with their shards, and the slots of each level of the directory."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     rows = boxed(
@@ -42,7 +59,8 @@ def with_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
         bytes=F.octet_length(whole_text()).cast("long"),
         bucket=F.lit(None),
     )
-    for depth, slots in _directory(staged(rows.select("hash", "bytes")), max_bytes):
+    levels = dict(_directory(staged(rows.select("hash", "bytes")), max_bytes))
+    for depth, slots in levels.items():
         level = broadcast_if_small(slots.select("slot", F.col("bucket").alias("found")))
         rows = rows.join(level, _prefix("hash", F.lit(depth)) == F.col("slot"), "left")
         rows = rows.withColumn("bucket", F.coalesce("bucket", "found")).drop("slot", "found")
@@ -54,14 +72,7 @@ def with_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
         "shard_bytes": F.col("bucket.bytes"),
     }
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return rows.select(*own, *named(**added))
-
-
-def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Write ``with_shards`` to a new folder, as one Parquet file per shard, and read it back."""
-    sharded = with_shards(docs, max_bytes)
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
-    return docs.sparkSession.read.schema(sharded.schema).parquet(path)
+    return rows.select(*own, *named(**added)), list(levels.values())
 
 
 def _directory(entries: DataFrame, max_bytes: int) -> Iterator[tuple[int, DataFrame]]:

@@ -54,6 +54,12 @@ def test_each_shard_is_one_file_with_whole_rows(spark, tmp_path):
     assert len(files) > 4 and files == {f"shard={name}": 1 for (name,) in values(written, "shard")}
 
 
+def test_the_writing_tasks_grow_with_the_shards(spark, tmp_path):
+    write_shards(documents(spark, ROWS), f"{tmp_path}/shards", 4000)
+    by_task = Counter(path.name.split("-")[1] for path in tmp_path.glob("shards/*/*.parquet"))
+    assert len(by_task) > 20 and max(by_task.values()) <= 5
+
+
 def test_the_sample_corpus_is_sharded_whole(spark, small_data):
     assert values(shard_documents(spark, small_data), "doc_id") == [(n,) for n in range(200)]
 
