@@ -1,12 +1,16 @@
 """Approximate nearest neighbours by inner product, with a permutation index.
 
-A vector is represented by its nearest pivots, in order, and is posted under each of them with its
-place in that order (Amato and Savino, "Approximate Similarity Search in Metric Spaces using
-Inverted Files", 2008). A query reads the lists of its own nearest pivots, ranks what it finds by
-Spearman's footrule distance, and reranks the best by their exact inner product.
+A vector is represented by its nearest pivots, in order (Amato and Savino, "Approximate Similarity
+Search in Metric Spaces using Inverted Files", 2008), and is posted with that order in the inverted
+file of the first. A query is sent only to the files of its own nearest pivots. It ranks their
+members by Spearman's footrule distance, and reranks the best by their exact inner product.
 
-The index is cut into shards by a hash of the id, each with inverted files of its own, so neither a
-popular pivot nor a much-copied vector fills one task. Queries visit all shards in blocks.
+The files lie end to end, those of neighbouring pivots together, and are cut into shards of equal
+size. So short files share a task, while a crowded one spreads over many. A shard that many queries
+want serves them in blocks.
+
+How many files a query has to read depends on the data: a few where the vectors form clusters, and
+over half where they are noise. That number is therefore fitted on a sample of the queries.
 
 Vectors that are null, zero or hold a null or non-finite component take no part, and neither do
 rows without an id. Shorter vectors are padded with zeros. Of several vectors under one id, the
@@ -15,96 +19,176 @@ and other columns play no part.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import named
+from fareledger.operators.scale.joins import broadcast_if_few
 from fareledger.sources.scratch import checkpointed, staged
 
-_SHARD = """shard int, ids binary, copy_of binary, vectors binary,
-    list_ends binary, members binary, places binary"""
+Batches = Iterator[pa.RecordBatch]
+
+_VECTOR = "id long, vector array<double>"
+_ROUTE = f"{_VECTOR}, pivots binary, probes int, candidates long, shards array<int>"
+_SHARD = "shard int, ids binary, copy_of binary, vectors binary, files binary, orders binary"
+_FOUND = "query_id long, vec_id long, score double, place int"
+_ALL = 2**31 - 1
 _LATE_SHARE = 0.1
 
 # Pivots are chosen from a sample of this many times their number, and no two are more alike.
 _DRAWN_PER_PIVOT, _MAX_PIVOT_COSINE = 2, 0.98
 
+# Pivots grow with the square root of the rows, until they reach this number or size.
+_PIVOTS_PER_ROOT, _MAX_PIVOTS, _MAX_PIVOT_BYTES = 4, 16_384, 64 * 1024 * 1024
+
+# Footrules are taken between this many queries and members at once, which fits a processor's cache.
+_STEP_QUERIES, _STEP_MEMBERS = 512, 16
+
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape of an index. At most ``pivots`` are chosen, from a sample of twice as many."""
+    """The shape of an index, and how it is fitted.
+
+    ``pivots`` are chosen from a sample of twice as many; a large table gets more, up to 16,384.
+    At most ``fitting_queries`` are answered exactly, to learn how many files hold the share
+    ``coverage`` of the true neighbours.
+    """
 
     pivots: int = 1024
     pivots_per_vector: int = 128
     shard_rows: int = 8192
     block_queries: int = 4096
+    fitting_queries: int = 128
+    coverage: float = 0.98
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """What ``build_index`` gives: the pivots, and one row of inverted files per shard."""
+    """What ``build_index`` gives: the pivots, the size of each one's file, and a row per shard."""
 
     pivots: Broadcast
+    file_sizes: np.ndarray
     shards: DataFrame
-    shard_count: int
     layout: Layout
 
-    def search(self, queries: DataFrame, k: int = 20, reranked: int | None = None) -> DataFrame:
+    @property
+    def shard_count(self) -> int:
+        """Into how many shards the files are cut."""
+        return math.ceil(self.file_sizes.sum() / self.layout.shard_rows)
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 20,
+        reranked: int | None = None,
+        probes: int | None = None,
+    ) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the k nearest for each ``(vec_id, embedding)``.
 
-        A query never finds its own id. Each shard starts by reranking its ``reranked`` best
+        A query never finds its own id. It reads ``probes`` files, by default the fitted number,
+        and more if they hold too few vectors. Each shard starts by reranking its ``reranked`` best
         distinct vectors, by default twenty times k and at least a twentieth of its rows.
         """
         reranked = reranked or max(20 * k, self.layout.shard_rows // 20)
-        pivots, depth = self.pivots, self.layout.pivots_per_vector
-
-        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _searched(shard, block, _Pivots(pivots.value, depth), k, reranked)
-
-        queries = staged(_usable(queries))
-        blocks = math.ceil(queries.count() / self.layout.block_queries) or 1
-        visits = queries.withColumns({"block": _dealt(blocks), "shard": _each(self.shard_count)})
-        hosts = self.shards.withColumn("block", _each(blocks))
-        meetings = hosts.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
-        found = meetings.applyInArrow(search_shard, "query_id long, vec_id long, score double")
-        nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-    def recall(self, queries: DataFrame, k: int = 20, reranked: int | None = None) -> float:
+        return self._nearest(self._fitted_routes(queries, k, probes), k, reranked).drop("place")
+
+    def reach(self, queries: DataFrame, k: int = 20, probes: int | None = None) -> DataFrame:
+        """``(query_id, probes, candidates, shards)``: the files, rows and shards it reads."""
+        return self._fitted_routes(queries, k, probes).select(
+            *named(query_id="id"), "probes", "candidates", F.size("shards").alias("shards")
+        )
+
+    def recall(
+        self,
+        queries: DataFrame,
+        k: int = 20,
+        reranked: int | None = None,
+        probes: int | None = None,
+    ) -> float:
         """The share of the true k nearest that ``search`` finds; 1 if there are none."""
-        found = self.search(queries, k, reranked).select("query_id", "vec_id", "rank")
-        exact = self.search(queries, k, reranked=2**31).select("query_id", "vec_id")
+        found = self.search(queries, k, reranked, probes).select("query_id", "vec_id", "rank")
+        exact = self._exact(_usable(queries), k).select("query_id", "vec_id")
         both = exact.join(found, ["query_id", "vec_id"], "left")
         hits, wanted = both.agg(F.count("rank"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
 
+    def _exact(self, queries: DataFrame, k: int) -> DataFrame:
+        return self._nearest(self._routes(queries, k, _ALL), k, _ALL)
 
-def build_index(vectors: DataFrame, layout: Layout = Layout()) -> PermutationIndex:
-    """Index every usable row of ``(vec_id, embedding)``."""
-    vectors = staged(_usable(vectors))
-    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample_rows = _DRAWN_PER_PIVOT * layout.pivots
-    one_in = max(rows // (2 * sample_rows), 1)
-    drawn = vectors.where(F.xxhash64(F.lit(layout.seed), "id") % one_in == 0).select("vector")
-    sample = drawn.distinct().orderBy(F.xxhash64("vector")).limit(sample_rows).toArrow()
-    chosen = _without_near_copies(_matrix(sample["vector"], width or 1))[: layout.pivots]
-    pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
+    def _fitted_routes(self, queries: DataFrame, k: int, probes: int | None) -> DataFrame:
+        queries, layout = staged(_usable(queries)), self.layout
+        if probes is None:
+            sample = queries.orderBy(F.xxhash64("id"), "id").limit(layout.fitting_queries)
+            (last,) = self._exact(sample, k).agg(F.percentile("place", layout.coverage)).first()
+            probes = math.ceil(last or 0) + 1
+        return self._routes(queries, k, probes)
+
+    def _routes(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """Each query with its nearest ``pivots``, and the ``shards`` that hold their files."""
+        sample, sizes, layout = self.pivots, self.file_sizes, self.layout
+
+        def route(batches: Batches) -> Batches:
+            pivots = _Pivots(sample.value, layout.pivots_per_vector)
+            for batch in batches:
+                yield _routed(batch, pivots, sizes, layout.shard_rows, probes, k + 1)
 
-    def post_shard(rows: pa.Table) -> pa.Table:
-        return _posted(rows, _Pivots(pivots.value, layout.pivots_per_vector))
+        return staged(queries.mapInArrow(route, _ROUTE))
 
-    shard_count = math.ceil(rows / layout.shard_rows) or 1
-    shards = vectors.withColumn("shard", _dealt(shard_count)).groupBy("shard")
-    return PermutationIndex(
-        pivots, checkpointed(shards.applyInArrow(post_shard, _SHARD)), shard_count, layout
-    )
+    def _nearest(self, routes: DataFrame, k: int, reranked: int) -> DataFrame:
+        """The k best, each with the ``place`` of its file in the query's order of pivots."""
+        sample, layout = self.pivots, self.layout
+
+        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+            pivots = _Pivots(sample.value, layout.pivots_per_vector)
+            return _searched(shard, block, pivots, k, reranked)
+
+        visits = routes.withColumn("shard", F.explode("shards")).drop("shards", "candidates")
+        blocks = F.ceil(F.count("*") / layout.block_queries).alias("blocks")
+        loads = broadcast_if_few(visits.groupBy("shard").agg(blocks), self.shard_count)
+        own_block = F.pmod(F.xxhash64("id"), "blocks")
+        each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        visits = visits.join(loads, "shard").withColumn("block", own_block).drop("blocks")
+        hosts = self.shards.join(loads, "shard").withColumn("block", each_block).drop("blocks")
+        meetings = hosts.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
+        found = meetings.applyInArrow(search_shard, _FOUND)
+        nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", "score", "place")
+
+
+def build_index(vectors: DataFrame, layout: Layout = Layout()) -> PermutationIndex:
+    """Index every usable row of ``(vec_id, embedding)``."""
+    spark, vectors = vectors.sparkSession, staged(_usable(vectors))
+    chosen = _chosen_pivots(vectors, layout)
+    sample = spark.sparkContext.broadcast(chosen)
+
+    def post(batches: Batches) -> Batches:
+        pivots = _Pivots(sample.value, layout.pivots_per_vector)
+        for batch in batches:
+            centred = _matrix(batch["vector"], pivots.width) - pivots.centre
+            files = [pivots.distances(vector).argmin() for vector in centred]
+            yield batch.append_column("file", pa.array(files, pa.int32()))
+
+    def pack(rows: pa.Table) -> pa.Table:
+        return _packed(rows, _Pivots(sample.value, layout.pivots_per_vector))
+
+    posted = staged(vectors.mapInArrow(post, f"{_VECTOR}, file int"))
+    counted, sizes = posted.groupBy("file").count().toArrow(), np.zeros(len(chosen), np.int64)
+    sizes[counted["file"].to_numpy()] = counted["count"].to_numpy()
+    files = pa.table({"file": np.arange(len(sizes)), "end": sizes.cumsum(), "size": sizes})
+    placed = posted.join(F.broadcast(spark.createDataFrame(files)), "file")
+    position = F.col("end") - 1 - F.pmod(F.xxhash64("id"), "size")
+    shard = F.floor(position / layout.shard_rows).cast("int").alias("shard")
+    shards = placed.select("id", "vector", "file", shard).groupBy("shard")
+    return PermutationIndex(sample, sizes, checkpointed(shards.applyInArrow(pack, _SHARD)), layout)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -115,15 +199,18 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-
-
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _chosen_pivots(vectors: DataFrame, layout: Layout) -> np.ndarray:
+    rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    grown = min(_PIVOTS_PER_ROOT * math.isqrt(rows), _MAX_PIVOTS, _MAX_PIVOT_BYTES // (8 * width))
+    count = max(layout.pivots, grown)
+    sample_rows = _DRAWN_PER_PIVOT * count
+    one_in = max(rows // (2 * sample_rows), 1)
+    drawn = vectors.where(F.xxhash64(F.lit(layout.seed), "id") % one_in == 0).select("vector")
+    sample = drawn.distinct().orderBy(F.xxhash64("vector")).limit(sample_rows).toArrow()
+    return _as_tour(_without_near_copies(_matrix(sample["vector"], width))[:count])
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows of that width. What lies beyond it could only meet padding."""
     parts = pc.list_flatten(pc.list_slice(vectors, 0, width, return_fixed_size_list=True))
     return np.array(parts.fill_null(0.0)).reshape(-1, width)
@@ -133,6 +220,15 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.maximum(np.hypot.reduce(vectors, axis=1, initial=0), np.finfo(float).tiny)
 
 
+def _centre(sample: np.ndarray) -> np.ndarray:
+    return sample.sum(axis=0) / max(len(sample), 1)
+
+
+def _directions(sample: np.ndarray) -> np.ndarray:
+    centred = sample - _centre(sample)
+    return centred / _lengths(centred)[:, None]
+
+
 def _lowest(values: np.ndarray, count: int) -> np.ndarray:
     """The places of the lowest values, in order; the others are not sorted."""
     places = np.argpartition(values, min(count, len(values)) - 1)[:count]
@@ -144,12 +240,21 @@ def _without_near_copies(sample: np.ndarray) -> np.ndarray:
 
     Pivots that nearly coincide would fill the order of each vector near them, and tell it nothing.
     """
-    centred = sample - sample.sum(axis=0) / max(len(sample), 1)
-    directions = centred / _lengths(centred)[:, None]
+    directions = _directions(sample)
     likeness = [(directions[:row] @ own).max(initial=0) for row, own in enumerate(directions)]
     return sample[np.array(likeness) <= _MAX_PIVOT_COSINE]
 
 
+def _as_tour(sample: np.ndarray) -> np.ndarray:
+    """Each vector followed by the nearest one left, so that a query's files lie in few shards."""
+    directions, tour = _directions(sample), np.zeros(len(sample), int)
+    for step in range(1, len(sample)):
+        likeness = directions @ directions[tour[step - 1]]
+        likeness[tour[:step]] = -math.inf
+        tour[step] = likeness.argmax()
+    return sample[tour]
+
+
 class _Pivots:
     """The directions of a sample's vectors, seen from its centre.
 
@@ -160,95 +265,141 @@ class _Pivots:
     def __init__(self, sample: np.ndarray, depth: int) -> None:
         self.count, self.width = sample.shape
         self.depth = min(depth, self.count)
-        self.centre = sample.sum(axis=0) / max(self.count, 1)
-        self._directions = (sample - self.centre) / _lengths(sample - self.centre)[:, None]
-
-    def nearest_to(self, vector: np.ndarray) -> np.ndarray:
-        """The numbers of the nearest pivots, in order."""
-        return _lowest(-(self._directions @ vector), self.depth).astype(np.int32)
-
-
-def _posted(rows: pa.Table, pivots: _Pivots) -> pa.Table:
-    """One row for a shard: its distinct vectors, and each pivot's list of (member, place)."""
-    vectors, copy_of = np.unique(_matrix(rows["vector"], pivots.width), axis=0, return_inverse=True)
-    orders = np.stack([pivots.nearest_to(vector) for vector in vectors - pivots.centre])
-    members, places = np.divmod(orders.argsort(axis=None, kind="stable"), orders.shape[1])
+        self.centre = _centre(sample)
+        self._directions = _directions(sample)
+
+    def distances(self, vector: np.ndarray) -> np.ndarray:
+        """A number per pivot that is the lower, the nearer it is."""
+        return -(self._directions @ vector)
+
+
+def _routed(
+    queries: pa.RecordBatch,
+    pivots: _Pivots,
+    sizes: np.ndarray,
+    shard_rows: int,
+    probes: int,
+    least_rows: int,
+) -> pa.RecordBatch:
+    ends = sizes.cumsum()
+    spans = [range(a // shard_rows, (b - 1) // shard_rows + 1) for a, b in zip(ends - sizes, ends)]
+    routes = []
+    for query in _matrix(queries["vector"], pivots.width):
+        order = pivots.distances(query).argsort().astype(np.int32)
+        read = order[: max(probes, sizes[order].cumsum().searchsorted(least_rows) + 1)]
+        shards = set().union(*(spans[file] for file in read[sizes[read] > 0].tolist()))
+        listed = order[: max(len(read), pivots.depth)]
+        routes.append((listed.tobytes(), len(read), sizes[read].sum(), sorted(shards)))
+    names = ["pivots", "probes", "candidates", "shards"]
+    kinds = [pa.binary(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
+    columns = pa.array(routes, pa.struct(list(zip(names, kinds)))).flatten()
+    return pa.record_batch([*queries.columns, *columns], [*queries.column_names, *names])
+
+
+def _packed(rows: pa.Table, pivots: _Pivots) -> pa.Table:
+    """One row for a shard: its distinct vectors, file by file, each with its order of pivots."""
+    posted = np.column_stack([rows["file"].to_numpy(), _matrix(rows["vector"], pivots.width)])
+    members, copy_of = np.unique(posted, axis=0, return_inverse=True)
+    vectors = members[:, 1:]
+    orders = [_lowest(pivots.distances(vector), pivots.depth) for vector in vectors - pivots.centre]
     arrays = {
         "ids": rows["id"].to_numpy(),
         "copy_of": copy_of.astype(np.int32),
         "vectors": vectors,
-        "list_ends": np.bincount(orders.ravel(), minlength=pivots.count).cumsum(dtype=np.int64),
-        "members": members.astype(np.int32),
-        "places": places.astype(np.int16),
+        "files": members[:, 0].astype(np.int32),
+        "orders": np.array(orders, np.min_scalar_type(pivots.count)),
     }
     packed = {name: [array.tobytes()] for name, array in arrays.items()}
     return pa.table({"shard": rows["shard"][:1], **packed})
 
 
 def _searched(shard: pa.Table, block: pa.Table, pivots: _Pivots, k: int, reranked: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        files = _InvertedFiles(shard.to_pylist()[0], pivots)
-        for query_id, query in zip(np.array(block["id"]), _matrix(block["vector"], pivots.width)):
-            ids, scores = files.nearest(query, k + 1, reranked)
-            ids, scores = ids[ids != query_id], scores[ids != query_id]
-            best = np.lexsort((ids, -scores))[:k]
-            found.append((np.full(len(best), query_id), ids[best], scores[best]))
-    return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int32))]
+    for packed in shard.to_pylist():
+        files = _InvertedFiles(packed, pivots)
+        for visits in block.to_batches(_STEP_QUERIES):
+            found += files.answers(visits, k, reranked)
+    return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score", "place"])
 
 
 class _InvertedFiles:
-    """A shard, unpacked for searching.
-
-    Each pivot's list becomes a row with a weight per member: how far the pivot stands from the end
-    of the member's order, or 0. Such rows are added up far faster than scattered postings.
-    """
+    """A shard, unpacked for searching."""
 
     def __init__(self, shard: dict[str, bytes], pivots: _Pivots) -> None:
-        self._vectors = np.frombuffer(shard["vectors"]).reshape(-1, pivots.width)
         self._pivots = pivots
+        self._vectors = np.frombuffer(shard["vectors"]).reshape(-1, pivots.width)
         self._lengths = _lengths(self._vectors - pivots.centre)
+        self._files = np.frombuffer(shard["files"], np.int32)
+        orders = np.frombuffer(shard["orders"], np.min_scalar_type(pivots.count))
+        self._orders = orders.reshape(-1, pivots.depth)
 
         ids = np.frombuffer(shard["ids"], np.int64)
         copy_of = np.frombuffer(shard["copy_of"], np.int32)
         self._ids = np.split(ids[np.lexsort((ids, copy_of))], np.bincount(copy_of).cumsum())
 
-        sizes = np.diff(np.frombuffer(shard["list_ends"], np.int64), prepend=0)
-        lists = np.repeat(np.arange(pivots.count), sizes)
-        members = np.frombuffer(shard["members"], np.int32)
-        by_place = np.arange(pivots.depth, 0, -1).astype(np.min_scalar_type(pivots.depth))
-        self._weights = np.zeros((pivots.count, len(self._vectors)), by_place.dtype)
-        self._weights[lists, members] = by_place[np.frombuffer(shard["places"], np.int16)]
-        self._of_query = np.repeat(by_place[:, None], len(self._vectors), axis=1)
-
-    def footrules(self, query: np.ndarray) -> np.ndarray:
-        """Each member's summed displacement of pivots; an unlisted pivot takes the place after all.
-
-        Two orders without a common pivot are furthest apart, and each common one shortens that by
-        twice the lesser of its two weights.
+        # The footrules of two orders without a common pivot, and on average of two random ones.
+        self._furthest = pivots.depth * (pivots.depth + 1)
+        self._unrelated = self._furthest * (1 - (2 * pivots.depth + 1) / (3 * pivots.count))
+
+    def answers(
+        self, visits: pa.RecordBatch, k: int, reranked: int
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each query, the columns of its k best: own id, ids, scores and places of files."""
+        places = np.full((len(visits), self._pivots.count), self._pivots.count, np.int32)
+        for own, listed in zip(places, visits["pivots"].to_pylist()):
+            order = np.frombuffer(listed, np.int32)
+            own[order] = np.arange(len(order))
+        footrules = self._footrules(places, np.array(visits["probes"]))
+        queries = _matrix(visits["vector"], self._pivots.width)
+        for row, query_id in enumerate(np.array(visits["id"])):
+            members = self._best(queries[row], footrules[row], k + 1, reranked)
+            copies = [self._ids[member][: k + 1] for member in members]
+            members = np.repeat(members, np.array([*map(len, copies)], int))
+            ids = np.concatenate([np.empty(0, np.int64), *copies])
+            scores = (self._vectors[members] * queries[row]).sum(axis=1)
+            best = np.lexsort((ids, -scores))
+            best = best[ids[best] != query_id][:k]
+            files = self._files[members[best]]
+            yield np.full(len(best), query_id), ids[best], scores[best], places[row, files]
+
+    def _footrules(self, places: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """Per query, the summed displacement of pivots for the members of its files; else NaN.
+
+        An unlisted pivot takes the place after all. So each common pivot shortens the distance by
+        twice the lesser of its two weights: how far it stands from the end of either order.
         """
-        furthest = self._pivots.depth * (self._pivots.depth + 1)
-        shared = self._weights.take(self._pivots.nearest_to(query), axis=0)
-        np.minimum(shared, self._of_query, out=shared)
-        return furthest - 2.0 * shared.sum(axis=0, dtype=np.min_scalar_type(furthest))
-
-    def nearest(self, query: np.ndarray, k: int, reranked: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors found, ties included, each by its k lowest ids.
-
-        An order of pivots knows only a vector's direction, so its lead over the average member is
+        depth, wide = self._pivots.depth, np.min_scalar_type(self._furthest)
+        by_place = np.arange(depth, 0, -1).astype(np.min_scalar_type(depth))
+        weights = np.maximum(depth - places, 0).astype(by_place.dtype)
+        footrules = np.full((len(places), len(self._files)), np.nan, np.float32)
+        files, starts = np.unique(self._files, return_index=True)
+        for file, start, end in zip(files, starts, [*starts[1:], len(self._files)]):
+            readers = np.flatnonzero(places[:, file] < probes)
+            of_readers = np.ascontiguousarray(weights[readers].T)
+            of_member = np.repeat(by_place[:, None], len(readers), axis=1)
+            for first in range(start, end, _STEP_MEMBERS):
+                members = slice(first, min(first + _STEP_MEMBERS, end))
+                shared = of_readers.take(self._orders[members], axis=0)
+                np.minimum(shared, of_member, out=shared)
+                footrules[readers, members] = self._furthest - 2 * shared.sum(axis=1, dtype=wide).T
+        return footrules
+
+    def _best(self, query: np.ndarray, footrules: np.ndarray, k: int, reranked: int) -> np.ndarray:
+        """The k best members found, ties included.
+
+        An order of pivots knows only a vector's direction, so its lead over an unrelated one is
         weighed by the vector's length. Nor can it tell apart the members of a tight cluster. So
         twice as many are reranked for as long as the later half holds over a tenth of the best.
         """
-        distances = self.footrules(query)
-        lags = (distances - distances.mean()) * self._lengths
+        read = np.flatnonzero(~np.isnan(footrules))
+        if len(read) <= k:
+            return read
+        lags = (footrules[read] - self._unrelated) * self._lengths[read]
         count = max(reranked, k)
         while True:
-            members = _lowest(lags, count)
+            members = read[_lowest(lags, count)]
             scores = np.einsum("ij,j->i", self._vectors.take(members, axis=0), query)
-            best = np.flatnonzero(scores >= np.sort(scores)[-k:][0])
+            best = np.flatnonzero(scores >= np.sort(scores)[-k])
             if count >= len(lags) or np.mean(best >= count // 2) <= _LATE_SHARE:
-                break
+                return members[best]
             count *= 2
-        ids = [self._ids[member][:k] for member in members[best]]
-        scores = (self._vectors[members[best]] * query).sum(axis=1)
-        return np.concatenate(ids), np.repeat(scores, [*map(len, ids)])

@@ -63,6 +63,33 @@ def test_recall_over_several_shards_and_blocks(crowded, shape):
     assert recall >= 0.9 and index.recall(queries) == pytest.approx(recall)
 
 
+def test_a_query_among_clusters_reads_few_rows_and_shards(spark):
+    draw = np.random.default_rng(3)
+    centres = 2 * draw.normal(size=(120, 32))
+    matrix = draw.normal(size=(12_000, 32)) + centres[draw.integers(120, size=12_000)]
+    rows = vectors(spark, list(enumerate(matrix)))
+    index = build_index(rows, Layout(shard_rows=300, fitting_queries=50))
+    queries = rows.where("vec_id % 20 = 0")
+    assert recall_of(index.search(queries), matrix, range(0, len(matrix), 20)) >= 0.9
+    candidates, shards = np.mean(values(index.reach(queries), "candidates", "shards"), axis=0)
+    assert index.shard_count == 40 and shards < 6 and candidates < len(matrix) / 50
+
+
+def test_a_crowded_file_spreads_over_shards_and_every_row_is_posted(spark):
+    matrix = np.random.default_rng(4).normal(size=(3000, 8))
+    matrix[::3] = matrix[0]
+    index = build_index(vectors(spark, list(enumerate(matrix))), Layout(shard_rows=200))
+    shards = [np.frombuffer(row.ids, np.int64) for row in index.shards.select("ids").collect()]
+    assert index.file_sizes.max() >= 1000 and max(map(len, shards)) < 260
+    assert sorted(np.concatenate(shards)) == list(range(len(matrix)))
+
+
+def test_a_query_reads_on_until_its_files_hold_enough_vectors(spark):
+    rows = vectors(spark, list(enumerate(np.random.default_rng(5).normal(size=(300, 16)))))
+    found = build_index(rows).search(rows.where("vec_id = 7"), probes=1)
+    assert values(found, "query_id", "rank") == [(7, rank) for rank in range(1, 21)]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(0, [1, 0]), (3, [2, 5]), (2, [2]), (2, [2]), (1, [-1, 1]), (1, [9])]
