@@ -1,10 +1,14 @@
-"""Lookups in the code lists: master data and offices. A miss gives nulls."""
+"""Lookups in the code lists: master data and offices. A miss gives nulls.
+
+A query makes many lookups in the same two tables. Those that ask for plain columns by name share
+one broadcast.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import ColumnOrName, col, named
-from fareledger.operators.scale.joins import broadcast_if_small
+from fareledger.operators.scale.joins import broadcast_if_small, gathered_if_tiny, is_small
 
 
 def code_list(master: DataFrame, kind: str) -> DataFrame:
@@ -24,14 +28,19 @@ def with_master(
     rows: DataFrame, key: ColumnOrName, master: DataFrame, kind: str, /, **fields: ColumnOrName
 ) -> DataFrame:
     """Add fields of the master row of this kind that ``key`` names."""
-    return look_up(rows, key, code_list(master, kind), "code", **fields)
+    if not _can_share(master, fields):
+        return look_up(rows, key, code_list(master, kind), "code", **fields)
+    wanted, listed = _master_key(F.lit(kind), key), _master_key("kind", "code")
+    return _shared_look_up(rows, wanted, master, listed, fields)
 
 
 def with_office(
     rows: DataFrame, key: ColumnOrName, offices: DataFrame, /, **fields: ColumnOrName
 ) -> DataFrame:
     """Add fields of the office that ``key`` names."""
-    return look_up(rows, key, offices, "office", **fields)
+    if not _can_share(offices, fields):
+        return look_up(rows, key, offices, "office", **fields)
+    return _shared_look_up(rows, key, offices, "office", fields)
 
 
 def look_up_either(
@@ -42,7 +51,7 @@ def look_up_either(
     A main code beats an alternate one, then the lowest code wins. Listing both spellings as rows
     keeps this a hash join; an OR in the condition would make it a nested loop.
     """
-    spellings = table.select(
+    spellings = gathered_if_tiny(table).select(
         "*", F.posexplode(F.array(code, "alt_code")).alias("_preference", "_spelling")
     )
     best_first = Window.partitionBy("_spelling").orderBy("_preference", code)
@@ -50,6 +59,35 @@ def look_up_either(
     return look_up(rows, key, best, "_spelling", **fields)
 
 
-def head_office_field(offices: DataFrame, head_office: str, field: str) -> Column:
-    """One value of the head office, usable on any row."""
-    return offices.where(F.col("office") == head_office).select(field).scalar()
+def _master_key(kind: ColumnOrName, code: ColumnOrName) -> Column:
+    """Kind and code as one value. Apart, the kind would be pushed into a scan of its own."""
+    return F.concat(F.length(kind), F.lit(":"), kind, code)
+
+
+def _plain_columns(table: DataFrame) -> list[str]:
+    return [name for name, kind in table.dtypes if not kind.startswith(("array", "map", "struct"))]
+
+
+def _can_share(table: DataFrame, fields: dict[str, ColumnOrName]) -> bool:
+    by_name = all(isinstance(field, str) for field in fields.values())
+    return by_name and set(fields.values()) <= set(_plain_columns(table)) and is_small(table)
+
+
+def _shared_look_up(
+    rows: DataFrame,
+    key: ColumnOrName,
+    table: DataFrame,
+    table_key: ColumnOrName,
+    fields: dict[str, ColumnOrName],
+) -> DataFrame:
+    """:func:`look_up` in a small table, by a broadcast that is the same whatever is asked for.
+
+    Spark builds equal broadcasts of a query only once. So all plain columns are sent, and the
+    fields are picked after the join, from a copy that column pruning does not see through.
+    """
+    plain = table.drop(*set(table.columns) - set(_plain_columns(table)))
+    entries = F.broadcast(plain.select(*named(_key=table_key, _listed=F.struct("*"))))
+    found = F.coalesce("_listed", "_listed")
+    joined = rows.join(entries, col(key) == F.col("_key"), "left")
+    added = [found[field].alias(name) for name, field in fields.items()]
+    return joined.select("*", *added).drop("_key", "_listed")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareledger.config import BillingConfig
 from fareledger.functions.columns import holds, record
 from fareledger.functions.text import first_non_blank, is_blank, non_blank, or_empty, unless_blank
-from fareledger.operators.codes import head_office_field, with_master, with_office
+from fareledger.operators.codes import with_master, with_office
 
 
 def branch_or_head_office(config: BillingConfig) -> Column:
@@ -26,23 +26,20 @@ def with_numbering_office(rows: DataFrame, offices: DataFrame) -> DataFrame:
     It is the first known of the branch's delegate, the implant's delegate, the implant and the
     branch. An implant is stray if it does not lie under the row's branch.
     """
-    offices = with_office(offices, "delegate", offices, known_delegate="office")
-    place = F.struct("office", "parent", "known_delegate")
-    rows = with_office(rows, "branch", offices, _branch=place)
-    rows = with_office(rows, "implant", offices, _implant=place)
-    under_branch = holds(F.col("_implant.parent") == F.col("branch"))
-    return rows.withColumns(
+    found = with_office(rows, "branch", offices, _branch="office", _of_branch="delegate")
+    found = with_office(
+        found, "implant", offices, _implant="office", _of_implant="delegate", _parent="parent"
+    )
+    found = with_office(found, "_of_branch", offices, _for_branch="office")
+    found = with_office(found, "_of_implant", offices, _for_implant="office")
+    under_branch = holds(F.col("_parent") == F.col("branch"))
+    return found.withColumns(
         {
-            "office": F.coalesce(
-                "_branch.known_delegate",
-                "_implant.known_delegate",
-                "_implant.office",
-                "_branch.office",
-            ),
+            "office": F.coalesce("_for_branch", "_for_implant", "_implant", "_branch"),
             "branch_known": F.col("_branch").isNotNull(),
             "stray_implant": F.col("implant").isNotNull() & ~under_branch,
         }
-    ).drop("_branch", "_implant")
+    ).drop(*set(found.columns) - set(rows.columns))
 
 
 def with_office_terms(rows: DataFrame, offices: DataFrame, config: BillingConfig) -> DataFrame:
@@ -50,23 +47,26 @@ def with_office_terms(rows: DataFrame, offices: DataFrame, config: BillingConfig
 
     The implant's terms beat the branch's, but only if it lies under that branch (``own_implant``).
     """
-    terms = F.struct("office", "parent", "unit", "cost_center")
-    rows = with_office(rows, "branch", offices, _branch=terms)
-    rows = with_office(rows, "implant", offices, _implant=terms)
-    implant = F.when(F.col("_implant.parent") == F.col("branch"), F.col("_implant"))
-    head_unit = head_office_field(offices, config.head_office, "unit")
+    of_branch = {"_branch": "office", "_branch_unit": "unit", "_branch_center": "cost_center"}
+    of_implant = {"_implant": "office", "_implant_unit": "unit", "_implant_center": "cost_center"}
+    found = with_office(rows, "branch", offices, **of_branch)
+    found = with_office(found, "implant", offices, **of_implant, _parent="parent")
+    head_office = F.when(is_blank("_branch_unit"), config.head_office)
+    found = with_office(found, head_office, offices, _head_unit="unit")
+    under_branch = F.col("_parent") == F.col("branch")
+    implant, unit, center = (F.when(under_branch, F.col(name)) for name in of_implant)
     cost_centers = [
-        *([implant.cost_center] if config.cost_center_from_implant else []),
-        *(["_branch.cost_center"] if config.cost_center_from_branch else []),
+        *([center] if config.cost_center_from_implant else []),
+        *(["_branch_center"] if config.cost_center_from_branch else []),
     ]
-    return rows.withColumns(
+    return found.withColumns(
         {
-            "own_branch": F.col("_branch.office"),
-            "own_implant": implant.office,
-            "unit": first_non_blank(implant.unit, "_branch.unit", head_unit),
+            "own_branch": F.col("_branch"),
+            "own_implant": implant,
+            "unit": first_non_blank(unit, "_branch_unit", "_head_unit"),
             "fee_cost_center": first_non_blank(*cost_centers, "department", "cost_center"),
         }
-    ).drop("_branch", "_implant")
+    ).drop(*set(found.columns) - set(rows.columns))
 
 
 def with_sale_type(rows: DataFrame, master: DataFrame) -> DataFrame:

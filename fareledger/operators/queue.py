@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.config import BillingConfig
-from fareledger.operators.scale.joins import join_many_to_one
+from fareledger.operators.scale.joins import gathered_if_tiny, join_many_to_one
 from fareledger.operators.scale.ordering import with_rank
 
 NO_IMPLANT = "0"
@@ -22,7 +22,7 @@ def for_offices(queue: DataFrame, config: BillingConfig) -> DataFrame:
 
 def waiting_bookings(queue: DataFrame, config: BillingConfig) -> DataFrame:
     """The ids of the bookings that wait in the queue of the configured offices, each once."""
-    return for_offices(queue, config).select("booking_id").distinct()
+    return gathered_if_tiny(for_offices(queue, config).select("booking_id")).distinct()
 
 
 def queue_entries(queue: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def oldest_entries(entries: DataFrame, work: DataFrame, kind: str, cap: int | No
 def latest_files(queue: DataFrame) -> DataFrame:
     """For each queued booking, the interface file that it last arrived in."""
     newest = F.max(F.struct("queued_at", "file_name")).file_name
-    return queue.groupBy("booking_id").agg(newest.alias("file_name"))
+    return gathered_if_tiny(queue).groupBy("booking_id").agg(newest.alias("file_name"))
 
 
 def settled_bookings(outcomes: DataFrame, unbilled: DataFrame) -> DataFrame:
@@ -71,4 +71,5 @@ def arrivals_of(queue: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def without(queue: DataFrame, removed: DataFrame) -> DataFrame:
     """The queue rows that match no row of ``removed`` in the columns that it has."""
-    return join_many_to_one(queue, removed.distinct(), removed.columns, "left_anti")
+    removed = gathered_if_tiny(removed).distinct()
+    return join_many_to_one(queue, removed, removed.columns, "left_anti")

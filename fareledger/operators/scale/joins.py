@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.sources.sizes import source_bytes
+from fareledger.sources.sizes import broadcast_unasked, source_bytes
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_ROWS = 100_000
@@ -17,6 +17,9 @@ MAX_BROADCAST_KEYS = 2_000_000
 MIN_PREFILTERED_BYTES = 8 * 1024 * 1024
 MIN_PREFILTERED_RATIO = 16
 
+# One task groups this much input faster than a shuffle can be set up for it.
+MAX_UNSHUFFLED_BYTES = 2 * 1024 * 1024
+
 
 def all_of(conditions: Sequence[Column]) -> Column:
     """The conjunction of the conditions."""
@@ -39,6 +42,13 @@ def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def gathered_if_tiny(rows: DataFrame) -> DataFrame:
+    """Keep rows in one partition if their files are tiny, so that grouping needs no shuffle."""
+    if rows.isStreaming or source_bytes(rows) > MAX_UNSHUFFLED_BYTES:
+        return rows
+    return rows.coalesce(1) if broadcast_unasked(rows) else rows
+
+
 def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop early the rows that a later join on ``keys`` will drop, if the keys are small.
 

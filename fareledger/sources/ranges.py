@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fareledger.functions.columns import named
+from fareledger.sources.scratch import staged
 from fareledger.sources.sizes import source_bytes
 
 FIRST, LAST = "first_id", "last_id"
@@ -33,6 +35,26 @@ _FREE_FOLDERS = 64
 Span = tuple[int, int]
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The lowest and the highest id of some ``rows``; both are 0 if there are none."""
+
+    lowest: int
+    highest: int
+    rows: int
+
+    @staticmethod
+    def measure(key: str) -> Column:
+        """Aggregate: the fields of a column's extent as a list, to be observed during a write."""
+        ends = [F.coalesce(end(key), F.lit(0)) for end in (F.min, F.max)]
+        return F.array(*ends, F.count(key))
+
+    def is_dense(self, bits: int) -> bool:
+        """Whether a folder for every range of ``2**bits`` ids would not be too many."""
+        ranges = (self.highest >> bits) - (self.lowest >> bits) + 1
+        return ranges <= min(_most_folders(self.rows), _MAX_RANGES)
+
+
 @dataclass(frozen=True)
 class IdRanges:
     """Where the ids of some ``rows`` lie: their lowest and highest in each range of ``2**bits``."""
@@ -86,7 +108,7 @@ class IdRanges:
 
     def widened_for_filing(self) -> "IdRanges":
         """The same ids in ranges wide enough that scattered ones do not get a file each."""
-        if len(self.spans) <= _FREE_FOLDERS + 4 * self.rows // 2**DEFAULT_RANGE_BITS:
+        if len(self.spans) <= _most_folders(self.rows):
             return self
         bits = self.bits + 1
         pairs = [list(pair) for _, pair in groupby(self.spans, lambda span: span[0] >> bits)]
@@ -94,15 +116,24 @@ class IdRanges:
         return IdRanges(bits, spans, self.rows).widened_for_filing()
 
 
-def write_filed(rows: DataFrame, key: str, path: str) -> IdRanges:
-    """Write the rows to a new folder, filed by a key that is never null. They are read twice."""
-    ranges = IdRanges.of(rows, key).widened_for_filing()
-    first = F.shiftleft(F.shiftright(F.col(key).cast("long"), ranges.bits), ranges.bits)
-    first = F.coalesce(first, F.raise_error(f"a row without {key} cannot be filed"))
-    placed = rows.withColumn(FIRST, first).withColumn(LAST, F.col(FIRST) + (2**ranges.bits - 1))
-    in_order = placed.hint("rebalance", FIRST).sortWithinPartitions(FIRST, LAST, key)
-    in_order.write.partitionBy(FIRST, LAST).parquet(path)
-    return ranges
+def write_filed(rows: DataFrame, key: str, path: str, extent: Extent | None = None) -> IdRanges:
+    """Write the rows to a new folder, filed by a key that is never null.
+
+    They are computed twice, unless the ``extent`` of the ids that they stem from is given. If that
+    is dense, the ranges are observed during the write and cost no job of their own.
+    """
+    bits = _narrowest_bits(rows)
+    if not (extent and extent.is_dense(bits)):
+        rows = staged(rows) if extent else rows
+        ranges = IdRanges.of(rows, key).widened_for_filing()
+        _write_in_order(_by_folder(rows, key, ranges.bits), key, path)
+        return ranges
+
+    seen, measures = Observation(), named(firsts=F.collect_set(FIRST), ids=Extent.measure(key))
+    _write_in_order(_by_folder(rows, key, bits).observe(seen, *measures), key, path)
+    ids, firsts = Extent(*seen.get["ids"]), sorted(seen.get["firsts"])
+    spans = [(max(first, ids.lowest), min(first + 2**bits - 1, ids.highest)) for first in firsts]
+    return IdRanges(bits, spans, ids.rows)
 
 
 def can_skip(table: DataFrame) -> bool:
@@ -117,5 +148,20 @@ def within(table: DataFrame, key: str, ranges: IdRanges) -> DataFrame:
     return table.where(ranges.reach(key, key))
 
 
+def _by_folder(rows: DataFrame, key: str, bits: int) -> DataFrame:
+    first = F.shiftleft(F.shiftright(F.col(key).cast("long"), bits), bits)
+    first = F.coalesce(first, F.raise_error(f"a row without {key} cannot be filed"))
+    placed = rows.withColumn(FIRST, first).withColumn(LAST, F.col(FIRST) + (2**bits - 1))
+    return placed.hint("rebalance", FIRST)
+
+
+def _write_in_order(placed: DataFrame, key: str, path: str) -> None:
+    placed.sortWithinPartitions(FIRST, LAST, key).write.partitionBy(FIRST, LAST).parquet(path)
+
+
+def _most_folders(rows: int) -> int:
+    return _FREE_FOLDERS + 4 * rows // 2**DEFAULT_RANGE_BITS
+
+
 def _narrowest_bits(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(RANGE_BITS_SETTING, str(DEFAULT_RANGE_BITS)))

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from fareledger.sources.background import Starter, background
 from fareledger.sources.folders import Folder
-from fareledger.sources.ranges import FIRST, LAST, IdRanges, write_filed
+from fareledger.sources.ranges import FIRST, LAST, Extent, IdRanges, write_filed
 from fareledger.sources.scratch import new_folder
 
 Rows = DataFrame | Callable[[], DataFrame]
@@ -62,22 +62,25 @@ class Batch:
     def write(self, **tables: Rows) -> None:
         """Start writing the tables, side by side. A function is called in its table's thread."""
         for table, rows in tables.items():
-            self._writes[table] = self._start(partial(self._write, table, rows, None))
+            self._writes[table] = self._start(partial(self._write, table, rows))
 
-    def file_by(self, key: str, /, **tables: Rows) -> None:
-        """Like :meth:`write`, filed by an id that is never null. The rows are read twice."""
+    def file_by(self, key: str, extent: Extent | None = None, /, **tables: Rows) -> None:
+        """Like :meth:`write`, filed by an id that is never null; see :func:`write_filed`."""
         for table, rows in tables.items():
-            self._writes[table] = self._start(partial(self._write, table, rows, key))
+            self._writes[table] = self._start(partial(self._write, table, rows, key, extent))
 
     def read(self, table: str) -> DataFrame:
         """Wait for a table that was started earlier and read it back, to derive others from it."""
         return self._writes[table].result()
 
-    def _write(self, table: str, rows: Rows, key: str | None) -> DataFrame:
+    def _write(
+        self, table: str, rows: Rows, key: str | None = None, extent: Extent | None = None
+    ) -> DataFrame:
         rows = rows if isinstance(rows, DataFrame) else rows()
         path = self._marker.path(self._root, table)
         if key:
-            self._marker.filed[table] = {"key": key, "ranges": asdict(write_filed(rows, key, path))}
+            ranges = write_filed(rows, key, path, extent)
+            self._marker.filed[table] = {"key": key, "ranges": asdict(ranges)}
         else:
             rows.write.parquet(path)
         self._marker.schemas[table] = rows.schema.jsonValue()

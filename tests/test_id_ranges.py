@@ -16,7 +16,7 @@ from fareledger.plans.invoicing.cycles import BY_CLIENT, billing_cycle_by_client
 from fareledger.plans.invoicing.increments import bill_arrivals
 from fareledger.plans.invoicing.issuing import create_invoices
 from fareledger.sources import ranges
-from fareledger.sources.ranges import RANGE_BITS_SETTING, IdRanges
+from fareledger.sources.ranges import RANGE_BITS_SETTING, Extent, IdRanges
 from fareledger.sources.store import Store
 from fareledger.sources.tables import BOOKING_PARTS, Tables
 from tests.examples import draft, master, queued, ready_to_bill, service
@@ -142,6 +142,24 @@ def test_a_cycle_looks_up_only_the_ranges_of_its_queue(narrow, tables, out_dir,
     assert opened == {"dequeued": 1, "billed": 1}
 
 
+def test_dense_ids_are_filed_in_one_pass(narrow, out_dir, opened):
+    store = Store(narrow, out_dir)
+    with measured(narrow) as work, store.batch() as batch:
+        batch.file_by("id", Extent(-10, 100, 4), seen=ids(narrow, -3, 5, 70, 71))
+    assert work.jobs == 2
+    assert values(store.lookup("seen", IdRanges.of(ids(narrow, 40, 70), "id"))) == [(70,), (71,)]
+    assert opened == {"seen": 1} and store.read("seen").count() == 4
+
+
+@pytest.mark.parametrize("extent", [Extent(0, 0, 0), Extent(0, 2**60, 3)])
+@pytest.mark.parametrize("numbers", [[], [0, 17, 2**60]])
+def test_an_extent_picks_the_plan_of_filing_but_not_its_rows(narrow, out_dir, extent, numbers):
+    store, rows = Store(narrow, out_dir), ids(narrow, -1, *numbers).where("id >= 0")
+    with store.batch() as batch:
+        batch.file_by("id", extent, seen=rows)
+    assert values(store.lookup("seen", IdRanges.of(rows, "id"))) == [(n,) for n in numbers]
+
+
 def test_stretches_of_ids_are_covered_across_their_ranges(narrow):
     stretches = narrow.sql("VALUES (-2L, 1L), (30L, 50L), (99L, 99L), (NULL, NULL)")
     found = IdRanges.between(stretches, F.col("col1"), F.col("col2"))
