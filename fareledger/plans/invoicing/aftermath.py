@@ -50,7 +50,8 @@ def quote_status_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Settle the quotes that drafts name, or mark them partly billed, in the table ``quotes``."""
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     merged = checkpointed(quotes.quote_states(tables.invoice_requests, tables))
-    store.commit(quotes=quotes.quote_changes(merged, store))
+    with store.batch() as batch:
+        quotes.write_quote_changes(batch, merged, store)
     return merged
 
 
@@ -87,6 +88,7 @@ def contract_alert_merge(
     newly_processed = F.col("processed") & ~holds("stored.processed")
     later = F.struct(*drafts.DRAFT_ORDER) > F.struct("stored.requested_at", "stored.request_id")
     store, alert_key = Store(spark, out_dir), ["client", "alert_no"]
+    store.tidy(alerts=alert_key, airline_notes=["airline_note"])
     store.commit(
         alerts=store.changes_to("alerts", merged.drop("changed"), alert_key, newly_processed),
         airline_notes=store.changes_to("airline_notes", notes, ["airline_note"], later),

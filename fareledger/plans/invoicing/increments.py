@@ -26,9 +26,6 @@ from fareledger.sources.tables import Tables
 
 CLOSING_TIMES = (datetime(2025, 1, 1), datetime(2025, 4, 1))
 
-# Balances have no id to be filed by, so they are merged once this many batches have written some.
-_MAX_BALANCE_VERSIONS = 8
-
 _INVOICE = """booking_id locator account branch office agent ticket_count total credit violations
     status""".split()
 
@@ -79,8 +76,7 @@ def bill_arrivals(
     name = f"increment {cycle}"
     if store.has_batch(name):
         return
-    if store.versions("balances") >= _MAX_BALANCE_VERSIONS:
-        store.compact("balances", ["account"])
+    store.tidy(balances=["account"])
     offices = numbering.with_stored_counters(tables.offices, store)
 
     tables, invoiced = _narrowed(arrivals, tables, store, config)

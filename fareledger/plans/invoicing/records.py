@@ -12,7 +12,8 @@ from fareledger.operators.accounts import with_account
 from fareledger.operators.codes import with_master
 from fareledger.operators.fees import with_supplied_fees
 from fareledger.operators.lines import with_line_numbers
-from fareledger.sources.scratch import checkpointed
+from fareledger.sources.ranges import Extent
+from fareledger.sources.scratch import checkpointed, staged_and_measured
 from fareledger.sources.store import Store
 from fareledger.sources.tables import Tables
 
@@ -119,14 +120,18 @@ def ticket_segments(
 ) -> DataFrame:
     """Store ``ticket_segments``: a booking's flights, copied under each of its pending tickets.
 
-    The table is upserted, as a flight that is added later can renumber the others.
+    The table is upserted, as a flight that is added later can renumber the others. It is filed by
+    ticket, so a run compares its flights only with those of tickets near its own.
     """
     tables = items.queued_tables(spark, data_dir, config)
-    tickets = checkpointed(items.pending_tickets(tables, config).select("ticket_id", "booking_id"))
+    tickets = items.pending_tickets(tables, config).select("ticket_id", "booking_id")
+    tickets, seen = staged_and_measured(tickets, ids=Extent.measure("ticket_id"))
     segments = items.maybe_queued(tables.flight_segments, tables, config)
     flights, key = trips.ticket_flights(tickets, segments), ["ticket_id", "segment_id"]
     store, moved = Store(spark, out_dir), F.col("leg_no") != F.col("stored.leg_no")
-    store.commit(ticket_segments=store.changes_to("ticket_segments", flights, key, moved))
+    changes = store.changes_to("ticket_segments", flights, key, moved)
+    with store.batch() as batch:
+        batch.file_by("ticket_id", Extent(*seen["ids"]), ticket_segments=changes)
     return store.current("ticket_segments", key)
 
 

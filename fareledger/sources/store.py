@@ -10,7 +10,8 @@ overwritten or deleted::
 
 A table can be *filed* by an id (see ``ranges``). Its markers then list the ids that each folder
 spans, so a reader that wants some ids opens no other folder of any batch. Any other table can be
-given an *index*: a filed table of its keys.
+given an *index*: a filed table of its keys. An upserted table without an id is *tidied* instead,
+so that a reader meets only a few versions of each row.
 """
 
 import json
@@ -28,10 +29,12 @@ from pyspark.sql.types import StructType
 from fareledger.sources.background import Starter, background
 from fareledger.sources.folders import Folder
 from fareledger.sources.ranges import FIRST, LAST, Extent, IdRanges, write_filed
-from fareledger.sources.scratch import new_folder
+from fareledger.sources.scratch import new_folder, staged
 
 Rows = DataFrame | Callable[[], DataFrame]
 
+MAX_VERSIONS = 8
+
 
 @dataclass(frozen=True)
 class _Marker:
@@ -141,6 +144,15 @@ class Store:
             else:
                 batch.write(**{table: rows.hint("rebalance")})
 
+    def tidy(self, **keys_by_table: Sequence[str]) -> None:
+        """:meth:`compact` those of the upserted tables that have reached ``MAX_VERSIONS``.
+
+        Each takes a batch of its own, so call this while no other batch is open.
+        """
+        for table, keys in keys_by_table.items():
+            if self.versions(table) >= MAX_VERSIONS:
+                self.compact(table, keys)
+
     def index(self, table: str, keys: Sequence[str]) -> str:
         """Bring an index of an appended table up to date, and give its name for :meth:`lookup`.
 
@@ -217,11 +229,16 @@ class Store:
     ) -> DataFrame:
         """The rows to upsert: those with a new key, and those for which ``updates`` holds.
 
-        ``updates`` sees the row's own columns, and the table's present row as ``stored``.
+        ``updates`` sees the row's own columns, and the table's present row as ``stored``. Of a
+        table that is filed by one of the keys, only the id ranges of these rows are read.
         """
         if not self.has_table(table):
             return rows
-        present = self.current(table, keys).select(*keys, F.struct("*").alias("stored"))
+        filing, wanted = self._writers_of(table)[-1].filed.get(table), None
+        if filing and filing["key"] in keys:
+            rows = staged(rows)
+            wanted = IdRanges.of(rows, filing["key"])
+        present = self.current(table, keys, wanted).select(*keys, F.struct("*").alias("stored"))
         compared = rows.join(present, list(keys), "left")
         return compared.where(F.col("stored").isNull() | updates).select(*rows.columns)
 

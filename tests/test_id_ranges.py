@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from fareledger.catalog import jobs, sql_statements
 from fareledger.config import DEFAULTS
 from fareledger.plans.intake.filing import file_by_booking
+from fareledger.plans.invoicing.aftermath import quote_status_merge
 from fareledger.plans.invoicing.cycles import BY_CLIENT, billing_cycle_by_client
 from fareledger.plans.invoicing.increments import bill_arrivals
 from fareledger.plans.invoicing.issuing import create_invoices
 from fareledger.sources import ranges
 from fareledger.sources.ranges import RANGE_BITS_SETTING, Extent, IdRanges
-from fareledger.sources.store import Store
+from fareledger.sources.store import MAX_VERSIONS, Store
 from fareledger.sources.tables import BOOKING_PARTS, Tables
-from tests.examples import draft, master, queued, ready_to_bill, service
+from tests.examples import booking, draft, master, queued, ready_to_bill, service
 from tests.support import assert_same_rows, measured, run_sql, values, write_rows
 
 
@@ -160,6 +161,43 @@ def test_an_extent_picks_the_plan_of_filing_but_not_its_rows(narrow, out_dir, ex
     assert values(store.lookup("seen", IdRanges.of(rows, "id"))) == [(n,) for n in numbers]
 
 
+def test_an_upsert_opens_only_the_ranges_of_its_rows(narrow, tables, out_dir):
+    quoted = [booking(n, quotation={"code": f"Q{n}", "state": 1}) for n in range(160)]
+    quote_status_merge(narrow, tables(bookings=quoted), out_dir)
+    files = Path(out_dir).glob("quotes/**/*.parquet")
+    others = [file for file in files if file.parent.name not in ("last_id=15", "last_id=159")]
+    for file in others:
+        file.write_text("made unreadable for the test, so that opening it fails the job")
+
+    settling = {"booked_services": [service(1, 3, used=True)], "bookings": [quoted[3], quoted[150]]}
+    quote_status_merge(narrow, tables(**settling, invoice_requests=[draft(quotes="Q3")]), out_dir)
+    changed = Store(narrow, out_dir).snapshot("quotes")
+    assert (len(others), values(changed, "quote", "state")) == (8, [("Q3", 3)])
+
+
+def test_an_upsert_still_sees_the_rows_from_before_its_table_was_filed(narrow, out_dir):
+    def priced(price, *numbers):
+        return ids(narrow, *numbers).withColumn("price", F.lit(price))
+
+    store = Store(narrow, out_dir)
+    store.commit(prices=priced(1, 5, 40, 90))
+    with store.batch() as batch:
+        batch.file_by("id", prices=priced(2, 40, 300))
+    changes = store.changes_to("prices", priced(1, 5, 40, 7), ["id"], F.expr("stored.price > 1"))
+    assert values(changes, "id") == [(7,), (40,)]
+
+
+def test_a_tidied_table_keeps_its_rows_in_few_versions(narrow, out_dir):
+    store, versions = Store(narrow, out_dir), []
+    for batch in range(20):
+        store.tidy(balances=["account"], never_written=["key"])
+        store.commit(balances=narrow.sql(f"SELECT 'C{batch % 12}' AS account, {batch} AS balance"))
+        versions.append(store.versions("balances"))
+    balances = Store(narrow, out_dir).current("balances", ["account"])
+    assert max(versions) == MAX_VERSIONS
+    assert values(balances, "balance") == [(balance,) for balance in range(8, 20)]
+
+
 def test_stretches_of_ids_are_covered_across_their_ranges(narrow):
     stretches = narrow.sql("VALUES (-2L, 1L), (30L, 50L), (99L, 99L), (NULL, NULL)")
     found = IdRanges.between(stretches, F.col("col1"), F.col("col2"))
