@@ -40,7 +40,7 @@ _PLAIN_CHUNK = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:;?]*$"
 _CLOSING_MARKS = r"([!-/:;?]+)$"
 _PROBE = " It's  Café,\nNo.5\tEND!! "
 
-_STEP_BYTES = 3 * 1024 * 1024
+_STEP_BYTES = 1024 * 1024
 _ENCODED = "doc_id long, ids array<int>, packed binary"
 _IDS = pa.list_(pa.int32())
 
