@@ -1,11 +1,12 @@
 """Features for the estimators: every fact about a row becomes a token, and tokens are counted."""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.functions.columns import ColumnOrName, col
+from fareledger.sources.scratch import new_folder
 
 SLOTS = 2**18
 
@@ -32,4 +33,18 @@ def fit_on_tokens(examples: DataFrame, estimator: Estimator) -> PipelineModel:
     slots = f"transform(tokens, token -> string(pmod(xxhash64(token), {SLOTS})))"
     hasher = SQLTransformer(statement=f"SELECT *, {slots} AS slots FROM __THIS__")
     counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=SLOTS)
-    return Pipeline(stages=[hasher, counter, estimator]).fit(examples)
+    *features, model = Pipeline(stages=[hasher, counter, estimator]).fit(examples).stages
+    return PipelineModel([*features, _without_summary(model, examples.sparkSession)])
+
+
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """The model as it is read back from a folder, which leaves its training summary behind.
+
+    A summary can hold the session and would travel with the model to every task. A session that
+    has observed a metric cannot be serialized.
+    """
+    if not getattr(model, "hasSummary", False):
+        return model
+    path = new_folder(spark, "model")
+    model.write().session(spark).save(path)
+    return model.read().session(spark).load(path)

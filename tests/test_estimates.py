@@ -4,8 +4,10 @@ import math
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareledger.plans.reporting import estimates, travel
+from fareledger.sources.scratch import staged_and_measured
 from tests.awkward import awkward_tables
 from tests.examples import booking, office, service, ticket
 from tests.support import run_sql, tuples, values, write_tables
@@ -45,6 +47,16 @@ def test_void_risk_ignores_the_outcome_of_the_tickets_it_scores(spark, awkward_d
     assert dict(values(flipped)) == risks
 
 
+def test_void_risk_is_scored_in_a_session_that_has_observed_a_metric(spark, tables):
+    data_dir = tables(
+        bookings=[booking(1, booked_at="2025-01-01"), booking(2)],
+        tickets=[ticket(1, voided=True), ticket(2), ticket(3), ticket(4), ticket(5, 2)],
+    )
+    staged_and_measured(spark.range(1), seen=F.count("*"))
+    risks = values(estimates.void_risk_model(spark, data_dir))
+    assert risks == [(5, pytest.approx(0.25, abs=0.01))]
+
+
 def test_expected_fares_are_close_for_later_tickets(spark, medium_data):
     error, misflagged = measure(
         medium_data,
