@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from fareledger.operators.charges import without_supplied
 from fareledger.operators.items import ticket_items
+from fareledger.operators.lines import with_line_numbers
 from fareledger.operators.scale import joins
+from fareledger.operators.scale.ordering import MAX_GROUP_SETTING, largest_group
 from fareledger.sources.scratch import staged
 from fareledger.sources.tables import Tables
+from tests.support import values
 
 
 @pytest.fixture
@@ -38,3 +41,18 @@ def test_the_item_keys_of_many_charges_are_shuffled(spark, small_data, plan, not
     tables = Tables(spark, small_data)
     unsupplied = without_supplied(ticket_items(tables.tickets), tables.booking_charges)
     assert "Broadcast" not in plan(unsupplied)
+
+
+@pytest.mark.parametrize(("size", "shuffles_once"), [(2, True), (20_000, False)])
+def test_lines_are_sliced_only_if_an_invoice_is_large(spark, plan, size, shuffles_once):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_SETTING, "100")
+    lines = session.range(40_000).selectExpr(
+        f"id div {size} as invoice", "id div 2 as item", "id % 2 as fee", "id % 2 = 1 as generated"
+    )
+    (largest,) = lines.agg(largest_group("invoice")).first()
+    assert largest > 100
+    numbered = with_line_numbers(lines, "invoice", ["item"], ["fee"], largest=largest)
+    assert (plan(numbered).count("Exchange") == 1) == shuffles_once
+    expected = f"item % {size // 2} + 1 + fee * {size // 2}"
+    assert values(numbered.where(f"not line_no <=> {expected}")) == []
