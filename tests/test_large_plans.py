@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fareledger.operators.charges import without_supplied
 from fareledger.operators.items import ticket_items
 from fareledger.operators.lines import with_line_numbers
+from fareledger.operators.payments import rebalanced
 from fareledger.operators.scale import joins
 from fareledger.operators.scale.ordering import MAX_GROUP_SETTING, largest_group
 from fareledger.sources.scratch import staged
@@ -56,3 +57,9 @@ def test_lines_are_sliced_only_if_an_invoice_is_large(spark, plan, size, shuffle
     assert (plan(numbered).count("Exchange") == 1) == shuffles_once
     expected = f"item % {size // 2} + 1 + fee * {size // 2}"
     assert values(numbered.where(f"not line_no <=> {expected}")) == []
+
+
+def test_payments_are_read_and_shuffled_once_to_balance_them(crowded, small_data, plan):
+    tables = Tables(crowded, small_data)
+    text = plan(rebalanced(tables.booking_payments, tables.booking_charges, "ticket_id"))
+    assert [text.count(step) for step in ("FileScan", "Exchange", "SortAggregate")] == [2, 2, 0]
