@@ -30,9 +30,9 @@ from fareledger.operators.charges import AIRPORT_TAX, FUEL, OTHER
 from fareledger.operators.fee_charges import with_listed_entries
 from fareledger.operators.fees import ADMIN, FEE_INPUTS, RULE, SUPPLIED, all_fees
 from fareledger.operators.invoices import with_invoice_keys
-from fareledger.operators.items import ITEM_KEY, is_air, pending_items
+from fareledger.operators.items import ITEM_KEY, is_air, pending_items, with_named_items
 from fareledger.operators.scale.joins import join_many_to_one
-from fareledger.operators.scale.ordering import with_rank
+from fareledger.operators.scale.ordering import tightened, with_rank
 from fareledger.operators.schedule import CHARGE, DISCOUNT, FARE, TAX, WITHHOLDING
 from fareledger.operators.tender import charged_card, with_authorization
 from fareledger.sources.scratch import staged
@@ -102,14 +102,15 @@ class ListPricing:
         items = _keyed(self.items)
         sent = payments.with_known_method(self.tables.booking_payments, self.tables.master_data)
         supplied = payments.supplied_payments(items, sent, ["line"])
-        supplied = with_rank(supplied, ["line"], ["seq", "payment_id"], "pay_no")
+        largest = tightened(with_named_items(sent), ITEM_KEY, None)
+        supplied = with_rank(supplied, ["line"], ["seq", "payment_id"], "pay_no", largest)
         own = payments.own_payments(charges.without_supplied(items, sent), ["line"])
         card = F.when(F.col("origin") == RULE, F.col("pay_card")).otherwise(charged_card())
         of_fees = _keyed(self.fees).select(
             "line", "amount", *named(seq=F.lit(1), method="pay_method", card=card)
         )
         paid = own.unionByName(of_fees, allowMissingColumns=True).withColumn("pay_no", F.col("seq"))
-        paid = staged(paid.unionByName(supplied, allowMissingColumns=True))
+        paid = paid.unionByName(supplied, allowMissingColumns=True)
         return payments.rebalanced(paid, _keyed(self.charges()), "line").select(
             "line.*",
             F.col("pay_no").cast("int"),

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fareledger.operators import list_pricing
 from fareledger.operators.charges import without_supplied
 from fareledger.operators.items import ticket_items
 from fareledger.operators.lines import with_line_numbers
 from fareledger.operators.payments import rebalanced
 from fareledger.operators.scale import joins
 from fareledger.operators.scale.ordering import MAX_GROUP_SETTING, largest_group
+from fareledger.plans.pricing import priced
 from fareledger.sources.scratch import staged
 from fareledger.sources.tables import Tables
 from tests.support import values
@@ -29,6 +31,19 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The columns of each table that list pricing stages."""
+    tables = []
+
+    def noting(rows):
+        tables.append(rows.columns)
+        return staged(rows)
+
+    monkeypatch.setattr(list_pricing, "staged", noting)
+    return tables
+
+
 def test_many_keys_are_shuffled_though_their_files_are_small(spark, plan):
     many = joins.MAX_BROADCAST_ROWS + 1
     rejected = staged(spark.range(many).select(F.col("id").cast("string").alias("invoice_id")))
@@ -63,3 +78,9 @@ def test_payments_are_read_and_shuffled_once_to_balance_them(crowded, small_data
     tables = Tables(crowded, small_data)
     text = plan(rebalanced(tables.booking_payments, tables.booking_charges, "ticket_id"))
     assert [text.count(step) for step in ("FileScan", "Exchange", "SortAggregate")] == [2, 2, 0]
+
+
+def test_priced_payments_are_not_written_before_they_are_balanced(spark, small_data, written):
+    priced.priced_payments(spark, small_data)
+    assert written
+    assert [columns for columns in written if "pay_no" in columns] == []
