@@ -13,6 +13,7 @@ from fareledger.config import BillingConfig, Vat
 from fareledger.functions.columns import holds, named, record
 from fareledger.functions.lists import as_rows, entries
 from fareledger.functions.money import PERCENT, money, or_zero, percent_of, rounded
+from fareledger.functions.text import or_empty
 from fareledger.operators.accounts import with_account
 from fareledger.operators.attributes import by_scope
 from fareledger.operators.charges import OTHER
@@ -20,6 +21,7 @@ from fareledger.operators.codes import with_master
 from fareledger.operators.fees import ADMIN_CONCEPTS
 from fareledger.operators.scale.joins import join_many_to_one
 from fareledger.operators.schedule import CHARGE, FARE, TAX, with_client_schedule
+from fareledger.sources.scratch import staged
 from fareledger.sources.tables import Tables
 
 
@@ -48,15 +50,18 @@ def with_listed_entries(lines: DataFrame, tables: Tables, config: BillingConfig)
 
     The lines need their ``concept``, ``account`` and ``scope``, and are read twice.
     """
-    lines = lines.withColumn("terms", F.struct("concept", "account"))
-    rows = join_many_to_one(lines, _schedules(lines, tables, config), "terms", "left")
+    # Staged terms are small on disk, and say little about the size of their schedules.
+    schedules = _schedules(lines, tables, config).hint("merge")
+    lines = lines.withColumn("terms", _terms())
+    rows = join_many_to_one(lines, schedules, "terms", "left")
     return rows.withColumns({"scheduled": entries("scheduled"), "open_vat": _vat(config)})
 
 
 def _schedules(fees: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
     """Per set of ``terms``: the entries beyond a fee's own, and the highest reduced VAT rate."""
-    wanted = fees.select("terms").distinct().withColumn("concept", F.col("terms.concept"))
-    wanted = with_account(wanted, tables.client_accounts, "terms.account")
+    wanted = staged(fees.select("concept", "account").distinct()).withColumn("terms", _terms())
+    wanted = wanted.withColumnRenamed("account", "_client")
+    wanted = with_account(wanted, tables.client_accounts, "_client")
     further = F.filter("schedule", lambda entry: ~entry.code.isin(FARE, OTHER, *config.vat_codes))
     reduced = F.filter("schedule", lambda entry: entry.code == config.international_fee_vat.code)
     return with_client_schedule(wanted, tables.master_data, config).select(
@@ -68,6 +73,12 @@ def _schedules(fees: DataFrame, tables: Tables, config: BillingConfig) -> DataFr
     )
 
 
+def _terms() -> Column:
+    """Concept and account as one text, which sorts and compares faster than a struct."""
+    account = F.concat(F.length("account"), F.lit(":"), "account")
+    return F.concat(or_empty(account), F.lit("/"), "concept")
+
+
 def _vat(config: BillingConfig) -> Column:
     """An admin fee is taxed by its scope, any other at a scheduled reduced rate or else in full."""
 

@@ -211,7 +211,8 @@ def _entries() -> Column:
         return F.zip_with(scheduled, amounts, lambda x, sum_: _entry(x, [sum_, sum_, money(0)]))
 
     own_vat = present(F.when(F.col("own_vat").isNotNull(), vat))
-    return F.concat("own", own_vat, once(F.sort_array(ranked), in_cash))
+    listed = F.when(F.size("scheduled") > 0, once(F.sort_array(ranked), in_cash))
+    return F.concat("own", own_vat, F.coalesce(listed, F.array()))
 
 
 def _signed_amounts(scheduled: Column) -> Column:
@@ -228,7 +229,8 @@ def _signed_amounts(scheduled: Column) -> Column:
 
     charged = list_total(F.concat("own.amount", prices))
     start = record(left=charged.cast(BIG_MONEY), amounts=F.array().cast(f"array<{MONEY}>"))
-    return F.aggregate(scheduled, start, take).amounts
+    reduced = F.exists(scheduled, lambda entry: entry.kind.isin(DISCOUNT, WITHHOLDING))
+    return F.when(reduced, F.aggregate(scheduled, start, take).amounts).otherwise(scheduled.amount)
 
 
 def _with_taxes_derived(entries: Column, decimals: int) -> Column:

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fareledger.config import DEFAULTS
 from fareledger.operators import list_pricing
 from fareledger.operators.charges import without_supplied
+from fareledger.operators.fee_charges import with_listed_entries
 from fareledger.operators.items import ticket_items
 from fareledger.operators.lines import with_line_numbers
 from fareledger.operators.payments import rebalanced
@@ -13,6 +15,7 @@ from fareledger.operators.scale.ordering import MAX_GROUP_SETTING, largest_group
 from fareledger.plans.pricing import priced
 from fareledger.sources.scratch import staged
 from fareledger.sources.tables import Tables
+from tests.examples import entry, master
 from tests.support import values
 
 
@@ -84,3 +87,20 @@ def test_priced_payments_are_not_written_before_they_are_balanced(spark, small_d
     priced.priced_payments(spark, small_data)
     assert written
     assert [columns for columns in written if "pay_no" in columns] == []
+
+
+def test_lines_meet_their_schedules_in_one_reading(spark, tables, plan):
+    data_dir = tables(
+        client_accounts=[{"client": "A", "discounts": [{"code": "D1", "amount": 9}]}],
+        master_data=[master("CONCEPT", code, schedule=[entry(code, "C")]) for code in ("B", "A/B")],
+    )
+    lines = spark.range(4).selectExpr(
+        "id",
+        "array('B', 'A/B', 'B', null)[id] as concept",
+        "array('A', null, '', 'A')[id] as account",
+        "1 as scope",
+    )
+    listed = with_listed_entries(lines, Tables(spark, data_dir), DEFAULTS)
+    assert plan(listed).count("Range (") == 1
+    codes = listed.select("id", F.array_join("scheduled.code", ","))
+    assert sorted(map(tuple, codes.collect())) == [(0, "B,D1"), (1, "A/B"), (2, "B"), (3, "")]
