@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.config import BillingConfig
+from fareledger.config import BillingConfig, Grouping
 from fareledger.functions.cards import cash_share, credit_share, masked
 from fareledger.functions.columns import ColumnOrName, holds, named, record
 from fareledger.functions.lists import as_rows, first_where, once, present
@@ -30,9 +30,17 @@ from fareledger.operators.charges import AIRPORT_TAX, FUEL, OTHER
 from fareledger.operators.fee_charges import with_listed_entries
 from fareledger.operators.fees import ADMIN, FEE_INPUTS, RULE, SUPPLIED, all_fees
 from fareledger.operators.invoices import with_invoice_keys
-from fareledger.operators.items import ITEM_KEY, is_air, pending_items, with_named_items
-from fareledger.operators.scale.joins import join_many_to_one
-from fareledger.operators.scale.ordering import tightened, with_rank
+from fareledger.operators.items import (
+    ITEM_KEY,
+    all_items,
+    is_air,
+    maybe_queued,
+    pending_items,
+    unbilled,
+    with_booking,
+    with_named_items,
+)
+from fareledger.operators.scale.ordering import max_group_rows, tightened, with_rank
 from fareledger.operators.schedule import CHARGE, DISCOUNT, FARE, TAX, WITHHOLDING
 from fareledger.operators.tender import charged_card, with_authorization
 from fareledger.sources.scratch import staged
@@ -58,10 +66,8 @@ class ListPricing:
     @classmethod
     def of(cls, tables: Tables, config: BillingConfig, authorized: bool = False) -> "ListPricing":
         """Price what is pending. If ``authorized``, tickets pay with the cards as authorized."""
-        pending = staged(_pending(tables, config, authorized))
-        ranked = with_rank(with_invoice_keys(pending, config), ["invoice_key"], ITEM_KEY, "line_no")
-        items = staged(ranked.withColumn("line_no", F.col("line_no").cast("int")))
-        fees = staged(_numbered_fees(staged(_fees(items, tables, config)), items))
+        items = staged(_numbered_items(_pending(tables, config, authorized), tables, config))
+        fees = _numbered_fees(staged(_fees(items, tables, config)), items)
         shown = {"origin": F.lit(ITEM), "concept": F.col("line_concept"), "amount": F.col("fare")}
         return cls(items.withColumns(shown), fees, tables, config)
 
@@ -149,6 +155,20 @@ def _pending(tables: Tables, config: BillingConfig, authorized: bool) -> DataFra
     return rows.withColumns(seen).select(*FEE_INPUTS, *_BEYOND_FEES)
 
 
+def _numbered_items(pending: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
+    """Items are costly to compute, so they are staged first only if they must be read twice."""
+    largest = None
+    if config.grouping == Grouping.LOCATOR:
+        owners = maybe_queued(unbilled(all_items(tables)).select("booking_id"), tables, config)
+        locators = with_booking(owners, tables.bookings.select("booking_id", "locator"))
+        largest = tightened(locators, ["locator"], None)
+    if largest is None or largest > max_group_rows(pending.sparkSession):
+        pending, largest = staged(pending), None
+    keyed = with_invoice_keys(pending, config)
+    ranked = with_rank(keyed, ["invoice_key"], ITEM_KEY, "line_no", largest)
+    return ranked.withColumn("line_no", F.col("line_no").cast("int"))
+
+
 def _fees(items: DataFrame, tables: Tables, config: BillingConfig) -> DataFrame:
     """A service's fees stay in local money, and its card plays no part in them."""
     parents = items.withColumns(
@@ -168,11 +188,11 @@ def _numbered_fees(fees: DataFrame, items: DataFrame) -> DataFrame:
     """After an invoice's items come each one's supplied and admin fees, and then all rule fees."""
     origin = F.col("origin")
     rows = fees.withColumns({"_by_rule": origin == RULE, "_admin": origin == ADMIN})
-    order = ["_by_rule", *ITEM_KEY, "_admin", "fee_no", "concept", "amount"]
-    counts = items.groupBy("invoice_key").agg(F.count("*").alias("_items"))
-    rows = join_many_to_one(with_rank(rows, ["invoice_key"], order, "_rank"), counts, "invoice_key")
-    line_no = (F.col("_items") + F.col("_rank")).cast("int")
-    return rows.select(*fees.columns, line_no.alias("line_no"))
+    order = ["_by_rule", *ITEM_KEY, "_admin", "fee_no", "concept", "amount", "parent_line"]
+    # An empty row per item sorts first, and takes up that item's line number.
+    rows = rows.unionByName(items.select("invoice_key"), allowMissingColumns=True)
+    ranked = with_rank(rows, ["invoice_key"], order, "line_no").where(origin.isNotNull())
+    return ranked.select(*fees.columns, F.col("line_no").cast("int"))
 
 
 def _item_amounts() -> list[Column]:

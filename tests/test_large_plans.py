@@ -104,3 +104,8 @@ def test_lines_meet_their_schedules_in_one_reading(spark, tables, plan):
     assert plan(listed).count("Range (") == 1
     codes = listed.select("id", F.array_join("scheduled.code", ","))
     assert sorted(map(tuple, codes.collect())) == [(0, "B,D1"), (1, "A/B"), (2, "B"), (3, "")]
+
+
+def test_priced_items_and_fees_are_each_written_once(spark, small_data, written):
+    priced.priced_lines(spark, small_data)
+    assert ["origin" in columns for columns in written] == [False, True]
