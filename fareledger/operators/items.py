@@ -11,8 +11,9 @@ from fareledger.operators.accounts import opted_out, with_matched_account
 from fareledger.operators.codes import with_master
 from fareledger.operators.queue import for_offices, waiting_bookings
 from fareledger.operators.scale.hot_keys import heavy_hitters, split_left_join
-from fareledger.operators.scale.joins import join_many_to_one, prefiltered
+from fareledger.operators.scale.joins import join_many_to_one, prefiltered, shuffled_if_large
 from fareledger.operators.trips import with_trip
+from fareledger.sources.sizes import broadcast_unasked
 from fareledger.sources.tables import Tables
 
 AIR = "air"
@@ -72,6 +73,8 @@ def with_booking(items: DataFrame, bookings: DataFrame, how: str = "inner") -> D
     key = F.col("booking_id")
     hot = heavy_hitters(items, key, bookings)
     if not hot:
+        if not items.isStreaming and not broadcast_unasked(bookings):
+            items = shuffled_if_large(items)
         return join_many_to_one(items, bookings, "booking_id", how)
     bookings = bookings.withColumnRenamed("booking_id", "_booked")
     rows = split_left_join(items, key, bookings, "_booked", hot)
@@ -91,7 +94,7 @@ def queued_tables(spark: SparkSession, data_dir: str, config: BillingConfig) ->
 
 def queued_bookings(tables: Tables, config: BillingConfig) -> DataFrame:
     """The existing bookings that wait in the queue of the configured offices."""
-    waiting = waiting_bookings(tables.billing_queue, config)
+    waiting = shuffled_if_large(waiting_bookings(tables.billing_queue, config))
     return booking_context(tables.bookings).join(waiting, "booking_id", "left_semi")
 
 

@@ -8,7 +8,7 @@ from fareledger.functions.money import or_zero
 from fareledger.functions.routes import legs_between, stops_of
 from fareledger.functions.text import is_blank, or_empty
 from fareledger.operators.codes import with_master
-from fareledger.operators.scale.joins import join_many_to_one
+from fareledger.operators.scale.joins import join_many_to_one, shuffled_if_large
 from fareledger.operators.scale.ordering import with_rank
 
 TRAVEL_ORDER = ["seq", "segment_id"]
@@ -50,7 +50,7 @@ def with_trip(
     defaults = {"segment_count": 0, "first_destination": UNKNOWN_AIRPORT, "round_trip": False}
     if master is not None:
         defaults["exempt_route"] = False
-    return bookings.join(trips, "booking_id", "left").fillna(defaults)
+    return bookings.join(shuffled_if_large(trips), "booking_id", "left").fillna(defaults)
 
 
 def flown_route() -> Column:
@@ -63,7 +63,7 @@ def flown_route() -> Column:
 def with_ticket_count(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add ``tickets_in_booking``, counting tickets of any state."""
     counts = tickets.groupBy("booking_id").agg(F.count("*").alias("tickets_in_booking"))
-    return bookings.join(counts, "booking_id", "left")
+    return bookings.join(shuffled_if_large(counts), "booking_id", "left")
 
 
 def own_or_booking_route(prefer_own: Column | None = None) -> Column:
@@ -107,5 +107,5 @@ def ticket_flights(tickets: DataFrame, segments: DataFrame) -> DataFrame:
             **{value: or_zero(value) for value in ("amount", "co2")},
         }
     )
-    copies = join_many_to_one(tickets, legs, "booking_id")
+    copies = join_many_to_one(shuffled_if_large(tickets), legs, "booking_id")
     return copies.select(*tickets.columns, "segment_id", "leg_no", *flight).drop("booking_id")

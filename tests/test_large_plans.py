@@ -7,13 +7,15 @@ from fareledger.config import DEFAULTS
 from fareledger.operators import list_pricing
 from fareledger.operators.charges import without_supplied
 from fareledger.operators.fee_charges import with_listed_entries
-from fareledger.operators.items import ticket_items
+from fareledger.operators.items import pending_tickets, ticket_items
 from fareledger.operators.lines import with_line_numbers
 from fareledger.operators.payments import rebalanced
 from fareledger.operators.scale import joins
 from fareledger.operators.scale.ordering import MAX_GROUP_SETTING, largest_group
+from fareledger.operators.trips import ticket_flights
 from fareledger.plans.pricing import priced
 from fareledger.sources.scratch import staged
+from fareledger.sources.sizes import source_bytes
 from fareledger.sources.tables import Tables
 from tests.examples import entry, master
 from tests.support import values
@@ -109,3 +111,12 @@ def test_lines_meet_their_schedules_in_one_reading(spark, tables, plan):
 def test_priced_items_and_fees_are_each_written_once(spark, small_data, written):
     priced.priced_lines(spark, small_data)
     assert ["origin" in columns for columns in written] == [False, True]
+
+
+def test_large_tables_are_never_broadcast(spark, small_data, plan, nothing_is_small):
+    session, size = spark.newSession(), source_bytes(Tables(spark, small_data).tickets)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", size // 4)
+    tables = Tables(session, small_data)
+    tickets = pending_tickets(tables, DEFAULTS).select("ticket_id", "booking_id")
+    text = plan(ticket_flights(tickets, tables.flight_segments))
+    assert "Broadcast" not in text
